@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
@@ -26,38 +25,42 @@ class DataSet:
     dashboard: str
     name: str
     mart: Mart
-    compute: Callable[[DataFrame], DataFrame]
-
-
-def data_sets(as_of: date) -> list[DataSet]:
-    """All data sets. Those about recent days count them back from ``as_of``."""
-
-    def dated(compute: Callable[..., DataFrame]) -> Callable[[DataFrame], DataFrame]:
-        return functools.partial(compute, as_of=as_of)
-
-    return [
-        DataSet("network", "dash_net_latency_series", NETWORK_KPIS, dated(network.latency_series)),
-        DataSet("network", "dash_net_throughput", NETWORK_KPIS, dated(network.throughput)),
-        DataSet("network", "dash_net_drops", NETWORK_KPIS, dated(network.drops)),
-        DataSet("network", "dash_net_health_top20", NETWORK_KPIS, network.healthiest),
-        DataSet("network", "dash_net_peak_hour", NETWORK_KPIS, network.by_hour_of_day),
-        DataSet("network", "dash_net_carriers", NETWORK_KPIS, dated(network.carriers)),
-        DataSet("network", "dash_net_vonr", NETWORK_KPIS, network.vonr_adoption),
-        DataSet("network", "kpi_network_summary", NETWORK_KPIS, dated(network.summary)),
-        DataSet("signal", "dash_sig_scatter", SIGNAL_QUALITY, signal.scatter),
-        DataSet("signal", "dash_sig_distribution", SIGNAL_QUALITY, signal.distribution),
-        DataSet("signal", "dash_sig_over_time", SIGNAL_QUALITY, signal.over_time),
-        DataSet("signal", "dash_sig_throughput_by_category", SIGNAL_QUALITY, signal.throughput_by_range),
-        DataSet("signal", "dash_sig_instruments", SIGNAL_QUALITY, signal.instruments),
-        DataSet("signal", "kpi_signal_summary", SIGNAL_QUALITY, signal.summary),
-        DataSet("customer", "dash_cust_contract", CUSTOMER_EXPERIENCE, customer.by_contract),
-        DataSet("customer", "dash_cust_revenue_band", CUSTOMER_EXPERIENCE, customer.by_revenue_band),
-        DataSet("customer", "dash_cust_clv", CUSTOMER_EXPERIENCE, customer.lifetime_value),
-        DataSet("customer", "dash_cust_internet", CUSTOMER_EXPERIENCE, customer.by_internet_service),
-        DataSet("customer", "dash_cust_risk_tier", CHURN_ANALYSIS, customer.by_risk_tier),
-        DataSet("customer", "dash_cust_revenue_at_risk", CHURN_ANALYSIS, customer.revenue_at_risk),
-        DataSet("customer", "kpi_customer_summary", CHURN_ANALYSIS, customer.summary),
-    ]
+    plan: Callable[..., DataFrame]
+    recent: bool = False
+
+    @property
+    def spec(self) -> TableSpec:
+        """The table that the dashboard reads."""
+        return TableSpec(self.name, "dashboards")
+
+    def compute(self, gold: DataFrame, as_of: date) -> DataFrame:
+        """The rows. A data set about recent days counts them back from ``as_of``."""
+        return self.plan(gold, as_of) if self.recent else self.plan(gold)
+
+
+DATA_SETS = (
+    DataSet("network", "dash_net_latency_series", NETWORK_KPIS, network.latency_series, recent=True),
+    DataSet("network", "dash_net_throughput", NETWORK_KPIS, network.throughput, recent=True),
+    DataSet("network", "dash_net_drops", NETWORK_KPIS, network.drops, recent=True),
+    DataSet("network", "dash_net_health_top20", NETWORK_KPIS, network.healthiest),
+    DataSet("network", "dash_net_peak_hour", NETWORK_KPIS, network.by_hour_of_day),
+    DataSet("network", "dash_net_carriers", NETWORK_KPIS, network.carriers, recent=True),
+    DataSet("network", "dash_net_vonr", NETWORK_KPIS, network.vonr_adoption),
+    DataSet("network", "kpi_network_summary", NETWORK_KPIS, network.summary, recent=True),
+    DataSet("signal", "dash_sig_scatter", SIGNAL_QUALITY, signal.scatter),
+    DataSet("signal", "dash_sig_distribution", SIGNAL_QUALITY, signal.distribution),
+    DataSet("signal", "dash_sig_over_time", SIGNAL_QUALITY, signal.over_time),
+    DataSet("signal", "dash_sig_throughput_by_category", SIGNAL_QUALITY, signal.throughput_by_range),
+    DataSet("signal", "dash_sig_instruments", SIGNAL_QUALITY, signal.instruments),
+    DataSet("signal", "kpi_signal_summary", SIGNAL_QUALITY, signal.summary),
+    DataSet("customer", "dash_cust_contract", CUSTOMER_EXPERIENCE, customer.by_contract),
+    DataSet("customer", "dash_cust_revenue_band", CUSTOMER_EXPERIENCE, customer.by_revenue_band),
+    DataSet("customer", "dash_cust_clv", CUSTOMER_EXPERIENCE, customer.lifetime_value),
+    DataSet("customer", "dash_cust_internet", CUSTOMER_EXPERIENCE, customer.by_internet_service),
+    DataSet("customer", "dash_cust_risk_tier", CHURN_ANALYSIS, customer.by_risk_tier),
+    DataSet("customer", "dash_cust_revenue_at_risk", CHURN_ANALYSIS, customer.revenue_at_risk),
+    DataSet("customer", "kpi_customer_summary", CHURN_ANALYSIS, customer.summary),
+)
 
 
 def consistent_gold(warehouse: Warehouse) -> dict[Mart, Snapshot]:
@@ -84,11 +87,11 @@ def publish(warehouse: Warehouse, gold: Mapping[Mart, DataFrame], as_of: date) -
         hot = {mart: in_memory.enter_context(kept_in_memory(rows)) for mart, rows in gold.items()}
 
         def store(data_set: DataSet) -> tuple[str, str, int]:
-            rows = data_set.compute(hot[data_set.mart])
-            stored = warehouse.publish(TableSpec(data_set.name, "dashboards"), rows, arranged=True)
+            rows = data_set.compute(hot[data_set.mart], as_of)
+            stored = warehouse.publish(data_set.spec, rows, arranged=True)
             return data_set.dashboard, data_set.name, stored.rows_written
 
-        counts = side_by_side(warehouse.spark, store, data_sets(as_of))
+        counts = side_by_side(warehouse.spark, store, DATA_SETS)
     return warehouse.spark.createDataFrame(counts, "dashboard string, data_set string, row_count bigint")
 
 

@@ -64,11 +64,15 @@ def clean(warehouse: Warehouse, lane: Lane, landed: DataFrame | None = None) ->
     return stored
 
 
+def quarantine_of(lane: Lane) -> TableSpec:
+    """The table that holds a lane's rejected rows."""
+    return TableSpec(f"rejected_{lane.cleaning.feed.name}", "quarantine", partition_by=("reason",))
+
+
 def quarantine(warehouse: Warehouse, lane: Lane, landed: DataFrame | None = None) -> Snapshot:
     """Store the rows of a feed that cleaning rejects, whole and with the reason, for repair at the source."""
     landed = warehouse.read(lane.bronze) if landed is None else landed
-    spec = TableSpec(f"rejected_{lane.cleaning.feed.name}", "quarantine", partition_by=("reason",))
-    return warehouse.publish(spec, audit.rejected_rows(landed, lane.cleaning))
+    return warehouse.publish(quarantine_of(lane), audit.rejected_rows(landed, lane.cleaning))
 
 
 def aggregate(warehouse: Warehouse, mart: Mart, cleaned: DataFrame | None = None) -> Snapshot:

@@ -22,8 +22,8 @@ CHECKS_BY_LAYER = {"bronze": quality.check_bronze, "silver": quality.check_silve
 class GateClosedError(RuntimeError):
     """At least one quality check failed. All results have been logged."""
 
-    def __init__(self, layer: str, failed: Sequence[str]):
-        super().__init__(f"the {layer} gate is closed by: {'; '.join(failed)}")
+    def __init__(self, failed: Sequence[str]):
+        super().__init__(f"the quality gate is closed by: {'; '.join(failed)}")
         self.failed = list(failed)
 
 
@@ -55,5 +55,5 @@ def gate(warehouse: Warehouse, layer: str, fail_on_critical: bool = True) -> Dat
     """Check and log the stored tables of a layer; then raise :class:`GateClosedError` on any FAIL."""
     results = log_results(warehouse, check_layer(layer, lambda lane: warehouse.read(_table_in(layer, lane))))
     if fail_on_critical and (failed := failed_checks(results)):
-        raise GateClosedError(layer, failed)
+        raise GateClosedError(failed)
     return results

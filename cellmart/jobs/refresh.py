@@ -96,10 +96,11 @@ def full_refresh(warehouse: Warehouse, raw_folder: str, resume: bool = True, mul
         failed = failures_in("silver")
     if not failed:
         side_by_side(spark, aggregate, tables.MARTS)
-        side_by_side(spark, optimize, [spec for spec in tables.ALL if spec.layer != "bronze"])
+        side_by_side(spark, optimize, tables.SERVED)
     run.once("finish", lambda: {"failed_checks": failed})
     log.info("refresh %s %s", run.batch_id, f"was blocked by {'; '.join(failed)}" if failed else "is complete")
 
     counts = {spec: run.result_of(spec.name) for spec in tables.ALL}
     rows = [(spec.name, spec.layer, "blocked" if count is None else "written", count) for spec, count in counts.items()]
-    return Outcome(spark.createDataFrame(rows, "table_name string, layer string, status string, row_count bigint"), failed)
+    report = spark.createDataFrame(rows, "table_name string, layer string, status string, row_count bigint")
+    return Outcome(report, failed)

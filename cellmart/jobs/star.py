@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cellmart.jobs import tables
 from cellmart.operators import checks
 from cellmart.operators.joins import union_all
 from cellmart.operators.layout import spread
-from cellmart.plans import bronze, star
+from cellmart.plans import bronze, silver, star
 from cellmart.session import side_by_side
+from cellmart.sources import feeds
 from cellmart.sources.feeds import DATE, FLAG, INTEGER, LONG, NUMBER, TEXT, TIMESTAMP, schema_of
 from cellmart.sources.table import Snapshot, TableSpec
 from cellmart.sources.warehouse import Warehouse
@@ -182,6 +184,7 @@ FACT_CUSTOMER_USAGE = StarTable(
     ),
     refers_to=(DIM_TIME, DIM_CUSTOMER),
 )
+DIMENSIONS = (DIM_TIME, DIM_NETWORK_CELL, DIM_DEVICE, DIM_CUSTOMER)
 FACTS = (FACT_NETWORK_PERFORMANCE, FACT_SIGNAL_METRICS, FACT_CUSTOMER_USAGE)
 
 
@@ -195,6 +198,19 @@ class Sources(Protocol):
     device_catalog: DataFrame
 
 
+class StoredSources:
+    """The current silver sessions and readings, and the other sources from a folder of Parquet exports."""
+
+    def __init__(self, warehouse: Warehouse, exports_folder: str):
+        spark = warehouse.spark
+        self.sessions = warehouse.read(tables.SESSIONS.silver)
+        self.readings = warehouse.read(tables.SIGNAL.silver)
+        snapshots = feeds.SUBSCRIBER_SNAPSHOTS.read_parquet(spark, exports_folder)
+        self.customer_months = silver.CUSTOMER_MONTHS.clean(snapshots)
+        self.cell_sites = feeds.CELL_SITES.read_parquet(spark, exports_folder)
+        self.device_catalog = feeds.DEVICE_CATALOG.read_parquet(spark, exports_folder)
+
+
 def _rows_for(table: StarTable, sources: Sources, warehouse: Warehouse) -> DataFrame:
     plans = {
         DIM_TIME: lambda: star.dim_time(warehouse.spark),

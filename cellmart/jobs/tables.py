@@ -83,4 +83,5 @@ CHURN_ANALYSIS = Mart(
 )
 MARTS = (NETWORK_KPIS, SIGNAL_QUALITY, CUSTOMER_EXPERIENCE, CHURN_ANALYSIS)
 
-ALL = (*(lane.bronze for lane in LANES), *(lane.silver for lane in LANES), *(mart.gold for mart in MARTS))
+SERVED = (*(lane.silver for lane in LANES), *(mart.gold for mart in MARTS))
+ALL = (*(lane.bronze for lane in LANES), *SERVED)

@@ -35,11 +35,6 @@ class Warehouse:
         self.database = database
         self._layer_folders = dict(layer_folders or {})
 
-    @classmethod
-    def of_database(cls, spark: SparkSession, database: str, **options: Any) -> Warehouse:
-        """The warehouse whose root the catalog records as the location of a database."""
-        return cls(spark, spark.catalog.getDatabase(database).locationUri, database, **options)
-
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse in the shared work folder, with a database of its own."""

@@ -17,6 +17,8 @@ from cellmart.sources.warehouse import Warehouse
 
 UNTIL_DRAINED = None
 AT_ONCE = "0 seconds"
+LANDING_PACE = "10 seconds"
+PROCESSING_PACE = "30 seconds"
 
 # A stream that stores its batches itself merges its small files after this many of them.
 BATCHES_PER_COMPACTION = 50

@@ -16,7 +16,7 @@ from cellmart.jobs.incremental import catch_up
 from cellmart.plans import silver
 from cellmart.sources.table import TableSpec
 from cellmart.sources.warehouse import Warehouse
-from cellmart.streaming import store_each_batch
+from cellmart.streaming import PROCESSING_PACE, store_each_batch
 from cellmart.streaming.totals import Totals
 
 DROP_WINDOWS = TableSpec("stream_drop_windows", "monitoring", partition_by=("window_date",))
@@ -61,7 +61,7 @@ def _window_counts(events: DataFrame) -> DataFrame:
 
 
 def start(
-    warehouse: Warehouse, events: DataFrame, min_sessions: int = MIN_SESSIONS, every: str | None = "30 seconds"
+    warehouse: Warehouse, events: DataFrame, min_sessions: int = MIN_SESSIONS, every: str | None = PROCESSING_PACE
 ) -> StreamingQuery:
     """Keep the alert table current: one row per window and location with a problematic drop rate."""
     timely = _timely_events(events)

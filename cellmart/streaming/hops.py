@@ -12,27 +12,17 @@ from pyspark.sql.streaming import StreamingQuery
 from cellmart.functions import named, parsing, utc
 from cellmart.plans import bronze, silver
 from cellmart.sources import csv_files
-from cellmart.sources.feeds import (
-    DATE,
-    FLAG,
-    NETWORK_EVENTS,
-    SIGNAL_READINGS,
-    TEXT,
-    TIMESTAMP,
-    schema_of,
-)
+from cellmart.sources.feeds import DATE, FLAG, NETWORK_EVENTS, SIGNAL_READINGS, TEXT, TIMESTAMP, schema_of
 from cellmart.sources.folders import Folder
 from cellmart.sources.table import TableSpec
 from cellmart.sources.warehouse import Warehouse
-from cellmart.streaming import UNTIL_DRAINED, append_to_files, triggered
+from cellmart.streaming import LANDING_PACE, PROCESSING_PACE, UNTIL_DRAINED, append_to_files, triggered
 
 BRONZE_EVENTS = TableSpec("stream_bronze_events", "bronze")
 SILVER_EVENTS = TableSpec("stream_silver_events", "silver")
 MONITOR_FEED = TableSpec("stream_monitor_feed", "monitoring")
 LANDED_READINGS = TableSpec("stream_bronze_readings", "bronze", partition_by=("ingestion_date",))
 
-BRONZE_EVERY = "10 seconds"
-SILVER_EVERY = "30 seconds"
 SOURCE_LABEL = "live_network_events"
 
 MONITORED = ("event_timestamp", "location", "network_type", "download_mbps", "latency_ms", "dropped_connection")
@@ -58,12 +48,12 @@ def read(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
     return warehouse.spark.read.schema(T.StructType(_SCHEMAS[spec])).parquet(warehouse.path(spec))
 
 
-def start_bronze(warehouse: Warehouse, events: DataFrame, every: str | None = BRONZE_EVERY) -> StreamingQuery:
+def start_bronze(warehouse: Warehouse, events: DataFrame, every: str | None = LANDING_PACE) -> StreamingQuery:
     """Append every live event to bronze, unchanged."""
     return append_to_files(events.withColumn("_source", F.lit(SOURCE_LABEL)), warehouse, BRONZE_EVENTS, every)
 
 
-def start_silver(warehouse: Warehouse, every: str | None = SILVER_EVERY) -> StreamingQuery:
+def start_silver(warehouse: Warehouse, every: str | None = PROCESSING_PACE) -> StreamingQuery:
     """Follow the growing bronze table, and append its valid events, classified, to silver.
 
     Each progress report gives the number of events dropped, under the observed metric 'cleaning'.
@@ -95,8 +85,8 @@ class Hops(NamedTuple):
 def start(
     warehouse: Warehouse,
     events: DataFrame,
-    bronze_every: str | None = BRONZE_EVERY,
-    silver_every: str | None = SILVER_EVERY,
+    bronze_every: str | None = LANDING_PACE,
+    silver_every: str | None = PROCESSING_PACE,
 ) -> Hops:
     """Start both hops. When draining, silver waits for bronze, so that it sees all there is."""
     first = start_bronze(warehouse, events, bronze_every)
@@ -109,18 +99,18 @@ def start(
         raise
 
 
-def start_monitor(warehouse: Warehouse, events: DataFrame, every: str | None = BRONZE_EVERY) -> StreamingQuery:
+def start_monitor(warehouse: Warehouse, events: DataFrame, every: str | None = LANDING_PACE) -> StreamingQuery:
     """Keep a narrow, unfiltered copy of the events for operators. Stopping it stops no other stream."""
     return append_to_files(events.select(*MONITORED), warehouse, MONITOR_FEED, every)
 
 
-def start_preview(events: DataFrame, every: str | None = BRONZE_EVERY) -> StreamingQuery:
+def start_preview(events: DataFrame, every: str | None = LANDING_PACE) -> StreamingQuery:
     """Print the first few monitored rows of each batch, untruncated."""
     writer = events.select(*MONITORED).writeStream.format("console").options(numRows=PREVIEW_ROWS, truncate=False)
     return triggered(writer, every).start()
 
 
-def start_csv_landing(warehouse: Warehouse, inbox: str, every: str | None = BRONZE_EVERY) -> StreamingQuery:
+def start_csv_landing(warehouse: Warehouse, inbox: str, every: str | None = LANDING_PACE) -> StreamingQuery:
     """Append each drive-test file that lands in ``inbox`` to bronze, once, with lineage."""
     lines = csv_files.read_audited(warehouse.spark, inbox, SIGNAL_READINGS, stream=True)
     landed = bronze.with_lineage(lines, bronze.new_batch_id())

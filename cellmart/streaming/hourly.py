@@ -14,7 +14,7 @@ from cellmart.functions import exact, named, utc
 from cellmart.plans import silver
 from cellmart.sources.table import Table, TableSpec
 from cellmart.sources.warehouse import Warehouse
-from cellmart.streaming import store_each_batch, unique
+from cellmart.streaming import PROCESSING_PACE, store_each_batch, unique
 from cellmart.streaming.totals import Totals
 
 HOURLY_KPIS = TableSpec("stream_hourly_kpis", "gold", partition_by=("event_date",))
@@ -92,7 +92,7 @@ def count_new_events(kpis: Table, events: Table) -> None:
             _TOTALS.add(kpis, _hourly_sums(snapshot.added().rows()), {_COUNTED_UP_TO: snapshot.version})
 
 
-def start(warehouse: Warehouse, events: DataFrame, every: str | None = "30 seconds") -> StreamingQuery:
+def start(warehouse: Warehouse, events: DataFrame, every: str | None = PROCESSING_PACE) -> StreamingQuery:
     """Keep the hourly KPIs current from a stream of live events, raw or already cleaned."""
     needed = silver.clean_events(events).select("event_id", "event_timestamp", "received_at", *_SERVICE, *_MEASURED)
     needed = unique.with_received_hour(needed)

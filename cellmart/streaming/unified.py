@@ -13,7 +13,7 @@ from cellmart.functions import named, parsing, utc
 from cellmart.plans import silver
 from cellmart.sources.table import Snapshot, TableSpec
 from cellmart.sources.warehouse import Warehouse
-from cellmart.streaming import store_each_batch
+from cellmart.streaming import PROCESSING_PACE, store_each_batch
 
 ALL_SESSIONS = TableSpec("unified_sessions", "silver", partition_by=("origin", "event_date"))
 
@@ -28,7 +28,7 @@ def load_batch(warehouse: Warehouse, sessions: DataFrame) -> Snapshot:
     return warehouse.register(table.write(rows, "LOAD", instead_of=earlier.folders))
 
 
-def start(warehouse: Warehouse, events: DataFrame, every: str | None = "30 seconds") -> StreamingQuery:
+def start(warehouse: Warehouse, events: DataFrame, every: str | None = PROCESSING_PACE) -> StreamingQuery:
     """Clean and classify live events and append them to the table."""
     placed = {"origin": F.lit("stream"), "event_date": utc.date_text("event_timestamp")}
     rows = silver.clean_events(events).withColumns(placed)

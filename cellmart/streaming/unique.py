@@ -15,7 +15,7 @@ from cellmart.jobs.incremental import partitions_touched
 from cellmart.plans import silver
 from cellmart.sources.table import Snapshot, Table, TableSpec
 from cellmart.sources.warehouse import Warehouse
-from cellmart.streaming import store_each_batch
+from cellmart.streaming import PROCESSING_PACE, store_each_batch
 
 RECEIVED_HOUR = "received_hour"
 UNIQUE_EVENTS = TableSpec("stream_unique_events", "silver", partition_by=(RECEIVED_HOUR,))
@@ -32,7 +32,7 @@ def append_first_seen(table: Table, events: DataFrame) -> Snapshot:
     return table.append(events.dropDuplicates(["event_id"]).join(known, "event_id", "left_anti"))
 
 
-def start(warehouse: Warehouse, events: DataFrame, every: str | None = "30 seconds") -> StreamingQuery:
+def start(warehouse: Warehouse, events: DataFrame, every: str | None = PROCESSING_PACE) -> StreamingQuery:
     """Clean and classify live events, and append each to the table of unique events when first seen."""
     cleaned = with_received_hour(silver.stamped(silver.clean_events(events)))
     table = warehouse.table(UNIQUE_EVENTS)
