@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import functools
+import operator
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,3 +20,17 @@ def as_column(value: ColumnOrName) -> Column:
 def named(**columns: ColumnOrName) -> list[Column]:
     """Alias each expression with its keyword, for use in ``select`` and ``agg``."""
     return [as_column(column).alias(name) for name, column in columns.items()]
+
+
+def any_null(columns: Iterable[ColumnOrName]) -> Column:
+    """Whether at least one of the columns is null."""
+    return functools.reduce(operator.or_, map(F.isnull, columns))
+
+
+def computed_once(value: Column) -> Column:
+    """A costly column that later filters read instead of computing it again.
+
+    Spark moves a filter below a projection by copying the projected expression into it. It does not
+    do that with a generator, and this one yields exactly one row.
+    """
+    return F.stack(F.lit(1), value)

@@ -6,7 +6,7 @@ decimal type gets that right but formats every double as text and adds on the he
 instead turned into whole millionths ("fixed" values), which doubles add and multiply without error
 up to 2**53, and are divided only once, at the end.
 
-Nothing overflows or is cut off. A value with more than six decimals, or an intermediate result
+Nothing is cut off and nothing raises. A value with more than six decimals, or an intermediate result
 beyond 2**53, simply keeps ordinary double precision.
 """
 

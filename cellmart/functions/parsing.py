@@ -31,7 +31,9 @@ def finite(number: ColumnOrName) -> Column:
 def utc_timestamp(text: ColumnOrName) -> Column:
     """An export timestamp read as UTC, whatever the session's time zone."""
     text = as_column(text)
-    return F.when(text.rlike(EXPORT_TIMESTAMP), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+    # Reading a zone costs several times as much as the rest, so Spark folds it away where it is not needed.
+    zoned = F.when(F.current_timezone().isin("UTC", "Etc/UTC"), text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(text.rlike(EXPORT_TIMESTAMP), zoned.try_cast("timestamp"))
 
 
 def decimal_number(text: ColumnOrName) -> Column:

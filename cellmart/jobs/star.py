@@ -15,7 +15,7 @@ from cellmart.operators import checks
 from cellmart.operators.joins import union_all
 from cellmart.operators.layout import spread
 from cellmart.plans import bronze, silver, star
-from cellmart.session import side_by_side
+from cellmart.session import materialize, side_by_side
 from cellmart.sources import feeds
 from cellmart.sources.feeds import DATE, FLAG, INTEGER, LONG, NUMBER, TEXT, TIMESTAMP, schema_of
 from cellmart.sources.table import Snapshot, TableSpec
@@ -206,7 +206,7 @@ class StoredSources:
         self.sessions = warehouse.read(tables.SESSIONS.silver)
         self.readings = warehouse.read(tables.SIGNAL.silver)
         snapshots = feeds.SUBSCRIBER_SNAPSHOTS.read_parquet(spark, exports_folder)
-        self.customer_months = silver.CUSTOMER_MONTHS.clean(snapshots)
+        self.customer_months = materialize(silver.CUSTOMER_MONTHS.clean(snapshots), "customer-months")
         self.cell_sites = feeds.CELL_SITES.read_parquet(spark, exports_folder)
         self.device_catalog = feeds.DEVICE_CATALOG.read_parquet(spark, exports_folder)
 
@@ -253,10 +253,12 @@ def load(warehouse: Warehouse, sources: Sources, facts: Iterable[StarTable] = FA
 
 def dangling_keys(warehouse: Warehouse, facts: Iterable[StarTable] = FACTS) -> DataFrame:
     """Per stored fact and dimension, the rows whose key does not resolve. Parquet enforces no keys itself."""
-    reports = []
-    for fact in facts:
-        rows = warehouse.read(fact.spec)
-        for dimension in fact.refers_to:
-            parents = warehouse.read(dimension.spec).select(dimension.key)
-            reports.append(checks.orphans(f"{fact.spec.name}.{dimension.key}", rows.select(dimension.key), parents))
-    return union_all(reports)
+
+    def report(fact: StarTable) -> DataFrame:
+        parents = {
+            f"{fact.spec.name}.{dimension.key}": warehouse.read(dimension.spec).select(dimension.key)
+            for dimension in fact.refers_to
+        }
+        return checks.orphans(warehouse.read(fact.spec), parents)
+
+    return union_all(side_by_side(warehouse.spark, report, facts))

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellmart.functions import exact, named
+from cellmart.functions import any_null, exact, named
 from cellmart.operators.joins import union_all
+from cellmart.session import materialize
 
 PASS, WARN, FAIL = STATUSES = ("PASS", "WARN", "FAIL")
 
@@ -20,7 +21,10 @@ WARN_FROM_FOR_LABELS = 95
 
 @dataclass(frozen=True, eq=False)
 class Check:
-    """Two aggregates, how many values ``passed`` out of a ``total``, and how to judge their ratio."""
+    """Two aggregates, how many values ``passed`` out of a ``total``, and how to judge their ratio.
+
+    With a ``key``, they aggregate not the rows but the distinct keys, each with its number of ``_copies``.
+    """
 
     name: str
     column: str
@@ -28,7 +32,7 @@ class Check:
     total: Column
     warn_from: float
     complaint: str
-    compares_rows: bool = False
+    key: tuple[str, ...] = ()
 
 
 def not_null(column: str, warn_from: float = WARN_FROM) -> Check:
@@ -59,8 +63,8 @@ def accepted_values(column: str, allowed: Sequence[str], warn_from: float = WARN
 
 def no_duplicates(*key: str, warn_from: float = WARN_FROM) -> Check:
     """No two rows share a key; null equals null. The one check that an empty table passes."""
-    name, keys = f"no_duplicates({','.join(key)})", F.count_distinct(F.struct(*key))
-    return Check(name, "", keys, F.count("*"), warn_from, "duplicate rows", compares_rows=True)
+    rows = F.coalesce(F.sum("_copies"), F.lit(0))
+    return Check(f"no_duplicates({','.join(key)})", "", F.count("*"), rows, warn_from, "duplicate rows", key)
 
 
 def pass_rate(passed: str = "passed", total: str = "total") -> Column:
@@ -68,7 +72,9 @@ def pass_rate(passed: str = "passed", total: str = "total") -> Column:
     return F.coalesce(exact.percent(passed, total), F.lit(0.0))
 
 
-def _count(rows: DataFrame, checks: Iterable[Check]) -> DataFrame:
+def _count(rows: DataFrame, key: Sequence[str], checks: Iterable[Check]) -> DataFrame:
+    if key:
+        rows = rows.groupBy(*key).agg(F.count("*").alias("_copies"))
     outcomes = (
         F.struct(
             *named(
@@ -78,7 +84,7 @@ def _count(rows: DataFrame, checks: Iterable[Check]) -> DataFrame:
                 total=check.total,
                 warn_from=F.lit(float(check.warn_from)),
                 complaint=F.lit(check.complaint),
-                passes_empty=F.lit(check.compares_rows),
+                passes_empty=F.lit(bool(check.key)),
             )
         )
         for check in checks
@@ -89,9 +95,8 @@ def _count(rows: DataFrame, checks: Iterable[Check]) -> DataFrame:
 def run_checks(rows: DataFrame, table_name: str, checks: Sequence[Check]) -> DataFrame:
     """One result row per check. The status follows the exact rate, not the rounded ``pass_rate``."""
     # A duplicate check shuffles its key. On its own, it carries no other check's counters along.
-    scans = [[check for check in checks if not check.compares_rows]]
-    scans += [[check] for check in checks if check.compares_rows]
-    counted = union_all(_count(rows, scan) for scan in scans if scan)
+    keys = dict.fromkeys(check.key for check in checks)
+    counted = union_all(_count(rows, key, [check for check in checks if check.key == key]) for key in keys)
 
     passed, total = F.col("passed"), F.col("total")
     status = (
@@ -115,17 +120,31 @@ def run_checks(rows: DataFrame, table_name: str, checks: Sequence[Check]) -> Dat
     )
 
 
-def orphans(relation: str, children: DataFrame, parents: DataFrame) -> DataFrame:
-    """One row that says how many child rows, and how many distinct keys, have no parent.
+def orphans(children: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """Per named relation, how many child rows, and how many distinct keys, have no parent.
 
-    Both sides consist of the key columns only, under the same names. A child with a null in its key
-    is counted apart and is no orphan. Children are counted per key before the join, so a hot key
-    is one row in it.
+    A relation's parents consist of its key columns only, named as in the children. A child with a null
+    in its key is counted apart and is no orphan. One pass counts the children per key of all relations
+    before any join, so a hot key is a single row in it.
     """
-    key = children.columns
-    per_key = children.groupBy(*key).agg(F.count("*").alias("_rows"))
-    looked_up = per_key.join(parents.distinct().withColumn("_found", F.lit(True)), key, "left")
-    has_null = F.array_contains(F.array(*(F.isnull(name) for name in key)), True)
+    columns = list(dict.fromkeys(name for keys in parents.values() for name in keys.columns))
+    key_sets = {frozenset(keys.columns): keys.columns for keys in parents.values()}
+    counted = children.groupingSets(list(key_sets.values()), *columns).agg(
+        *named(_key_set=F.grouping_id(), _rows=F.count("*"))
+    )
+    if len(parents) > 1:
+        counted = materialize(counted, "child-keys")
+
+    def per_key(key: Sequence[str]) -> DataFrame:
+        left_out = sum(1 << bit for bit, name in enumerate(reversed(columns)) if name not in key)
+        return counted.where(F.col("_key_set") == left_out)
+
+    return union_all(_orphans_of(relation, per_key(keys.columns), keys) for relation, keys in parents.items())
+
+
+def _orphans_of(relation: str, per_key: DataFrame, parents: DataFrame) -> DataFrame:
+    looked_up = per_key.join(parents.distinct().withColumn("_found", F.lit(True)), parents.columns, "left")
+    has_null = any_null(parents.columns)
     is_orphan = ~has_null & F.isnull("_found")
 
     def rows_where(condition: Column) -> Column:

@@ -46,7 +46,7 @@ def surplus_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     repeated = hashed.groupBy("_key_hash").count().where(F.col("count") > 1).select("_key_hash")
     contested = hashed.join(materialize(repeated, "repeated-keys"), "_key_hash", "left_semi")
 
-    variants = contested.groupBy(rows.columns).agg(F.count("*").alias("_copies"))
+    variants = materialize(contested.groupBy(rows.columns).agg(F.count("*").alias("_copies")), "variants")
     survivors = least_per_key(variants, key).withColumn("_copies", F.lit(-1))
     left_over = variants.unionByName(survivors).groupBy(rows.columns).agg(F.sum("_copies").alias("_copies"))
     return repeat_rows(left_over, "_copies")

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import itertools
+import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cellmart.operators.joins import join_null_safe
 
@@ -39,6 +41,11 @@ def range_borders(rows: DataFrame, columns: Sequence[str]) -> dict[str, list]:
     return borders
 
 
+def _array_literal(values: list, kind: T.DataType) -> Column:
+    """A constant array, handed to the JVM in one call instead of one per element."""
+    return F.from_json(F.lit(json.dumps(values, default=str)), "array<string>").cast(T.ArrayType(kind))
+
+
 def with_z_value(rows: DataFrame, borders: Mapping[str, list]) -> DataFrame:
     """Add ``_z``, the row's place on a Z-order curve through the ranges of several columns.
 
@@ -48,7 +55,7 @@ def with_z_value(rows: DataFrame, borders: Mapping[str, list]) -> DataFrame:
     if len(borders) * _BITS > 62:
         raise ValueError(f"cannot cluster on more than {62 // _BITS} columns")
     passed = {name: f"_passed_{name}" for name in borders}
-    arrays = {name: F.lit(values) for name, values in borders.items()}
+    arrays = {name: _array_literal(values, rows.schema[name].dataType) for name, values in borders.items()}
     rows = rows.withColumns({Z_VALUE: F.lit(0).cast("long"), **dict.fromkeys(passed.values(), F.lit(0))})
     for stride in (1 << bit for bit in reversed(range(_BITS))):
         z_value, advanced = F.col(Z_VALUE), {}

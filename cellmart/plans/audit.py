@@ -7,7 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellmart.functions import named
+from cellmart.functions import any_null, named
 from cellmart.operators.checks import FAIL, PASS, WARN, pass_rate
 from cellmart.operators.dedup import surplus_rows
 from cellmart.plans.silver import Cleaning
@@ -61,9 +61,8 @@ def rejected_rows(raw: DataFrame, cleaning: Cleaning) -> DataFrame:
     drops the row, else 'duplicate'. Rejected and silver rows together are as many as the raw rows.
     """
     parsed = cleaning.parse(raw, keep=[F.struct(*raw.columns).alias("_delivered")])
-    is_missing = F.array_contains(F.array(*map(F.isnull, cleaning.required)), True)
     invalid = parsed.where(~cleaning.is_valid.eqNullSafe(True)).select(
-        "_delivered.*", F.when(is_missing, "missing").otherwise("out_of_range").alias("reason")
+        "_delivered.*", F.when(any_null(cleaning.required), "missing").otherwise("out_of_range").alias("reason")
     )
     duplicates = surplus_rows(parsed.where(cleaning.is_valid), cleaning.key)
     return invalid.unionByName(duplicates.select("_delivered.*", F.lit("duplicate").alias("reason")))

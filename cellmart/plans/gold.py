@@ -1,7 +1,12 @@
-"""Gold: the four KPI tables, each a single grouped aggregate over one silver table."""
+"""Gold: the four KPI tables, each a single grouped aggregate over one silver table.
+
+Building a list of measures takes thousands of calls into the JVM, so each list is built once.
+"""
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,92 +24,98 @@ def _means(*columns: str) -> dict[str, Column]:
     return {f"avg_{name}": exact.mean(name) for name in columns}
 
 
-def network_kpis(sessions: DataFrame) -> DataFrame:
-    """Speed, latency, drops and a health score per hour, location, network type and carrier."""
+@cache
+def _network_measures() -> list[Column]:
     tail = sketches.percentiles("latency_ms", (50, 95, 99))
-    hourly = sessions.groupBy(*NETWORK_KEY).agg(
-        *named(
-            **_means("download_mbps", "upload_mbps"),
-            max_download_mbps=exact.rounded(F.max("download_mbps")),
-            min_download_mbps=exact.rounded(F.min("download_mbps")),
-            stddev_download_mbps=exact.deviation("download_mbps"),
-            **_means("latency_ms"),
-            p50_latency_ms=exact.rounded(tail[0]),
-            p95_latency_ms=exact.rounded(tail[1]),
-            p99_latency_ms=exact.rounded(tail[2]),
-            **_means("jitter_ms"),
-            total_sessions=F.count("*"),
-            dropped_connections=F.count_if("dropped_connection"),
-            dropped_connection_rate_pct=exact.share("dropped_connection"),
-            **_means("data_usage_mb"),
-            total_data_usage_mb=exact.total("data_usage_mb"),
-            **_means("network_quality_index", "video_quality_score"),
-            vonr_penetration_pct=exact.share("vonr_enabled_bool"),
-            unique_devices=F.count_distinct("device_model"),
-        )
+    return named(
+        **_means("download_mbps", "upload_mbps"),
+        max_download_mbps=exact.rounded(F.max("download_mbps")),
+        min_download_mbps=exact.rounded(F.min("download_mbps")),
+        stddev_download_mbps=exact.deviation("download_mbps"),
+        **_means("latency_ms"),
+        p50_latency_ms=exact.rounded(tail[0]),
+        p95_latency_ms=exact.rounded(tail[1]),
+        p99_latency_ms=exact.rounded(tail[2]),
+        **_means("jitter_ms"),
+        total_sessions=F.count("*"),
+        dropped_connections=F.count_if("dropped_connection"),
+        dropped_connection_rate_pct=exact.share("dropped_connection"),
+        **_means("data_usage_mb"),
+        total_data_usage_mb=exact.total("data_usage_mb"),
+        **_means("network_quality_index", "video_quality_score"),
+        vonr_penetration_pct=exact.share("vonr_enabled_bool"),
+        unique_devices=F.count_distinct("device_model"),
     )
+
+
+def network_kpis(sessions: DataFrame) -> DataFrame:
+    """Speed, latency, drops and a health score per hour, location, network type and carrier."""
     # Taken from the rounded figures, so that a reader can recompute it from the row.
     health = scores.network_health_score(
         "avg_latency_ms", "avg_download_mbps", "dropped_connection_rate_pct", "avg_network_quality_index"
     )
-    return hourly.withColumn("network_health_score", health)
+    return sessions.groupBy(*NETWORK_KEY).agg(*_network_measures()).withColumn("network_health_score", health)
 
 
-def signal_category_shares() -> dict[str, Column]:
-    """Aggregates: the percentage of readings in each signal category."""
+@cache
+def _signal_measures() -> list[Column]:
     category = F.col("signal_category")
-    return {f"pct_{label.lower()}_signal": exact.share(category == label) for label in bands.signal_category.labels}
+    return named(
+        **_means("signal_strength_dbm"),
+        max_signal_strength_dbm=exact.rounded(F.max("signal_strength_dbm")),
+        min_signal_strength_dbm=exact.rounded(F.min("signal_strength_dbm")),
+        **_means("signal_quality_pct", "throughput_mbps", "latency_ms", "signal_score"),
+        measurement_count=F.count("*"),
+        **{f"pct_{label.lower()}_signal": exact.share(category == label) for label in bands.signal_category.labels},
+        **_means("bb60c_dbm", "srsran_dbm", "bladerfxa9_dbm"),
+    )
 
 
 def signal_quality(readings: DataFrame) -> DataFrame:
     """Strength, category shares and instrument means per hour, locality and network generation."""
-    return readings.groupBy(*SIGNAL_KEY).agg(
-        *named(
-            **_means("signal_strength_dbm"),
-            max_signal_strength_dbm=exact.rounded(F.max("signal_strength_dbm")),
-            min_signal_strength_dbm=exact.rounded(F.min("signal_strength_dbm")),
-            **_means("signal_quality_pct", "throughput_mbps", "latency_ms", "signal_score"),
-            measurement_count=F.count("*"),
-            **signal_category_shares(),
-            **_means("bb60c_dbm", "srsran_dbm", "bladerfxa9_dbm"),
-        )
+    return readings.groupBy(*SIGNAL_KEY).agg(*_signal_measures())
+
+
+@cache
+def _segment_measures() -> list[Column]:
+    return named(
+        customer_count=F.count("*"),
+        **_means("monthly_charges"),
+        total_monthly_revenue=exact.total("monthly_charges"),
+        **_means("total_charges", "clv"),
+        total_clv=exact.total("clv"),
+        churned_customers=F.count_if("churn"),
+        churn_rate_pct=exact.share("churn"),
+        retention_rate_pct=exact.share(~F.col("churn").eqNullSafe(True)),
+        **_means("tenure_months"),
+        pct_streaming_tv=exact.share("streaming_tv"),
+        pct_tech_support=exact.share("tech_support"),
+        **_means("churn_risk_score"),
     )
 
 
 def customer_experience(customers: DataFrame) -> DataFrame:
     """Revenue, churn, retention and the uptake of services per customer segment."""
-    return customers.groupBy(*SEGMENT_KEY).agg(
-        *named(
-            customer_count=F.count("*"),
-            **_means("monthly_charges"),
-            total_monthly_revenue=exact.total("monthly_charges"),
-            **_means("total_charges", "clv"),
-            total_clv=exact.total("clv"),
-            churned_customers=F.count_if("churn"),
-            churn_rate_pct=exact.share("churn"),
-            retention_rate_pct=exact.share(~F.col("churn").eqNullSafe(True)),
-            **_means("tenure_months"),
-            pct_streaming_tv=exact.share("streaming_tv"),
-            pct_tech_support=exact.share("tech_support"),
-            **_means("churn_risk_score"),
-        )
+    return customers.groupBy(*SEGMENT_KEY).agg(*_segment_measures())
+
+
+@cache
+def _cohort_measures() -> list[Column]:
+    return named(
+        total_customers=F.count("*"),
+        churned=F.count_if("churn"),
+        **_means("monthly_charges", "tenure_months", "clv"),
+        churn_rate_pct=exact.share("churn"),
+        avg_risk_score=exact.mean("churn_risk_score"),
+        senior_count=F.count_if("senior_citizen"),
+        with_partner_count=F.count_if("partner"),
+        paperless_count=F.count_if("paperless_billing"),
     )
 
 
 def churn_analysis(customers: DataFrame) -> DataFrame:
     """Churn per cohort of contract, service, payment method and tenure, with a risk tier."""
-    cohorts = customers.groupBy(*COHORT_KEY).agg(
-        *named(
-            total_customers=F.count("*"),
-            churned=F.count_if("churn"),
-            **_means("monthly_charges", "tenure_months", "clv"),
-            churn_rate_pct=exact.share("churn"),
-            avg_risk_score=exact.mean("churn_risk_score"),
-            senior_count=F.count_if("senior_citizen"),
-            with_partner_count=F.count_if("partner"),
-            paperless_count=F.count_if("paperless_billing"),
-        )
-    )
+    cohorts = customers.groupBy(*COHORT_KEY).agg(*_cohort_measures())
     return cohorts.withColumn("churn_risk_tier", bands.churn_risk_tier("churn_rate_pct"))
 
 

@@ -15,6 +15,9 @@ from cellmart.session import materialize
 POOR_ABOVE_PCT = 30
 EXCELLENT_ABOVE_PCT = 50
 
+# The coverage goal: more than this share of readings is Excellent or Good.
+GOAL_ABOVE_PCT = 80
+
 # Map tiles are 1/128 of a degree wide, a little under a kilometre.
 TILES_PER_DEGREE = 128
 
@@ -59,6 +62,24 @@ def throughput_by_category(readings: DataFrame) -> DataFrame:
     )
 
 
+def coverage_goal(readings: DataFrame) -> DataFrame:
+    """Per locality and generation, the share of Excellent or Good readings against the coverage goal.
+
+    ``readings_short`` is how many of the others would have to become Good for the goal to be met.
+    """
+    total, acceptable = F.count("*"), _readings_that_are("Excellent") + _readings_that_are("Good")
+    needed = F.floor(total * GOAL_ABOVE_PCT / 100) + 1
+    return readings.groupBy("locality", F.col("network_type_clean").alias("generation")).agg(
+        *named(
+            readings=total,
+            acceptable_readings=acceptable,
+            pct_acceptable=acceptable * 100.0 / total,
+            meets_goal=acceptable >= needed,
+            readings_short=F.greatest(needed - acceptable, F.lit(0)),
+        )
+    )
+
+
 def signal_against_drops(readings: DataFrame, sessions: DataFrame) -> DataFrame:
     """Per generation, the drop rates of poorly and of excellently covered places, and their correlation.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellmart.functions import bands, named, sketches
@@ -12,6 +12,13 @@ from cellmart.plans.insights import rate_pct, relative_to
 BENCHMARK_P50_MS = 10
 BENCHMARK_P99_MS = 30
 
+# Heavy maintenance is normally done from 01:00 to 05:00.
+USUAL_MAINTENANCE_START = 1
+MAINTENANCE_HOURS = 4
+
+# The normal quantile for a two-sided 95% confidence interval.
+_Z_95 = 1.96
+
 
 def _with_generation(sessions: DataFrame) -> DataFrame:
     return sessions.withColumn("generation", bands.generation("network_type"))
@@ -96,6 +103,64 @@ def latency_benchmark(sessions: DataFrame) -> DataFrame:
     return _on_5g(sessions).groupBy("location", "carrier").agg(*measures)
 
 
+def drop_rate_benchmark(sessions: DataFrame) -> DataFrame:
+    """The drop rate per location and carrier, graded by the industry's marks.
+
+    One drop in ten sessions is a poor rate but weak evidence. ``surely_poor`` therefore asks that even
+    the low end of the rate's 95% confidence interval (Wilson, 1927) be poor.
+    """
+    counted = sessions.groupBy("location", "carrier").agg(
+        *named(
+            sessions=F.count("*"),
+            dropped_connections=F.count_if("dropped_connection"),
+            drop_rate_pct=rate_pct("dropped_connection"),
+        )
+    )
+    total, dropped = F.col("sessions"), F.col("dropped_connections").cast("double")
+    margin = _Z_95 * F.sqrt(dropped * (total - dropped) / total + _Z_95**2 / 4)
+    # Wilson's lower bound with the root in the divisor, where it cannot cancel against the rest.
+    low_end = 100 * dropped * dropped / (total * (dropped + _Z_95**2 / 2 + margin))
+    return counted.withColumns(
+        {
+            "grade": bands.drop_rate_grade("drop_rate_pct"),
+            "at_least_pct": low_end,
+            "surely_poor": low_end > bands.PROBLEM_DROP_RATE_ABOVE,
+        }
+    )
+
+
+def maintenance_windows(sessions: DataFrame, hours: int = MAINTENANCE_HOURS) -> DataFrame:
+    """Per location, the stretch of hours with the fewest sessions, beside the usual maintenance window.
+
+    A stretch may pass midnight. Of equally quiet ones, the earliest by UTC hour is chosen.
+    """
+    if not 1 <= hours <= 24:
+        raise ValueError("a maintenance window lasts 1 to 24 hours")
+    hourly = sessions.groupBy("location", "event_hour").count()
+    # A location has at most 24 rows here.
+    by_hour = F.map_from_entries(F.collect_list(F.struct("event_hour", "count")))
+    days = hourly.groupBy("location").agg(*named(sessions=F.sum("count"), by_hour=by_hour))
+
+    def sessions_from(start: Column) -> Column:
+        counts = (F.try_element_at("by_hour", (start + step) % 24) for step in range(hours))
+        return sum(map(F.zeroifnull, counts), F.lit(0))
+
+    def stretch(start: Column) -> Column:
+        return F.struct(*named(sessions=sessions_from(start), start=start))
+
+    quietest = F.col("quietest")
+    return days.withColumn("quietest", F.array_min(F.transform(F.sequence(F.lit(0), F.lit(23)), stretch))).select(
+        "location",
+        "sessions",
+        *named(
+            start_hour=quietest["start"],
+            window_sessions=quietest["sessions"],
+            pct_of_sessions=quietest["sessions"] * 100.0 / F.col("sessions"),
+            usual_window_sessions=sessions_from(F.lit(USUAL_MAINTENANCE_START)),
+        ),
+    )
+
+
 def jitter_curve(sessions: DataFrame) -> DataFrame:
     """Percentiles 1 to 99 of jitter per generation and carrier."""
     key = ("generation", "carrier")

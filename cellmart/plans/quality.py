@@ -20,6 +20,7 @@ from cellmart.operators.checks import (
 )
 from cellmart.operators.joins import union_all
 from cellmart.plans import star
+from cellmart.session import side_by_side
 from cellmart.sources.feeds import TEXT
 
 RUN_AT = "run_timestamp"
@@ -132,17 +133,18 @@ def foreign_keys(
     device_catalog: DataFrame,
 ) -> DataFrame:
     """Per relation, how many rows point at an hour, cell, device or customer that is not on record."""
-    hours = star.dim_time(sessions.sparkSession).select("time_key")
-    area = ("location", "network_type")
-    relations = {
-        "session_time": (star.event_hours(sessions), hours),
-        "session_cell": (star.session_cells(sessions), cell_sites.select(*star.CELL)),
-        "session_device": (sessions.select("device_model"), device_catalog.select("device_model")),
-        "signal_time": (star.event_hours(readings), hours),
-        "signal_cell": (star.reading_areas(readings).select(*area), cell_sites.select(*area)),
-        "usage_customer": (
-            customer_months.where(star.in_calendar("snapshot_date")).select("customer_id"),
-            customers.select("customer_id"),
-        ),
+    spark = sessions.sparkSession
+    hours = star.dim_time(spark).select("time_key")
+    of_sessions = {
+        "session_time": hours,
+        "session_cell": cell_sites.select(*star.CELL),
+        "session_device": device_catalog.select("device_model"),
     }
-    return union_all(orphans(name, children, parents) for name, (children, parents) in relations.items())
+    of_readings = {"signal_time": hours, "signal_cell": cell_sites.select("location", "network_type")}
+    of_months = {"usage_customer": customers.select("customer_id")}
+    families = [
+        (star.session_references(sessions), of_sessions),
+        (star.reading_references(readings), of_readings),
+        (customer_months.where(star.in_calendar("snapshot_date")), of_months),
+    ]
+    return union_all(side_by_side(spark, lambda family: orphans(*family), families))

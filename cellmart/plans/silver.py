@@ -7,13 +7,14 @@ the quarantine are all derived from that declaration, so they cannot disagree.
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellmart.functions import bands, parsing, scores, utc
+from cellmart.functions import bands, computed_once, parsing, scores, utc
 from cellmart.operators.dedup import least_per_key
 from cellmart.plans.bronze import BATCH_ID, INGESTED_AT
 from cellmart.sources import feeds
@@ -23,33 +24,53 @@ CLEANED_AT = "_silver_timestamp"
 
 
 @dataclass(frozen=True)
+class Limit:
+    """A named cleaning stage: the SQL condition that one measurement must meet."""
+
+    stage: str
+    column: str
+    condition: str
+
+    def __str__(self) -> str:
+        return f"{self.column} {self.condition}"
+
+
+@dataclass(frozen=True, eq=False)
 class Cleaning:
     """How one feed becomes a silver table.
 
-    ``parse_key`` gives the key columns that the feed does not have in clean form. ``stages`` are the
-    named SQL conditions that a row must meet, in order; ``required`` are the columns they need.
-    ``project`` gives the silver columns of a surviving row, and ``carried`` names further ones to copy.
+    ``parse_key`` gives the key columns that the feed does not have in clean form. A row must have the
+    ``filled`` columns and then meet the ``limits``, in order. ``project`` gives the silver columns of a
+    surviving row, and ``carried`` names further ones to copy.
     """
 
     name: str
     feed: Feed
     key: tuple[str, ...]
     parse_key: Callable[[], dict[str, Column]]
-    required: tuple[str, ...]
-    stages: Mapping[str, str]
+    filled: tuple[str, ...]
+    limits: tuple[Limit, ...]
     project: Callable[[], list[Column | str]]
     carried: tuple[str, ...] = ()
 
-    def parse(self, raw: DataFrame, keep: Sequence[Column | str] = ()) -> DataFrame:
-        """The feed's columns, with null for empty text and non-finite numbers, and the parsed key."""
-        tidy = {feeds.TEXT: parsing.non_empty, feeds.NUMBER: parsing.finite}
-        columns = (tidy.get(field.dataType, F.col)(field.name).alias(field.name) for field in self.feed.schema)
-        return raw.select(*columns, *keep).withColumns(self.parse_key())
+    @property
+    def required(self) -> list[str]:
+        """The columns without which a row cannot pass."""
+        return list(dict.fromkeys([*self.filled, *(limit.column for limit in self.limits)]))
+
+    @property
+    def stages(self) -> dict[str, str]:
+        """The SQL conditions that a parsed row must meet, by stage and in order."""
+        return {"nulls": _present(self.filled), **{limit.stage: str(limit) for limit in self.limits}}
 
     @property
     def is_valid(self) -> Column:
         """True for a parsed row that passes every stage; otherwise false or null."""
-        return F.expr(" AND ".join(f"({condition})" for condition in self.stages.values()))
+        return F.expr(" AND ".join(self.stages.values()))
+
+    def parse(self, raw: DataFrame, keep: Sequence[Column | str] = ()) -> DataFrame:
+        """The feed's columns, with null for empty text and non-finite numbers, and the parsed key."""
+        return raw.select(*self._tidy_columns, *keep).withColumns(self.parse_key())
 
     def clean(self, raw: DataFrame) -> DataFrame:
         """Silver rows from raw or bronze rows. Of the valid rows that share a key, the least survives.
@@ -58,16 +79,29 @@ class Cleaning:
         one shuffle, so that it moves only what was delivered.
         """
         lineage = [name for name in (INGESTED_AT, BATCH_ID) if name in raw.columns]
-        survivors = least_per_key(self.parse(raw, lineage).where(self.is_valid), self.key)
-        return survivors.select(*self.project(), *self.carried, *lineage)
+        # What holds for a parsed value holds for the delivered one, and in that form it reaches the file scan.
+        delivered = [name for name in self.filled if name in self.feed.columns]
+        candidates = raw.where(" AND ".join([_present(delivered), *map(str, self.limits)]))
+        survivors = least_per_key(self.parse(candidates, lineage).where(self.is_valid), self.key)
+        return survivors.select(*self._silver_columns, *self.carried, *lineage)
+
+    # Building a column takes several calls into the JVM, so the long lists are built once.
+    @cached_property
+    def _tidy_columns(self) -> list[Column]:
+        tidy = {feeds.TEXT: parsing.non_empty, feeds.NUMBER: parsing.finite}
+        return [tidy.get(field.dataType, F.col)(field.name).alias(field.name) for field in self.feed.schema]
+
+    @cached_property
+    def _silver_columns(self) -> list[Column | str]:
+        return self.project()
 
 
-def _present(*columns: str) -> str:
+def _present(columns: Sequence[str]) -> str:
     return " AND ".join(f"{name} IS NOT NULL" for name in columns)
 
 
 def _event_time() -> dict[str, Column]:
-    return {"event_timestamp": parsing.utc_timestamp("timestamp_raw")}
+    return {"event_timestamp": computed_once(parsing.utc_timestamp("timestamp_raw"))}
 
 
 def _signal_columns() -> list[Column | str]:
@@ -162,15 +196,16 @@ SIGNAL = Cleaning(
     feed=feeds.SIGNAL_READINGS,
     key=("event_timestamp", "locality", "signal_strength_dbm"),
     parse_key=_event_time,
-    required=("event_timestamp", "locality", "signal_strength_dbm", "latency_ms", "throughput_mbps"),
-    stages={
-        "nulls": _present("event_timestamp", "locality", "signal_strength_dbm", "latency_ms"),
-        "signal_range": (
-            f"signal_strength_dbm BETWEEN {scores.WEAKEST_SIGNAL_DBM} AND {scores.STRONGEST_SIGNAL_DBM}"
+    filled=("event_timestamp", "locality", "signal_strength_dbm", "latency_ms"),
+    limits=(
+        Limit(
+            "signal_range",
+            "signal_strength_dbm",
+            f"BETWEEN {scores.WEAKEST_SIGNAL_DBM} AND {scores.STRONGEST_SIGNAL_DBM}",
         ),
-        "latency": "latency_ms > 0",
-        "throughput": "throughput_mbps >= 0",
-    },
+        Limit("latency", "latency_ms", "> 0"),
+        Limit("throughput", "throughput_mbps", ">= 0"),
+    ),
     project=_signal_columns,
 )
 
@@ -179,12 +214,8 @@ SESSIONS = Cleaning(
     feed=feeds.NETWORK_SESSIONS,
     key=("event_timestamp", "location", "device_model"),
     parse_key=_event_time,
-    required=("event_timestamp", "location", "download_mbps", "latency_ms"),
-    stages={
-        "nulls": _present("event_timestamp", "location", "download_mbps", "latency_ms"),
-        "latency": "latency_ms > 0",
-        "download": "download_mbps > 0",
-    },
+    filled=("event_timestamp", "location", "download_mbps", "latency_ms"),
+    limits=(Limit("latency", "latency_ms", "> 0"), Limit("download", "download_mbps", "> 0")),
     project=_session_columns,
 )
 
@@ -196,8 +227,8 @@ CUSTOMERS = Cleaning(
     feed=feeds.SUBSCRIBERS,
     key=("trimmed_id",),
     parse_key=lambda: {"trimmed_id": F.trim("customer_id")},
-    required=("customer_id", "monthly_charges"),
-    stages={"nulls": _present("customer_id"), "charges": "monthly_charges > 0"},
+    filled=("customer_id",),
+    limits=(Limit("charges", "monthly_charges", "> 0"),),
     project=_customer_columns,
 )
 

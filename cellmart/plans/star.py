@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellmart.functions import ColumnOrName, as_column, bands, exact, named, utc
 from cellmart.operators import versions
 from cellmart.operators.dedup import least_per_key
-from cellmart.operators.joins import join_null_safe
+from cellmart.operators.joins import join_null_safe, union_all
 from cellmart.operators.ranking import with_rank
 
 FIRST_DAY, LAST_DAY = date(2023, 1, 1), date(2026, 12, 31)
@@ -60,19 +60,15 @@ def _reading_area() -> list[Column]:
     return [F.col("locality"), F.col("network_type_clean"), unknown, unknown]
 
 
-def session_cells(sessions: DataFrame) -> DataFrame:
-    """The natural key of each session's cell."""
-    return sessions.select(_session_cell()).toDF(*CELL)
+def session_references(sessions: DataFrame) -> DataFrame:
+    """What each session points at: its hour, and its cell and device by their natural keys."""
+    references = sessions.select(utc.time_key("event_timestamp"), *_session_cell(), "device_model")
+    return references.toDF("time_key", *CELL, "device_model")
 
 
-def reading_areas(readings: DataFrame) -> DataFrame:
-    """The natural key of each reading's area: a cell without carrier and band."""
-    return readings.select(_reading_area()).toDF(*CELL)
-
-
-def event_hours(events: DataFrame) -> DataFrame:
-    """The time key of each session or reading."""
-    return events.select(utc.time_key("event_timestamp").alias("time_key"))
+def reading_references(readings: DataFrame) -> DataFrame:
+    """What each reading points at: its hour, and its area, which is a cell without carrier and band."""
+    return readings.select(utc.time_key("event_timestamp"), *_reading_area()).toDF("time_key", *CELL)
 
 
 def dim_time(spark: SparkSession, first_day: date = FIRST_DAY, last_day: date = LAST_DAY) -> DataFrame:
@@ -103,7 +99,7 @@ def dim_time(spark: SparkSession, first_day: date = FIRST_DAY, last_day: date =
 
 def dim_network_cell(sessions: DataFrame, readings: DataFrame, cell_sites: DataFrame) -> DataFrame:
     """Every cell and area in use, described by the inventory's least matching cell id."""
-    in_use = session_cells(sessions).union(reading_areas(readings)).distinct()
+    in_use = session_references(sessions).select(*CELL).union(reading_references(readings).select(*CELL)).distinct()
     masts = least_per_key(cell_sites.select(*CELL, "cell_id", "latitude", "longitude"), CELL)
     places = least_per_key(cell_sites.select("location", "cell_id", "city", "region", "country"), ["location"])
     described = join_null_safe(in_use, masts, CELL, "left").join(places.drop("cell_id"), "location", "left")
@@ -229,3 +225,15 @@ def churn_by_segment(facts: DataFrame, customer_versions: DataFrame) -> DataFram
         .agg(*measures)
         .orderBy(F.desc("churn_rate_pct"), *segment)
     )
+
+
+def hourly_volume(session_rows: DataFrame, signal_rows: DataFrame, hours: DataFrame) -> DataFrame:
+    """Every calendar hour of each day that has facts, with how many of each kind; 0 shows a gap in a feed."""
+    counted = union_all(
+        facts.groupBy("time_key").agg(F.count("*").alias(name))
+        for facts, name in ((session_rows, "sessions"), (signal_rows, "readings"))
+    )
+    totals = counted.groupBy("time_key").agg(*named(sessions=F.sum("sessions"), readings=F.sum("readings")))
+    calendar = hours.join(totals, "time_key", "left").fillna(0, ["sessions", "readings"])
+    facts_that_day = F.sum(F.col("sessions") + F.col("readings")).over(Window.partitionBy("date_actual"))
+    return calendar.withColumn("_facts", facts_that_day).where(F.col("_facts") > 0).drop("_facts").orderBy("time_key")

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cellmart.jobs.tables import Lane, Mart
 from cellmart.plans import bronze, silver
+from cellmart.session import materialize
 from cellmart.sources import feeds
 from cellmart.sources.feeds import Feed
 from cellmart.sources.warehouse import Warehouse
@@ -19,11 +18,18 @@ def business_columns(rows: DataFrame) -> DataFrame:
 
 
 class Exports:
-    """Lazy plans over ``<folder>/<feed>.parquet``. Nothing is read until a result is asked for."""
+    """Lazy plans over ``<folder>/<feed>.parquet``. Nothing is read until a result is asked for.
+
+    A run that passes over a feed's silver rows more than once names its cleaning as ``reused``. Those
+    rows are then made only once, and kept in the shared folder.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, reused: silver.Cleaning | None = None):
         self.spark = spark
         self.folder = folder
+        self._kept: dict[silver.Cleaning, DataFrame] = {}
+        if reused:
+            self._kept[reused] = materialize(self.cleaned(reused), reused.name)
 
     def raw(self, feed: Feed) -> DataFrame:
         """A feed as exported."""
@@ -35,7 +41,7 @@ class Exports:
 
     def cleaned(self, cleaning: silver.Cleaning) -> DataFrame:
         """A feed's silver rows."""
-        return cleaning.clean(self.raw(cleaning.feed))
+        return self._kept[cleaning] if cleaning in self._kept else cleaning.clean(self.raw(cleaning.feed))
 
     def aggregated(self, mart: Mart) -> DataFrame:
         """A mart's gold rows. Spark computes only the measures that the final result needs."""
@@ -47,32 +53,32 @@ class Exports:
         warehouse.table(lane.silver).replace(silver.stamped(self.cleaned(lane.cleaning)))
         return warehouse
 
-    @cached_property
+    @property
     def sessions(self) -> DataFrame:
         """Silver sessions."""
         return self.cleaned(silver.SESSIONS)
 
-    @cached_property
+    @property
     def readings(self) -> DataFrame:
         """Silver signal readings."""
         return self.cleaned(silver.SIGNAL)
 
-    @cached_property
+    @property
     def customers(self) -> DataFrame:
         """Silver customers."""
         return self.cleaned(silver.CUSTOMERS)
 
-    @cached_property
+    @property
     def customer_months(self) -> DataFrame:
         """The cleaned month-end billing exports."""
         return self.cleaned(silver.CUSTOMER_MONTHS)
 
-    @cached_property
+    @property
     def cell_sites(self) -> DataFrame:
         """The inventory of radio cells."""
         return self.raw(feeds.CELL_SITES)
 
-    @cached_property
+    @property
     def device_catalog(self) -> DataFrame:
         """The list of known handsets."""
         return self.raw(feeds.DEVICE_CATALOG)

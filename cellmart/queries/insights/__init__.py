@@ -6,13 +6,17 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellmart.plans import models
-from cellmart.plans.insights import coverage, customers, network
+from cellmart.plans import models, silver
+from cellmart.plans.insights import coverage, customers, network, retention
 from cellmart.queries.exports import Exports
 
 TRAINING_CUTOFF = datetime(2025, 5, 22, tzinfo=UTC)
 
 
+def _reused_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Exports(spark, data_dir, reused=silver.CUSTOMERS).customers
+
+
 def insight_daypart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which time of day performs worst."""
     return network.by_daypart(Exports(spark, data_dir).sessions)
@@ -38,6 +42,16 @@ def latency_benchmark_5g(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.latency_benchmark(Exports(spark, data_dir).sessions)
 
 
+def drop_rate_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drop rate per location and carrier against the industry's marks, with how sure a poor grade is."""
+    return network.drop_rate_benchmark(Exports(spark, data_dir).sessions)
+
+
+def maintenance_windows(spark: SparkSession, data_dir: str, hours: int = network.MAINTENANCE_HOURS) -> DataFrame:
+    """Each location's quietest hours, in which maintenance disturbs the fewest sessions."""
+    return network.maintenance_windows(Exports(spark, data_dir).sessions, hours)
+
+
 def jitter_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The percentile curve of jitter per generation and carrier."""
     return network.jitter_curve(Exports(spark, data_dir).sessions)
@@ -53,6 +67,11 @@ def insight_throughput_by_signal(spark: SparkSession, data_dir: str) -> DataFram
     return coverage.throughput_by_category(Exports(spark, data_dir).readings)
 
 
+def signal_coverage_goal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which localities have more than 80% Excellent or Good readings, and how far short the others are."""
+    return coverage.coverage_goal(Exports(spark, data_dir).readings)
+
+
 def insight_signal_vs_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether poorly covered places drop more connections than well covered ones."""
     exports = Exports(spark, data_dir)
@@ -79,16 +98,26 @@ def kpi_arpu_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.revenue_per_user(Exports(spark, data_dir).customers)
 
 
+def kpi_monthly_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn from one month-end export to the next, by contract type and against the industry's range."""
+    return retention.monthly_churn(Exports(spark, data_dir).customer_months)
+
+
+def insight_retention_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much less comparable customers churn when they pay automatically or have tech support."""
+    return retention.offers_compared(Exports(spark, data_dir).customers)
+
+
 def retention_targets(spark: SparkSession, data_dir: str, percent: float = 10) -> DataFrame:
     """The riskiest active customers in rank order, for a retention campaign."""
-    return customers.retention_targets(Exports(spark, data_dir).customers, percent)
+    return customers.retention_targets(_reused_customers(spark, data_dir), percent)
 
 
 def clv_projected(
     spark: SparkSession, data_dir: str, horizon_months: int = 24, monthly_discount: float = 0.01
 ) -> DataFrame:
     """Each active customer's expected remaining tenure and discounted future revenue."""
-    return customers.projected_value(Exports(spark, data_dir).customers, horizon_months, monthly_discount)
+    return customers.projected_value(_reused_customers(spark, data_dir), horizon_months, monthly_discount)
 
 
 def churn_risk_refit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +127,7 @@ def churn_risk_refit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A held-out churn probability for every customer."""
-    return models.churn_probabilities(Exports(spark, data_dir).customers)
+    return models.churn_probabilities(_reused_customers(spark, data_dir))
 
 
 def drop_risk_model(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:

@@ -67,7 +67,7 @@ def dq_silver_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_log_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log the session checks before and after the next delivery, and read from the log which got worse."""
-    exports, warehouse = Exports(spark, data_dir), Warehouse.scratch(spark)
+    exports, warehouse = Exports(spark, data_dir, reused=silver.SESSIONS), Warehouse.scratch(spark)
     delivered = silver.SESSIONS.clean(exports.raw(feeds.SESSION_INCREMENTS))
     for sessions in (exports.sessions, replace_by_key(exports.sessions, delivered, silver.SESSIONS.key)):
         gates.log_results(warehouse, quality.check_silver(tables.SESSIONS.silver.name, sessions))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellmart.jobs import star as loads
 from cellmart.jobs.star import StarTable
-from cellmart.plans import star
+from cellmart.plans import silver, star
 from cellmart.queries.exports import Exports, business_columns
 from cellmart.sources.warehouse import Warehouse
 
@@ -17,10 +17,10 @@ def _dimension(spark: SparkSession, data_dir: str, dimension: StarTable) -> Data
     return loads.load_dimension(Warehouse.scratch(spark), dimension, Exports(spark, data_dir)).rows()
 
 
-def _traced_fact(spark: SparkSession, data_dir: str, fact: StarTable, *leading: str) -> DataFrame:
+def _traced_fact(exports: Exports, fact: StarTable, *leading: str) -> DataFrame:
     """Load a fact and return it with the ``leading`` columns first, looked up in its dimensions as needed."""
-    warehouse = Warehouse.scratch(spark)
-    (stored,) = loads.load(warehouse, Exports(spark, data_dir), [fact])
+    warehouse = Warehouse.scratch(exports.spark)
+    (stored,) = loads.load(warehouse, exports, [fact])
     rows = traced = business_columns(stored.rows())
     for dimension in fact.refers_to:
         if wanted := [name for name in leading if name in dimension.schema.names and name not in rows.columns]:
@@ -47,24 +47,25 @@ def fact_network_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session facts, each with the place and handset that its keys stand for."""
     keys = ("perf_id", "time_key", "cell_key", "device_key")
     leading = ("event_timestamp", "location", "device_model", *keys, "cell_id", "manufacturer")
-    return _traced_fact(spark, data_dir, loads.FACT_NETWORK_PERFORMANCE, *leading)
+    return _traced_fact(Exports(spark, data_dir, reused=silver.SESSIONS), loads.FACT_NETWORK_PERFORMANCE, *leading)
 
 
 def fact_signal_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The signal facts, each with the area that its key stands for."""
     leading = ("event_timestamp", "location", "signal_id", "time_key", "cell_key", "city", "network_type")
-    return _traced_fact(spark, data_dir, loads.FACT_SIGNAL_METRICS, *leading).withColumnRenamed("location", "locality")
+    traced = _traced_fact(Exports(spark, data_dir, reused=silver.SIGNAL), loads.FACT_SIGNAL_METRICS, *leading)
+    return traced.withColumnRenamed("location", "locality")
 
 
 def fact_customer_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly customer facts, each with the customer version that its key stands for."""
     leading = ("customer_id", "time_key", "usage_id", "customer_key", "scd_start_date")
-    return _traced_fact(spark, data_dir, loads.FACT_CUSTOMER_USAGE, *leading)
+    return _traced_fact(Exports(spark, data_dir, reused=silver.CUSTOMER_MONTHS), loads.FACT_CUSTOMER_USAGE, *leading)
 
 
 def star_daily_latency(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """One year's daily latency and download speed per generation and carrier."""
-    exports = Exports(spark, data_dir)
+    exports = Exports(spark, data_dir, reused=silver.SESSIONS)
     cells = star.dim_network_cell(exports.sessions, exports.readings, exports.cell_sites)
     return star.daily_latency(star.session_facts(exports.sessions), star.dim_time(spark), cells, year)
 
@@ -76,6 +77,13 @@ def star_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_churn_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn by internet service, contract and tenure over current customer versions."""
-    months = Exports(spark, data_dir).customer_months
+    months = Exports(spark, data_dir, reused=silver.CUSTOMER_MONTHS).customer_months
     versions = star.dim_customer(months)
     return star.churn_by_segment(star.usage_facts(months, versions), versions)
+
+
+def star_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time dimension's hours on all days with data, each with its number of session and signal facts."""
+    exports = Exports(spark, data_dir)
+    facts = star.session_facts(exports.sessions), star.signal_facts(exports.readings)
+    return star.hourly_volume(*facts, star.dim_time(spark))

@@ -13,15 +13,20 @@ from cellmart.sources.warehouse import Warehouse
 
 def cluster_tables(spark: SparkSession, data_dir: str, target_bytes: int = layout.TARGET_FILE_BYTES) -> DataFrame:
     """Cluster the four served tables, and report how many files a filter on each value has to read."""
-    exports, warehouse = Exports(spark, data_dir), Warehouse.scratch(spark)
-    contents = {tables.SESSIONS.silver: exports.sessions}
-    contents |= {mart.gold: exports.aggregated(mart) for mart in tables.MARTS if mart.gold.cluster_by}
+    exports = Exports(spark, data_dir)
+    warehouse = exports.warehouse_with_silver(tables.SESSIONS)
+    gold = {
+        tables.NETWORK_KPIS.gold: tables.NETWORK_KPIS.aggregate(warehouse.read(tables.SESSIONS.silver)),
+        tables.SIGNAL_QUALITY.gold: exports.aggregated(tables.SIGNAL_QUALITY),
+        tables.CHURN_ANALYSIS.gold: exports.aggregated(tables.CHURN_ANALYSIS),
+    }
 
     def store_and_cluster(spec: TableSpec) -> Snapshot:
-        warehouse.table(spec).replace(contents[spec])
+        if spec in gold:
+            warehouse.table(spec).replace(gold[spec])
         return layout.optimize(warehouse, spec, target_bytes)
 
-    return layout.skipping_report(side_by_side(spark, store_and_cluster, contents))
+    return layout.skipping_report(side_by_side(spark, store_and_cluster, [tables.SESSIONS.silver, *gold]))
 
 
 def column_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,8 +15,8 @@ def identifier(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _literal(text: str | None) -> str:
+    return "NULL" if text is None else "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def create_database(spark: SparkSession, database: str, location: str) -> None:
@@ -27,21 +27,20 @@ def create_database(spark: SparkSession, database: str, location: str) -> None:
 def register(snapshot: Snapshot, database: str) -> None:
     """Point ``<database>.<table>`` at a version.
 
-    A version that is exactly one write becomes a plain external table. Any other becomes a view
-    that picks its rows from ``<table>_files``, an external table over all writes.
+    A version with one folder per partition becomes a plain external table. Any other becomes a view
+    over ``<table>_files``, an external table that has the write as one more partition column.
     """
-    table = snapshot.table
-    spark, name = table.spark, identifier(database, table.spec.name)
-    if snapshot.is_one_write and not snapshot.unfit_columns:
-        location = f"{table.data_path}/{snapshot.write}"
-        _external_table(spark, name, snapshot.schema, snapshot.partition_by, location)
+    spec, spark = snapshot.table.spec, snapshot.table.spark
+    name = identifier(database, spec.name)
+    partitions = {folder.partition("/")[2] for folder in snapshot.folders}
+    if snapshot.folders and len(partitions) == len(snapshot.folders) and not snapshot.unfit_columns:
+        _external_table(name, snapshot, snapshot.schema, snapshot.partition_by)
         return
-    table.folder.make("data")
-    files = identifier(database, f"{table.spec.name}_files")
-    _external_table(spark, files, snapshot.file_schema, [WRITE_ID, *snapshot.partition_by], table.data_path)
+    files = identifier(database, f"{spec.name}_files")
+    _external_table(files, snapshot, snapshot.file_schema, [WRITE_ID, *snapshot.partition_by])
     columns = ", ".join(map(_view_column, snapshot.schema))
     _drop(spark, name)
-    spark.sql(f"CREATE VIEW {name} ({columns}) AS {_select_version(snapshot, files)}")
+    spark.sql(f"CREATE VIEW {name} ({columns}) AS {_select_rows(snapshot, files)}")
 
 
 def _drop(spark: SparkSession, name: str) -> None:
@@ -52,16 +51,23 @@ def _drop(spark: SparkSession, name: str) -> None:
         spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
 
 
-def _external_table(
-    spark: SparkSession, name: str, schema: T.StructType, partition_by: Sequence[str], location: str
-) -> None:
-    partitioning = f"PARTITIONED BY ({', '.join(map(identifier, partition_by))})" if partition_by else ""
+def _external_table(name: str, snapshot: Snapshot, schema: T.StructType, partition_by: Sequence[str]) -> None:
+    """Declare a table that consists of exactly the folders of a version. Nothing is listed."""
+    spark, root = snapshot.table.spark, snapshot.table.data_path
     _drop(spark, name)
-    spark.sql(
-        f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {partitioning} LOCATION {_literal(location)}"
-    )
-    if partition_by:
-        spark.catalog.recoverPartitions(name)
+    create = f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet"
+    if not partition_by:
+        spark.sql(f"{create} LOCATION {_literal(f'{root}/{snapshot.folders[0]}')}")
+        return
+
+    def partition(folder: str) -> str:
+        values = snapshot.partition_of(folder)
+        pairs = (f"{identifier(column)} = {_literal(values[column])}" for column in partition_by)
+        return f"PARTITION ({', '.join(pairs)}) LOCATION {_literal(f'{root}/{folder}')}"
+
+    spark.sql(f"{create} PARTITIONED BY ({', '.join(map(identifier, partition_by))}) LOCATION {_literal(root)}")
+    if snapshot.folders:
+        spark.sql(f"ALTER TABLE {name} ADD {' '.join(map(partition, snapshot.folders))}")
 
 
 def _view_column(field: T.StructField) -> str:
@@ -69,15 +75,12 @@ def _view_column(field: T.StructField) -> str:
     return identifier(field.name) + (f" COMMENT {_literal(comment)}" if comment else "")
 
 
-def _select_version(snapshot: Snapshot, files: str) -> str:
-    """SQL for the rows of a version. Its filter uses only partition columns, so it prunes folders."""
-    parts = (f"coalesce(CAST({identifier(name)} AS STRING), '')" for name in [WRITE_ID, *snapshot.partition_by])
-    partitions = map(snapshot.partition_of, snapshot.folders)
-    live = ("/".join(value or "" for value in partition.values()) for partition in partitions)
-    source = f"{files} WHERE concat_ws('/', {', '.join(parts)}) IN ({', '.join(map(_literal, live)) or 'NULL'})"
+def _select_rows(snapshot: Snapshot, files: str) -> str:
+    """SQL for what :meth:`Snapshot.rows` makes of a version's files."""
+    source = files
     if key := ", ".join(map(identifier, snapshot.table.spec.latest_by)):
         age = f"row_number() OVER (PARTITION BY {key} ORDER BY {WRITE_ID} DESC)"
-        source = f"(SELECT *, {age} AS _age FROM {source}) WHERE _age = 1"
+        source = f"(SELECT *, {age} AS _age FROM {files}) WHERE _age = 1"
     columns = (
         f"coalesce({identifier(unfit_value_column(name))}, {identifier(name)}) AS {identifier(name)}"
         if name in snapshot.unfit_columns

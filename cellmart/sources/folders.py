@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import json
 import re
+import threading
 import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+# HDFS refuses to rename onto an existing file; other file systems would replace it.
+_CLAIMING_A_NAME = threading.Lock()
+
 
 def without_globs(path: str) -> str:
     """A path escaped so that Hadoop takes every character of it literally."""
@@ -71,4 +75,5 @@ class Folder:
             stream.write(bytearray(json.dumps(content).encode()))
         finally:
             stream.close()
-        return self.move(draft, name)
+        with _CLAIMING_A_NAME:
+            return self.move(draft, name)

@@ -170,10 +170,16 @@ class Table:
         self.spec = spec
         self.folder = Folder(spark, path)
         self.data_path = f"{self.folder.path}/data"
+        self._committed: int | None = None
 
-    def versions(self) -> list[int]:
+    def versions(self) -> range:
         """The numbers of all committed versions, from 0."""
-        return sorted(int(name.partition(".")[0]) for name in self.folder.children("versions"))
+        # A stream commits thousands of versions: list them once, and then only look for the next one.
+        committed = len(self.folder.children("versions")) if self._committed is None else self._committed
+        while self.folder.exists(_version_file(committed)):
+            committed += 1
+        self._committed = committed
+        return range(committed)
 
     def latest(self) -> Snapshot | None:
         """The current version, or None if nothing has been stored yet."""
@@ -183,7 +189,7 @@ class Table:
     def snapshot(self, version: int | None = None) -> Snapshot:
         """A committed version; by default the current one."""
         if version is None:
-            version = max(self.versions(), default=0)
+            version = max(len(self.versions()) - 1, 0)
         name = _version_file(version)
         if not self.folder.exists(name):
             raise LookupError(f"table {self.spec.name} has no version {version} in {self.folder.path}")
