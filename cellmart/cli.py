@@ -1,4 +1,7 @@
-"""Run the warehouse's jobs from a scheduler or a shell. The exit status is 1 if a quality gate closes."""
+"""Run the warehouse's jobs from a scheduler or a shell.
+
+The exit status is 1 if a quality gate closes or a job fails, and 2 if an argument or a table is missing.
+"""
 
 from __future__ import annotations
 
@@ -6,18 +9,20 @@ import argparse
 import logging
 import time
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cellmart.jobs import customers, dashboards, incremental, layers, layout, quality, refresh, star, tables
+from cellmart.jobs import customers, dashboards, incremental, layers, layout, quality, refresh, reports, star, tables
 from cellmart.plans import bronze
 from cellmart.plans import quality as quality_plans
+from cellmart.plans.insights.customers import HORIZON_MONTHS, MONTHLY_DISCOUNT, TARGET_PERCENT
 from cellmart.session import build_session, side_by_side
 from cellmart.sources import csv_files, feeds
 from cellmart.sources.folders import Folder
+from cellmart.sources.table import MissingVersionError
 from cellmart.sources.warehouse import DEFAULT_DATABASE, Warehouse
 from cellmart.streaming import (
     LANDING_PACE,
@@ -38,6 +43,8 @@ Options = argparse.Namespace
 Command = Callable[[Warehouse, Options], None]
 Argument = tuple[str, dict[str, Any]]
 
+REPORTS = {entry.name: entry for entry in reports.REPORTS}
+
 TABLES = {
     spec.name: spec
     for spec in (
@@ -47,6 +54,7 @@ TABLES = {
         quality.QUALITY_LOG,
         *(table.spec for table in (*star.DIMENSIONS, *star.FACTS)),
         *(data_set.spec for data_set in dashboards.DATA_SETS),
+        *(entry.spec for entry in reports.REPORTS),
         unique.UNIQUE_EVENTS,
         hourly.HOURLY_KPIS,
         hourly.COUNTED_EVENTS,
@@ -207,6 +215,38 @@ def refresh_dashboards(warehouse: Warehouse, options: Options) -> None:
     _print(dashboards.refresh(warehouse, options.as_of or datetime.now(UTC).date()), options)
 
 
+@_command(
+    _argument("names", nargs="+", choices=REPORTS, metavar="REPORT", help=", ".join(REPORTS)),
+    _argument("--percent", type=float, default=TARGET_PERCENT, help="share of active customers to target"),
+    _argument("--horizon-months", type=int, default=HORIZON_MONTHS, help="how far to project customer value"),
+    _argument("--monthly-discount", type=float, default=MONTHLY_DISCOUNT),
+    _argument("--cutoff", type=_moment, help="learn drops before this time and score the rest; default a week ago"),
+    _argument("--year", type=int, help="the year of the daily latencies; default this one"),
+)
+def report(warehouse: Warehouse, options: Options) -> None:
+    """Compute, store and print insights, models or star reports."""
+    now = datetime.now(UTC)
+    given = vars(options) | {"cutoff": options.cutoff or now - timedelta(weeks=1), "year": options.year or now.year}
+
+    def publish(entry: reports.Report) -> DataFrame:
+        return entry.publish(warehouse, **{name: given[name] for name in entry.settings}).rows()
+
+    for rows in side_by_side(warehouse.spark, publish, [REPORTS[name] for name in dict.fromkeys(options.names)]):
+        _print(rows, options)
+
+
+@_command(_argument("ids", nargs="+", metavar="ID"))
+def look_up(warehouse: Warehouse, options: Options) -> None:
+    """Print the current contract, charges and churn flag of some customers."""
+    _print(customers.look_up(warehouse.read(tables.CUSTOMERS.silver), options.ids), options)
+
+
+@_command()
+def count_rows(warehouse: Warehouse, options: Options) -> None:
+    """Count the rows of the ten bronze, silver and gold tables."""
+    _print(layers.row_counts(warehouse), options)
+
+
 @_command(_TARGET)
 def optimize(warehouse: Warehouse, options: Options) -> None:
     """Compact and cluster the silver and gold tables. No row changes."""
@@ -336,6 +376,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     log.setLevel(logging.INFO)
 
     spark = spark or build_session()
+    if not options.root and not spark.catalog.databaseExists(options.database):
+        log.error("Spark's catalog has no database %s; name the warehouse's folder with --root", options.database)
+        return 2
     folders = {layer: getattr(options, f"{layer}_folder") for layer in _MOVABLE_LAYERS}
     root = options.root or spark.catalog.getDatabase(options.database).locationUri
     try:
@@ -343,4 +386,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     except quality.GateClosedError as closed:
         log.error("%s", closed)
         return 1
+    except MissingVersionError as missing:
+        log.error("%s", missing)
+        return 2
     return 0

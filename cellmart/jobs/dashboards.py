@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from cellmart.jobs.layers import BATCH_NOTE
 from cellmart.jobs.tables import CHURN_ANALYSIS, CUSTOMER_EXPERIENCE, MARTS, NETWORK_KPIS, SIGNAL_QUALITY, Mart
 from cellmart.plans.dashboards import customer, network, signal
-from cellmart.session import side_by_side
-from cellmart.sources.table import Snapshot, TableSpec
+from cellmart.session import side_by_side, small_table
+from cellmart.sources.table import MissingVersionError, Snapshot, TableSpec
 from cellmart.sources.warehouse import Warehouse
 
 
@@ -78,7 +78,7 @@ def consistent_gold(warehouse: Warehouse) -> dict[Mart, Snapshot]:
             found.setdefault(mart, snapshot)
             if len(found) == len(MARTS):
                 return found
-    raise LookupError("no load has built all gold tables")
+    raise MissingVersionError("no load has built all gold tables")
 
 
 def publish(warehouse: Warehouse, gold: Mapping[Mart, DataFrame], as_of: date) -> DataFrame:
@@ -92,7 +92,7 @@ def publish(warehouse: Warehouse, gold: Mapping[Mart, DataFrame], as_of: date) -
             return data_set.dashboard, data_set.name, stored.rows_written
 
         counts = side_by_side(warehouse.spark, store, DATA_SETS)
-    return warehouse.spark.createDataFrame(counts, "dashboard string, data_set string, row_count bigint")
+    return small_table(warehouse.spark, counts, "dashboard string, data_set string, row_count bigint")
 
 
 def refresh(warehouse: Warehouse, as_of: date) -> DataFrame:

@@ -63,12 +63,12 @@ def catch_up(target: Table, source: Table, derive: Callable[[DataFrame], DataFra
     """Derive ``target`` anew for those values of a partition column in which ``source`` has changed.
 
     The target records the source version it reflects, in the same commit as its rows. Whatever was
-    missed, by a stop or by several changes in a row, is found by comparing that version with today's.
+    missed, by a stop or by several changes in a row, is found in the versions made since.
     """
     current, built = source.snapshot(), target.latest()
     if built is None or SOURCE_VERSION_NOTE not in built.notes:
         return target.replace(derive(current.rows()), notes=built_from(current))
-    changed = current.changed_since(source.snapshot(built.notes[SOURCE_VERSION_NOTE]), column)
+    changed = current.changed_since(built.notes[SOURCE_VERSION_NOTE], column)
     if not changed:
         return built
     rows = derive(current.restrict(column, changed).rows())

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cellmart.functions import named
 from cellmart.jobs import tables
 from cellmart.jobs.tables import Lane, Mart
+from cellmart.operators.checks import FAIL
 from cellmart.operators.joins import union_all
 from cellmart.plans import audit, bronze, gold, silver
 from cellmart.sources import csv_files, feeds
@@ -58,7 +59,8 @@ def clean(warehouse: Warehouse, lane: Lane, landed: DataFrame | None = None) ->
     stored = warehouse.publish(lane.silver, rows, notes=notes, counts=counts)
 
     for stage in audit.stage_funnel(landed, lane.cleaning, survivors=stored.rows_written).collect():
-        log.info("%s %s, stage %s: %d passed, %d failed", stage.status, lane.silver.name, *stage[1:4])
+        level = logging.WARNING if stage.status == FAIL else logging.INFO
+        log.log(level, "%s, stage %s: %d passed, %d failed", lane.silver.name, stage.stage, stage.passed, stage.failed)
     if counts and stored.rows_written:
         log.info("overall churn rate: %.2f%%", 100 * stored.counts["churned"] / stored.rows_written)
     return stored

@@ -12,18 +12,19 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellmart.functions import named
+from cellmart.jobs import tables
 from cellmart.operators import layout, profile
 from cellmart.operators.joins import join_null_safe, union_all
 from cellmart.operators.ranking import with_running_total
-from cellmart.session import materialize
+from cellmart.session import materialize, side_by_side
 from cellmart.sources.feeds import LONG, TEXT, TIMESTAMP, schema_of
 from cellmart.sources.folders import without_globs
-from cellmart.sources.table import WRITE_ID, Snapshot, Table, TableSpec
+from cellmart.sources.table import CLUSTER, COMPACT, WRITE_ID, Snapshot, Table, TableSpec
 from cellmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -89,7 +90,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Snapshot:
         tasks = max(_files_needed(folders, target_bytes), table.spark.sparkContext.defaultParallelism)
         small = snapshot.only(folder.folder for folder in folders)
         rows = layout.into_pieces(small.rows(), snapshot.partition_by, pieces, tasks)
-        snapshot = table.write(rows, "COMPACT", instead_of=small.folders, arranged=True)
+        snapshot = table.write(rows, COMPACT, instead_of=small.folders, arranged=True)
         # Merged rows compress better, so a partition that was cut in pieces may now fit into fewer.
         if max(pieces.values()) == 1:
             break
@@ -123,7 +124,7 @@ def cluster(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Snapshot:
     rows = layout.into_clusters(changed.rows(), snapshot.partition_by, table.spec.cluster_by, tasks, oversized)
     settled &= set(map(_version_that_wrote, snapshot.folders))
     notes = {_CLUSTERED_NOTE: {"settings": settings, "writes": sorted({*settled, snapshot.version + 1})}}
-    return table.write(rows, "CLUSTER", instead_of=changed.folders, arranged=True, notes=notes)
+    return table.write(rows, CLUSTER, instead_of=changed.folders, arranged=True, notes=notes)
 
 
 def _version_that_wrote(folder: str) -> int:
@@ -136,13 +137,29 @@ def optimize(warehouse: Warehouse, spec: TableSpec, target_bytes: int = TARGET_F
     return warehouse.register(rewrite(warehouse.table(spec), target_bytes))
 
 
-def file_counts(before: Snapshot, after: Snapshot) -> DataFrame:
-    """Per partition, the number of data files in two versions of a table."""
-    earlier, later = (
-        data_files(snapshot).groupBy(*snapshot.partition_by).agg(F.count("*").alias(name))
-        for snapshot, name in ((before, "files_before"), (after, "files_after"))
-    )
-    return join_null_safe(earlier, later, after.partition_by)
+def _rows_by_file(snapshot: Snapshot) -> DataFrame:
+    return snapshot.rows().withColumn("file", F.input_file_name())
+
+
+def file_counts(before: Snapshot, after: Snapshot, **measures: Column) -> DataFrame:
+    """Per partition, aggregates of its rows in the later of two versions, and the files that hold it in each."""
+    partition, files = after.partition_by, F.count_distinct("file")
+    earlier = _rows_by_file(before).groupBy(*partition).agg(*named(files_before=files))
+    later = _rows_by_file(after).groupBy(*partition).agg(*named(**measures, files_after=files))
+    return join_null_safe(later, earlier, partition).select(*partition, *measures, "files_before", "files_after")
+
+
+def compact_silver(warehouse: Warehouse, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Compact the silver sessions and readings, and report each partition's files and control totals."""
+
+    def compact_and_report(spec: TableSpec) -> DataFrame:
+        table = warehouse.table(spec)
+        before, after = table.snapshot(), warehouse.register(compact(table, target_bytes))
+        report = file_counts(before, after, row_count=F.count("*"), latency_sum_ms=F.sum("latency_ms"))
+        report = report.withColumnRenamed("network_type_clean", "network_type")
+        return report.select(F.lit(spec.name).alias("table_name"), "*")
+
+    return union_all(side_by_side(warehouse.spark, compact_and_report, [tables.SESSIONS.silver, tables.SIGNAL.silver]))
 
 
 def skipping_report(snapshots: Iterable[Snapshot]) -> DataFrame:
@@ -169,8 +186,7 @@ def skipping_report(snapshots: Iterable[Snapshot]) -> DataFrame:
 
 def _values_per_file(snapshot: Snapshot) -> DataFrame:
     spec = snapshot.table.spec
-    rows = snapshot.rows().select(F.input_file_name().alias("file"), *spec.cluster_by)
-    values = rows.unpivot("file", list(spec.cluster_by), "column_name", "column_value")
+    values = _rows_by_file(snapshot).unpivot("file", list(spec.cluster_by), "column_name", "column_value")
     counted = values.groupBy(values.columns).agg(F.count("*").alias("row_count"))
     return counted.withColumn("table_name", F.lit(spec.name))
 

@@ -41,8 +41,8 @@ def log_results(warehouse: Warehouse, results: DataFrame) -> DataFrame:
 
     Results may bring columns that the log does not have yet; earlier runs read those as null.
     """
-    logged = warehouse.table(QUALITY_LOG).append(results.withColumn(quality.RUN_AT, F.current_timestamp()))
-    return warehouse.register(logged).added().rows()
+    run = results.withColumn(quality.RUN_AT, F.current_timestamp()).hint("rebalance")
+    return warehouse.register(warehouse.table(QUALITY_LOG).append(run)).added().rows()
 
 
 def failed_checks(results: DataFrame) -> list[str]:

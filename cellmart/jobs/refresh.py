@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from cellmart.jobs import layers, layout, quality, tables
 from cellmart.jobs.tables import Lane, Mart
 from cellmart.plans.bronze import new_batch_id
-from cellmart.session import side_by_side
+from cellmart.session import side_by_side, small_table
 from cellmart.sources.folders import Folder
 from cellmart.sources.table import TableSpec
 from cellmart.sources.warehouse import Warehouse
@@ -102,5 +102,5 @@ def full_refresh(warehouse: Warehouse, raw_folder: str, resume: bool = True, mul
 
     counts = {spec: run.result_of(spec.name) for spec in tables.ALL}
     rows = [(spec.name, spec.layer, "blocked" if count is None else "written", count) for spec, count in counts.items()]
-    report = spark.createDataFrame(rows, "table_name string, layer string, status string, row_count bigint")
+    report = small_table(spark, rows, "table_name string, layer string, status string, row_count bigint")
     return Outcome(report, failed)

@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -225,12 +225,13 @@ def _rows_for(table: StarTable, sources: Sources, warehouse: Warehouse) -> DataF
 
 
 def load_dimension(warehouse: Warehouse, dimension: StarTable, sources: Sources) -> Snapshot:
-    """Create or replace a dimension. Raises if two of its rows were hashed to the same key."""
-    stored = warehouse.publish(dimension.spec, dimension.conform(_rows_for(dimension, sources, warehouse)))
+    """Create or replace a dimension. The load fails if two of its rows were hashed to the same key."""
+    rows, key = _rows_for(dimension, sources, warehouse), dimension.key
     if dimension in (DIM_NETWORK_CELL, DIM_DEVICE):
-        if stored.rows().select(dimension.key).distinct().count() != stored.rows_written:
-            raise RuntimeError(f"{dimension.spec.name} has two rows with the same {dimension.key}")
-    return stored
+        is_shared = F.count("*").over(Window.partitionBy(key)) > 1
+        clash = F.raise_error(f"{dimension.spec.name} has two rows with the same {key}")
+        rows = rows.withColumn(key, F.when(is_shared, clash).otherwise(F.col(key)))
+    return warehouse.publish(dimension.spec, dimension.conform(rows))
 
 
 def _load_fact(warehouse: Warehouse, fact: StarTable, sources: Sources, batch_id: str) -> Snapshot:

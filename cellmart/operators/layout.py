@@ -23,8 +23,11 @@ _BORDER_SAMPLE = 20_000
 
 
 def spread(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Bring each partition's rows together. Spark splits hot partitions and packs small ones."""
-    return rows.hint("rebalance", *partition_by)
+    """Bring each partition's rows together. Spark splits hot partitions and packs small ones.
+
+    Without partitions a task writes one file, and Spark has sized the tasks already.
+    """
+    return rows.hint("rebalance", *partition_by) if partition_by else rows
 
 
 def range_borders(rows: DataFrame, columns: Sequence[str]) -> dict[str, list]:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellmart.functions import named
-from cellmart.session import materialize, side_by_side
+from cellmart.session import materialize, side_by_side, small_table
 
 # Each category gets a weight for this many of its commonest levels; rarer ones share the baseline.
 LEVELS_PER_CATEGORY = 8
@@ -119,7 +119,7 @@ def fit_indicators(rows: DataFrame, indicators: Mapping[str, Column], label: str
     counts = np.array(sorted(cells), dtype=float).reshape(-1, len(indicators) + 2)
     design, totals, positives = counts[:, :-2], counts[:, -2], counts[:, -1]
     fitted = zip(indicators, map(int, totals @ design), map(float, _newton(design, totals, positives)), strict=True)
-    return rows.sparkSession.createDataFrame(list(fitted), "term string, rows bigint, weight double")
+    return small_table(rows.sparkSession, fitted, "term string, rows bigint, weight double")
 
 
 def _newton(design: np.ndarray, totals: np.ndarray, positives: np.ndarray) -> np.ndarray:

@@ -1,37 +1,31 @@
 """Type-2 history from periodic snapshots.
 
-The input has one row per key and date, so a window holds at most one row per snapshot date.
+The input has one row per key and date, so a key has at most as many rows or versions as there are dates.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 START, END, IS_CURRENT = "scd_start_date", "scd_end_date", "is_current"
 
 
-def _starts_version(tracked: Sequence[str], timeline: WindowSpec) -> Column:
-    state = F.struct(*tracked)
-    return ~state.eqNullSafe(F.lag(state).over(timeline))
-
-
 def type2_versions(snapshots: DataFrame, key: str, taken_on: str, tracked: Sequence[str]) -> DataFrame:
     """One row per stretch of snapshots in which a key's tracked columns did not change.
 
     A version ends, exclusively, where the next one starts. A missing snapshot ends nothing.
     """
-    timeline = Window.partitionBy(key).orderBy(taken_on)
-    starts = snapshots.withColumn("_starts", _starts_version(tracked, timeline)).where("_starts")
+    timeline, state = Window.partitionBy(key).orderBy(taken_on), F.struct(*tracked)
+    starts = snapshots.withColumn("_starts", ~state.eqNullSafe(F.lag(state).over(timeline))).where("_starts")
     ends = F.lead(taken_on).over(timeline)
     versions = starts.select(key, *tracked, F.col(taken_on).alias(START), ends.alias(END))
     return versions.withColumn(IS_CURRENT, F.col(END).isNull())
 
 
-def with_version_start(snapshots: DataFrame, key: str, taken_on: str, tracked: Sequence[str]) -> DataFrame:
-    """Add the start of the version that each row belongs to, for an equi-join to the versions."""
-    timeline = Window.partitionBy(key).orderBy(taken_on)
-    marked = snapshots.withColumn(START, F.when(_starts_version(tracked, timeline), F.col(taken_on)))
-    return marked.withColumn(START, F.max(START).over(timeline))
+def join_valid_version(rows: DataFrame, versions: DataFrame, key: str, on_date: str) -> DataFrame:
+    """Each row with the one version of its key that was valid on its date, if there is one."""
+    day = F.col(on_date)
+    return rows.join(versions, key).where((F.col(START) <= day) & (F.col(END).isNull() | (day < F.col(END))))

@@ -17,6 +17,11 @@ from cellmart.session import materialize
 
 CHURN_FACTORS = ("internet_service", "contract_type", "tenure_segment", "payment_method", "revenue_segment")
 
+# Unless told otherwise: the share of active customers that a campaign calls, and the terms of a projection.
+TARGET_PERCENT = 10
+HORIZON_MONTHS = 24
+MONTHLY_DISCOUNT = 0.01
+
 
 def _once_per(customers: DataFrame, breakdowns: Mapping[str, ColumnOrName], *names: str) -> DataFrame:
     """Each customer once per breakdown, with its name and value, so that one aggregate serves them all."""

@@ -154,13 +154,10 @@ def signal_facts(readings: DataFrame) -> DataFrame:
 
 def usage_facts(customer_months: DataFrame, customer_versions: DataFrame) -> DataFrame:
     """Each customer's month with the key of the version valid then; months outside the calendar are left out."""
-    months = versions.with_version_start(customer_months, "customer_id", "snapshot_date", TRACKED_ATTRIBUTES)
-    version = ["customer_id", versions.START]
-    return (
-        months.where(in_calendar("snapshot_date"))
-        .join(customer_versions.select(*version, "customer_key"), version)
-        .withColumn("time_key", utc.hour_key("snapshot_date", 0))
-    )
+    months = customer_months.where(in_calendar("snapshot_date"))
+    periods = customer_versions.select("customer_id", versions.START, versions.END, "customer_key")
+    keyed = versions.join_valid_version(months, periods, "customer_id", "snapshot_date")
+    return keyed.withColumn("time_key", utc.hour_key("snapshot_date", 0))
 
 
 def _session_sums(facts: DataFrame, *keys: ColumnOrName) -> DataFrame:

@@ -108,13 +108,16 @@ def insight_retention_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.offers_compared(Exports(spark, data_dir).customers)
 
 
-def retention_targets(spark: SparkSession, data_dir: str, percent: float = 10) -> DataFrame:
+def retention_targets(spark: SparkSession, data_dir: str, percent: float = customers.TARGET_PERCENT) -> DataFrame:
     """The riskiest active customers in rank order, for a retention campaign."""
     return customers.retention_targets(_reused_customers(spark, data_dir), percent)
 
 
 def clv_projected(
-    spark: SparkSession, data_dir: str, horizon_months: int = 24, monthly_discount: float = 0.01
+    spark: SparkSession,
+    data_dir: str,
+    horizon_months: int = customers.HORIZON_MONTHS,
+    monthly_discount: float = customers.MONTHLY_DISCOUNT,
 ) -> DataFrame:
     """Each active customer's expected remaining tenure and discounted future revenue."""
     return customers.projected_value(_reused_customers(spark, data_dir), horizon_months, monthly_discount)

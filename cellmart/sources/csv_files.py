@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import functools
 import operator
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cellmart.functions import ColumnOrName, parsing
 from cellmart.sources.feeds import TEXT, Feed, schema_of
@@ -27,6 +29,10 @@ DIALECT = {
 _UNEVEN_LINE = "_uneven_line"
 
 
+def _as_text(columns: Iterable[str]) -> T.StructType:
+    return schema_of(**dict.fromkeys(columns, TEXT))
+
+
 def _with_source_file(rows: DataFrame) -> DataFrame:
     return rows.withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
 
@@ -43,8 +49,10 @@ def read_export(spark: SparkSession, path: str, feed: Feed, multiline: bool = Fa
     Set ``multiline`` only if quoted values contain line breaks: such files cannot be split, so each
     is read by a single task.
     """
-    reader = spark.read.schema(feed.schema).options(**DIALECT, multiLine=multiline)
-    return _with_source_file(reader.csv(path))
+    cells = spark.read.schema(_as_text(feed.columns)).options(**DIALECT, multiLine=multiline).csv(path)
+    # A cast reads 'inf', 'Infinity' and 'nan' in any case; the CSV reader knows only one spelling of each.
+    typed = {field.name: F.col(field.name).try_cast(field.dataType) for field in feed.schema if field.dataType != TEXT}
+    return _with_source_file(cells).withColumns(typed)
 
 
 def read_audited(spark: SparkSession, folder: str, feed: Feed, stream: bool = False) -> DataFrame:
@@ -54,8 +62,7 @@ def read_audited(spark: SparkSession, folder: str, feed: Feed, stream: bool = Fa
     but a decimal number or NaN. That field becomes null and the rest of the line is kept. With
     ``stream``, the folder and its subfolders are watched for new files.
     """
-    as_text = schema_of(**dict.fromkeys([*feed.columns, _UNEVEN_LINE], TEXT))
-    reader = (spark.readStream if stream else spark.read).schema(as_text)
+    reader = (spark.readStream if stream else spark.read).schema(_as_text([*feed.columns, _UNEVEN_LINE]))
     # Text never fails to convert, so Spark reports exactly the lines with a wrong field count.
     # It can count fields only if it parses all of them.
     lines = reader.options(

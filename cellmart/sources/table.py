@@ -13,6 +13,7 @@ of change is one write's folder for one partition.
 from __future__ import annotations
 
 import dataclasses
+import itertools
 import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
@@ -32,6 +33,9 @@ from cellmart.sources.folders import Folder, without_globs
 
 WRITE_ID = "write_id"
 
+# The operations that move rows to other files without changing any.
+COMPACT, CLUSTER = "COMPACT", "CLUSTER"
+
 # Text that cannot name a partition folder goes to one shared folder and is kept inside the files.
 # Escaping can triple a value's length, and file systems allow 255 bytes per name.
 _LONGEST_FOLDER_VALUE = 70
@@ -41,6 +45,10 @@ _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _COMMIT_ATTEMPTS = 10
 
 
+class MissingVersionError(LookupError):
+    """A table has not been written, or not in the version or by the time asked for."""
+
+
 class ConcurrentWriteError(RuntimeError):
     """Another job replaced rows that this job had read and was about to replace."""
 
@@ -115,9 +123,13 @@ class Snapshot:
         """Only the rows that this version's write stored."""
         return self.only(folder for folder in self.folders if folder.partition("/")[0] == self.write)
 
-    def changed_since(self, earlier: Snapshot, column: str) -> set[str | None]:
-        """The values of a partition column whose rows were written or removed in between."""
-        return {self.partition_of(folder)[column] for folder in set(self.folders) ^ set(earlier.folders)}
+    def changed_since(self, version: int, column: str) -> set[str | None]:
+        """The values of a partition column whose rows have been written or removed after an earlier version."""
+        folders = set()
+        for before, after in itertools.pairwise(map(self.table.snapshot, range(version, self.version + 1))):
+            if after.operation not in (COMPACT, CLUSTER):
+                folders |= set(before.folders) ^ set(after.folders)
+        return {self.partition_of(folder)[column] for folder in folders}
 
     def only(self, folders: Iterable[str]) -> Snapshot:
         """Only some of the folders."""
@@ -188,11 +200,10 @@ class Table:
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """A committed version; by default the current one."""
-        if version is None:
-            version = max(len(self.versions()) - 1, 0)
-        name = _version_file(version)
+        name = _version_file(len(self.versions()) - 1 if version is None else version)
         if not self.folder.exists(name):
-            raise LookupError(f"table {self.spec.name} has no version {version} in {self.folder.path}")
+            problem = "has not been written" if version is None else f"has no version {version}"
+            raise MissingVersionError(f"table {self.spec.name} {problem} in {self.folder.path}")
         record = self.folder.read_json(name)
         return Snapshot(self, **{**record, "schema": T.StructType.fromJson(record["schema"])})
 
@@ -201,7 +212,7 @@ class Table:
         for snapshot in map(self.snapshot, reversed(self.versions())):
             if datetime.fromisoformat(snapshot.committed_at) <= moment:
                 return snapshot
-        raise LookupError(f"table {self.spec.name} did not exist at {moment}")
+        raise MissingVersionError(f"table {self.spec.name} did not exist at {moment}")
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a committed version; by default the current one."""

@@ -58,4 +58,4 @@ def store_each_batch(
         if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
             layout.compact(warehouse.table(spec))
 
-    return _start(rows.writeStream.foreachBatch(handle), warehouse, spec, every)
+    return _start(rows.writeStream.outputMode("update").foreachBatch(handle), warehouse, spec, every)

@@ -44,14 +44,23 @@ def _timely_events(events: DataFrame) -> DataFrame:
     clock also keeps a handset with a wrong one from moving the watermark.
     """
     on_time = F.col("received_at") <= F.col("event_timestamp") + F.expr(f"INTERVAL {MAX_DELAY}")
-    return (
+    return _without_copies(
         events.where(silver.is_valid_event() & F.col("location").isNotNull() & on_time)
         .select("event_id", "event_timestamp", "received_at", "location", "dropped_connection")
         .withWatermark("received_at", MAX_DELAY)
-        .dropDuplicates(["event_id", "received_at"])
     )
 
 
+def _without_copies(stream: DataFrame) -> DataFrame:
+    """Each distinct row in the batch that first brings it; for a query in update mode.
+
+    On a stream, ``dropDuplicates`` sends all copies of a row to one task. An aggregate folds them first.
+    """
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    arrivals = stamped.groupBy(stream.columns).agg(*named(_first=F.min("_batch_time"), _last=F.max("_batch_time")))
+    return arrivals.where(F.col("_first") == F.col("_last")).select(stream.columns)
+
+
 def _window_counts(events: DataFrame) -> DataFrame:
     counted = events.groupBy(F.window("event_timestamp", WINDOW, SLIDE), "location").agg(
         *named(sessions=F.count("*"), dropped_connections=F.count_if("dropped_connection"))
