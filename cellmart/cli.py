@@ -11,6 +11,7 @@ import time
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -97,11 +98,14 @@ def _print(rows: DataFrame, options: Options) -> None:
     rows.show(options.show_rows, truncate=False)
 
 
+def _target(default_bytes: int) -> Argument:
+    return _argument("--target-mb", type=float, default=default_bytes / 2**20, help="file size; default %(default)d")
+
+
 _RAW = _argument("--raw", required=True, help="folder with <feed>.csv or <feed>/ for each of the three feeds")
 _MULTILINE = _argument("--multiline", action="store_true", help="quoted values may contain line breaks")
 _CSV = _argument("--csv", required=True, help="a CSV file or a folder of them")
 _TABLE = _argument("table", choices=TABLES, metavar="TABLE")
-_TARGET = _argument("--target-mb", type=float, default=layout.TARGET_FILE_BYTES / 2**20, help="file size to aim at")
 _STREAMING = (
     _argument("--inbox", required=True, help="folder in which the feed's files land"),
     _argument("--every", help="interval between batches, such as '10 seconds'"),
@@ -247,14 +251,14 @@ def count_rows(warehouse: Warehouse, options: Options) -> None:
     _print(layers.row_counts(warehouse), options)
 
 
-@_command(_TARGET)
+@_command(_target(layout.SERVED_FILE_BYTES))
 def optimize(warehouse: Warehouse, options: Options) -> None:
     """Compact and cluster the silver and gold tables. No row changes."""
     target = int(options.target_mb * 2**20)
     side_by_side(warehouse.spark, lambda spec: layout.optimize(warehouse, spec, target), tables.SERVED)
 
 
-@_command(_TABLE, _TARGET)
+@_command(_TABLE, _target(layout.COMPACT_FILE_BYTES))
 def compact(warehouse: Warehouse, options: Options) -> None:
     """Merge the small files of one table."""
     warehouse.register(layout.compact(warehouse.table(TABLES[options.table]), int(options.target_mb * 2**20)))
@@ -380,7 +384,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         log.error("Spark's catalog has no database %s; name the warehouse's folder with --root", options.database)
         return 2
     folders = {layer: getattr(options, f"{layer}_folder") for layer in _MOVABLE_LAYERS}
-    root = options.root or spark.catalog.getDatabase(options.database).locationUri
+    root = options.root or unquote(spark.catalog.getDatabase(options.database).locationUri)
     try:
         options.run(Warehouse(spark, root, options.database, folders), options)
     except quality.GateClosedError as closed:

@@ -46,7 +46,8 @@ def merge(table: Table, updates: DataFrame, notes: Mapping[str, Any] | None = No
     head = table.snapshot()
     version = F.lit(head.version + 1)
     position = F.struct(*UPDATE_ORDER.names).alias(LAST_UPDATE)
-    latest = greatest_per_key(updates.dropna(subset=KEY).select(*KEY, position, *UPDATED_COLUMNS), KEY)
+    identified = updates.where(F.isnotnull("customer_id"))
+    latest = greatest_per_key(identified.select(*KEY, position, *UPDATED_COLUMNS), KEY)
     changes = silver.stamped(latest).withColumn(CHANGED_IN, version)
 
     stored = head.rows()
@@ -61,7 +62,7 @@ def merge(table: Table, updates: DataFrame, notes: Mapping[str, Any] | None = No
         "rows_updated": F.count_if(F.col(CHANGED_IN) == version) - inserted,
         "row_count": inserted + _row_count(head),
     }
-    return table.write(rows, "MERGE", instead_of=superseded, counts=counts, notes=notes)
+    return table.write(rows, "MERGE", instead_of=superseded, only_after=head.version, counts=counts, notes=notes)
 
 
 def _row_count(snapshot: Snapshot) -> int:

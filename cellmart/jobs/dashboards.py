@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import date
 
@@ -114,6 +114,16 @@ def kept_in_memory(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def gold_in_memory(warehouse: Warehouse, mart: Mart) -> AbstractContextManager[DataFrame]:
+    """Within the block, every request that reads the current version of a gold table is served from memory."""
+    return kept_in_memory(warehouse.read(mart.gold))
+
+
+def latency_by_location(warehouse: Warehouse) -> DataFrame:
+    """All-time mean latency per location, from the stored hourly KPIs."""
+    return network.latency_by_location(warehouse.read(NETWORK_KPIS.gold))
+
+
 def latency_on_day(warehouse: Warehouse, day: date, network_type: str) -> DataFrame:
     """Mean latency per location for one date and network type. No file of another partition is read."""
     of_day = warehouse.table(NETWORK_KPIS.gold).snapshot().restrict("event_date", [day]).rows()

@@ -44,7 +44,7 @@ def merge_sessions(warehouse: Warehouse, delivery: DataFrame) -> Snapshot:
     incoming = _cleaned(delivery, stored)
     touched = partitions_touched(stored, incoming, "event_date")
     merged = replace_by_key(touched.rows(), incoming, silver.SESSIONS.key)
-    return warehouse.register(table.write(merged, "MERGE", instead_of=touched.folders))
+    return warehouse.register(table.write(merged, "MERGE", instead_of=touched.folders, only_after=stored.version))
 
 
 def append_scored_sessions(warehouse: Warehouse, delivery: DataFrame) -> Snapshot:
@@ -55,8 +55,8 @@ def append_scored_sessions(warehouse: Warehouse, delivery: DataFrame) -> Snapsho
     table = warehouse.table(SESSIONS.silver)
     stored = table.add_column(NPS_COLUMN, NUMBER, NPS_COMMENT)
     incoming = _cleaned(delivery, stored)
-    known = partitions_touched(stored, incoming, "event_date").rows()
-    return warehouse.register(table.append(absent_from(incoming, known, silver.SESSIONS.key)))
+    fresh = absent_from(incoming, partitions_touched(stored, incoming, "event_date").rows(), silver.SESSIONS.key)
+    return warehouse.register(table.append(fresh, only_after=stored.version))
 
 
 def catch_up(target: Table, source: Table, derive: Callable[[DataFrame], DataFrame], column: str) -> Snapshot:

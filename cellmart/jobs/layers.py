@@ -74,7 +74,7 @@ def quarantine_of(lane: Lane) -> TableSpec:
 def quarantine(warehouse: Warehouse, lane: Lane, landed: DataFrame | None = None) -> Snapshot:
     """Store the rows of a feed that cleaning rejects, whole and with the reason, for repair at the source."""
     landed = warehouse.read(lane.bronze) if landed is None else landed
-    return warehouse.publish(quarantine_of(lane), audit.rejected_rows(landed, lane.cleaning))
+    return warehouse.publish(quarantine_of(lane), audit.rejected_rows(landed, lane.cleaning), arranged=True)
 
 
 def aggregate(warehouse: Warehouse, mart: Mart, cleaned: DataFrame | None = None) -> Snapshot:

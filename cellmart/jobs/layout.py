@@ -29,7 +29,10 @@ from cellmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-TARGET_FILE_BYTES = 1024**3
+# Compaction aims at few files. Served tables get smaller ones, since a file is the unit that filters skip.
+COMPACT_FILE_BYTES = 1024**3
+SERVED_FILE_BYTES = 128 * 1024**2
+
 RETENTION = timedelta(hours=168)
 
 _FILE_LISTING = schema_of(path=TEXT, modificationTime=TIMESTAMP, length=LONG, content=T.BinaryType())
@@ -78,7 +81,7 @@ def _fragments(snapshot: Snapshot, target_bytes: int) -> dict[tuple, list[_Usage
     return found
 
 
-def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Snapshot:
+def compact(table: Table, target_bytes: int = COMPACT_FILE_BYTES) -> Snapshot:
     """Merge small files within their partitions. Folders of well-sized files are left alone.
 
     A partition that is smaller than the target ends as one file, and compacting again changes nothing.
@@ -90,14 +93,16 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Snapshot:
         tasks = max(_files_needed(folders, target_bytes), table.spark.sparkContext.defaultParallelism)
         small = snapshot.only(folder.folder for folder in folders)
         rows = layout.into_pieces(small.rows(), snapshot.partition_by, pieces, tasks)
-        snapshot = table.write(rows, COMPACT, instead_of=small.folders, arranged=True)
+        # Where later rows supersede earlier ones, the rewritten rows must not overtake a newer merge.
+        only_after = snapshot.version if table.spec.latest_by else None
+        snapshot = table.write(rows, COMPACT, instead_of=small.folders, only_after=only_after, arranged=True)
         # Merged rows compress better, so a partition that was cut in pieces may now fit into fewer.
         if max(pieces.values()) == 1:
             break
     return snapshot
 
 
-def cluster(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Snapshot:
+def cluster(table: Table, target_bytes: int = SERVED_FILE_BYTES) -> Snapshot:
     """Rewrite a table in Z-order of its clustering columns, so that a filter on any of them skips files.
 
     Partitions that have not changed since the same clustering are left alone.
@@ -131,7 +136,7 @@ def _version_that_wrote(folder: str) -> int:
     return int(folder.removeprefix(f"{WRITE_ID}=").partition("-")[0])
 
 
-def optimize(warehouse: Warehouse, spec: TableSpec, target_bytes: int = TARGET_FILE_BYTES) -> Snapshot:
+def optimize(warehouse: Warehouse, spec: TableSpec, target_bytes: int = SERVED_FILE_BYTES) -> Snapshot:
     """Cluster a table, which also compacts it, or only compact it if it has no clustering columns."""
     rewrite = cluster if spec.cluster_by else compact
     return warehouse.register(rewrite(warehouse.table(spec), target_bytes))
@@ -149,7 +154,7 @@ def file_counts(before: Snapshot, after: Snapshot, **measures: Column) -> DataFr
     return join_null_safe(later, earlier, partition).select(*partition, *measures, "files_before", "files_after")
 
 
-def compact_silver(warehouse: Warehouse, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+def compact_silver(warehouse: Warehouse, target_bytes: int = COMPACT_FILE_BYTES) -> DataFrame:
     """Compact the silver sessions and readings, and report each partition's files and control totals."""
 
     def compact_and_report(spec: TableSpec) -> DataFrame:

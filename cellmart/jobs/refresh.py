@@ -89,6 +89,11 @@ def full_refresh(warehouse: Warehouse, raw_folder: str, resume: bool = True, mul
             f"{layer}_gate", lambda: quality.failed_checks(quality.gate(warehouse, layer, fail_on_critical=False))
         )
 
+    # The catalog may have ended with the process that was stopped.
+    for spec in tables.ALL:
+        if run.result_of(spec.name) is not None:
+            warehouse.register(warehouse.table(spec).snapshot())
+
     side_by_side(spark, land, tables.LANES)
     failed = failures_in("bronze")
     if not failed:

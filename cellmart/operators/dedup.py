@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 
 from cellmart.session import materialize
 
-_COPIES_PER_CHUNK = 100_000
+# One task handles at most about this many rows of a single key.
+_ROWS_PER_TASK = 100_000
+
+# How many hot keys are looked for by name. Any other key then has at most a thousandth of the rows.
+_HOTTEST_KEYS = 1_000
 
 
 def _one_per_key(
@@ -38,21 +42,31 @@ def greatest_per_key(rows: DataFrame, key: Sequence[str], first_by: Sequence[str
     return _one_per_key(rows, key, first_by, F.max)
 
 
-def surplus_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Exactly the rows that :func:`least_per_key` drops, identical copies included."""
-    # Most keys occur once. Finding the others from a hash keeps whole rows out of the large shuffle;
-    # two keys with one hash only let a few more rows into the exact comparison.
+def contested_rows(rows: DataFrame, key: Sequence[str], hot_above: int = _ROWS_PER_TASK) -> DataFrame:
+    """All rows that share their key with another, and rarely one more, as keys are counted by their hash.
+
+    The rows of a hot key are picked out by a filter, because the join would send them all to one task.
+    """
     hashed = rows.withColumn("_key_hash", F.xxhash64(*key))
-    repeated = hashed.groupBy("_key_hash").count().where(F.col("count") > 1).select("_key_hash")
-    contested = hashed.join(materialize(repeated, "repeated-keys"), "_key_hash", "left_semi")
+    repeated = materialize(hashed.groupBy("_key_hash").count().where(F.col("count") > 1), "repeated-keys")
+    hottest = repeated.where(F.col("count") > hot_above).orderBy(F.desc("count")).take(_HOTTEST_KEYS)
+    is_hot = F.col("_key_hash").isin([key_hash for key_hash, _ in hottest])
+    others = hashed.where(~is_hot).join(repeated, "_key_hash", "left_semi")
+    return others.unionByName(hashed.where(is_hot)).select(rows.columns)
 
-    variants = materialize(contested.groupBy(rows.columns).agg(F.count("*").alias("_copies")), "variants")
+
+def surplus_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Exactly the rows that :func:`least_per_key` drops, identical copies included.
+
+    This passes over the rows several times. Where most keys occur once, hand it the :func:`contested_rows`.
+    """
+    variants = materialize(rows.groupBy(rows.columns).agg(F.count("*").alias("_copies")), "variants")
     survivors = least_per_key(variants, key).withColumn("_copies", F.lit(-1))
     left_over = variants.unionByName(survivors).groupBy(rows.columns).agg(F.sum("_copies").alias("_copies"))
     return repeat_rows(left_over, "_copies")
 
 
-def repeat_rows(rows: DataFrame, copies: str, per_chunk: int = _COPIES_PER_CHUNK) -> DataFrame:
+def repeat_rows(rows: DataFrame, copies: str, per_chunk: int = _ROWS_PER_TASK) -> DataFrame:
     """Each row as often as its ``copies`` column says. Many copies of one row are made by many tasks."""
     count = F.col(copies)
     chunks = rows.where(count > 0).withColumn(
@@ -60,7 +74,7 @@ def repeat_rows(rows: DataFrame, copies: str, per_chunk: int = _COPIES_PER_CHUNK
     )
     size = F.least(count - F.col("_made"), F.lit(per_chunk)).cast("int")
     # A fixed task count: chunks are tiny until they are expanded, so Spark would merge them into one task.
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     expanded = chunks.repartition(tasks, *chunks.columns).withColumn(
         "_copy", F.explode(F.array_repeat(F.lit(0), size))
     )

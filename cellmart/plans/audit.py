@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from cellmart.functions import any_null, named
 from cellmart.operators.checks import FAIL, PASS, WARN, pass_rate
-from cellmart.operators.dedup import surplus_rows
+from cellmart.operators.dedup import contested_rows, surplus_rows
+from cellmart.operators.layout import spread
 from cellmart.plans.silver import Cleaning
 
 DUPLICATES = "duplicates"
@@ -59,10 +60,16 @@ def rejected_rows(raw: DataFrame, cleaning: Cleaning) -> DataFrame:
 
     The reason is 'missing' if a required value is null or unreadable, else 'out_of_range' if a stage
     drops the row, else 'duplicate'. Rejected and silver rows together are as many as the raw rows.
+    The result is spread evenly over its tasks, however many copies of one row it holds.
     """
-    parsed = cleaning.parse(raw, keep=[F.struct(*raw.columns).alias("_delivered")])
+
+    def parse(delivered: DataFrame) -> DataFrame:
+        return cleaning.parse(delivered, keep=[F.struct(*raw.columns).alias("_delivered")])
+
+    parsed = parse(raw)
     invalid = parsed.where(~cleaning.is_valid.eqNullSafe(True)).select(
         "_delivered.*", F.when(any_null(cleaning.required), "missing").otherwise("out_of_range").alias("reason")
     )
-    duplicates = surplus_rows(parsed.where(cleaning.is_valid), cleaning.key)
-    return invalid.unionByName(duplicates.select("_delivered.*", F.lit("duplicate").alias("reason")))
+    contested = contested_rows(parsed.where(cleaning.is_valid).select(*cleaning.key, "_delivered"), cleaning.key)
+    duplicates = surplus_rows(parse(contested.select("_delivered.*")), cleaning.key)
+    return spread(invalid, ["reason"]).union(duplicates.select("_delivered.*", F.lit("duplicate").alias("reason")))

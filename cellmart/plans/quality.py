@@ -143,8 +143,8 @@ def foreign_keys(
     of_readings = {"signal_time": hours, "signal_cell": cell_sites.select("location", "network_type")}
     of_months = {"usage_customer": customers.select("customer_id")}
     families = [
-        (star.session_references(sessions), of_sessions),
-        (star.reading_references(readings), of_readings),
+        (star.session_links(sessions), of_sessions),
+        (star.reading_links(readings), of_readings),
         (customer_months.where(star.in_calendar("snapshot_date")), of_months),
     ]
     return union_all(side_by_side(spark, lambda family: orphans(*family), families))

@@ -101,7 +101,11 @@ def _present(columns: Sequence[str]) -> str:
 
 
 def _event_time() -> dict[str, Column]:
-    return {"event_timestamp": computed_once(parsing.utc_timestamp("timestamp_raw"))}
+    return {
+        "event_timestamp": computed_once(parsing.utc_timestamp("timestamp_raw")),
+        # Spellings of one moment differ only in trailing zeros, so the length orders them as the text would.
+        "timestamp_raw": F.octet_length("timestamp_raw"),
+    }
 
 
 def _signal_columns() -> list[Column | str]:

@@ -60,13 +60,13 @@ def _reading_area() -> list[Column]:
     return [F.col("locality"), F.col("network_type_clean"), unknown, unknown]
 
 
-def session_references(sessions: DataFrame) -> DataFrame:
+def session_links(sessions: DataFrame) -> DataFrame:
     """What each session points at: its hour, and its cell and device by their natural keys."""
     references = sessions.select(utc.time_key("event_timestamp"), *_session_cell(), "device_model")
     return references.toDF("time_key", *CELL, "device_model")
 
 
-def reading_references(readings: DataFrame) -> DataFrame:
+def reading_links(readings: DataFrame) -> DataFrame:
     """What each reading points at: its hour, and its area, which is a cell without carrier and band."""
     return readings.select(utc.time_key("event_timestamp"), *_reading_area()).toDF("time_key", *CELL)
 
@@ -99,7 +99,7 @@ def dim_time(spark: SparkSession, first_day: date = FIRST_DAY, last_day: date =
 
 def dim_network_cell(sessions: DataFrame, readings: DataFrame, cell_sites: DataFrame) -> DataFrame:
     """Every cell and area in use, described by the inventory's least matching cell id."""
-    in_use = session_references(sessions).select(*CELL).union(reading_references(readings).select(*CELL)).distinct()
+    in_use = session_links(sessions).select(*CELL).union(reading_links(readings).select(*CELL)).distinct()
     masts = least_per_key(cell_sites.select(*CELL, "cell_id", "latitude", "longitude"), CELL)
     places = least_per_key(cell_sites.select("location", "cell_id", "city", "region", "country"), ["location"])
     described = join_null_safe(in_use, masts, CELL, "left").join(places.drop("cell_id"), "location", "left")
@@ -160,15 +160,14 @@ def usage_facts(customer_months: DataFrame, customer_versions: DataFrame) -> Dat
     return keyed.withColumn("time_key", utc.hour_key("snapshot_date", 0))
 
 
-def _session_sums(facts: DataFrame, *keys: ColumnOrName) -> DataFrame:
+def _session_sums(facts: DataFrame, *keys: str, **counts: Column) -> DataFrame:
     """Additive measures per key, so that dimensions are joined to sums instead of to sessions."""
     return facts.groupBy(*keys).agg(
         *named(
             sessions=F.count("*"),
             latency=F.sum(exact.fixed("latency_ms")),
             download=F.sum(exact.fixed("download_mbps")),
-            dropped=F.count_if("dropped_connection"),
-            flagged=F.count("dropped_connection"),
+            **counts,
         )
     )
 
@@ -196,8 +195,9 @@ def daily_latency(facts: DataFrame, hours: DataFrame, cells: DataFrame, year: in
 
 def peak_hours(facts: DataFrame, hours: DataFrame) -> DataFrame:
     """Performance per weekday and hour. The drop rate ignores sessions whose outcome is unknown."""
+    outcome = F.col("dropped_connection")
     return (
-        _session_sums(facts, "time_key")
+        _session_sums(facts, "time_key", dropped=F.count_if(outcome), flagged=F.count(outcome))
         .join(hours, "time_key")
         .groupBy("hour", "day_name", "is_peak_hour")
         .agg(*_session_means(), exact.percent(F.sum("dropped"), F.sum("flagged")).alias("drop_rate_pct"))

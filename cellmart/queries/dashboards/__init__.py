@@ -140,7 +140,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, as_of: date = REPORT_D
 def latency_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time mean latency per location.
 
-    To answer it again and again from memory, see :func:`cellmart.jobs.dashboards.kept_in_memory`.
+    To answer it again and again from memory, see :func:`cellmart.jobs.dashboards.gold_in_memory`.
     """
     return network.latency_by_location(_gold(spark, data_dir, NETWORK_KPIS))
 

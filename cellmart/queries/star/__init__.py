@@ -8,6 +8,7 @@ from cellmart.jobs import star as loads
 from cellmart.jobs.star import StarTable
 from cellmart.plans import silver, star
 from cellmart.queries.exports import Exports, business_columns
+from cellmart.session import materialize
 from cellmart.sources.warehouse import Warehouse
 
 REPORT_YEAR = 2025
@@ -65,9 +66,11 @@ def fact_customer_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_daily_latency(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """One year's daily latency and download speed per generation and carrier."""
-    exports = Exports(spark, data_dir, reused=silver.SESSIONS)
-    cells = star.dim_network_cell(exports.sessions, exports.readings, exports.cell_sites)
-    return star.daily_latency(star.session_facts(exports.sessions), star.dim_time(spark), cells, year)
+    exports = Exports(spark, data_dir)
+    needed = ("event_timestamp", *star.CELL, "device_model", "latency_ms", "download_mbps")
+    sessions = materialize(exports.sessions.select(*needed), "sessions")
+    cells = star.dim_network_cell(sessions, exports.readings, exports.cell_sites)
+    return star.daily_latency(star.session_facts(sessions), star.dim_time(spark), cells, year)
 
 
 def star_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from cellmart.sources.table import Snapshot, TableSpec
 from cellmart.sources.warehouse import Warehouse
 
 
-def cluster_tables(spark: SparkSession, data_dir: str, target_bytes: int = layout.TARGET_FILE_BYTES) -> DataFrame:
+def cluster_tables(spark: SparkSession, data_dir: str, target_bytes: int = layout.SERVED_FILE_BYTES) -> DataFrame:
     """Cluster the four served tables, and report how many files a filter on each value has to read."""
     exports = Exports(spark, data_dir)
     warehouse = exports.warehouse_with_silver(tables.SESSIONS)

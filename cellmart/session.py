@@ -46,13 +46,12 @@ def build_session(
 
 def tune_for_partitioned_tables(spark: SparkSession) -> None:
     """Apply two speed settings for tables with many folders, unless the user has set them."""
+    listing_tasks = max(16, 2 * spark.sparkContext.defaultParallelism)
     preferred = {
         # A write of few bytes can still open hundreds of files: keep it spread over all cores.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
         # List folders in a few tasks per core instead of one task per folder.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
-            2 * spark.sparkContext.defaultParallelism
-        ),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
     }
     for setting, value in preferred.items():
         if spark.conf.get(setting, None) is None:

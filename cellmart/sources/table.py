@@ -50,7 +50,7 @@ class MissingVersionError(LookupError):
 
 
 class ConcurrentWriteError(RuntimeError):
-    """Another job replaced rows that this job had read and was about to replace."""
+    """Another job changed rows that this job had read. Nothing was committed; run it again."""
 
 
 @dataclass(frozen=True)
@@ -161,8 +161,15 @@ def unfit_value_column(name: str) -> str:
     return f"_unfit_{name}"
 
 
-def _cannot_name_folder(name: str) -> Column:
-    return ~F.octet_length(name).between(1, _LONGEST_FOLDER_VALUE) | (F.col(name) == _NULL_FOLDER)
+def _with_folder_values(rows: DataFrame, text_columns: Iterable[str]) -> DataFrame:
+    """Move each partition value that cannot name a folder to a column of its own."""
+    for name in text_columns:
+        value = F.col(name)
+        unfit = ~F.octet_length(value).between(1, _LONGEST_FOLDER_VALUE) | (value == _NULL_FOLDER)
+        rows = rows.withColumns(
+            {unfit_value_column(name): F.when(unfit, value), name: F.when(unfit, _UNFIT_FOLDER).otherwise(value)}
+        )
+    return rows
 
 
 def _widened(schema: T.StructType, other: T.StructType) -> T.StructType:
@@ -232,48 +239,29 @@ class Table:
         operation: str,
         *,
         instead_of: Iterable[str] | None,
+        only_after: int | None = None,
         arranged: bool = False,
         counts: Mapping[str, Column] | None = None,
         notes: Mapping[str, Any] | None = None,
     ) -> Snapshot:
         """Store rows in place of some folders or, given None, in place of the table and its schema.
 
-        Rows are spread into well-sized files unless the caller has ``arranged`` them. ``counts`` are
-        aggregates to record with the version. They are taken in the writing stage, where Spark counts
-        a retried task only once.
+        Rows that were worked out from the table's keys are right ``only_after`` the version that was
+        read. They are spread into well-sized files unless the caller has ``arranged`` them. ``counts``
+        are aggregates to record with the version.
         """
         head = self.latest()
         keeps_layout = head is not None and instead_of is not None
-        partition_by = head.partition_by if keeps_layout else list(self.spec.partition_by)
-        write = f"{WRITE_ID}={head.version + 1 if head else 0:09d}-{uuid.uuid4().hex[:8]}"
-        schema = rows.drop(FILE_ORDER).schema.toNullable()
-
-        if not arranged:
-            rows = spread(rows, partition_by)
-        text_columns = [name for name in partition_by if schema[name].dataType == T.StringType()]
-        measures = {"rows_written": F.count("*"), **(counts or {})}
-        for name in text_columns:
-            unfit, kept = _cannot_name_folder(name), unfit_value_column(name)
-            rows = rows.withColumns(
-                {kept: F.when(unfit, F.col(name)), name: F.when(unfit, _UNFIT_FOLDER).otherwise(F.col(name))}
-            )
-            measures[kept] = F.count(kept)
-        observation = Observation()
-        rows = rows.observe(observation, *named(**measures))
-        if FILE_ORDER in rows.columns:
-            rows = rows.sortWithinPartitions(*partition_by, FILE_ORDER).drop(FILE_ORDER)
-        rows.write.partitionBy(*partition_by).parquet(f"{self.data_path}/{write}")
-
-        measured = dict(observation.get)
-        unfit_columns = [name for name in text_columns if measured.pop(unfit_value_column(name))]
-        folders = [write]
-        if partition_by:
-            folders = [f"{write}/{child}" for child in self.folder.children(f"data/{write}", len(partition_by))]
-        measured["folders_written"] = len(folders)
         change = Snapshot(
-            self, operation, schema, partition_by, write, folders, unfit_columns, measured, dict(notes or {})
+            self,
+            operation,
+            schema=rows.drop(FILE_ORDER).schema.toNullable(),
+            partition_by=head.partition_by if keeps_layout else list(self.spec.partition_by),
+            write=f"{WRITE_ID}={head.version + 1 if head else 0:09d}-{uuid.uuid4().hex[:8]}",
+            notes=dict(notes or {}),
         )
-        return self._commit(change, instead_of)
+        stored = self._store(rows if arranged else spread(rows, change.partition_by), change, counts or {})
+        return self._commit(stored, instead_of, only_after)
 
     def replace(self, rows: DataFrame, **options: Any) -> Snapshot:
         """Make these rows, and their schema, the whole table. Options are those of :meth:`write`."""
@@ -296,11 +284,37 @@ class Table:
         column = T.StructType([T.StructField(name, kind, metadata={"comment": comment})])
         return self._commit(Snapshot(self, "ADD COLUMN", column, head.partition_by), instead_of=())
 
-    def _commit(self, change: Snapshot, instead_of: Iterable[str] | None) -> Snapshot:
+    def _store(self, rows: DataFrame, change: Snapshot, counts: Mapping[str, Column]) -> Snapshot:
+        """Write the files of a change, and fill in its folders and counts.
+
+        Counts are taken in the writing stage, where Spark counts a retried task only once.
+        """
+        partition_by, write = change.partition_by, change.write
+        text_columns = [name for name in partition_by if change.schema[name].dataType == T.StringType()]
+        unfit_counts = {kept: F.count(kept) for kept in map(unfit_value_column, text_columns)}
+        observation = Observation()
+        rows = _with_folder_values(rows, text_columns).observe(
+            observation, *named(rows_written=F.count("*"), **counts, **unfit_counts)
+        )
+        if FILE_ORDER in rows.columns:
+            rows = rows.sortWithinPartitions(*partition_by, FILE_ORDER).drop(FILE_ORDER)
+        rows.write.partitionBy(*partition_by).parquet(f"{self.data_path}/{write}")
+
+        measured = dict(observation.get)
+        unfit_columns = [name for name in text_columns if measured.pop(unfit_value_column(name))]
+        folders = [write]
+        if partition_by:
+            folders = [f"{write}/{child}" for child in self.folder.children(f"data/{write}", len(partition_by))]
+        measured["folders_written"] = len(folders)
+        return dataclasses.replace(change, folders=folders, unfit_columns=unfit_columns, counts=measured)
+
+    def _commit(self, change: Snapshot, instead_of: Iterable[str] | None, only_after: int | None = None) -> Snapshot:
         """Publish a change on top of whatever version is current by now."""
         dropped = None if instead_of is None else set(instead_of)
         for _ in range(_COMMIT_ATTEMPTS):
             head = self.latest()
+            if only_after is not None and head.version != only_after:
+                raise ConcurrentWriteError(f"{self.spec.name} has changed since version {only_after} was read")
             snapshot = change if head is None or dropped is None else _applied(head, change, dropped)
             snapshot = dataclasses.replace(
                 snapshot, version=head.version + 1 if head else 0, committed_at=datetime.now(UTC).isoformat()

@@ -7,12 +7,13 @@ Every ``start`` function takes ``every``, the interval between batches, such as
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import suppress
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cellmart.jobs import layout
-from cellmart.sources.table import TableSpec
+from cellmart.sources.table import ConcurrentWriteError, Table, TableSpec
 from cellmart.sources.warehouse import Warehouse
 
 UNTIL_DRAINED = None
@@ -23,6 +24,9 @@ PROCESSING_PACE = "30 seconds"
 # A stream that stores its batches itself merges its small files after this many of them.
 BATCHES_PER_COMPACTION = 50
 
+# The note in which a table keeps the id of the last batch that it took in.
+LAST_BATCH_NOTE = "stream_batch"
+
 
 def triggered(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
     """Set a writer to run at an interval, or until drained."""
@@ -56,6 +60,16 @@ def store_each_batch(
         finally:
             batch.unpersist()
         if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
-            layout.compact(warehouse.table(spec))
+            # If another job has rewritten those files meanwhile, the next compaction will do.
+            with suppress(ConcurrentWriteError):
+                layout.compact(warehouse.table(spec))
 
     return _start(rows.writeStream.outputMode("update").foreachBatch(handle), warehouse, spec, every)
+
+
+def is_new_batch(table: Table, batch_id: int) -> bool:
+    """Whether a table has yet to take in a batch. Only the last one can come again, after a stop."""
+    last = table.snapshot().notes.get(LAST_BATCH_NOTE, -1)
+    if batch_id < last:
+        raise RuntimeError(f"{table.spec.name} holds batch {last}, but its stream's checkpoint is at {batch_id}")
+    return batch_id > last

@@ -16,7 +16,7 @@ from cellmart.jobs.incremental import catch_up
 from cellmart.plans import silver
 from cellmart.sources.table import TableSpec
 from cellmart.sources.warehouse import Warehouse
-from cellmart.streaming import PROCESSING_PACE, store_each_batch
+from cellmart.streaming import LAST_BATCH_NOTE, PROCESSING_PACE, is_new_batch, store_each_batch
 from cellmart.streaming.totals import Totals
 
 DROP_WINDOWS = TableSpec("stream_drop_windows", "monitoring", partition_by=("window_date",))
@@ -26,8 +26,6 @@ WINDOW, SLIDE = "1 hour", "30 minutes"
 MAX_DELAY = "1 hour"
 MIN_SESSIONS = 5
 
-_LAST_BATCH = "stream_batch"
-
 _TOTALS = Totals(
     key=("window_date", "window_start", "window_end", "location"),
     sums=("sessions", "dropped_connections"),
@@ -86,8 +84,8 @@ def start(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         # Counting takes in the whole batch, which Spark needs in order to commit the stream's state.
-        if batch.count() and batch_id > windows.snapshot().notes.get(_LAST_BATCH, -1):
-            _TOTALS.add(windows, _window_counts(batch), {_LAST_BATCH: batch_id})
+        if batch.count() and is_new_batch(windows, batch_id):
+            _TOTALS.add(windows, _window_counts(batch), {LAST_BATCH_NOTE: batch_id})
         catch_up(alerts, windows, alarming, "window_date")
 
     return store_each_batch(timely, warehouse, DROP_WINDOWS, store, every)

@@ -13,12 +13,10 @@ from cellmart.functions import named, parsing, utc
 from cellmart.plans import silver
 from cellmart.sources.table import Snapshot, TableSpec
 from cellmart.sources.warehouse import Warehouse
-from cellmart.streaming import PROCESSING_PACE, store_each_batch
+from cellmart.streaming import LAST_BATCH_NOTE, PROCESSING_PACE, is_new_batch, store_each_batch
 
 ALL_SESSIONS = TableSpec("unified_sessions", "silver", partition_by=("origin", "event_date"))
 
-_LAST_BATCH = "stream_batch"
-
 
 def load_batch(warehouse: Warehouse, sessions: DataFrame) -> Snapshot:
     """Make these silver sessions the table's batch rows, leaving the streamed rows as they are."""
@@ -36,8 +34,8 @@ def start(warehouse: Warehouse, events: DataFrame, every: str | None = PROCESSIN
     table.create(rows.schema)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > table.snapshot().notes.get(_LAST_BATCH, -1):
-            table.append(batch, notes={_LAST_BATCH: batch_id})
+        if is_new_batch(table, batch_id):
+            table.append(batch, notes={LAST_BATCH_NOTE: batch_id})
 
     return store_each_batch(rows, warehouse, ALL_SESSIONS, store, every)
 

@@ -8,6 +8,7 @@ from cellmart.jobs import customers, incremental, layers, layout, tables
 from cellmart.plans import gold
 from cellmart.queries.exports import business_columns
 from cellmart.sources.feeds import NETWORK_SESSIONS, SESSION_INCREMENTS, SUBSCRIBER_UPDATES, SUBSCRIBERS
+from cellmart.sources.table import ConcurrentWriteError
 from tests.support.compare import assert_same_rows, plan_of, rows_of, values_of
 from tests.support.files import files_of, stopping_before_commit
 from tests.support.rows import frame, minutes, session, subscriber, update
@@ -146,6 +147,20 @@ class TestCustomers:
         assert len(files_of(layout.compact(table))) == 1
         assert self.accounts(warehouse) == self.MERGED
 
+    def test_a_merge_that_another_overtook_is_refused_and_can_be_run_again(self, warehouse, monkeypatch):
+        earlier, later = (frame(warehouse.spark, SUBSCRIBER_UPDATES, [change]) for change in self.UPDATES[:2])
+        table = warehouse.table(CUSTOMERS)
+
+        def overtaken(*arguments, **options):
+            monkeypatch.undo()
+            customers.merge(table, later)
+            return table.write(*arguments, **options)
+
+        monkeypatch.setattr(table, "write", overtaken)
+        with pytest.raises(ConcurrentWriteError):
+            customers.merge(table, earlier)
+        assert values_of(customers.merge(table, earlier).rows(), "monthly_charges") == [12.0, 50.0]
+
     def test_a_short_list_of_ids_is_looked_up_in_the_scan(self, warehouse, updates):
         stored = customers.merge_all(warehouse, updates).rows()
         found = customers.look_up(stored, ["new", "new", "B", " A", "nobody"])

@@ -43,6 +43,13 @@ class TestOneRowPerKey:
         together = dedup.least_per_key(rows, ["key"]).unionByName(dedup.surplus_rows(rows, ["key"]))
         assert Counter(map(tuple, together.collect())) == Counter(contested)
 
+    @pytest.mark.parametrize("hot_above", [3, 1_000])
+    def test_contested_rows_are_the_same_whichever_keys_count_as_hot(self, spark, contested, hot_above, monkeypatch):
+        monkeypatch.setattr(dedup, "_HOTTEST_KEYS", 2)
+        per_key = Counter(row[0] for row in contested)
+        found = dedup.contested_rows(spark.createDataFrame(contested, self.SCHEMA), ["key"], hot_above)
+        assert Counter(map(tuple, found.collect())) == Counter(row for row in contested if per_key[row[0]] > 1)
+
     def test_every_task_reduces_its_rows_before_the_only_shuffle(self, spark, contested):
         plan = plan_of(dedup.least_per_key(spark.createDataFrame(contested, self.SCHEMA), ["key"]))
         assert plan.count(") Exchange") == 1
@@ -53,7 +60,7 @@ class TestOneRowPerKey:
         repeated = dedup.repeat_rows(rows, "copies", per_chunk=10).withColumn("task", F.spark_partition_id())
         made = values_of(repeated, "name", "task")
         assert Counter(name for name, _ in made) == {"hot": 1_005, "single": 1}
-        assert len({task for name, task in made if name == "hot"}) >= min(2, spark.sparkContext.defaultParallelism)
+        assert len({task for name, task in made if name == "hot"}) == 4
 
 
 class TestMerges:

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from cellmart.jobs import dashboards, layers, quality, refresh, tables
 from cellmart.operators import checks
 from cellmart.plans.quality import trend
-from tests.support.compare import rows_of, values_of
+from cellmart.sources.feeds import NETWORK_SESSIONS
+from tests.support.compare import plan_of, rows_of, values_of
 from tests.support.deliveries import deliver
 from tests.support.files import files_of, stopping_before_commit
-from tests.support.rows import minutes, session, subscriber
+from tests.support.rows import frame, minutes, session, subscriber
 
 ROW_COUNTS = {
     "bronze_signal_metrics": 2,
@@ -75,7 +76,9 @@ def test_a_stopped_refresh_resumes_and_meanwhile_dashboards_see_the_load_before(
     assert dashboards.consistent_gold(warehouse)[tables.CHURN_ANALYSIS].rows().count() == 1
 
     landed, logged = versions(warehouse, "bronze"), warehouse.table(quality.QUALITY_LOG).versions()
+    warehouse.spark.sql(f"DROP TABLE {warehouse.database}.bronze_5g_network")
     resumed = refresh.full_refresh(warehouse, raw)
+    assert warehouse.spark.table(f"{warehouse.database}.bronze_5g_network").count() == 4
     assert counts(resumed.report) == counts(layers.row_counts(warehouse))
     assert counts(resumed.report)["gold_network_kpis"] == 3
     assert (versions(warehouse, "bronze"), warehouse.table(quality.QUALITY_LOG).versions()) == (landed, logged)
@@ -99,10 +102,15 @@ def test_dashboards_are_replaced_and_one_day_is_served_from_its_own_files(wareho
     assert rows_of(dashboards.latency_on_day(warehouse, date(2020, 1, 1), "5G")) == []
 
 
-def test_a_hot_table_is_released_again(spark):
-    with dashboards.kept_in_memory(spark.range(3)) as hot:
-        assert hot.storageLevel.useMemory
-    assert not hot.storageLevel.useMemory
+def test_repeated_requests_are_served_from_memory_until_it_is_released(warehouse):
+    layers.clean(warehouse, tables.SESSIONS, frame(warehouse.spark, NETWORK_SESSIONS, [session()]))
+    layers.aggregate(warehouse, tables.NETWORK_KPIS)
+    cold = rows_of(dashboards.latency_by_location(warehouse))
+    with dashboards.gold_in_memory(warehouse, tables.NETWORK_KPIS):
+        for _ in range(2):
+            assert "InMemoryRelation" in plan_of(dashboards.latency_by_location(warehouse))
+            assert rows_of(dashboards.latency_by_location(warehouse)) == cold
+    assert "InMemoryRelation" not in plan_of(dashboards.latency_by_location(warehouse))
 
 
 def test_the_log_gains_columns_and_shows_what_got_worse(warehouse):

@@ -165,6 +165,14 @@ def test_a_batch_load_and_a_stream_share_a_table_without_touching_each_other(war
     ]
 
 
+def test_a_stream_that_lost_its_checkpoint_fails_instead_of_skipping_batches(warehouse, inbox, monkeypatch):
+    for number in range(2):
+        inbox.drain(unified.start, event(number))
+    monkeypatch.setattr(warehouse, "checkpoint", lambda spec: f"{warehouse.root}/new checkpoint")
+    with pytest.raises(Exception, match="holds batch 1, but its stream's checkpoint is at 0"):
+        inbox.drain(unified.start, event(2))
+
+
 def test_a_lesser_or_replayed_account_change_alters_nothing(warehouse, tmp_path):
     spec, changes = tables.CUSTOMERS.silver, Inbox(warehouse, tmp_path / "changes", SUBSCRIBER_UPDATES)
     layers.clean(warehouse, tables.CUSTOMERS, frame(warehouse.spark, feeds.SUBSCRIBERS, [subscriber("A")]))
