@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import AbstractContextManager, ExitStack, contextmanager
+from collections.abc import Callable, Mapping
+from contextlib import AbstractContextManager, ExitStack
 from dataclasses import dataclass
 from datetime import date
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cellmart.jobs.layers import BATCH_NOTE
 from cellmart.jobs.tables import CHURN_ANALYSIS, CUSTOMER_EXPERIENCE, MARTS, NETWORK_KPIS, SIGNAL_QUALITY, Mart
 from cellmart.plans.dashboards import customer, network, signal
-from cellmart.session import side_by_side, small_table
+from cellmart.session import kept_in_memory, side_by_side, small_table
 from cellmart.sources.table import MissingVersionError, Snapshot, TableSpec
 from cellmart.sources.warehouse import Warehouse
 
@@ -101,19 +101,6 @@ def refresh(warehouse: Warehouse, as_of: date) -> DataFrame:
     return publish(warehouse, gold, as_of)
 
 
-@contextmanager
-def kept_in_memory(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a table on the executors for repeated requests, and release it on leaving the block.
-
-    What does not fit in memory spills to disk, and what an executor loses is read again.
-    """
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def gold_in_memory(warehouse: Warehouse, mart: Mart) -> AbstractContextManager[DataFrame]:
     """Within the block, every request that reads the current version of a gold table is served from memory."""
     return kept_in_memory(warehouse.read(mart.gold))

@@ -5,10 +5,11 @@ Files are listed and summed by Spark; only one line per folder comes back to pla
 
 from __future__ import annotations
 
+import itertools
 import logging
 import math
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
@@ -33,6 +34,9 @@ log = logging.getLogger(__name__)
 COMPACT_FILE_BYTES = 1024**3
 SERVED_FILE_BYTES = 128 * 1024**2
 
+# A large table is rewritten in several commits of about this many files each.
+FILES_PER_REWRITE = 5_000
+
 RETENTION = timedelta(hours=168)
 
 _FILE_LISTING = schema_of(path=TEXT, modificationTime=TIMESTAMP, length=LONG, content=T.BinaryType())
@@ -68,6 +72,31 @@ def _files_needed(folders: Iterable[_Usage], target_bytes: int) -> int:
     return max(1, math.ceil(sum(folder.size for folder in folders) / target_bytes))
 
 
+@dataclass(frozen=True)
+class _Rewrite:
+    """The folders that one commit replaces, the files that each partition needs, and those that all would fill."""
+
+    folders: list[str]
+    pieces: dict[tuple, int]
+    full_files: int
+
+    @property
+    def oversized(self) -> list[tuple]:
+        """The partitions that need more than one file."""
+        return [partition for partition, files in self.pieces.items() if files > 1]
+
+
+def _rewrites(usage: Mapping[tuple, list[_Usage]], target_bytes: int) -> Iterator[_Rewrite]:
+    """Deal whole partitions into rewrites of limited size, so that no shuffle grows with the table's age."""
+    pieces = {partition: _files_needed(folders, target_bytes) for partition, folders in usage.items()}
+    groups = defaultdict(dict)
+    for (partition, files), so_far in zip(pieces.items(), itertools.accumulate(pieces.values()), strict=True):
+        groups[(so_far - 1) // FILES_PER_REWRITE][partition] = files
+    for group in groups.values():
+        folders = [folder for partition in group for folder in usage[partition]]
+        yield _Rewrite([folder.folder for folder in folders], group, _files_needed(folders, target_bytes))
+
+
 def _fragments(snapshot: Snapshot, target_bytes: int) -> dict[tuple, list[_Usage]]:
     """Per partition, the folders whose files would fit into fewer."""
     # Where later rows supersede earlier ones, only the whole table can be rewritten.
@@ -86,50 +115,42 @@ def compact(table: Table, target_bytes: int = COMPACT_FILE_BYTES) -> Snapshot:
 
     A partition that is smaller than the target ends as one file, and compacting again changes nothing.
     """
-    snapshot = table.snapshot()
-    while fragments := _fragments(snapshot, target_bytes):
-        folders = [folder for group in fragments.values() for folder in group]
-        pieces = {partition: _files_needed(group, target_bytes) for partition, group in fragments.items()}
-        tasks = max(_files_needed(folders, target_bytes), table.spark.sparkContext.defaultParallelism)
-        small = snapshot.only(folder.folder for folder in folders)
-        rows = layout.into_pieces(small.rows(), snapshot.partition_by, pieces, tasks)
+    snapshot, cores = table.snapshot(), table.spark.sparkContext.defaultParallelism
+    rewrites = list(_rewrites(_fragments(snapshot, target_bytes), target_bytes))
+    for rewrite in rewrites:
+        rows = snapshot.only(rewrite.folders).rows()
+        rows = layout.into_pieces(rows, snapshot.partition_by, rewrite.pieces, max(rewrite.full_files, cores))
         # Where later rows supersede earlier ones, the rewritten rows must not overtake a newer merge.
         only_after = snapshot.version if table.spec.latest_by else None
-        snapshot = table.write(rows, COMPACT, instead_of=small.folders, only_after=only_after, arranged=True)
-        # Merged rows compress better, so a partition that was cut in pieces may now fit into fewer.
-        if max(pieces.values()) == 1:
-            break
-    return snapshot
+        snapshot = table.write(rows, COMPACT, instead_of=rewrite.folders, only_after=only_after, arranged=True)
+    # Merged rows compress better, so a partition that was cut in pieces may now fit into fewer.
+    return compact(table, target_bytes) if any(rewrite.oversized for rewrite in rewrites) else snapshot
 
 
 def cluster(table: Table, target_bytes: int = SERVED_FILE_BYTES) -> Snapshot:
     """Rewrite a table in Z-order of its clustering columns, so that a filter on any of them skips files.
 
-    Partitions that have not changed since the same clustering are left alone.
+    Partitions that have not changed since the same clustering are left alone, also after a stop.
     """
-    snapshot = table.snapshot()
+    snapshot, cores = table.snapshot(), table.spark.sparkContext.defaultParallelism
     settings = {"by": list(table.spec.cluster_by), "target_bytes": target_bytes}
     last = snapshot.notes.get(_CLUSTERED_NOTE, {})
-    settled = set(last["writes"]) if last.get("settings") == settings else set()
+    settled = set(last["writes"] if last.get("settings") == settings else ())
+    settled &= set(map(_version_that_wrote, snapshot.folders))
 
-    usage = {
+    unsettled = {
         partition: folders
         for partition, folders in _usage_by_partition(snapshot).items()
         if any(_version_that_wrote(folder.folder) not in settled for folder in folders)
     }
-    if not usage:
-        return snapshot
-    folders = [folder for group in usage.values() for folder in group]
-    oversized = [partition for partition, group in usage.items() if _files_needed(group, target_bytes) > 1]
-    tasks = _files_needed(folders, target_bytes)
-    if not oversized:
-        tasks = max(tasks, table.spark.sparkContext.defaultParallelism)
-
-    changed = snapshot.only(folder.folder for folder in folders)
-    rows = layout.into_clusters(changed.rows(), snapshot.partition_by, table.spec.cluster_by, tasks, oversized)
-    settled &= set(map(_version_that_wrote, snapshot.folders))
-    notes = {_CLUSTERED_NOTE: {"settings": settings, "writes": sorted({*settled, snapshot.version + 1})}}
-    return table.write(rows, CLUSTER, instead_of=changed.folders, arranged=True, notes=notes)
+    for rewrite in _rewrites(unsettled, target_bytes):
+        tasks = rewrite.full_files if rewrite.oversized else max(rewrite.full_files, cores)
+        rows = snapshot.only(rewrite.folders).rows()
+        rows = layout.into_clusters(rows, snapshot.partition_by, table.spec.cluster_by, tasks, rewrite.oversized)
+        settled.add(snapshot.version + 1)
+        notes = {_CLUSTERED_NOTE: {"settings": settings, "writes": sorted(settled)}}
+        snapshot = table.write(rows, CLUSTER, instead_of=rewrite.folders, arranged=True, notes=notes)
+    return snapshot
 
 
 def _version_that_wrote(folder: str) -> int:

@@ -11,8 +11,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,7 +70,8 @@ def _fit(cells: DataFrame, terms: list[Column]) -> Column:
     rows, positives = cells.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("label"))).first()
     if not rows or positives in (0, rows):
         return F.lit(((positives or 0) + 1) / ((rows or 0) + 2))
-    trainer = LogisticRegression(family="binomial", weightCol="weight", regParam=_PRIOR_ROWS / rows, tol=1e-4)
+    # With so few terms, reweighted least squares needs a handful of passes where gradient methods need dozens.
+    trainer = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=_PRIOR_ROWS / rows, tol=1e-4)
     model = trainer.fit(cells.select(array_to_vector(F.array(*terms)).alias("features"), "label", "weight"))
     weighted = (term * float(weight) for term, weight in zip(terms, model.coefficients, strict=True))
     return 1 / (1 + F.exp(-sum(weighted, F.lit(model.intercept))))

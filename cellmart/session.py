@@ -1,12 +1,13 @@
-"""Spark session set-up, the shared work folder, and running independent jobs side by side."""
+"""Spark session set-up, keeping intermediate results, and running independent jobs side by side."""
 
 from __future__ import annotations
 
 import json
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -89,6 +90,19 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def kept_in_memory(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for repeated use, and release them on leaving the block.
+
+    What does not fit in memory spills to disk, and what an executor loses is computed again.
+    """
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence[str | float | None]], columns: str) -> DataFrame:
     """A job's few result lines as a DataFrame. Unlike ``createDataFrame``, this starts no Python workers."""
     schema = T.StructType.fromDDL(columns)

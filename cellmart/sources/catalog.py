@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
@@ -24,23 +25,69 @@ def create_database(spark: SparkSession, database: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)} LOCATION {_literal(location)}")
 
 
-def register(snapshot: Snapshot, database: str) -> None:
+@dataclass(frozen=True)
+class _ExternalTable:
+    """The SQL declaration of a table that consists of exactly the folders of a version."""
+
+    name: str
+    definition: str
+    partition_locations: dict[str, str]
+
+    @classmethod
+    def of(cls, snapshot: Snapshot, database: str) -> _ExternalTable:
+        name, root = snapshot.table.spec.name, snapshot.table.data_path
+        schema, partition_by = snapshot.schema, snapshot.partition_by
+        partitions = {folder.partition("/")[2] for folder in snapshot.folders}
+        if not partitions or len(partitions) < len(snapshot.folders) or snapshot.unfit_columns:
+            name, schema, partition_by = f"{name}_files", snapshot.file_schema, [WRITE_ID, *partition_by]
+        name, columns = identifier(database, name), f"({schema.toDDL()}) USING parquet"
+        if not partition_by:
+            return cls(name, f"{columns} LOCATION {_literal(f'{root}/{snapshot.folders[0]}')}", {})
+
+        def partition(folder: str) -> str:
+            values = snapshot.partition_of(folder)
+            pairs = (f"{identifier(column)} = {_literal(values[column])}" for column in partition_by)
+            return f"PARTITION ({', '.join(pairs)})"
+
+        definition = f"{columns} PARTITIONED BY ({', '.join(map(identifier, partition_by))}) LOCATION {_literal(root)}"
+        return cls(name, definition, {partition(folder): _literal(f"{root}/{folder}") for folder in snapshot.folders})
+
+    def extends(self, earlier: _ExternalTable) -> bool:
+        """Whether the two differ only by partitions that were added or moved."""
+        is_alike = (self.name, self.definition) == (earlier.name, earlier.definition)
+        return is_alike and self.partition_locations.keys() >= earlier.partition_locations.keys()
+
+    def place_partitions(self, spark: SparkSession, placed: Mapping[str, str]) -> None:
+        """Tell the catalog of the partitions that are not ``placed`` where they belong yet. Nothing is listed."""
+        added = []
+        for partition, location in self.partition_locations.items():
+            if partition not in placed:
+                added.append(f"{partition} LOCATION {location}")
+            elif placed[partition] != location:
+                spark.sql(f"ALTER TABLE {self.name} {partition} SET LOCATION {location}")
+        if added:
+            spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(added)}")
+
+
+def register(snapshot: Snapshot, database: str, after: Snapshot | None = None) -> None:
     """Point ``<database>.<table>`` at a version.
 
     A version with one folder per partition becomes a plain external table. Any other becomes a view
-    over ``<table>_files``, an external table that has the write as one more partition column.
+    over ``<table>_files``, an external table that has the write as one more partition column. If the
+    name is known to point at the version ``after``, usually only the changed partitions are touched.
     """
-    spec, spark = snapshot.table.spec, snapshot.table.spark
-    name = identifier(database, spec.name)
-    partitions = {folder.partition("/")[2] for folder in snapshot.folders}
-    if snapshot.folders and len(partitions) == len(snapshot.folders) and not snapshot.unfit_columns:
-        _external_table(name, snapshot, snapshot.schema, snapshot.partition_by)
+    spark, name = snapshot.table.spark, identifier(database, snapshot.table.spec.name)
+    external = _ExternalTable.of(snapshot, database)
+    if after and external.extends(earlier := _ExternalTable.of(after, database)):
+        external.place_partitions(spark, earlier.partition_locations)
         return
-    files = identifier(database, f"{spec.name}_files")
-    _external_table(files, snapshot, snapshot.file_schema, [WRITE_ID, *snapshot.partition_by])
-    columns = ", ".join(map(_view_column, snapshot.schema))
     _drop(spark, name)
-    spark.sql(f"CREATE VIEW {name} ({columns}) AS {_select_rows(snapshot, files)}")
+    _drop(spark, external.name)
+    spark.sql(f"CREATE TABLE {external.name} {external.definition}")
+    external.place_partitions(spark, {})
+    if external.name != name:
+        columns = ", ".join(map(_view_column, snapshot.schema))
+        spark.sql(f"CREATE VIEW {name} ({columns}) AS {_select_rows(snapshot, external.name)}")
 
 
 def _drop(spark: SparkSession, name: str) -> None:
@@ -51,25 +98,6 @@ def _drop(spark: SparkSession, name: str) -> None:
         spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
 
 
-def _external_table(name: str, snapshot: Snapshot, schema: T.StructType, partition_by: Sequence[str]) -> None:
-    """Declare a table that consists of exactly the folders of a version. Nothing is listed."""
-    spark, root = snapshot.table.spark, snapshot.table.data_path
-    _drop(spark, name)
-    create = f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet"
-    if not partition_by:
-        spark.sql(f"{create} LOCATION {_literal(f'{root}/{snapshot.folders[0]}')}")
-        return
-
-    def partition(folder: str) -> str:
-        values = snapshot.partition_of(folder)
-        pairs = (f"{identifier(column)} = {_literal(values[column])}" for column in partition_by)
-        return f"PARTITION ({', '.join(pairs)}) LOCATION {_literal(f'{root}/{folder}')}"
-
-    spark.sql(f"{create} PARTITIONED BY ({', '.join(map(identifier, partition_by))}) LOCATION {_literal(root)}")
-    if snapshot.folders:
-        spark.sql(f"ALTER TABLE {name} ADD {' '.join(map(partition, snapshot.folders))}")
-
-
 def _view_column(field: T.StructField) -> str:
     comment = field.metadata.get("comment")
     return identifier(field.name) + (f" COMMENT {_literal(comment)}" if comment else "")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import threading
 import uuid
 from collections.abc import Mapping
 from typing import Any
@@ -34,6 +35,7 @@ class Warehouse:
         self.root = Folder(spark, root).path
         self.database = database
         self._layer_folders = dict(layer_folders or {})
+        self._registering = threading.Lock()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -56,10 +58,14 @@ class Warehouse:
         """The current rows of a table."""
         return self.table(spec).read()
 
-    def register(self, snapshot: Snapshot) -> Snapshot:
-        """Let SQL see this version under the table's name, creating the database if missing."""
+    def register(self, snapshot: Snapshot, after: Snapshot | None = None) -> Snapshot:
+        """Let SQL see this version under the table's name, creating the database if missing.
+
+        It is cheaper to say which version it comes ``after`` in the catalog, where that is known.
+        """
         catalog.create_database(self.spark, self.database, self.root)
-        catalog.register(snapshot, self.database)
+        with self._registering:
+            catalog.register(snapshot, self.database, after)
         return snapshot
 
     def publish(self, spec: TableSpec, rows: DataFrame, **options: Any) -> Snapshot:

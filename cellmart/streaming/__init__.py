@@ -50,19 +50,22 @@ def store_each_batch(
     spec: TableSpec,
     store: Callable[[DataFrame, int], object],
     every: str | None,
+    serves: TableSpec | None = None,
 ) -> StreamingQuery:
-    """Hand each batch and its id to ``store``, which must tolerate getting the last batch again."""
+    """Hand each batch and its id to ``store``, which must tolerate getting the last batch again.
+
+    The table that the stream ``serves``, by default the one it writes first, is kept current for SQL too.
+    """
+    served, registered = warehouse.table(serves or spec), None
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            store(batch, batch_id)
-        finally:
-            batch.unpersist()
+        nonlocal registered
+        store(batch, batch_id)
         if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
             # If another job has rewritten those files meanwhile, the next compaction will do.
             with suppress(ConcurrentWriteError):
                 layout.compact(warehouse.table(spec))
+        registered = warehouse.register(served.snapshot(), after=registered)
 
     return _start(rows.writeStream.outputMode("update").foreachBatch(handle), warehouse, spec, every)
 

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cellmart.functions import bands, named, utc
 from cellmart.jobs.incremental import catch_up
 from cellmart.plans import silver
+from cellmart.session import kept_in_memory
 from cellmart.sources.table import TableSpec
 from cellmart.sources.warehouse import Warehouse
 from cellmart.streaming import LAST_BATCH_NOTE, PROCESSING_PACE, is_new_batch, store_each_batch
@@ -83,12 +84,13 @@ def start(
         return counts.where((sessions >= min_sessions) & too_many)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        # Counting takes in the whole batch, which Spark needs in order to commit the stream's state.
-        if batch.count() and is_new_batch(windows, batch_id):
-            _TOTALS.add(windows, _window_counts(batch), {LAST_BATCH_NOTE: batch_id})
+        with kept_in_memory(_window_counts(batch)) as counts:
+            # Counting takes in the whole batch, which Spark needs in order to commit the stream's state.
+            if counts.count() and is_new_batch(windows, batch_id):
+                _TOTALS.add(windows, counts, {LAST_BATCH_NOTE: batch_id})
         catch_up(alerts, windows, alarming, "window_date")
 
-    return store_each_batch(timely, warehouse, DROP_WINDOWS, store, every)
+    return store_each_batch(timely, warehouse, DROP_WINDOWS, store, every, serves=DROP_ALERTS)
 
 
 def read(warehouse: Warehouse) -> DataFrame:

@@ -104,7 +104,7 @@ def start(warehouse: Warehouse, events: DataFrame, every: str | None = PROCESSIN
         unique.append_first_seen(seen, batch)
         count_new_events(kpis, seen)
 
-    return store_each_batch(needed, warehouse, COUNTED_EVENTS, store, every)
+    return store_each_batch(needed, warehouse, COUNTED_EVENTS, store, every, serves=HOURLY_KPIS)
 
 
 def read(warehouse: Warehouse) -> DataFrame:

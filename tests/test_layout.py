@@ -91,6 +91,18 @@ class TestClustering:
         assert max(file.stat().st_size for file in files_of(clustered)) < 100_000
         assert (files_per_day(clustered)[None], files_per_day(clustered)["quiet"]) == (1, 1)
 
+    def test_a_large_table_is_rewritten_in_steps_that_a_stop_does_not_undo(self, fragmented, monkeypatch):
+        monkeypatch.setattr(layout, "FILES_PER_REWRITE", 1)
+        with stopping_before_commit(SPEC, after=1):
+            layout.cluster(fragmented)
+        partly = fragmented.snapshot()
+        assert values_of(partly.rows(), "id") == list(range(12_000))
+
+        finished = layout.cluster(fragmented)
+        assert finished.version == partly.version + 2
+        assert files_of(partly.added()) < files_of(finished) and len(files_of(finished)) == 3
+        assert values_of(finished.rows(), "id") == list(range(12_000))
+
     def test_only_partitions_that_changed_are_clustered_again(self, warehouse):
         table = warehouse.table(SPEC)
         table.replace(points(warehouse.spark, 0, 1_000))

@@ -165,6 +165,20 @@ def test_a_batch_load_and_a_stream_share_a_table_without_touching_each_other(war
     ]
 
 
+@pytest.mark.parametrize(
+    ("start", "spec"),
+    [(hourly.start, hourly.HOURLY_KPIS), (unique.start, unique.UNIQUE_EVENTS)],
+    ids=["merging", "appending"],
+)
+def test_sql_follows_a_running_stream(warehouse, inbox, monkeypatch, start, spec):
+    monkeypatch.setattr(streaming, "BATCHES_PER_COMPACTION", 4)
+    running = start(warehouse, inbox.stream, AT_ONCE)
+    for number, day in enumerate([0, 0, 1, 1, 0]):
+        inbox.land(event(number, minutes(day * DAY + number * 60)))
+        running.processAllAvailable()
+        assert warehouse.spark.table(f"{warehouse.database}.{spec.name}").count() == number + 1
+
+
 def test_a_stream_that_lost_its_checkpoint_fails_instead_of_skipping_batches(warehouse, inbox, monkeypatch):
     for number in range(2):
         inbox.drain(unified.start, event(number))
