@@ -102,6 +102,10 @@ def _target(default_bytes: int) -> Argument:
     return _argument("--target-mb", type=float, default=default_bytes / 2**20, help="file size; default %(default)d")
 
 
+def _target_bytes(options: Options) -> int:
+    return int(options.target_mb * 2**20)
+
+
 _RAW = _argument("--raw", required=True, help="folder with <feed>.csv or <feed>/ for each of the three feeds")
 _MULTILINE = _argument("--multiline", action="store_true", help="quoted values may contain line breaks")
 _CSV = _argument("--csv", required=True, help="a CSV file or a folder of them")
@@ -120,6 +124,7 @@ def full_refresh(warehouse: Warehouse, options: Options) -> None:
     _print(outcome.report, options)
     if outcome.failed_checks:
         raise quality.GateClosedError(outcome.failed_checks)
+    _print(layers.headline(warehouse), options)
 
 
 @_command(_RAW, _MULTILINE)
@@ -254,14 +259,19 @@ def count_rows(warehouse: Warehouse, options: Options) -> None:
 @_command(_target(layout.SERVED_FILE_BYTES))
 def optimize(warehouse: Warehouse, options: Options) -> None:
     """Compact and cluster the silver and gold tables. No row changes."""
-    target = int(options.target_mb * 2**20)
-    side_by_side(warehouse.spark, lambda spec: layout.optimize(warehouse, spec, target), tables.SERVED)
+    side_by_side(warehouse.spark, lambda spec: layout.optimize(warehouse, spec, _target_bytes(options)), tables.SERVED)
 
 
 @_command(_TABLE, _target(layout.COMPACT_FILE_BYTES))
 def compact(warehouse: Warehouse, options: Options) -> None:
     """Merge the small files of one table."""
-    warehouse.register(layout.compact(warehouse.table(TABLES[options.table]), int(options.target_mb * 2**20)))
+    warehouse.register(layout.compact(warehouse.table(TABLES[options.table]), _target_bytes(options)))
+
+
+@_command(_target(layout.COMPACT_FILE_BYTES))
+def compact_silver(warehouse: Warehouse, options: Options) -> None:
+    """Merge the small files of the silver sessions and readings, and print each partition's control totals."""
+    _print(layout.compact_silver(warehouse, _target_bytes(options)), options)
 
 
 @_command(_TABLE)

@@ -113,5 +113,6 @@ def latency_by_location(warehouse: Warehouse) -> DataFrame:
 
 def latency_on_day(warehouse: Warehouse, day: date, network_type: str) -> DataFrame:
     """Mean latency per location for one date and network type. No file of another partition is read."""
-    of_day = warehouse.table(NETWORK_KPIS.gold).snapshot().restrict("event_date", [day]).rows()
-    return network.latency_by_location(of_day.where(F.col("network_type") == network_type))
+    stored = warehouse.table(NETWORK_KPIS.gold).snapshot()
+    partition = stored.restrict("event_date", [day]).restrict("network_type", [network_type]).rows()
+    return network.latency_by_location(partition.where(F.col("network_type") == network_type))

@@ -41,6 +41,7 @@ RETENTION = timedelta(hours=168)
 
 _FILE_LISTING = schema_of(path=TEXT, modificationTime=TIMESTAMP, length=LONG, content=T.BinaryType())
 _CLUSTERED_NOTE = "clustered"
+_COMPACTION_PASSES = 4
 
 
 @dataclass(frozen=True)
@@ -115,16 +116,24 @@ def compact(table: Table, target_bytes: int = COMPACT_FILE_BYTES) -> Snapshot:
 
     A partition that is smaller than the target ends as one file, and compacting again changes nothing.
     """
-    snapshot, cores = table.snapshot(), table.spark.sparkContext.defaultParallelism
-    rewrites = list(_rewrites(_fragments(snapshot, target_bytes), target_bytes))
-    for rewrite in rewrites:
-        rows = snapshot.only(rewrite.folders).rows()
-        rows = layout.into_pieces(rows, snapshot.partition_by, rewrite.pieces, max(rewrite.full_files, cores))
-        # Where later rows supersede earlier ones, the rewritten rows must not overtake a newer merge.
-        only_after = snapshot.version if table.spec.latest_by else None
-        snapshot = table.write(rows, COMPACT, instead_of=rewrite.folders, only_after=only_after, arranged=True)
-    # Merged rows compress better, so a partition that was cut in pieces may now fit into fewer.
-    return compact(table, target_bytes) if any(rewrite.oversized for rewrite in rewrites) else snapshot
+    snapshot = table.snapshot()
+    for _ in range(_COMPACTION_PASSES):
+        rewrites = list(_rewrites(_fragments(snapshot, target_bytes), target_bytes))
+        for rewrite in rewrites:
+            snapshot = _merge_files(snapshot, rewrite)
+        # Merged rows compress better, so a partition that was cut in pieces may now fit into fewer.
+        if not any(rewrite.oversized for rewrite in rewrites):
+            break
+    return snapshot
+
+
+def _merge_files(snapshot: Snapshot, rewrite: _Rewrite) -> Snapshot:
+    table = snapshot.table
+    tasks = max(rewrite.full_files, table.spark.sparkContext.defaultParallelism)
+    rows = layout.into_pieces(snapshot.only(rewrite.folders).rows(), snapshot.partition_by, rewrite.pieces, tasks)
+    # Where later rows supersede earlier ones, the rewritten rows must not overtake a newer merge.
+    only_after = snapshot.version if table.spec.latest_by else None
+    return table.write(rows, COMPACT, instead_of=rewrite.folders, only_after=only_after, arranged=True)
 
 
 def cluster(table: Table, target_bytes: int = SERVED_FILE_BYTES) -> Snapshot:

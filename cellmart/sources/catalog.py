@@ -8,7 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
-from cellmart.sources.table import WRITE_ID, Snapshot, unfit_value_column
+from cellmart.sources.table import UNFIT_FOLDER, WRITE_ID, Snapshot, unfit_value_column
+
+# Partition values come from the data. Spark would replace an unescaped ${name} even inside quotes.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "{": r"\{"})
 
 
 def identifier(*parts: str) -> str:
@@ -17,7 +20,7 @@ def identifier(*parts: str) -> str:
 
 
 def _literal(text: str | None) -> str:
-    return "NULL" if text is None else "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return "NULL" if text is None else f"'{text.translate(_ESCAPES)}'"
 
 
 def create_database(spark: SparkSession, database: str, location: str) -> None:
@@ -106,13 +109,14 @@ def _view_column(field: T.StructField) -> str:
 def _select_rows(snapshot: Snapshot, files: str) -> str:
     """SQL for what :meth:`Snapshot.rows` makes of a version's files."""
     source = files
+    for name in snapshot.unfit_columns:
+        column, kept = identifier(name), identifier(unfit_value_column(name))
+        others, is_shared = f"* EXCEPT ({column})", f"{column} <=> {_literal(UNFIT_FOLDER)}"
+        source = (
+            f"(SELECT {others}, {column} FROM {source} WHERE NOT {is_shared}"
+            f" UNION ALL SELECT {others}, coalesce({kept}, {column}) FROM {source} WHERE {is_shared})"
+        )
     if key := ", ".join(map(identifier, snapshot.table.spec.latest_by)):
         age = f"row_number() OVER (PARTITION BY {key} ORDER BY {WRITE_ID} DESC)"
-        source = f"(SELECT *, {age} AS _age FROM {files}) WHERE _age = 1"
-    columns = (
-        f"coalesce({identifier(unfit_value_column(name))}, {identifier(name)}) AS {identifier(name)}"
-        if name in snapshot.unfit_columns
-        else identifier(name)
-        for name in snapshot.schema.fieldNames()
-    )
-    return f"SELECT {', '.join(columns)} FROM {source}"
+        source = f"(SELECT *, {age} AS _age FROM {source}) WHERE _age = 1"
+    return f"SELECT {', '.join(map(identifier, snapshot.schema.names))} FROM {source}"

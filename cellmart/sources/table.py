@@ -39,7 +39,7 @@ COMPACT, CLUSTER = "COMPACT", "CLUSTER"
 # Text that cannot name a partition folder goes to one shared folder and is kept inside the files.
 # Escaping can triple a value's length, and file systems allow 255 bytes per name.
 _LONGEST_FOLDER_VALUE = 70
-_UNFIT_FOLDER = "__OTHER__"
+UNFIT_FOLDER = "__OTHER__"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 _COMMIT_ATTEMPTS = 10
@@ -115,8 +115,8 @@ class Snapshot:
         return {name: None if value == _NULL_FOLDER else unquote(value) for name, value in pairs}
 
     def restrict(self, column: str, values: Iterable[object]) -> Snapshot:
-        """Only some values of a partition column. The other folders are not even listed."""
-        wanted = {None if value is None else str(value) for value in values}
+        """Only the folders that hold some values of a partition column. The others are not even listed."""
+        wanted = {None if value is None else _folder_value(str(value)) for value in values}
         return self.only(folder for folder in self.folders if self.partition_of(folder)[column] in wanted)
 
     def added(self) -> Snapshot:
@@ -147,7 +147,10 @@ class Snapshot:
         """The rows of this version."""
         rows = self.scan("parquet", self.file_schema)
         for name in self.unfit_columns:
-            rows = rows.withColumn(name, F.coalesce(unfit_value_column(name), name))
+            # With the shared folder read apart, a filter on the column still prunes all the others.
+            is_shared = F.col(name).eqNullSafe(UNFIT_FOLDER)
+            restored = rows.where(is_shared).withColumn(name, F.coalesce(unfit_value_column(name), name))
+            rows = rows.where(~is_shared).union(restored)
         key = self.table.spec.latest_by
         if key and len(self.writes) > 1:
             is_base = F.col(WRITE_ID) == self.writes[0].partition("=")[2]
@@ -161,13 +164,17 @@ def unfit_value_column(name: str) -> str:
     return f"_unfit_{name}"
 
 
+def _folder_value(text: str) -> str:
+    return text if 1 <= len(text.encode()) <= _LONGEST_FOLDER_VALUE and text != _NULL_FOLDER else UNFIT_FOLDER
+
+
 def _with_folder_values(rows: DataFrame, text_columns: Iterable[str]) -> DataFrame:
     """Move each partition value that cannot name a folder to a column of its own."""
     for name in text_columns:
         value = F.col(name)
         unfit = ~F.octet_length(value).between(1, _LONGEST_FOLDER_VALUE) | (value == _NULL_FOLDER)
         rows = rows.withColumns(
-            {unfit_value_column(name): F.when(unfit, value), name: F.when(unfit, _UNFIT_FOLDER).otherwise(value)}
+            {unfit_value_column(name): F.when(unfit, value), name: F.when(unfit, UNFIT_FOLDER).otherwise(value)}
         )
     return rows
 

@@ -32,6 +32,12 @@ def test_a_closed_gate_fails_the_command_and_names_the_check(run, warehouse, tmp
     assert "not_null(latency_ms)" in run("check", "--layer", "bronze", "--no-fail-on-critical")
 
 
+def test_a_complete_refresh_ends_with_the_headline_figures(run, tmp_path):
+    printed = run("full-refresh", "--raw", deliver(tmp_path), "--gold-folder", tmp_path / "served")
+    assert printed.count("written") == 10 and "overall_churn_rate_pct" in printed
+    assert (tmp_path / "served" / "gold_network_kpis").is_dir()
+
+
 def test_a_missing_table_or_warehouse_is_named(run, spark, caplog):
     run("clean", status=2)
     assert "has not been written" in caplog.text
@@ -72,6 +78,7 @@ def test_a_day_of_batch_jobs(run, warehouse, tmp_path):
     assert "gold_churn_analysis" in run("count-rows")
 
     run("load-unified")
+    assert "files_after" in run("compact-silver")
     run("optimize")
     run("compact", "dq_log")
     run("list-expired", "dq_log", "--out", tmp_path / "expired")

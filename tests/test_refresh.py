@@ -96,7 +96,7 @@ def test_dashboards_are_replaced_and_one_day_is_served_from_its_own_files(wareho
     kpis = warehouse.table(tables.NETWORK_KPIS.gold).snapshot()
     needed = kpis.restrict("event_date", ["2025-05-28"]).restrict("network_type", ["5G"])
     for file in files_of(kpis) - files_of(needed):
-        file.write_text("Reading this would fail.")
+        file.write_text("Corrupted on purpose: reading this would fail.")
     served = dashboards.latency_on_day(warehouse, date(2025, 5, 28), "5G")
     assert rows_of(served) == [{"location": "Northgate", "avg_latency_ms": 20.0}]
     assert rows_of(dashboards.latency_on_day(warehouse, date(2020, 1, 1), "5G")) == []

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import UTC, datetime
 from types import SimpleNamespace
 
@@ -69,11 +70,13 @@ def test_a_write_that_fails_or_is_stopped_changes_nothing(warehouse, rows):
 
 
 def test_any_text_can_be_a_partition_value(warehouse, rows):
-    expected = list(enumerate([*ODD_TEXTS, ".", "..", "_x", "a\nb", "a:b", "a+b", "{a,b}", "#", "%", "?" * 70]))
+    awkward = (".", "..", "_x", "a\nb", "a:b", "a+b", "{a,b}", "#", "%", "?" * 70, "${spark.app.name}")
+    expected = list(enumerate([*ODD_TEXTS, *awkward]))
     table = warehouse.table(BY_KIND)
     table.replace(rows(*((kind, number) for number, kind in expected)))
     assert table.read().columns == ["kind", "id"]
     assert values_of(table.read(), "id", "kind") == expected
+    assert all(table.snapshot().restrict("kind", [kind]).folders for _, kind in expected)
 
     table.append(rows(("007", 99)))
     assert values_of(table.read(), "id", "kind") == [*expected, (99, "007")]
@@ -133,13 +136,15 @@ def test_the_second_of_two_rewrites_of_the_same_rows_is_refused(warehouse, rows)
     assert values_of(table.read(), "id") == [2, 10]
 
 
-def test_a_filter_on_a_partition_column_prunes_folders(warehouse, rows):
+@pytest.mark.parametrize("third_kind", ["c", "too long for a folder " * 20], ids=["plain", "with_unfit_value"])
+def test_a_filter_on_a_partition_column_prunes_folders(warehouse, rows, third_kind):
     table = warehouse.table(BY_KIND)
-    table.replace(rows(("a", 1), ("b", 2)))
-    table.append(rows(("a", 3)))
+    table.replace(rows(("a", 1), ("b", 2), (third_kind, 3)))
+    (unwanted,) = files_of(table.append(rows(("a", 4))).restrict("kind", ["b"]))
+    unwanted.write_text("Corrupted on purpose: reading this would fail.")
     for stored in (table.read(), in_sql(warehouse, BY_KIND)):
-        (pruning,) = (line for line in plan_of(stored.where("kind = 'a'")).splitlines() if "PartitionFilters" in line)
-        assert "= a" in pruning
+        assert re.search("PartitionFilters: .*= a", plan_of(stored.where("kind = 'a'")))
+        assert values_of(stored.where("kind = 'a'"), "id") == [1, 4]
 
 
 def test_a_managed_table_of_the_same_name_is_left_alone(warehouse, rows):
