@@ -16,19 +16,24 @@ from tests.support.compare import area_under_curve, values_of
 from tests.support.rows import NOON, frame, minutes, session, subscriber
 
 
+@pytest.fixture(params=["sf0.01", "sf0.1"])
+def folder(request, data_root):
+    """Samples of two sizes. The larger has rare labels and little regularisation, on which a solver can diverge."""
+    return str(data_root / request.param)
+
+
 def assert_ranks_and_averages_well(rows):
     labels, probabilities, rule_of_thumb = zip(*rows, strict=True)
     assert area_under_curve(probabilities, labels) >= area_under_curve(rule_of_thumb, labels) - 0.01
     assert fmean(probabilities) == pytest.approx(fmean(labels), abs=0.02)
 
 
-def test_held_out_churn_probabilities_match_the_hand_set_score(spark, data_root):
-    scored = insights.churn_model(spark, str(data_root / "sf0.01"))
+def test_held_out_churn_probabilities_match_the_hand_set_score(spark, folder):
+    scored = insights.churn_model(spark, folder)
     assert_ranks_and_averages_well(values_of(scored, "churn", "churn_probability", "churn_risk_score"))
 
 
-def test_later_drops_are_predicted_as_well_as_by_signal_strength(spark, data_root):
-    folder = str(data_root / "sf0.01")
+def test_later_drops_are_predicted_as_well_as_by_signal_strength(spark, folder):
     strengths = values_of(Exports(spark, folder).sessions, *silver.SESSIONS.key, "signal_strength_dbm")
     weakness = {tuple(key): -math.inf if strength is None else -strength for *key, strength in strengths}
     scored = insights.drop_risk_model(spark, folder).where("dropped_connection IS NOT NULL")
