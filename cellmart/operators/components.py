@@ -3,6 +3,9 @@
 The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number
 of steps grows with the logarithm of a component's size, and the number of edges never grows. Each
 step is an aggregate and a join, so no task ever holds the neighbours of a node.
+
+The joins are null-safe although no node is null. Spark then shuffles both sides for the join itself,
+and only such a join can it split when a hub has a large share of the links.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellmart.functions import named
+from cellmart.operators.joins import join_null_safe
 from cellmart.session import materialize
 
 
@@ -23,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     one, other = edges.columns
     links = edges.where(F.col(one) != F.col(other))
     links = links.select(*named(high=F.greatest(one, other), low=F.least(one, other)))
-    links = materialize(links, "links")
+    links = materialize(links.distinct(), "links")
     while not _are_stars(links):
         links = materialize(_small_star(_large_star(links)), "links")
     return links.select(*named(node="high", component="low"))
@@ -32,7 +36,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the lower end of every link to that end's own least neighbour."""
     least = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
-    moved = links.join(least, "low", "left")
+    moved = join_null_safe(links, least, ["low"], "left")
     return moved.select("high", F.coalesce("least", "low").alias("low")).distinct()
 
 
@@ -40,7 +44,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Link every node, and each of its lower neighbours, to the least of those neighbours."""
     least = links.groupBy("high").agg(F.min("low").alias("least"))
     upper = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return links.join(least, "high").select(*named(high=upper, low="least")).distinct()
+    return join_null_safe(links, least, ["high"]).select(*named(high=upper, low="least")).distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:

@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellmart.session import materialize
+from cellmart.session import materialize, shuffle_tasks
 
 # One task handles at most about this many rows of a single key.
 _ROWS_PER_TASK = 100_000
@@ -74,8 +74,7 @@ def repeat_rows(rows: DataFrame, copies: str, per_chunk: int = _ROWS_PER_TASK) -
     )
     size = F.least(count - F.col("_made"), F.lit(per_chunk)).cast("int")
     # A fixed task count: chunks are tiny until they are expanded, so Spark would merge them into one task.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    expanded = chunks.repartition(tasks, *chunks.columns).withColumn(
+    expanded = chunks.repartition(shuffle_tasks(rows.sparkSession), *chunks.columns).withColumn(
         "_copy", F.explode(F.array_repeat(F.lit(0), size))
     )
     return expanded.drop(copies, "_made", "_copy")

@@ -1,21 +1,64 @@
-"""Joins and unions for tables in which null is a key value like any other."""
+"""Joins and unions for tables in which null is a key value like any other, and one key may be very common."""
 
 from __future__ import annotations
 
 import functools
+import math
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellmart.functions import ColumnOrName
+from cellmart.session import shuffle_tasks
+
+
+def unused_name(stem: str, *tables: DataFrame) -> str:
+    """A name for a working column that none of the tables has."""
+    taken = {name.lower() for table in tables for name in table.columns}
+    name = f"_{stem}"
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left-sided equi-join in which null equals null. The key is taken from the left."""
-    aliases = {name: f"_right_{name}" for name in key}
+    aliases = {name: unused_name(f"right_{name}", left, right) for name in key}
     equal = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
 
 
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, salt: ColumnOrName, how: str = "left", counts: DataFrame | None = None
+) -> DataFrame:
+    """Join rows to a table with one row per key, dealing the rows of a hot key over many tasks by ``salt``.
+
+    Null equals null. Finding the hot keys takes a pass over the key column, unless ``counts`` already
+    holds the number of rows per key in a column named ``count``.
+    """
+    pieces, piece = _pieces_per_key(rows, key, counts), unused_name("piece", rows, table)
+    salted = rows.withColumn(piece, F.pmod(F.xxhash64(salt), pieces).cast("int"))
+    repeated = table.withColumn(piece, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return join_null_safe(salted, repeated, [key, piece], how).drop(piece)
+
+
+def _pieces_per_key(rows: DataFrame, key: str, counts: DataFrame | None) -> Column:
+    """Into how many pieces each key must be cut so that none exceeds a task's fair share of the rows."""
+    if counts is None:
+        counts, total = rows.groupBy(key).count(), rows.count()
+    else:
+        total = counts.agg(F.sum("count")).first()[0] or 0
+    fair_share = max(1, total / shuffle_tasks(rows.sparkSession))
+    # There are fewer keys above the fair share than there are tasks, however large the table.
+    hot = counts.where(F.col("count") > fair_share).select(F.xxhash64(key), "count").collect()
+    if not hot:
+        return F.lit(1)
+    pieces = {key_hash: math.ceil(count / fair_share) for key_hash, count in sorted(hot, key=lambda row: -row[1])}
+    by_hash = F.expr(f"map({', '.join(f'{key_hash}L, {number}' for key_hash, number in pieces.items())})")
+    return F.when(F.xxhash64(key).isin(list(pieces)), by_hash[F.xxhash64(key)]).otherwise(1)
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, by column name. A column that a part lacks is null there."""
     return functools.reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)

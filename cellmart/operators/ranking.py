@@ -1,4 +1,4 @@
-"""Ranks and running totals over a whole table, without sorting it in one task.
+"""Ranks and running totals over a whole table or within large groups, without sorting any in one task.
 
 Rows are cut into ordered slices; each slice is numbered on its own and shifted by the total of the
 slices before it. The slices are written out first, because their borders come from a sample and
@@ -7,39 +7,45 @@ must not move when a task is retried.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellmart.functions import ColumnOrName
+from cellmart.operators.joins import join_null_safe
 from cellmart.session import materialize
 
-_SLICE = "_slice"
+_SLICE, _BEFORE = "_slice", "_before"
 
 
-def _with_offsets(sliced: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
-    """Add ``_before_<name>``: the sum of each amount over all earlier slices."""
-    totals = sliced.groupBy(_SLICE).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-    # One row per shuffle partition, however large the table: safe to order in one task and to broadcast.
-    so_far = Window.orderBy(_SLICE)
-    before = ((F.sum(name).over(so_far) - F.col(name)).alias(f"_before_{name}") for name in amounts)
-    return sliced.join(F.broadcast(totals.select(_SLICE, *before)), _SLICE)
+def _with_offsets(sliced: DataFrame, amount: Column, within: Sequence[str] = ()) -> DataFrame:
+    """Add the sum of the amount over the group's rows in all earlier slices."""
+    totals = sliced.groupBy(*within, _SLICE).agg(F.sum(amount).alias(_BEFORE))
+    # A group has at most one row per slice here, however large the table: safe to order in one task.
+    earlier = Window.partitionBy(*within).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    # Only the first group of a slice can have begun earlier, so one row per slice is broadcast.
+    continued = totals.withColumn(_BEFORE, F.sum(_BEFORE).over(earlier)).where(F.isnotnull(_BEFORE))
+    shifted = join_null_safe(sliced, F.broadcast(continued), [*within, _SLICE], "left")
+    return shifted.withColumn(_BEFORE, F.coalesce(_BEFORE, F.lit(0)))
 
 
 def with_rank(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
-    """Number the rows 1, 2, 3... along ``order``, which should have no ties."""
+    """Number the rows 1, 2, 3... along ``order``. Rows that tie get consecutive numbers in any order."""
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     # The lower 33 bits of this id count the rows of a partition from 0.
     within = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) + 1
     sliced = materialize(ordered.withColumns({_SLICE: F.spark_partition_id(), name: within}), "ranked")
-    shifted = _with_offsets(sliced, {name: F.lit(1)})
-    return shifted.select(*rows.columns, (F.col(name) + F.col(f"_before_{name}")).alias(name))
+    return _with_offsets(sliced, F.lit(1)).select(*rows.columns, (F.col(name) + F.col(_BEFORE)).alias(name))
 
 
-def with_running_total(rows: DataFrame, order: Sequence[ColumnOrName], amount: str, name: str) -> DataFrame:
-    """Add the sum of ``amount`` over all rows up to each one along ``order``, its ties included."""
-    sliced = materialize(rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()), "sliced")
-    within = F.sum(amount).over(Window.partitionBy(_SLICE).orderBy(*order))
-    shifted = _with_offsets(sliced, {name: F.col(amount)})
-    return shifted.select(*rows.columns, (within + F.col(f"_before_{name}")).alias(name))
+def with_running_total(
+    rows: DataFrame, order: Sequence[ColumnOrName], amount: str, name: str, within: Sequence[str] = ()
+) -> DataFrame:
+    """Add the sum of ``amount`` over all rows up to each one along ``order``, its ties included.
+
+    The sum starts anew for every value of the ``within`` columns.
+    """
+    sliced = materialize(rows.repartitionByRange(*within, *order).withColumn(_SLICE, F.spark_partition_id()), "sliced")
+    in_slice = F.sum(amount).over(Window.partitionBy(_SLICE, *within).orderBy(*order))
+    return _with_offsets(sliced, F.col(amount), within).select(*rows.columns, (in_slice + F.col(_BEFORE)).alias(name))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextvars
+import functools
 import json
 import tempfile
 import uuid
@@ -20,6 +22,8 @@ Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SCRATCH_FOLDER: contextvars.ContextVar[str | None] = contextvars.ContextVar("scratch_folder", default=None)
+
 # Settings for sessions that the library starts itself. No result depends on any of them.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -76,7 +80,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/cellmart/{label}-{uuid.uuid4().hex}"
+    parent = _SCRATCH_FOLDER.get() or f"{shared_folder(spark)}/cellmart"
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -90,6 +95,28 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Put all that is materialized inside the block in one new folder, and remove that folder on leaving.
+
+    The block gets a version of :func:`materialize` for the results that must outlive it.
+    """
+    outside = contextvars.copy_context()
+    folder = work_folder(spark, "scratch")
+    entered = _SCRATCH_FOLDER.set(folder)
+    try:
+        yield functools.partial(outside.run, materialize)
+    finally:
+        _SCRATCH_FOLDER.reset(entered)
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """Into how many parts the session cuts a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def kept_in_memory(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for repeated use, and release them on leaving the block.
@@ -115,5 +142,7 @@ def side_by_side(
 ) -> list[Result]:
     """Submit ``job`` for every item concurrently, so the tail of one fills cores another left idle."""
     with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [
+            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(job), item) for item in items
+        ]
         return [future.result() for future in running]
