@@ -80,10 +80,10 @@ def find_overlaps(
             materialize(documents.select(*document, fields_of(search)), "overlaps")
             for search in _searches(benchmark, text, window, part_bytes)
         ]
-        lists = (F.array_sort(F.array_distinct(F.flatten(F.collect_set(name)))) for name in ("item_ids", "matches"))
-        merged = union_all(passes).groupBy("id", "digest").agg(F.max("n_words"), *lists).drop("digest")
-        merged = merged.toDF(id_column, "n_words", "item_ids", "matches")
-        return keep(merged.withColumn("n_hit", _words_covered(F.col("matches"))), "overlaps")
+        parts = union_all(passes).groupBy(F.col("id").alias(id_column), "digest")
+        item_ids, matches = (F.sort_array(F.flatten(F.collect_set(name))) for name in ("item_ids", "matches"))
+        merged = parts.agg(*named(n_words=F.max("n_words"), item_ids=F.array_distinct(item_ids), matches=matches))
+        return keep(merged.drop("digest").withColumn("n_hit", _words_covered(F.col("matches"))), "overlaps")
 
 
 def remove_contaminated(
