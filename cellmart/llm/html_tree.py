@@ -32,6 +32,9 @@ _CLOSED_BY = {
 
 _CUT_OFF_MARKUP = re.compile(r"<[A-Za-z/!?]")
 
+# Eight digits are already beyond every code point, and Python refuses to read a number of thousands.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+
 
 @dataclass(slots=True)
 class Element:
@@ -58,7 +61,7 @@ class Page(HTMLParser):
         self._open_tags: Counter[str] = Counter()
         self._after_line_break = False
 
-        self.feed(html)
+        self.feed(_DECIMAL_REFERENCE.sub(r"&#\1", html))
         # What the parser still holds is the last text, or else a tag or comment that never ends.
         if not _CUT_OFF_MARKUP.match(self.rawdata):
             self.close()

@@ -50,12 +50,15 @@ _TABLE_PARTS = frozenset("caption table tbody td tfoot th thead tr".split())
 # The part of a paragraph's points that its container gets, and each further ancestor.
 _PASSED_UP = (1, 1 / 2, 1 / 4, 1 / 8, 1 / 16)
 _FULL_PARAGRAPH_CHARS, _CHARS_PER_POINT, _MOST_LENGTH_POINTS = 25, 100, 3
-_ARTICLE_FACTOR, _SIBLING_SHARE, _MENU_LINK_DENSITY = 3, 0.2, 0.5
+_ARTICLE_FACTOR, _SIBLING_SHARE = 3, 0.2
+
+# A menu is mostly links, and has no paragraph with this much text outside of them.
+_MENU_LINK_DENSITY, _PROSE_CHARS = 0.5, 80
 
 
 @dataclass(slots=True)
 class _Node:
-    """What scoring knows of an element. Character and link counts include its descendants."""
+    """What scoring knows of an element. What it says of text and links includes the descendants."""
 
     element: Element
     foreign: bool
@@ -64,6 +67,7 @@ class _Node:
     chars: int = 0
     link_chars: int = 0
     links: int = 0
+    has_prose: bool = False
     points: float = 0.0
 
     @classmethod
@@ -81,10 +85,20 @@ class _Node:
             article = article or bool(words & _ARTICLE_WORDS)
         return cls(element, foreign, frame, article and not frame and not foreign)
 
+    @property
+    def kind(self) -> tuple[str, str | None]:
+        return self.element.tag, self.element.attributes.get("class")
+
     @property
     def link_density(self) -> float:
         return self.link_chars / max(self.chars, 1)
 
+    @property
+    def is_menu(self) -> bool:
+        tag = self.element.tag
+        mostly_links = self.links > 1 and self.link_density > _MENU_LINK_DENSITY
+        return mostly_links and not self.has_prose and tag != "p" and tag not in HEADINGS and tag not in _TABLE_PARTS
+
     @property
     def score(self) -> float:
         return self.points * (1 - self.link_density) * (_ARTICLE_FACTOR if self.article else 1)
@@ -95,10 +109,8 @@ class _ScoredPage:
         self._page = Page(html)
         self._nodes = [_Node.of(element) for element in self._page.elements]
         self._left_out = self._find_furniture()
-        self._measure()
         self._paragraphs = list(self._read_paragraphs())
-        for block, text in self._paragraphs:
-            self._award(block, text)
+        self._sum_up()
 
     def _ancestors(self, number: int) -> Iterator[int]:
         """An element, then each one around it."""
@@ -134,28 +146,30 @@ class _ScoredPage:
         headline = self._downwards([node.element.tag == "h1" and inside for node, inside in zip(nodes, in_article)])
         return [foreign[number] or (framed[number] and not headline[number]) for number in range(len(nodes))]
 
-    def _measure(self) -> None:
-        for pieces in self._page.blocks:
-            for number, piece in pieces:
-                if not self._left_out[number]:
-                    node, length = self._nodes[number], len(piece.strip())
-                    node.chars += length
-                    node.link_chars += length * node.element.in_link
+    def _read_paragraphs(self) -> Iterator[tuple[int, str]]:
+        """Each block's element and text. On the way, the text is counted and earns its points."""
+        for all_pieces in self._page.blocks:
+            pieces = [(self._nodes[number], piece) for number, piece in all_pieces if not self._left_out[number]]
+            if text := " ".join("".join(piece for _, piece in pieces).split()):
+                for node, piece in pieces:
+                    node.chars += len(piece.strip())
+                    node.link_chars += len(piece.strip()) * node.element.in_link
+                block = pieces[0][0].element.block
+                self._award(block, "".join(piece for node, piece in pieces if not node.element.in_link).strip())
+                yield block, text
+
+    def _sum_up(self) -> None:
         for node in reversed(self._nodes[1:]):
             parent = self._nodes[node.element.parent]
             parent.chars += node.chars
             parent.link_chars += node.link_chars
             parent.links += node.links + (node.element.tag == "a" and node.link_chars > 0)
+            parent.has_prose |= node.has_prose
 
-    def _read_paragraphs(self) -> Iterator[tuple[int, str]]:
-        for pieces in self._page.blocks:
-            text = " ".join("".join(piece for number, piece in pieces if not self._left_out[number]).split())
-            if text:
-                yield self._nodes[pieces[0][0]].element.block, text
-
-    def _award(self, block: int, text: str) -> None:
-        points = min(len(text) / _FULL_PARAGRAPH_CHARS, 1) ** 2 + len(_COMMAS.findall(text))
-        points += min(len(text) / _CHARS_PER_POINT, _MOST_LENGTH_POINTS)
+    def _award(self, block: int, unlinked: str) -> None:
+        self._nodes[block].has_prose |= len(unlinked) >= _PROSE_CHARS
+        points = min(len(unlinked) / _FULL_PARAGRAPH_CHARS, 1) ** 2 + len(_COMMAS.findall(unlinked))
+        points += min(len(unlinked) / _CHARS_PER_POINT, _MOST_LENGTH_POINTS)
         around = (self._nodes[number] for number in self._ancestors(block))
         containers = (node for node in around if node.element.tag not in _RUNNING_TEXT)
         for share, container in zip(_PASSED_UP, containers, strict=False):
@@ -170,30 +184,34 @@ class _ScoredPage:
             best = nodes[best].element.parent
         return best
 
-    def _continues(self, sibling: _Node, best: _Node) -> bool:
-        tag, names = sibling.element.tag, sibling.element.attributes.get("class")
-        alike = (tag, names) == (best.element.tag, best.element.attributes.get("class"))
-        if best.element.tag in _ARTICLE_TAGS and not alike:
-            return tag == "h1"
-        if tag in _RUNNING_TEXT or tag == "table" or (alike and (names or tag == "section") and tag != "article"):
-            return tag == "h1" or sibling.link_density < _MENU_LINK_DENSITY
-        return sibling.score >= _SIBLING_SHARE * best.score and sibling.link_density < _MENU_LINK_DENSITY
+    def _with_siblings(self, best: _Node) -> set[int]:
+        """The best container and the siblings that continue it: running text, good scorers, and more of their kinds."""
+        siblings = {
+            number: node
+            for number, node in enumerate(self._nodes)
+            if number and node.element.parent == best.element.parent and node.link_density < _MENU_LINK_DENSITY
+        }
+        good = {number for number, node in siblings.items() if node.score >= _SIBLING_SHARE * best.score}
+        if best.element.tag in _ARTICLE_TAGS:
+            # The markup says where this article ends, so only its headline and further articles can belong to it.
+            headlines = {number for number, node in siblings.items() if node.element.tag == "h1"}
+            return headlines | {number for number in good if siblings[number].kind == best.kind}
+        kinds = {best.kind, *(siblings[number].kind for number in good)} - {("div", None), ("td", None), ("tr", None)}
+        return good | {
+            number for number, node in siblings.items() if node.kind in kinds or node.element.tag in _RUNNING_TEXT | {"table"}
+        }
 
     def main_text(self) -> str:
         """The paragraphs of the best container and the siblings that continue it, less the menus among them."""
         nodes = self._nodes
         if not any(node.score for node in nodes):
             return ""
-        best = nodes[self._best_container()]
-        kept = [node is best for node in nodes]
-        for number, node in enumerate(nodes[1:], 1):
-            element = node.element
-            if kept[element.parent]:
-                may_be_menu = element.tag != "p" and element.tag not in HEADINGS and element.tag not in _TABLE_PARTS
-                kept[number] = not (may_be_menu and node.links > 1 and node.link_density > _MENU_LINK_DENSITY)
-            elif element.parent == best.element.parent and node is not best:
-                kept[number] = self._continues(node, best)
-        return "\n\n".join(text for block, text in self._paragraphs if kept[block])
+        best = self._best_container()
+        kept = {best} | self._with_siblings(nodes[best])
+        for number, node in enumerate(nodes):
+            if node.element.parent in kept and not node.is_menu:
+                kept.add(number)
+        return "\n\n".join(text for block, text in self._paragraphs if block in kept)
 
 
 def main_text(html: str) -> str:
