@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,11 @@ from cellmart.llm.token_counts import count_tokens
 from cellmart.session import materialize, work_folder
 
 
+def definition(name: str) -> str:
+    """The DuckDB statement that says by brute force what the query of that name returns."""
+    return Path(__file__).with_name(f"{name}.sql").read_text(encoding="utf-8")
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's language, learned without the third of the documents that is held out to measure accuracy."""
     documents = recipe.read(spark, folder, "documents").withColumn("held_out", recipe.is_held_out())
