@@ -24,7 +24,7 @@ class ExportFolder:
 
     def __init__(self, spark: SparkSession, path: Path):
         self.path = str(path)
-        self._spark = spark
+        self.spark = spark
         self._pool = ThreadPoolExecutor(_QUERIES_AT_ONCE)
         self._results: dict[Query, Future[list[Row]]] = {}
         self._duckdb = duckdb.connect()
@@ -35,7 +35,7 @@ class ExportFolder:
     def start(self, query: Query) -> Future[list[Row]]:
         """Begin to run a query in the background."""
         if query not in self._results:
-            self._results[query] = self._pool.submit(lambda: rows_of(query(self._spark, self.path)))
+            self._results[query] = self._pool.submit(lambda: rows_of(query(self.spark, self.path)))
         return self._results[query]
 
     def result(self, query: Query) -> list[Row]:

@@ -2,60 +2,27 @@
 
 from __future__ import annotations
 
-import threading
-from contextlib import closing, contextmanager
+from contextlib import closing
 
 import pytest
 
 from cellmart.queries import changes, insights, quality, star
 from tests.support.compare import assert_same_rows
 from tests.support.exports import ExportFolder
+from tests.support.losses import result_despite_losses
 
 
 @pytest.fixture(scope="module")
 def sample(spark, data_root):
-    """The sample exports, in a session whose stages have more tasks than can run at once."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", 3 * spark.sparkContext.defaultParallelism)
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    with closing(ExportFolder(session, data_root / "sf0.001")) as folder:
+    with closing(ExportFolder(spark, data_root / "sf0.001")) as folder:
         yield folder
 
 
-@contextmanager
-def losing_shuffle_output(spark):
-    """Once per job, when a stage is partly done, forget all shuffle output as if its executor had died."""
-    status, engine = spark.sparkContext.statusTracker(), spark._jvm.org.apache.spark.SparkEnv.get()
-    done, struck_jobs = threading.Event(), set()
-
-    def stages_of(job):
-        described = status.getJobInfo(job)
-        return filter(None, map(status.getStageInfo, described.stageIds if described else []))
-
-    def strike():
-        while not done.wait(0.005):
-            for job in set(status.getActiveJobsIds()) - struck_jobs:
-                if any(0 < stage.numCompletedTasks < stage.numTasks - stage.numActiveTasks for stage in stages_of(job)):
-                    engine.mapOutputTracker().removeOutputsOnExecutor(engine.executorId())
-                    struck_jobs.add(job)
-
-    saboteur = threading.Thread(target=strike)
-    saboteur.start()
-    try:
-        yield
-    finally:
-        done.set()
-        saboteur.join()
-    if not any(stage.currentAttemptId for job in struck_jobs for stage in stages_of(job)):
-        pytest.skip("every stage finished before its input could be taken away")
-
-
 @pytest.mark.parametrize(
     "query", [changes.customer_table_history, quality.silver_rejected_rows, insights.retention_targets]
 )
-def test_counts_copies_and_ranks_stay_exact(spark, sample, query):
-    with losing_shuffle_output(spark):
-        rows = sample.result(query)
+def test_counts_copies_and_ranks_stay_exact(sample, query):
+    rows = result_despite_losses(sample.spark, sample.path, query)
     assert_same_rows(rows, sample.defined(query.__name__))
 
 
@@ -63,9 +30,8 @@ def test_counts_copies_and_ranks_stay_exact(spark, sample, query):
     ("query", "keys"),
     [(star.fact_signal_metrics, ("signal_id", "cell_key")), (star.fact_customer_usage, ("usage_id", "customer_key"))],
 )
-def test_no_fact_is_lost_doubled_or_given_another_s_id(spark, sample, query, keys):
-    with losing_shuffle_output(spark):
-        rows = sample.result(query)
+def test_no_fact_is_lost_doubled_or_given_another_s_id(sample, query, keys):
+    rows = result_despite_losses(sample.spark, sample.path, query)
     described = [{name: value for name, value in row.items() if name not in keys} for row in rows]
     assert_same_rows(described, sample.defined(f"{query.__name__}_without_keys"))
     assert len({row[keys[0]] for row in rows}) == len(rows)
