@@ -28,7 +28,7 @@ _FIVE_WORDS_AT_80_PERCENT = Resemblance()
 
 
 def _inverted_lists(sketches: DataFrame) -> DataFrame:
-    """Rows of ``value``, ``id`` and the list's ``leader``, for every list of at least two documents."""
+    """Rows of ``value``, ``id`` and the list's ``count`` and ``leader``, for every list of at least two documents."""
     postings = sketches.select("id", "least_overlap", F.explode("sketch").alias("value"))
     counts = materialize(postings.groupBy("value").count().where(F.col("count") > 1), "shared-values")
     shared = salted_join(postings, counts, "value", "id", "inner", counts)
@@ -43,8 +43,7 @@ def _inverted_lists(sketches: DataFrame) -> DataFrame:
 
     lists = entries.groupBy("value").agg(*named(count=F.count("*"), leader=F.max(F.struct("company", "id"))))
     lists = materialize(lists.where(F.col("count") > 1), "list-leaders")
-    listed = salted_join(entries.drop("company"), lists.drop("count"), "value", "id", "inner", lists)
-    return materialize(listed, "lists")
+    return materialize(salted_join(entries.drop("company"), lists, "value", "id", "inner", lists), "lists")
 
 
 def _group(leader: ColumnOrName, connected: Column) -> Column:
@@ -52,6 +51,18 @@ def _group(leader: ColumnOrName, connected: Column) -> Column:
     return F.struct(*named(leader=leader, connected=connected))
 
 
+def _leaders(lists: DataFrame, texts_per_piece: int) -> DataFrame:
+    """Per document the ``leader`` of most of its lists, and as its ``hub`` the leader of the longest.
+
+    A few copies that share a passage with a crowd are ``absorbed`` by it: they are compared with the crowd as part
+    of it, not as one more group that would have to meet all the others.
+    """
+    overlaps = lists.groupBy("id", "leader").agg(*named(overlap=F.count("*"), longest=F.max("count")))
+    chosen, hub = F.max(F.struct("overlap", "leader", "longest")), F.max(F.struct("longest", "leader"))["leader"]
+    absorbed = (chosen["leader"] != hub) & (chosen["longest"] < texts_per_piece)
+    return overlaps.groupBy("id").agg(*named(leader=chosen["leader"]["id"], hub=hub["id"], absorbed=absorbed))
+
+
 def _links(texts: DataFrame, lists: DataFrame, resemblance: Resemblance, texts_per_piece: int) -> DataFrame:
     """Confirmed links that connect all near duplicates among the listed documents."""
     id_type = texts.schema["id"].dataType.simpleString()
@@ -62,9 +73,8 @@ def _links(texts: DataFrame, lists: DataFrame, resemblance: Resemblance, texts_p
         links = compare_groups(members, meetings, resemblance.links, f"one {id_type}, other {id_type}")
         return materialize(links, "confirmed")
 
-    overlaps = lists.groupBy("id", "leader").count()
-    leaders = overlaps.groupBy("id").agg(F.max(F.struct("count", "leader"))["leader"]["id"].alias("leader"))
-    listed = materialize(texts.join(materialize(leaders, "leaders"), "id").withColumn("load", load), "listed-texts")
+    leaders = materialize(_leaders(lists, texts_per_piece), "leaders")
+    listed = materialize(texts.join(leaders, "id").withColumn("load", load), "listed-texts")
 
     followers = listed.where(F.col("id") != F.col("leader")).withColumn("group", _group("leader", F.lit(False)))
     elected = materialize(followers.select(F.col("leader").alias("id")).distinct(), "elected")
@@ -73,8 +83,9 @@ def _links(texts: DataFrame, lists: DataFrame, resemblance: Resemblance, texts_p
     to_leaders = compare(followers.unionByName(leading), meetings)
 
     confirmed = to_leaders.select(*named(id="other", confirmed=F.lit(True)))
-    connected = F.isnotnull("confirmed") | (F.col("id") == F.col("leader"))
-    grouped = listed.join(confirmed, "id", "left").withColumn("group", _group("leader", connected))
+    connected = (F.isnotnull("confirmed") | (F.col("id") == F.col("leader"))) & ~F.col("absorbed")
+    group = _group(F.when(connected, F.col("leader")).otherwise(F.col("hub")), connected)
+    grouped = listed.join(confirmed, "id", "left").withColumn("group", group)
     seats = materialize(lists.select("id", "value").join(grouped, "id").select("value", "group").distinct(), "seats")
     pairs = seats.withColumnRenamed("group", "left").join(seats.withColumnRenamed("group", "right"), "value")
     undecided = (F.col("left") < F.col("right")) | ((F.col("left") == F.col("right")) & ~F.col("left.connected"))

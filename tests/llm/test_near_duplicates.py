@@ -69,16 +69,20 @@ def test_close_copies_and_shared_boilerplate_need_no_comparison_of_all_with_all(
     base, boilerplate = random_words(chance, 300), random_words(chance, 30)
     copies = [base + [f"copy{number}"] for number in range(1000)]
     unrelated = [boilerplate + random_words(chance, 300) for _ in range(1000)]
+    passage, own_words = random_words(chance, 140), [random_words(chance, 60) for _ in range(200)]
+    twins = [[*passage, *words, last] for words in own_words for last in ("one", "other")]
     compare_groups = near_duplicates.compare_groups
 
     def counting(members, groups_that_meet, *rest):
-        meetings.append(groups_that_meet.count())
+        meetings.append(values_of(groups_that_meet.select("left.leader"), "leader"))
         return compare_groups(members, groups_that_meet, *rest)
 
     monkeypatch.setattr(near_duplicates, "compare_groups", counting)
-    found = find_near_duplicates(table(spark, enumerate(map(" ".join, copies + unrelated))))
-    assert values_of(found.where("kept"), "doc_id") == [0, *range(1000, 2000)]
-    assert meetings == [1, 0]
+    found = find_near_duplicates(table(spark, enumerate(map(" ".join, copies + unrelated + twins))))
+    assert values_of(found.where("kept"), "doc_id") == [0, *range(1000, 2000), *range(2000, 2400, 2)]
+    with_leaders, among_groups = meetings
+    assert sum(leader < 2000 for leader in with_leaders) == 1
+    assert len(among_groups) < 50 and all(leader >= 2000 for leader in among_groups)
 
 
 def test_linked_sketches_overlap_as_much_as_the_lists_rely_on():
