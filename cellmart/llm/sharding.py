@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellmart.functions import named
-from cellmart.operators.joins import join_null_safe, salted_join
+from cellmart.operators.joins import salted_join, unused_name
 from cellmart.operators.ranking import with_rank
 from cellmart.session import materialize, scratch_space
 
@@ -58,6 +58,10 @@ def largest_differencing(sizes: Sequence[int], loads: Sequence[float]) -> list[i
     return [member - items for member in goes_with[:items]]
 
 
+def _checksum(text: str) -> Column:
+    return F.crc32(F.col(text).cast("binary"))
+
+
 def _sums_per_shard(placed: DataFrame, amount: Column, shards: int) -> np.ndarray:
     sums = dict(placed.groupBy("shard").agg(F.sum(amount)).collect())
     return np.array([sums.get(shard, 0) for shard in range(shards)])
@@ -101,7 +105,7 @@ def assign_shards(
     groups_per_task = max(groups_per_task, math.ceil(4 * shards / _HEAVY_SHARE))
     size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 1
     # Texts whose hashes collide merely share a shard.
-    measures = named(id=id_column, size=size, text_crc32=F.crc32(F.col(text).cast("binary")), group=F.xxhash64(text))
+    measures = named(id=id_column, size=size, text_crc32=_checksum(text), group=F.xxhash64(text))
 
     with scratch_space(documents.sparkSession) as keep:
         rows = materialize(documents.select(*measures), "sizes")
@@ -121,10 +125,11 @@ def with_shards(documents: DataFrame, shards: int, id_column: str = "doc_id", te
 
     Rows that agree in id and text are taken to be copies of one row.
     """
-    placement = assign_shards(documents, shards, id_column, text)
-    key = [id_column, "text_crc32"]
-    distinct = documents.drop(*PLACEMENT).withColumn("text_crc32", F.crc32(F.col(text).cast("binary")))
-    return join_null_safe(distinct.dropDuplicates(key), placement, key)
+    # In a struct, nulls compare equal, and the join can use the shuffle that brought the copies together.
+    key, identity = unused_name("key", documents), F.struct(*named(id=id_column, checksum="text_crc32"))
+    placement = assign_shards(documents, shards, id_column, text).select(identity.alias(key), *PLACEMENT)
+    keyed = documents.withColumn("text_crc32", _checksum(text)).withColumn(key, identity).drop(*PLACEMENT)
+    return keyed.dropDuplicates([key]).join(placement, key).drop(key)
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
