@@ -33,6 +33,7 @@ _LENGTH = 1024
 _CELL_BITS, _MOST_GRID_AXES, _LEAST_CELL_WIDTH = 7, 8, _LENGTH // 32
 
 _ROWS_AT_ONCE = 128
+_COMPONENTS_PER_PIECE = 1 << 20
 
 
 def _as_matrix(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -154,7 +155,8 @@ def _range_join(originals: DataFrame, subspaces: _Subspaces, vectors_per_piece:
 
     placed = materialize(originals.withColumns({"places": places("vector"), "length": F.size("vector")}), "places")
     members = placed.select("id", "copies", "vector", "length", F.explode("places").alias("group"))
-    group, load = F.col("group").withField("length", F.col("length")), F.lit(1 / vectors_per_piece)
+    group = F.col("group").withField("length", F.col("length"))
+    load = F.greatest(F.lit(1 / vectors_per_piece), F.col("length") / _COMPONENTS_PER_PIECE)
     members = members.withColumns({"group": group, "load": load}).drop("length")
     hosts = F.col("group").withField("visiting", F.lit(False))
     meetings = members.select("group").distinct().select(*named(left=hosts, right="group"))
@@ -178,7 +180,7 @@ def find_similar_vectors(
     its vector is null, empty, zero or has a null or non-finite component. Rows with one id are taken to be
     copies of one row, and get the same result. Other columns are ignored, and no rows give no rows.
 
-    A task holds twice ``vectors_per_piece`` vectors at a time; lower it for vectors of many hundred components.
+    A task holds twice ``vectors_per_piece`` vectors at a time, and fewer if they are long.
     """
     if not -1 <= threshold <= 1 or blocks < 1:
         raise ValueError("threshold must be a cosine, and blocks positive")
