@@ -7,6 +7,7 @@ together with the siblings that look like more of the same. Pages are handled wh
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -17,8 +18,8 @@ from pyspark.sql import DataFrame
 from cellmart.llm.blocks import map_texts
 from cellmart.llm.html_tree import HEADINGS, Element, Page
 
-# Tags, and words in a class, id or role, that mark something as never being the article.
-_FOREIGN_TAGS = frozenset(
+# Tags whose content is never read, and words in a class, id or role that mark something as foreign to the article.
+_UNREAD_TAGS = frozenset(
     """aside audio button canvas datalist dialog iframe label menu noembed noframes noscript object script select
     style svg template textarea title video""".split()
 )
@@ -34,10 +35,10 @@ _FRAME_WORDS = frozenset(
     """aside banner contentinfo copyright foot footer header masthead menu menubar nav navbar navigation rail search
     side sidebar toolbar topbar widget widgets""".split()
 )
-# Those that mark the article, and the beginnings of class names that tell a state or topic instead of a role.
+# Those that mark the article, and the parts of class names that tell a state or topic instead of a role.
 _ARTICLE_TAGS = frozenset("article main".split())
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
-_NOT_A_ROLE = re.compile(r"(?<!\S)(?:has|no|with|without|is|tag|category)[-_]\S*")
+_NOT_A_ROLE = re.compile(r"(?<![^\s_-])(?:has|no|with|without|is|tag|category)[-_]\S*")
 
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -61,6 +62,7 @@ class _Node:
     """What scoring knows of an element. What it says of text and links includes the descendants."""
 
     element: Element
+    unread: bool
     foreign: bool
     frame: bool
     article: bool
@@ -72,18 +74,17 @@ class _Node:
 
     @classmethod
     def of(cls, element: Element) -> _Node:
-        tag, attributes = element.tag, element.attributes
-        foreign, frame, article = tag in _FOREIGN_TAGS, tag in _FRAME_TAGS, tag in _ARTICLE_TAGS
+        tag, attributes, words = element.tag, element.attributes, set()
         if attributes and tag not in ("html", "body", "main"):
             # The id of a heading or paragraph is an anchor made from its words.
-            telling = ("class", "role", "itemprop") if tag in HEADINGS or tag == "p" else ("class", "role", "itemprop", "id")
+            telling = ("class", "role", "itemprop", *(() if tag in HEADINGS or tag == "p" else ("id",)))
             names = _NOT_A_ROLE.sub("", " ".join(attributes.get(name) or "" for name in telling))
             words = set(map(str.lower, _NAME_PARTS.findall(names)))
-            hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style") or ""))
-            foreign = foreign or hidden or bool(words & _FOREIGN_WORDS)
-            frame = frame or (not article and tag not in HEADINGS and bool(words & _FRAME_WORDS))
-            article = article or bool(words & _ARTICLE_WORDS)
-        return cls(element, foreign, frame, article and not frame and not foreign)
+            if "hidden" in attributes or _INVISIBLE.search(attributes.get("style") or ""):
+                return cls(element, unread=True, foreign=False, frame=False, article=False)
+        foreign, article = bool(words & _FOREIGN_WORDS), tag in _ARTICLE_TAGS or bool(words & _ARTICLE_WORDS)
+        frame = tag in _FRAME_TAGS or (tag != "article" and tag not in HEADINGS and bool(words & _FRAME_WORDS))
+        return cls(element, tag in _UNREAD_TAGS, foreign, frame, article and not frame and not foreign)
 
     @property
     def kind(self) -> tuple[str, str | None]:
@@ -104,6 +105,10 @@ class _Node:
         return self.points * (1 - self.link_density) * (_ARTICLE_FACTOR if self.article else 1)
 
 
+def _either(marks: list[bool], others: list[bool]) -> list[bool]:
+    return [mark or other for mark, other in zip(marks, others, strict=True)]
+
+
 class _ScoredPage:
     def __init__(self, html: str):
         self._page = Page(html)
@@ -125,25 +130,30 @@ class _ScoredPage:
             marks[number] = marks[number] or marks[node.element.parent]
         return marks
 
-    def _find_furniture(self) -> list[bool]:
-        """Which elements are left out whatever they score.
-
-        A frame stays if it wraps an article and most of the page's text. So do the headings in an article's header.
-        """
-        nodes, foreign = self._nodes, self._downwards([node.foreign for node in self._nodes])
-        chars, has_article = [0] * len(nodes), [False] * len(nodes)
-        for pieces in self._page.blocks:
-            for number, piece in pieces:
-                chars[number] += 0 if foreign[number] else len(piece.strip())
-        for number in range(len(nodes) - 1, 0, -1):
-            parent = nodes[number].element.parent
+    def _inside(self, marks: list[bool], landmarks: list[bool], left_out: list[bool]) -> list[bool]:
+        """Which elements lie in a marked one. A mark on a wrapper of a landmark and of most of the text is void."""
+        if not any(marks):
+            return marks
+        chars, has_landmark = [0] * len(marks), [False] * len(marks)
+        for number, piece in itertools.chain.from_iterable(self._page.blocks):
+            chars[number] += 0 if left_out[number] else len(piece.strip())
+        for number in range(len(marks) - 1, 0, -1):
+            parent = self._nodes[number].element.parent
             chars[parent] += chars[number]
-            has_article[parent] |= not foreign[number] and (has_article[number] or nodes[number].article)
+            has_landmark[parent] |= not left_out[number] and (has_landmark[number] or landmarks[number])
+        wrappers = (landmark and 2 * own > chars[0] for landmark, own in zip(has_landmark, chars, strict=True))
+        return self._downwards([mark and not wraps for mark, wraps in zip(marks, wrappers, strict=True)])
 
-        wraps_page = [article and 2 * own > chars[0] for article, own in zip(has_article, chars, strict=True)]
-        framed = self._downwards([node.frame and not wraps for node, wraps in zip(nodes, wraps_page, strict=True)])
+    def _find_furniture(self) -> list[bool]:
+        """Which elements are left out whatever they score. The headline in an article's own header is not."""
+        nodes = self._nodes
+        in_header = self._downwards([node.element.tag == "header" for node in nodes])
+        leading = [node.element.tag in ("h1", "main") and not inside for node, inside in zip(nodes, in_header, strict=True)]
+        unread = self._downwards([node.unread for node in nodes])
+        foreign = _either(unread, self._inside([node.foreign for node in nodes], leading, unread))
+        framed = self._inside([node.frame for node in nodes], _either(leading, [node.article for node in nodes]), foreign)
         in_article = self._downwards([node.article and not out for node, out in zip(nodes, framed, strict=True)])
-        headline = self._downwards([node.element.tag == "h1" and inside for node, inside in zip(nodes, in_article)])
+        headline = self._downwards([node.element.tag == "h1" and inside for node, inside in zip(nodes, in_article, strict=True)])
         return [foreign[number] or (framed[number] and not headline[number]) for number in range(len(nodes))]
 
     def _read_paragraphs(self) -> Iterator[tuple[int, str]]:
@@ -175,23 +185,22 @@ class _ScoredPage:
         for share, container in zip(_PASSED_UP, containers, strict=False):
             container.points += share * points
 
-    def _best_container(self) -> int:
-        """The best scoring element, or the article or the mere wrappers that it is part of."""
-        nodes = self._nodes
-        best = max(range(len(nodes)), key=lambda number: nodes[number].score)
-        best = next((number for number in self._ancestors(best) if nodes[number].element.tag == "article"), best)
-        while best and not nodes[best].article and nodes[nodes[best].element.parent].chars == nodes[best].chars:
-            best = nodes[best].element.parent
-        return best
-
-    def _with_siblings(self, best: _Node) -> set[int]:
-        """The best container and the siblings that continue it: running text, good scorers, and more of their kinds."""
+    def _container_of(self, scorer: int) -> int:
+        """The article element that an element is part of, or else the outermost wrapper that adds no text to it."""
+        around = list(self._ancestors(scorer))
+        articles = [number for number in around if self._nodes[number].element.tag == "article"]
+        wrappers = [number for number in around if self._nodes[number].chars == self._nodes[scorer].chars]
+        mains = [number for number in wrappers if self._nodes[number].element.tag == "main"]
+        return [*articles, *mains, wrappers[-1]][0]
+
+    def _siblings(self, best: _Node, top_score: float) -> set[int]:
+        """The siblings that continue the best container: running text, good scorers, and more of their kinds."""
         siblings = {
             number: node
             for number, node in enumerate(self._nodes)
             if number and node.element.parent == best.element.parent and node.link_density < _MENU_LINK_DENSITY
         }
-        good = {number for number, node in siblings.items() if node.score >= _SIBLING_SHARE * best.score}
+        good = {number for number, node in siblings.items() if node.score >= _SIBLING_SHARE * top_score}
         if best.element.tag in _ARTICLE_TAGS:
             # The markup says where this article ends, so only its headline and further articles can belong to it.
             headlines = {number for number, node in siblings.items() if node.element.tag == "h1"}
@@ -204,10 +213,11 @@ class _ScoredPage:
     def main_text(self) -> str:
         """The paragraphs of the best container and the siblings that continue it, less the menus among them."""
         nodes = self._nodes
-        if not any(node.score for node in nodes):
+        scorer = max(range(len(nodes)), key=lambda number: nodes[number].score)
+        if not nodes[scorer].score:
             return ""
-        best = self._best_container()
-        kept = {best} | self._with_siblings(nodes[best])
+        best = self._container_of(scorer)
+        kept = {best} | self._siblings(nodes[best], nodes[scorer].score)
         for number, node in enumerate(nodes):
             if node.element.parent in kept and not node.is_menu:
                 kept.add(number)

@@ -32,6 +32,8 @@ LAYOUTS = {
     f'<div class="share">Share</div>{LINKS}<p>No.<form><p>{NOISE}</p><input></form><p hidden>x</p><p>{SECOND}</article>',
     "wrapped_in_a_form": f'<form><div class="layout sidebar-left"><div id="content">{STORY}</div>'
     '<div class="sidebar"><p>About us, and more</p></div></div></form>',
+    "misleading_wrappers": f'<form><div class="ad-supported"><div>{LINKS}</div><div>{STORY}</div></div></form>',
+    "headline_outside": f'<h1>Flood</h1><div><div class="story"><p>{FIRST}<p>No.<p>{SECOND}</div></div><div>All ours</div>',
     "sections": f"<article><h1>Flood</h1><section><div><p>{FIRST}</div></section><section><p>No.<p>{SECOND}",
     "line_breaks": f"<div>{LINKS}</div><div>Flood<br><br>{FIRST}<br> <br/>No.<p>{SECOND.replace(' ', '<br>')}</div>",
     "cut_off": f'<nav>{LINKS}</nav></div></span><![if x]><!-- <p>{NOISE}</p> --><article>{STORY}<a href="htt',
