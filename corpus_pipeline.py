@@ -1,10 +1,13 @@
 """From raw documents to training shards: language, near duplicates, benchmark leaks, source mix, sharding.
 
 Each stage takes all that the one before it kept, and its result is stored before the next one starts.
+Run as a script, it reads ``documents.parquet`` and ``benchmark.parquet`` from a folder and writes the shards.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +16,9 @@ from cellmart.llm.decontamination import remove_contaminated
 from cellmart.llm.language import identify_languages, learn_dictionaries
 from cellmart.llm.mixing import mix_sources, prose_quality, repeat_copies, word_count
 from cellmart.llm.near_duplicates import remove_near_duplicates
-from cellmart.llm.sharding import with_shards
+from cellmart.llm.sharding import with_shards, write_shards
 from cellmart.llm.sketches import Resemblance
-from cellmart.session import materialize, scratch_space
+from cellmart.session import build_session, materialize, scratch_space
 
 
 def _wrapped(docs: DataFrame, *needed: str) -> DataFrame:
@@ -70,3 +73,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for name, stage in earlier_stages:
             docs = materialize(stage(spark, docs, sf_dir), name)
         return keep(last_stage(spark, docs, sf_dir), last_name)
+
+
+def main() -> None:
+    """Turn a folder of documents into a folder of shards."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="the folder to read")
+    parser.add_argument("shards", help="a new folder for the shard=<n> folders")
+    options, spark = parser.parse_args(), build_session("corpus-pipeline")
+    with scratch_space(spark):
+        write_shards(run(spark, options.corpus), options.shards)
+
+
+if __name__ == "__main__":
+    main()

@@ -15,6 +15,7 @@ from cellmart.llm.secret_scan import BASE_RULES
 from tests.llm.made_up import by_id
 from tests.llm.test_secret_scan import brute_force as secrets_in
 from tests.support.compare import assert_same_rows, grouped, plan_of, rows_of
+from tests.support.losses import result_despite_losses
 
 
 @pytest.fixture(scope="module")
@@ -83,3 +84,9 @@ def test_exactly_the_documents_with_a_license_line_are_reported(spark, folder, t
 def test_work_on_single_texts_is_one_arrow_pass_without_a_shuffle(spark, folder, query):
     steps = re.findall(r"^\(\d+\) (\w+)", plan_of(query(spark, folder)), re.MULTILINE)
     assert (steps.count("Scan"), steps.count("ArrowEvalPython"), steps.count("Exchange")) == (1, 1, 0)
+
+
+@pytest.mark.parametrize("query", [queries.document_shards, queries.source_mix, queries.near_duplicate_groups])
+def test_results_are_the_same_when_shuffle_output_gets_lost(spark, data_root, query):
+    folder = str(data_root / "sf0.001")
+    assert_same_rows(result_despite_losses(spark, folder, query), rows_of(query(spark, folder)))
