@@ -48,6 +48,9 @@ _COMMAS = re.compile("[,،、，]")
 _RUNNING_TEXT = HEADINGS | frozenset("address blockquote dd dl dt figcaption figure hgroup li ol p pre ul".split())
 _TABLE_PARTS = frozenset("caption table tbody td tfoot th thead tr".split())
 
+# Without a class these only lay out the page, so two of them need not have anything in common.
+_LAYOUT_KINDS = frozenset({("div", None), ("td", None), ("tr", None)})
+
 # The part of a paragraph's points that its container gets, and each further ancestor.
 _PASSED_UP = (1, 1 / 2, 1 / 4, 1 / 8, 1 / 16)
 _FULL_PARAGRAPH_CHARS, _CHARS_PER_POINT, _MOST_LENGTH_POINTS = 25, 100, 3
@@ -146,15 +149,16 @@ class _ScoredPage:
 
     def _find_furniture(self) -> list[bool]:
         """Which elements are left out whatever they score. The headline in an article's own header is not."""
-        nodes = self._nodes
-        in_header = self._downwards([node.element.tag == "header" for node in nodes])
-        leading = [node.element.tag in ("h1", "main") and not inside for node, inside in zip(nodes, in_header, strict=True)]
+        nodes, numbers = self._nodes, range(len(self._nodes))
+        tags, articles = [node.element.tag for node in nodes], [node.article for node in nodes]
+        in_header = self._downwards([tag == "header" for tag in tags])
+        leading = [tags[number] in ("h1", "main") and not in_header[number] for number in numbers]
         unread = self._downwards([node.unread for node in nodes])
         foreign = _either(unread, self._inside([node.foreign for node in nodes], leading, unread))
-        framed = self._inside([node.frame for node in nodes], _either(leading, [node.article for node in nodes]), foreign)
-        in_article = self._downwards([node.article and not out for node, out in zip(nodes, framed, strict=True)])
-        headline = self._downwards([node.element.tag == "h1" and inside for node, inside in zip(nodes, in_article, strict=True)])
-        return [foreign[number] or (framed[number] and not headline[number]) for number in range(len(nodes))]
+        framed = self._inside([node.frame for node in nodes], _either(leading, articles), foreign)
+        in_article = self._downwards([articles[number] and not framed[number] for number in numbers])
+        headline = self._downwards([tags[number] == "h1" and in_article[number] for number in numbers])
+        return [foreign[number] or (framed[number] and not headline[number]) for number in numbers]
 
     def _read_paragraphs(self) -> Iterator[tuple[int, str]]:
         """Each block's element and text. On the way, the text is counted and earns its points."""
@@ -205,10 +209,9 @@ class _ScoredPage:
             # The markup says where this article ends, so only its headline and further articles can belong to it.
             headlines = {number for number, node in siblings.items() if node.element.tag == "h1"}
             return headlines | {number for number in good if siblings[number].kind == best.kind}
-        kinds = {best.kind, *(siblings[number].kind for number in good)} - {("div", None), ("td", None), ("tr", None)}
-        return good | {
-            number for number, node in siblings.items() if node.kind in kinds or node.element.tag in _RUNNING_TEXT | {"table"}
-        }
+        kinds = {best.kind, *(siblings[number].kind for number in good)} - _LAYOUT_KINDS
+        running = {number for number, node in siblings.items() if node.element.tag in (*_RUNNING_TEXT, "table")}
+        return good | running | {number for number, node in siblings.items() if node.kind in kinds}
 
     def main_text(self) -> str:
         """The paragraphs of the best container and the siblings that continue it, less the menus among them."""

@@ -42,7 +42,12 @@ class Rule:
 
 # Assignments to telling names, cloud access key ids and long hexadecimal strings.
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_length=8,
+    ),
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"[0-9a-f]{32,}"),
 )
@@ -53,7 +58,7 @@ RULES = (
     Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"),
     Rule("github_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
-    Rule("url_password", r"://[^\s:/@]+:([^\s:/@]+)(?=@)", 1),
+    Rule("url_password", r"://[^\s:/@]+:([^\s:/@]+)(?=@)", group=1),
 )
 
 _LEDGER_COLUMNS = "blob binary, rules array<string>, findings array<struct<rule: string, start: long, end: long>>"
@@ -86,7 +91,8 @@ def _scan(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     matches = F.flatten(F.array_compact(F.array(*map(_matches, rules))))
     scanned = blobs.select("blob", "rules", matches.alias("matches")).dropDuplicates(["blob"])
     steps = scanned.select("blob", "rules", F.posexplode_outer("matches").alias("number", "match"))
-    steps = steps.withColumn("end", F.sum("match.advance").over(Window.partitionBy("blob", "match.rule").orderBy("number")))
+    so_far = Window.partitionBy("blob", "match.rule").orderBy("number")
+    steps = steps.withColumn("end", F.sum("match.advance").over(so_far))
     finding = F.struct(*named(rule="match.rule", start=F.col("end") - F.col("match.length"), end="end"))
     findings = F.collect_list(F.when(F.isnotnull("match.length"), finding))
     return steps.groupBy("blob", "rules").agg(findings.alias("findings"))
@@ -106,7 +112,11 @@ def _current_findings(ledger: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def scan_secrets(
-    versions: DataFrame, ledger: str, path: Sequence[str] = ("doc_id",), text: str = "text", rules: Sequence[Rule] = RULES
+    versions: DataFrame,
+    ledger: str,
+    path: Sequence[str] = ("doc_id",),
+    text: str = "text",
+    rules: Sequence[Rule] = RULES,
 ) -> DataFrame:
     """Bring the ledger up to date, and return one row per input row: its ``path`` columns and ``findings``.
 

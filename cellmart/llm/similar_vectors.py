@@ -198,7 +198,8 @@ def find_similar_vectors(
 
         components = connected_components(found.select("id", "other")).withColumnRenamed("node", "id")
         labelled = originals.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
-        label = named(links=F.coalesce("links", F.lit(0)) + F.col("copies") - 1, component=F.coalesce("component", "id"))
+        with_own_copies = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
+        label = named(links=with_own_copies, component=F.coalesce("component", "id"))
         labels = labelled.join(components, "id", "left").select("fingerprint", *label)
 
         rows = salted_join(materialize(rows.drop("vector"), "fingerprints"), labels, "fingerprint", "id")

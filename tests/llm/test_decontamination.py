@@ -17,6 +17,7 @@ from tests.llm.made_up import ODD_TEXTS, by_id, random_words, table, with_clashe
 from tests.support.compare import rows_of, values_of
 
 ITEMS = "item_id long, text string"
+FEW_WORDS = st.lists(st.sampled_from("aAbé"), max_size=14).map("-".join)
 
 
 def words_of(text):
@@ -45,7 +46,7 @@ def test_suffixes_are_sorted(symbols):
 
 
 @settings(deadline=None, max_examples=300)
-@given(*[st.lists(st.lists(st.sampled_from("aAbé"), max_size=14).map("-".join), min_size=n, max_size=5) for n in (1, 0)])
+@given(st.lists(FEW_WORDS, min_size=1, max_size=5), st.lists(FEW_WORDS, max_size=5))
 def test_matches_are_verbatim_longest_and_cover_exactly_the_words_hit(texts, items):
     search = BenchmarkSearch([str(number) for number in range(len(items))], [item.encode() for item in items], 3)
     for text, (n_words, item_ids, matches) in zip(texts, search(pa.array(texts)), strict=True):

@@ -69,7 +69,7 @@ def test_edited_texts_are_found_with_their_coverage_and_look_alikes_are_not(spar
 
 def test_all_matches_of_a_very_long_text_are_listed_in_order(spark):
     filler = " ".join(random_words(random.Random(0), 700_000))
-    text = f"All rights reserved. All rights reserved. {filler} {WORDING['BSD-3-Clause', 'text']} {WORDING['ISC', 'text']}"
+    text = " ".join([*["All rights reserved."] * 2, filler, WORDING["BSD-3-Clause", "text"], WORDING["ISC", "text"]])
     (matches,) = scanned(spark, [text])
     assert [match["license"] for match in matches] == [*["LicenseRef-all-rights-reserved"] * 2, "BSD-3-Clause", "ISC"]
     assert matches[-1]["end"] == len(text) - 1

@@ -29,11 +29,13 @@ LAYOUTS = {
     "split_by_an_advert": f'<h1>Flood</h1><div class="x"><p>{FIRST}</p></div><div class="ad"><p>{NOISE}</p></div>'
     f'<div class="x"><p>No.</p></div><div class="y"><p>{SECOND}</p></div><div>{LINKS}</div>',
     "furniture_inside": f"<article><header><h1>Flood</h1><p>By someone</header><p>{FIRST}<script>a='<p>'</script></p>"
-    f'<div class="share">Share</div>{LINKS}<p>No.<form><p>{NOISE}</p><input></form><p hidden>x</p><p>{SECOND}</article>',
+    f'<div class="share">Share</div>{LINKS}<p>No.<form><p>{NOISE}</p><input></form><p hidden>x</p>'
+    f"<p>{SECOND}</article>",
     "wrapped_in_a_form": f'<form><div class="layout sidebar-left"><div id="content">{STORY}</div>'
     '<div class="sidebar"><p>About us, and more</p></div></div></form>',
     "misleading_wrappers": f'<form><div class="ad-supported"><div>{LINKS}</div><div>{STORY}</div></div></form>',
-    "headline_outside": f'<h1>Flood</h1><div><div class="story"><p>{FIRST}<p>No.<p>{SECOND}</div></div><div>All ours</div>',
+    "headline_outside": f'<h1>Flood</h1><div><div class="story"><p>{FIRST}<p>No.<p>{SECOND}</div></div>'
+    "<div>All ours</div>",
     "sections": f"<article><h1>Flood</h1><section><div><p>{FIRST}</div></section><section><p>No.<p>{SECOND}",
     "line_breaks": f"<div>{LINKS}</div><div>Flood<br><br>{FIRST}<br> <br/>No.<p>{SECOND.replace(' ', '<br>')}</div>",
     "cut_off": f'<nav>{LINKS}</nav></div></span><![if x]><!-- <p>{NOISE}</p> --><article>{STORY}<a href="htt',
@@ -88,5 +90,5 @@ def test_odd_pages_have_defined_results(spark):
     rows = [(number, page, "replaced") for number, (page, _) in pages.items()]
     columns = "page_id long, html string, text string"
     extracted = extract_main_text(with_clashes(table(spark, [rows[0], *rows], columns)))
-    assert values_of(extracted, "page_id", "text") == [(1, ""), *((number, text) for number, (_, text) in pages.items())]
+    assert values_of(extracted, "page_id", "text") == [(1, ""), *((n, text) for n, (_, text) in pages.items())]
     assert extract_main_text(table(spark, [], columns)).count() == 0

@@ -70,7 +70,8 @@ def test_odd_rows_have_defined_results(spark):
     rows += [(6, "a", 10, 1.0), (6, "a", 10, 1.0), (None, "a", 10, 1.0), (7, "unweighted", 30, 1.0)]
     weights = table(spark, [("a", 1.0), ("a", 1.0), ("absent", 9.0), ("unweighted", None)], WEIGHTS)
     mixed = mix_sources(with_clashes(table(spark, rows, MEASURED)), weights, F.col("words"), "grade")
-    assert values_of(mixed, "doc_id", "copies") == [(None, 2), (1, 0), (2, 0), (3, 1), (4, 1), (5, 1), (6, 2), (6, 2), (7, 0)]
+    copies = [(None, 2), (1, 0), (2, 0), (3, 1), (4, 1), (5, 1), (6, 2), (6, 2), (7, 0)]
+    assert values_of(mixed, "doc_id", "copies") == copies
     assert set(values_of(mixed, "source", "target", "_key")) == {("a", 90.0, "mine"), ("unweighted", 0.0, "mine")}
 
 

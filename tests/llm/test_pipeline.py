@@ -27,7 +27,8 @@ def folder(data_root, tmp_path):
     item = pq.read_table(tmp_path / "benchmark.parquet")["text"][0].as_py()
     planted = [None, "12345", longest, longest + " and a little more", f"{longest[:2000]} {item}"]
     rows = [{"doc_id": 9000 + number, "text": text} for number, text in enumerate(planted)]
-    pq.write_table(pa.concat_tables([sample, pa.Table.from_pylist(rows, sample.schema)]), tmp_path / "documents.parquet")
+    documents = pa.concat_tables([sample, pa.Table.from_pylist(rows, sample.schema)])
+    pq.write_table(documents, tmp_path / "documents.parquet")
     return str(tmp_path)
 
 

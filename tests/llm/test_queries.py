@@ -52,7 +52,8 @@ def test_the_text_of_a_sample_page_is_all_of_its_article_element(spark, folder):
         article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
         blocks = (" ".join(html.unescape(block).split()) for block in re.split("<[^>]*>", article))
         text = "\n\n".join(filter(None, blocks))
-        assert extracted[page["page_id"]] == {"page_id": page["page_id"], "url": page["url"], "text": text, "n_chars": len(text)}
+        expected = {"page_id": page["page_id"], "url": page["url"], "text": text, "n_chars": len(text)}
+        assert extracted[page["page_id"]] == expected
 
 
 def test_secrets_are_counted_and_digested(spark, folder, texts):

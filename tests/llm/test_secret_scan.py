@@ -71,7 +71,8 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, ledger):
 
     changed = (BASE_RULES[0], Rule("access", "rem[a-z]+"), BASE_RULES[2])
     kinds, scanned = scan(history, changed)
-    assert ({path: found for path, found in kinds.items() if found}, scanned) == ({("a", 2): ["access"], ("c", 3): ["hex"]}, 4)
+    assert {path: found for path, found in kinds.items() if found} == {("a", 2): ["access"], ("c", 3): ["hex"]}
+    assert scanned == 4
 
 
 def test_no_rows_give_no_rows(spark, ledger):
