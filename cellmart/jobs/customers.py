@@ -1,12 +1,12 @@
 """Merging account changes into the silver customer table, and looking back at what it held.
 
-A merge stores only the customers it changes, as a new version of the table. Each of them remembers
+A merge stores the whole table as a new version, so that reading it stays a plain scan. Each customer remembers
 the change it last took, so a change that comes late or twice is recognised and ignored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 from typing import Any
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cellmart.functions import named
 from cellmart.jobs.tables import CUSTOMERS
 from cellmart.operators.dedup import greatest_per_key
-from cellmart.operators.merge import changed_rows, replace_by_key
+from cellmart.operators.merge import upsert
 from cellmart.plans import silver
 from cellmart.sources.feeds import INTEGER, LONG, TIMESTAMP, schema_of
 from cellmart.sources.table import Snapshot, Table
@@ -33,8 +33,10 @@ LAST_UPDATE = "_last_update"
 INSERTED_IN = "_inserted_in"
 CHANGED_IN = "_changed_in"
 
-# After this many writes, a merge stores the whole table again, so that reading it stays cheap.
-MAX_WRITES = 16
+
+def _greatest_updates(updates: DataFrame, key: Sequence[str]) -> DataFrame:
+    position = F.struct(*UPDATE_ORDER.names).alias(LAST_UPDATE)
+    return greatest_per_key(updates.where(F.isnotnull("customer_id")).select(*key, position, *UPDATED_COLUMNS), key)
 
 
 def merge(table: Table, updates: DataFrame, notes: Mapping[str, Any] | None = None) -> Snapshot:
@@ -45,30 +47,11 @@ def merge(table: Table, updates: DataFrame, notes: Mapping[str, Any] | None = No
     """
     head = table.snapshot()
     version = F.lit(head.version + 1)
-    position = F.struct(*UPDATE_ORDER.names).alias(LAST_UPDATE)
-    identified = updates.where(F.isnotnull("customer_id"))
-    latest = greatest_per_key(identified.select(*KEY, position, *UPDATED_COLUMNS), KEY)
-    changes = silver.stamped(latest).withColumn(CHANGED_IN, version)
-
-    stored = head.rows()
-    rows = changed_rows(stored, changes, KEY, LAST_UPDATE, {"gender": F.lit("unknown"), INSERTED_IN: version})
-    superseded = []
-    if len(head.writes) >= MAX_WRITES:
-        rows, superseded = replace_by_key(stored, rows, KEY), head.folders
-
+    changes = silver.stamped(_greatest_updates(updates, KEY)).withColumn(CHANGED_IN, version)
+    rows = upsert(head.rows(), changes, KEY, LAST_UPDATE, {"gender": F.lit("unknown"), INSERTED_IN: version})
     inserted = F.count_if(F.col(INSERTED_IN) == version)
-    counts = {
-        "rows_inserted": inserted,
-        "rows_updated": F.count_if(F.col(CHANGED_IN) == version) - inserted,
-        "row_count": inserted + _row_count(head),
-    }
-    return table.write(rows, "MERGE", instead_of=superseded, only_after=head.version, counts=counts, notes=notes)
-
-
-def _row_count(snapshot: Snapshot) -> int:
-    if "row_count" in snapshot.counts:
-        return snapshot.counts["row_count"]
-    return snapshot.rows_written if snapshot.is_one_write else snapshot.rows().count()
+    counts = {"rows_inserted": inserted, "rows_updated": F.count_if(F.col(CHANGED_IN) == version) - inserted}
+    return table.write(rows, "MERGE", instead_of=head.folders, counts=counts, notes=notes)
 
 
 def merge_all(warehouse: Warehouse, updates: DataFrame) -> Snapshot:
@@ -76,20 +59,31 @@ def merge_all(warehouse: Warehouse, updates: DataFrame) -> Snapshot:
     return warehouse.register(merge(warehouse.table(CUSTOMERS.silver), updates))
 
 
+def _batches_with_news(stored: DataFrame, updates: DataFrame) -> set[int]:
+    """The batches that hold an update which its customer has not passed yet."""
+    taken = stored.select(*KEY, F.col(LAST_UPDATE).alias("taken"))
+    compared = _greatest_updates(updates, [*KEY, "batch_no"]).join(taken, list(KEY), "left")
+    news = compared.where(F.isnull("taken") | (F.col(LAST_UPDATE) > F.col("taken")))
+    return {batch_no for (batch_no,) in news.select("batch_no").distinct().collect()}
+
+
 def merge_by_batch(warehouse: Warehouse, updates: DataFrame) -> Snapshot:
     """Merge each batch of a feed as a version of its own, in ascending order.
 
-    Batches up to the last one merged this way are skipped, so a stopped run can simply be repeated.
-    A version's time is the latest ``changed_at`` of its own and all earlier batches.
+    A batch up to the highest one merged before is skipped only if it would change nothing. So its late rows
+    are taken in, and a stopped run can simply be repeated. A version's time is the latest ``changed_at`` of
+    its own batch and all those merged before it.
     """
     table = warehouse.table(CUSTOMERS.silver)
     head = table.snapshot()
-    batches = updates.groupBy("batch_no").agg(F.unix_micros(F.max("changed_at")))
-    if "batch_no" in head.notes:
-        batches = batches.where(F.col("batch_no") > head.notes["batch_no"])
-    for batch_no, changed_until in sorted(batches.collect()):
-        changed_until = max(changed_until, head.notes.get("changed_until_micros", changed_until))
-        notes = {"batch_no": batch_no, "changed_until_micros": changed_until, "batch_version": head.version + 1}
+    batches = dict(updates.groupBy("batch_no").agg(F.unix_micros(F.max("changed_at"))).collect())
+    if (highest := head.notes.get("highest_batch_no")) is not None:
+        late = _batches_with_news(head.rows(), updates.where(F.col("batch_no") <= highest))
+        batches = {batch_no: until for batch_no, until in batches.items() if batch_no > highest or batch_no in late}
+    for batch_no, changed_until in sorted(batches.items()):
+        reached = {"highest_batch_no": batch_no, "changed_until_micros": changed_until}
+        notes = {name: max(value, head.notes.get(name, value)) for name, value in reached.items()}
+        notes |= {"batch_no": batch_no, "batch_version": head.version + 1}
         head = merge(table, updates.where(F.col("batch_no") == batch_no), notes)
     return warehouse.register(head)
 
@@ -108,7 +102,7 @@ def history(warehouse: Warehouse) -> DataFrame:
             version_time=F.when(is_batch, F.timestamp_micros(notes["changed_until_micros"].cast("long"))),
             rows_inserted=F.coalesce(counts["rows_inserted"], loaded, F.lit(0)),
             rows_updated=F.coalesce(counts["rows_updated"], F.lit(0)),
-            row_count=F.coalesce(counts["row_count"], counts["rows_written"]),
+            row_count=counts["rows_written"],
         )
     ).orderBy("version_no")
 

@@ -5,7 +5,8 @@ A session's date follows from its key, so a row can only ever meet rows of its o
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -13,7 +14,7 @@ from cellmart.jobs.layers import SOURCE_VERSION_NOTE, built_from
 from cellmart.jobs.tables import NETWORK_KPIS, SESSIONS
 from cellmart.operators.merge import absent_from, replace_by_key
 from cellmart.plans import gold, silver
-from cellmart.session import materialize
+from cellmart.session import materialize, scratch_space
 from cellmart.sources.feeds import NUMBER
 from cellmart.sources.table import Snapshot, Table
 from cellmart.sources.warehouse import Warehouse
@@ -21,10 +22,19 @@ from cellmart.sources.warehouse import Warehouse
 NPS_COLUMN = "nps_score"
 NPS_COMMENT = "Net Promoter Score given by the customer, 0 to 10"
 
+# The note that says, for each value of a partition column, in which version its rows last changed.
+_CHANGED_IN_NOTE = "changed_in"
 
-def partitions_touched(stored: Snapshot, rows: DataFrame, column: str) -> Snapshot:
-    """The part of a table that holds the same values of a partition column as the given rows."""
-    return stored.restrict(column, (value for (value,) in rows.select(column).distinct().collect()))
+
+def distinct_values(rows: DataFrame, partition_column: str) -> list:
+    """The dates or hours that some rows touch."""
+    return [value for (value,) in rows.select(partition_column).distinct().collect()]
+
+
+def noting_changes(head: Snapshot, values: Iterable[object]) -> dict[str, Any]:
+    """The notes by which the write that follows ``head`` tells :func:`catch_up` the dates or hours it changes."""
+    changed = dict.fromkeys(map(str, values), head.version + 1)
+    return {_CHANGED_IN_NOTE: head.notes.get(_CHANGED_IN_NOTE, {}) | changed}
 
 
 def _cleaned(delivery: DataFrame, stored: Snapshot) -> DataFrame:
@@ -41,10 +51,12 @@ def merge_sessions(warehouse: Warehouse, delivery: DataFrame) -> Snapshot:
     """
     table = warehouse.table(SESSIONS.silver)
     stored = table.snapshot()
-    incoming = _cleaned(delivery, stored)
-    touched = partitions_touched(stored, incoming, "event_date")
-    merged = replace_by_key(touched.rows(), incoming, silver.SESSIONS.key)
-    return warehouse.register(table.write(merged, "MERGE", instead_of=touched.folders, only_after=stored.version))
+    with scratch_space(warehouse.spark):
+        incoming = _cleaned(delivery, stored)
+        dates = distinct_values(incoming, "event_date")
+        touched, notes = stored.restrict("event_date", dates), noting_changes(stored, dates)
+        merged = replace_by_key(touched.rows(), incoming, silver.SESSIONS.key)
+        return warehouse.register(table.write(merged, "MERGE", instead_of=touched.folders, notes=notes))
 
 
 def append_scored_sessions(warehouse: Warehouse, delivery: DataFrame) -> Snapshot:
@@ -54,21 +66,25 @@ def append_scored_sessions(warehouse: Warehouse, delivery: DataFrame) -> Snapsho
     """
     table = warehouse.table(SESSIONS.silver)
     stored = table.add_column(NPS_COLUMN, NUMBER, NPS_COMMENT)
-    incoming = _cleaned(delivery, stored)
-    fresh = absent_from(incoming, partitions_touched(stored, incoming, "event_date").rows(), silver.SESSIONS.key)
-    return warehouse.register(table.append(fresh, only_after=stored.version))
+    with scratch_space(warehouse.spark):
+        incoming = _cleaned(delivery, stored)
+        dates = distinct_values(incoming, "event_date")
+        fresh = absent_from(incoming, stored.restrict("event_date", dates).rows(), silver.SESSIONS.key)
+        return warehouse.register(table.append(fresh, notes=noting_changes(stored, dates)))
 
 
 def catch_up(target: Table, source: Table, derive: Callable[[DataFrame], DataFrame], column: str) -> Snapshot:
     """Derive ``target`` anew for those values of a partition column in which ``source`` has changed.
 
     The target records the source version it reflects, in the same commit as its rows. Whatever was
-    missed, by a stop or by several changes in a row, is found in the versions made since.
+    missed, by a stop or by several changes in a row, is in the source's note of what changed when. If the
+    source has been replaced since, all is derived anew.
     """
     current, built = source.snapshot(), target.latest()
-    if built is None or SOURCE_VERSION_NOTE not in built.notes:
+    reflected = built.notes.get(SOURCE_VERSION_NOTE, -1) if built else -1
+    if reflected < current.replaced_in:
         return target.replace(derive(current.rows()), notes=built_from(current))
-    changed = current.changed_since(built.notes[SOURCE_VERSION_NOTE], column)
+    changed = [value for value, version in current.notes.get(_CHANGED_IN_NOTE, {}).items() if version > reflected]
     if not changed:
         return built
     rows = derive(current.restrict(column, changed).rows())

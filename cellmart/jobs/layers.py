@@ -15,6 +15,7 @@ from cellmart.jobs.tables import Lane, Mart
 from cellmart.operators.checks import FAIL
 from cellmart.operators.joins import union_all
 from cellmart.plans import audit, bronze, gold, silver
+from cellmart.session import scratch_space
 from cellmart.sources import csv_files, feeds
 from cellmart.sources.table import Snapshot, TableSpec
 from cellmart.sources.warehouse import Warehouse
@@ -74,7 +75,8 @@ def quarantine_of(lane: Lane) -> TableSpec:
 def quarantine(warehouse: Warehouse, lane: Lane, landed: DataFrame | None = None) -> Snapshot:
     """Store the rows of a feed that cleaning rejects, whole and with the reason, for repair at the source."""
     landed = warehouse.read(lane.bronze) if landed is None else landed
-    return warehouse.publish(quarantine_of(lane), audit.rejected_rows(landed, lane.cleaning), arranged=True)
+    with scratch_space(warehouse.spark):
+        return warehouse.publish(quarantine_of(lane), audit.rejected_rows(landed, lane.cleaning), arranged=True)
 
 
 def aggregate(warehouse: Warehouse, mart: Mart, cleaned: DataFrame | None = None) -> Snapshot:

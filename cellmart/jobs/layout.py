@@ -23,6 +23,7 @@ from cellmart.operators import layout, profile
 from cellmart.operators.joins import join_null_safe, union_all
 from cellmart.operators.ranking import with_running_total
 from cellmart.session import materialize, side_by_side
+from cellmart.sources import catalog
 from cellmart.sources.feeds import LONG, TEXT, TIMESTAMP, schema_of
 from cellmart.sources.folders import without_globs
 from cellmart.sources.table import CLUSTER, COMPACT, WRITE_ID, Snapshot, Table, TableSpec
@@ -38,6 +39,7 @@ SERVED_FILE_BYTES = 128 * 1024**2
 FILES_PER_REWRITE = 5_000
 
 RETENTION = timedelta(hours=168)
+RETIRED_FILES = TableSpec("retired_files", "upkeep")
 
 _FILE_LISTING = schema_of(path=TEXT, modificationTime=TIMESTAMP, length=LONG, content=T.BinaryType())
 _CLUSTERED_NOTE = "clustered"
@@ -100,11 +102,9 @@ def _rewrites(usage: Mapping[tuple, list[_Usage]], target_bytes: int) -> Iterato
 
 def _fragments(snapshot: Snapshot, target_bytes: int) -> dict[tuple, list[_Usage]]:
     """Per partition, the folders whose files would fit into fewer."""
-    # Where later rows supersede earlier ones, only the whole table can be rewritten.
-    whole = bool(snapshot.table.spec.latest_by)
     found = {}
     for partition, folders in _usage_by_partition(snapshot).items():
-        if not whole and _files_needed(folders, target_bytes) > 1:
+        if _files_needed(folders, target_bytes) > 1:
             folders = [folder for folder in folders if folder.size < folder.files * target_bytes / 2]
         if sum(folder.files for folder in folders) > _files_needed(folders, target_bytes):
             found[partition] = folders
@@ -131,9 +131,7 @@ def _merge_files(snapshot: Snapshot, rewrite: _Rewrite) -> Snapshot:
     table = snapshot.table
     tasks = max(rewrite.full_files, table.spark.sparkContext.defaultParallelism)
     rows = layout.into_pieces(snapshot.only(rewrite.folders).rows(), snapshot.partition_by, rewrite.pieces, tasks)
-    # Where later rows supersede earlier ones, the rewritten rows must not overtake a newer merge.
-    only_after = snapshot.version if table.spec.latest_by else None
-    return table.write(rows, COMPACT, instead_of=rewrite.folders, only_after=only_after, arranged=True)
+    return table.write(rows, COMPACT, instead_of=rewrite.folders, arranged=True)
 
 
 def cluster(table: Table, target_bytes: int = SERVED_FILE_BYTES) -> Snapshot:
@@ -184,8 +182,14 @@ def file_counts(before: Snapshot, after: Snapshot, **measures: Column) -> DataFr
     return join_null_safe(later, earlier, partition).select(*partition, *measures, "files_before", "files_after")
 
 
-def compact_silver(warehouse: Warehouse, target_bytes: int = COMPACT_FILE_BYTES) -> DataFrame:
-    """Compact the silver sessions and readings, and report each partition's files and control totals."""
+def compact_silver(
+    warehouse: Warehouse, target_bytes: int = COMPACT_FILE_BYTES, retention: timedelta = RETENTION
+) -> DataFrame:
+    """Compact the silver sessions and readings, and report each partition's files and control totals.
+
+    The files that both tables have not needed for ``retention`` are then listed in ``retired_files``.
+    """
+    specs = (tables.SESSIONS.silver, tables.SIGNAL.silver)
 
     def compact_and_report(spec: TableSpec) -> DataFrame:
         table = warehouse.table(spec)
@@ -194,7 +198,11 @@ def compact_silver(warehouse: Warehouse, target_bytes: int = COMPACT_FILE_BYTES)
         report = report.withColumnRenamed("network_type_clean", "network_type")
         return report.select(F.lit(spec.name).alias("table_name"), "*")
 
-    return union_all(side_by_side(warehouse.spark, compact_and_report, [tables.SESSIONS.silver, tables.SIGNAL.silver]))
+    reports = side_by_side(warehouse.spark, compact_and_report, specs)
+    expired = {spec.name: expired_files(warehouse.table(spec), retention) for spec in specs}
+    listed = union_all(files.withColumn("table_name", F.lit(name)) for name, files in expired.items())
+    warehouse.publish(RETIRED_FILES, listed)
+    return union_all(reports)
 
 
 def skipping_report(snapshots: Iterable[Snapshot]) -> DataFrame:
@@ -248,10 +256,12 @@ def statistics_table(table: Table) -> Table:
 def analyze(warehouse: Warehouse, spec: TableSpec) -> Snapshot:
     """Profile a table's columns, bookkeeping ones aside, and keep the result with it.
 
-    The notes of the result give the version profiled, and its file count and size.
+    The notes of the result give the version profiled, and its file count and size. Spark's optimizer gets
+    statistics too, in the table's catalog entry.
     """
     table = warehouse.table(spec)
-    snapshot = table.snapshot()
+    snapshot = warehouse.register(table.snapshot())
+    catalog.compute_statistics(warehouse.spark, warehouse.sql_name(spec))
     described = detail(snapshot).first()
     log.info("%s: %d files, %d bytes", spec.name, described.file_count, described.size_bytes)
     rows = snapshot.rows().select([name for name in snapshot.schema.fieldNames() if not name.startswith("_")])

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellmart.jobs import layout
 from cellmart.jobs.tables import LANES, Lane
 from cellmart.operators.checks import FAIL
 from cellmart.operators.joins import union_all
@@ -14,7 +15,10 @@ from cellmart.plans import quality
 from cellmart.sources.table import TableSpec
 from cellmart.sources.warehouse import Warehouse
 
-QUALITY_LOG = TableSpec("dq_log", "quality")
+QUALITY_LOG = TableSpec("dq_log", "quality", takes_appends=True)
+
+# The log's folders, and with them its partitions in the catalog, are merged once there are this many.
+APPENDS_PER_COMPACTION = 20
 
 CHECKS_BY_LAYER = {"bronze": quality.check_bronze, "silver": quality.check_silver}
 
@@ -42,7 +46,9 @@ def log_results(warehouse: Warehouse, results: DataFrame) -> DataFrame:
     Results may bring columns that the log does not have yet; earlier runs read those as null.
     """
     run = results.withColumn(quality.RUN_AT, F.current_timestamp()).hint("rebalance")
-    return warehouse.register(warehouse.table(QUALITY_LOG).append(run)).added().rows()
+    logged = warehouse.table(QUALITY_LOG).append(run)
+    warehouse.register(logged if len(logged.writes) < APPENDS_PER_COMPACTION else layout.compact(logged.table))
+    return logged.added().rows()
 
 
 def failed_checks(results: DataFrame) -> list[str]:

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cellmart.functions import named
 from cellmart.jobs import layers, layout, quality, tables
 from cellmart.jobs.tables import Lane, Mart
 from cellmart.plans.bronze import new_batch_id
 from cellmart.session import side_by_side, small_table
-from cellmart.sources.folders import Folder
-from cellmart.sources.table import TableSpec
+from cellmart.sources.folders import Folder, without_globs
+from cellmart.sources.table import Snapshot, TableSpec
 from cellmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -31,14 +33,14 @@ class Outcome:
 class _Run:
     """The steps of a refresh that are done, each recorded in ``<root>/runs`` as it finishes."""
 
-    def __init__(self, warehouse: Warehouse, raw_folder: str, resume: bool):
+    def __init__(self, warehouse: Warehouse, delivery: dict[str, Any], resume: bool):
         self._runs = Folder(warehouse.spark, f"{warehouse.root}/runs")
         earlier = self._runs.children()
         self._name = earlier[-1] if earlier else f"{0:09d}"
         start = self.result_of("start")
-        if not (resume and start and start["raw_folder"] == raw_folder and not self.result_of("finish")):
+        if not (resume and start and start["delivery"] == delivery and not self.result_of("finish")):
             self._name = f"{int(self._name) + 1:09d}"
-            start = self.once("start", lambda: {"raw_folder": raw_folder, "batch_id": new_batch_id()})
+            start = self.once("start", lambda: {"delivery": delivery, "batch_id": new_batch_id()})
         self.batch_id: str = start["batch_id"]
 
     def result_of(self, step: str) -> Any:
@@ -61,19 +63,32 @@ def feed_path(raw: Folder, lane: Lane) -> str:
     return f"{raw.path}/{name}.csv" if raw.exists(f"{name}.csv") else f"{raw.path}/{name}"
 
 
-def full_refresh(warehouse: Warehouse, raw_folder: str, resume: bool = True, multiline: bool = False) -> Outcome:
+def _describe_delivery(spark: SparkSession, raw: Folder) -> dict[str, Any]:
+    """Figures that change with the name, size or time of any delivered file. No file is opened."""
+    files = spark.read.format("binaryFile").load([without_globs(feed_path(raw, lane)) for lane in tables.LANES])
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return files.agg(*named(files=F.count("*"), size=F.sum("length"), digest=digest)).first().asDict()
+
+
+def land_feed(warehouse: Warehouse, raw: Folder, lane: Lane, batch_id: str, multiline: Collection[str]) -> Snapshot:
+    """Land one feed of a delivery. ``multiline`` names the feeds whose quoted values may contain line breaks."""
+    return layers.land(warehouse, lane, feed_path(raw, lane), batch_id, lane.cleaning.feed.name in multiline)
+
+
+def full_refresh(
+    warehouse: Warehouse, raw_folder: str, resume: bool = True, multiline: Collection[str] = ()
+) -> Outcome:
     """Rebuild all tables from the three CSV feeds in ``raw_folder``, under one batch id.
 
     A gate with a failed check blocks all later stages, whose tables keep their earlier content. If the
-    last refresh of the same folder was stopped, it is taken up at its unfinished tables, unless
-    ``resume`` is off.
+    last refresh was stopped and the delivered files are still the same, it is taken up at its unfinished
+    tables, unless ``resume`` is off.
     """
     spark, raw = warehouse.spark, Folder(warehouse.spark, raw_folder)
-    run = _Run(warehouse, raw.path, resume)
+    run = _Run(warehouse, _describe_delivery(spark, raw) | {"multiline": sorted(multiline)}, resume)
 
     def land(lane: Lane) -> None:
-        path = feed_path(raw, lane)
-        run.once(lane.bronze.name, lambda: layers.land(warehouse, lane, path, run.batch_id, multiline).rows_written)
+        run.once(lane.bronze.name, lambda: land_feed(warehouse, raw, lane, run.batch_id, multiline).rows_written)
 
     def clean(lane: Lane) -> None:
         run.once(lane.silver.name, lambda: layers.clean(warehouse, lane).rows_written)

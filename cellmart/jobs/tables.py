@@ -32,7 +32,7 @@ class Mart:
 SIGNAL = Lane(
     silver.SIGNAL,
     TableSpec("bronze_signal_metrics", "bronze", partition_by=("network_type",)),
-    TableSpec("silver_signal_metrics", "silver", partition_by=("event_date", "network_type_clean")),
+    TableSpec("silver_signal_metrics", "silver", partition_by=("event_date", "network_type_clean"), takes_appends=True),
 )
 SESSIONS = Lane(
     silver.SESSIONS,
@@ -42,15 +42,19 @@ SESSIONS = Lane(
         "silver",
         partition_by=("event_date", "network_type"),
         cluster_by=("location", "network_type", "carrier"),
+        takes_appends=True,
     ),
 )
 CUSTOMERS = Lane(
     silver.CUSTOMERS,
     TableSpec("bronze_customer_churn", "bronze"),
-    TableSpec("silver_customer", "silver", latest_by=("customer_id",)),
+    TableSpec("silver_customer", "silver"),
 )
 LANES = (SIGNAL, SESSIONS, CUSTOMERS)
 
+# The register of service addresses is used as delivered, and is no part of the full refresh.
+HOMES = TableSpec("bronze_subscriber_homes", "bronze")
+
 NETWORK_KPIS = Mart(
     SESSIONS,
     gold.network_kpis,

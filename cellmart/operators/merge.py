@@ -20,35 +20,33 @@ def replace_by_key(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -
     return union_all([absent_from(stored, incoming, key), incoming])
 
 
-def changed_rows(
+def upsert(
     stored: DataFrame,
     changes: DataFrame,
     key: Sequence[str],
     position: str,
     on_insert: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """The rows that an upsert touches, as they are afterwards.
+    """The whole table after the changes, by one full outer join.
 
     A change sets the columns it has, nulls included, and leaves the others. A change with an unknown
     key makes a row with the values of ``on_insert`` and otherwise nulls. The column ``position``
     orders changes and is kept in the row; a change that is not past it is ignored, so changes may
     come late or twice.
     """
-    defaults = dict(on_insert or {})
-    # Cutting the table down to the changed keys first lets Spark scan it without a shuffle
-    # whenever it finds the changes small enough to broadcast.
-    touched = join_null_safe(stored, changes.select(*key), key, "left_semi")
-    before = touched.select(*key, F.struct(*stored.columns).alias("_before"))
-    paired = join_null_safe(changes, before, key, "left")
-    old = F.col("_before")
+    defaults, change = dict(on_insert or {}), F.col("_change")
+    marked = stored.withColumn("_is_stored", F.lit(True))
+    wrapped = changes.select(F.struct(*changes.columns).alias("_change"))
+    paired = marked.join(wrapped, [F.col(name).eqNullSafe(change[name]) for name in key], "full_outer")
+    applies = change.isNotNull()
     if position in stored.columns:
-        paired = paired.where(old[position].isNull() | (F.col(position) > old[position]))
+        applies &= F.isnull(position) | (change[position] > F.col(position))
 
     def after(name: str) -> Column:
+        kept = F.col(name) if name in stored.columns else None
         if name in changes.columns:
-            return F.col(name)
-        kept = old[name] if name in stored.columns else None
-        return F.when(old.isNull(), defaults[name]).otherwise(kept) if name in defaults else kept
+            return F.when(applies, change[name]).otherwise(kept)
+        return F.when(F.isnull("_is_stored"), defaults[name]).otherwise(kept) if name in defaults else kept
 
     names = dict.fromkeys([*stored.columns, *changes.columns, *defaults])
     return paired.select(*(after(name).alias(name) for name in names))

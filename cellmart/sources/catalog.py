@@ -1,14 +1,21 @@
-"""Makes stored tables available to SQL by name. Entries are external: dropping one deletes no data."""
+"""Makes stored tables available to SQL by name.
+
+Every entry is an external Parquet table whose partitions point at the folders of one version, so dropping
+it deletes no data. A table that takes appends has the write as one more partition column.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
-from cellmart.sources.table import UNFIT_FOLDER, WRITE_ID, Snapshot, unfit_value_column
+from cellmart.sources.table import WRITE_ID, Snapshot, Table
+
+_WRITE_COLUMN = "_write_id"
+_VERSION_PROPERTY = "cellmart.version"
+_PARTITIONS_PER_STATEMENT = 500
 
 # Partition values come from the data. Spark would replace an unescaped ${name} even inside quotes.
 _ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "{": r"\{"})
@@ -28,95 +35,93 @@ def create_database(spark: SparkSession, database: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)} LOCATION {_literal(location)}")
 
 
-@dataclass(frozen=True)
-class _ExternalTable:
-    """The SQL declaration of a table that consists of exactly the folders of a version."""
-
-    name: str
-    definition: str
-    partition_locations: dict[str, str]
-
-    @classmethod
-    def of(cls, snapshot: Snapshot, database: str) -> _ExternalTable:
-        name, root = snapshot.table.spec.name, snapshot.table.data_path
-        schema, partition_by = snapshot.schema, snapshot.partition_by
-        partitions = {folder.partition("/")[2] for folder in snapshot.folders}
-        if not partitions or len(partitions) < len(snapshot.folders) or snapshot.unfit_columns:
-            name, schema, partition_by = f"{name}_files", snapshot.file_schema, [WRITE_ID, *partition_by]
-        name, columns = identifier(database, name), f"({schema.toDDL()}) USING parquet"
-        if not partition_by:
-            return cls(name, f"{columns} LOCATION {_literal(f'{root}/{snapshot.folders[0]}')}", {})
-
-        def partition(folder: str) -> str:
-            values = snapshot.partition_of(folder)
-            pairs = (f"{identifier(column)} = {_literal(values[column])}" for column in partition_by)
-            return f"PARTITION ({', '.join(pairs)})"
-
-        definition = f"{columns} PARTITIONED BY ({', '.join(map(identifier, partition_by))}) LOCATION {_literal(root)}"
-        return cls(name, definition, {partition(folder): _literal(f"{root}/{folder}") for folder in snapshot.folders})
-
-    def extends(self, earlier: _ExternalTable) -> bool:
-        """Whether the two differ only by partitions that were added or moved."""
-        is_alike = (self.name, self.definition) == (earlier.name, earlier.definition)
-        return is_alike and self.partition_locations.keys() >= earlier.partition_locations.keys()
-
-    def place_partitions(self, spark: SparkSession, placed: Mapping[str, str]) -> None:
-        """Tell the catalog of the partitions that are not ``placed`` where they belong yet. Nothing is listed."""
-        added = []
-        for partition, location in self.partition_locations.items():
-            if partition not in placed:
-                added.append(f"{partition} LOCATION {location}")
-            elif placed[partition] != location:
-                spark.sql(f"ALTER TABLE {self.name} {partition} SET LOCATION {location}")
-        if added:
-            spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(added)}")
-
-
-def register(snapshot: Snapshot, database: str, after: Snapshot | None = None) -> None:
+def _partition_columns(snapshot: Snapshot) -> list[str]:
+    return [*snapshot.partition_by, *([_WRITE_COLUMN] if snapshot.table.spec.takes_appends else [])]
+
+
+def _definition(snapshot: Snapshot) -> str:
+    """What follows the name in the table's CREATE statement."""
+    spec, location = snapshot.table.spec, snapshot.table.data_path
+    write = [T.StructField(_WRITE_COLUMN, T.StringType())] if spec.takes_appends else []
+    clauses = [f"({T.StructType([*snapshot.schema.toNullable(), *write]).toDDL()}) USING parquet"]
+    if spec.comment:
+        clauses.append(f"COMMENT {_literal(spec.comment)}")
+    if columns := _partition_columns(snapshot):
+        clauses.append(f"PARTITIONED BY ({', '.join(map(identifier, columns))})")
+    else:
+        location += f"/{snapshot.folders[0] if snapshot.folders else 'none'}"
+    return f"{' '.join(clauses)} LOCATION {_literal(location)}"
+
+
+def _locations(snapshot: Snapshot) -> dict[str, str]:
+    """The PARTITION clause of every folder, with its LOCATION clause."""
+    columns, root = _partition_columns(snapshot), snapshot.table.data_path
+
+    def partition(folder: str) -> str:
+        values = snapshot.partition_of(folder)
+        values[_WRITE_COLUMN] = values[WRITE_ID]
+        texts = {column: snapshot.texts_by_digest.get(values[column], values[column]) for column in columns}
+        return f"PARTITION ({', '.join(f'{identifier(column)} = {_literal(text)}' for column, text in texts.items())})"
+
+    return {partition(folder): f"LOCATION {_literal(f'{root}/{folder}')}" for folder in snapshot.folders if columns}
+
+
+def _stamp(snapshot: Snapshot) -> str:
+    return f"{snapshot.version} of {snapshot.committed_at}"
+
+
+def _registered_version(table: Table, name: str) -> Snapshot | None:
+    """The version of this table at which an existing entry points, if any."""
+    stamp = dict(table.spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_VERSION_PROPERTY)
+    if stamp is None or (version := int(stamp.partition(" ")[0])) not in table.versions():
+        return None
+    snapshot = table.snapshot(version)
+    return snapshot if _stamp(snapshot) == stamp else None
+
+
+def register(snapshot: Snapshot, database: str) -> None:
     """Point ``<database>.<table>`` at a version.
 
-    A version with one folder per partition becomes a plain external table. Any other becomes a view
-    over ``<table>_files``, an external table that has the write as one more partition column. If the
-    name is known to point at the version ``after``, usually only the changed partitions are touched.
+    An entry that points there already stays as it is, with its statistics. After a write to a part of the
+    table, only the partitions that changed are touched.
     """
     spark, name = snapshot.table.spark, identifier(database, snapshot.table.spec.name)
-    external = _ExternalTable.of(snapshot, database)
-    if after and external.extends(earlier := _ExternalTable.of(after, database)):
-        external.place_partitions(spark, earlier.partition_locations)
+    exists = spark.catalog.tableExists(name)
+    earlier = _registered_version(snapshot.table, name) if exists else None
+    if earlier and earlier.version == snapshot.version:
         return
-    _drop(spark, name)
-    _drop(spark, external.name)
-    spark.sql(f"CREATE TABLE {external.name} {external.definition}")
-    external.place_partitions(spark, {})
-    if external.name != name:
-        columns = ", ".join(map(_view_column, snapshot.schema))
-        spark.sql(f"CREATE VIEW {name} ({columns}) AS {_select_rows(snapshot, external.name)}")
+    if earlier and (earlier.replaced_in, _definition(earlier)) == (snapshot.replaced_in, _definition(snapshot)):
+        # An entry that a stop leaves half changed must not pass for either version.
+        spark.sql(f"ALTER TABLE {name} UNSET TBLPROPERTIES ({_literal(_VERSION_PROPERTY)})")
+        placed = _locations(earlier)
+    else:
+        if exists:
+            _drop(spark, name)
+        spark.sql(f"CREATE TABLE {name} {_definition(snapshot)}")
+        placed = {}
+    _move_partitions(spark, name, placed, _locations(snapshot))
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({_literal(_VERSION_PROPERTY)} = {_literal(_stamp(snapshot))})")
+
+
+def _move_partitions(spark: SparkSession, name: str, placed: Mapping[str, str], wanted: Mapping[str, str]) -> None:
+    def alter(action: str, separator: str, clauses: Sequence[str]) -> None:
+        for start in range(0, len(clauses), _PARTITIONS_PER_STATEMENT):
+            some = clauses[start : start + _PARTITIONS_PER_STATEMENT]
+            spark.sql(f"ALTER TABLE {name} {action} {separator.join(some)}")
+
+    alter("DROP", ", ", [partition for partition in placed if partition not in wanted])
+    alter("ADD", " ", [f"{partition} {location}" for partition, location in wanted.items() if partition not in placed])
+    for partition, location in wanted.items():
+        if placed.get(partition, location) != location:
+            spark.sql(f"ALTER TABLE {name} {partition} SET {location}")
 
 
 def _drop(spark: SparkSession, name: str) -> None:
-    if spark.catalog.tableExists(name):
-        kind = spark.catalog.getTable(name).tableType
-        if kind == "MANAGED":
-            raise ValueError(f"{name} is a managed table, and replacing its entry would delete its data")
-        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
-
-
-def _view_column(field: T.StructField) -> str:
-    comment = field.metadata.get("comment")
-    return identifier(field.name) + (f" COMMENT {_literal(comment)}" if comment else "")
-
-
-def _select_rows(snapshot: Snapshot, files: str) -> str:
-    """SQL for what :meth:`Snapshot.rows` makes of a version's files."""
-    source = files
-    for name in snapshot.unfit_columns:
-        column, kept = identifier(name), identifier(unfit_value_column(name))
-        others, is_shared = f"* EXCEPT ({column})", f"{column} <=> {_literal(UNFIT_FOLDER)}"
-        source = (
-            f"(SELECT {others}, {column} FROM {source} WHERE NOT {is_shared}"
-            f" UNION ALL SELECT {others}, coalesce({kept}, {column}) FROM {source} WHERE {is_shared})"
-        )
-    if key := ", ".join(map(identifier, snapshot.table.spec.latest_by)):
-        age = f"row_number() OVER (PARTITION BY {key} ORDER BY {WRITE_ID} DESC)"
-        source = f"(SELECT *, {age} AS _age FROM {source}) WHERE _age = 1"
-    return f"SELECT {', '.join(map(identifier, snapshot.schema.names))} FROM {source}"
+    if spark.catalog.getTable(name).tableType == "MANAGED":
+        raise ValueError(f"{name} is a managed table, and replacing its entry would delete its data")
+    spark.sql(f"DROP TABLE {name}")
+
+
+def compute_statistics(spark: SparkSession, name: str) -> None:
+    """Give the optimizer a registered table's size, its row count and the statistics of every column."""
+    spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR ALL COLUMNS")

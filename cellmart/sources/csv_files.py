@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from cellmart.functions import ColumnOrName, parsing
 from cellmart.sources.feeds import TEXT, Feed, schema_of
+from cellmart.sources.folders import watching
 
 SOURCE_FILE = "_source_file"
 
@@ -62,7 +63,7 @@ def read_audited(spark: SparkSession, folder: str, feed: Feed, stream: bool = Fa
     but a decimal number or NaN. That field becomes null and the rest of the line is kept. With
     ``stream``, the folder and its subfolders are watched for new files.
     """
-    reader = (spark.readStream if stream else spark.read).schema(_as_text([*feed.columns, _UNEVEN_LINE]))
+    reader = (watching(spark) if stream else spark.read).schema(_as_text([*feed.columns, _UNEVEN_LINE]))
     # Text never fails to convert, so Spark reports exactly the lines with a wrong field count.
     # It can count fields only if it parses all of them.
     lines = reader.options(

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from cellmart.sources.folders import BATCH_BYTES, watching
+
 TEXT = T.StringType()
 NUMBER = T.DoubleType()
 INTEGER = T.IntegerType()
@@ -37,12 +39,9 @@ class Feed:
         """The feed as kept in ``<folder>/<name>.parquet``, a file or a folder of files."""
         return spark.read.schema(self.schema).parquet(f"{folder}/{self.name}.parquet")
 
-    def watch_parquet(self, spark: SparkSession, inbox: str, bytes_per_batch: int | None = None) -> DataFrame:
+    def watch_parquet(self, spark: SparkSession, inbox: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
         """The feed as a stream of the Parquet files that land in a folder or its subfolders."""
-        reader = spark.readStream.schema(self.schema).option("recursiveFileLookup", "true")
-        if bytes_per_batch:
-            reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
-        return reader.parquet(inbox)
+        return watching(spark, batch_bytes).schema(self.schema).option("recursiveFileLookup", "true").parquet(inbox)
 
 
 _SESSION_COLUMNS = dict(
@@ -165,6 +164,11 @@ NETWORK_EVENTS = Feed(
     ),
 )
 
+# The register of service addresses. A move or a change of carrier adds a row.
+SUBSCRIBER_HOMES = Feed(
+    "subscriber_homes", schema_of(home_id=LONG, customer_id=TEXT, valid_from=DATE, location=TEXT, carrier=TEXT)
+)
+
 # The inventory of radio cells.
 CELL_SITES = Feed(
     "cell_sites",

@@ -4,14 +4,23 @@ from __future__ import annotations
 
 import json
 import re
-import threading
 import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
-# HDFS refuses to rename onto an existing file; other file systems would replace it.
-_CLAIMING_A_NAME = threading.Lock()
+# A batch of a stream takes files up to about this size; the rest wait for the next one.
+BATCH_BYTES = 8 * 1024**3
+
+
+def watching(spark: SparkSession, batch_bytes: int = BATCH_BYTES) -> DataStreamReader:
+    """A stream reader that takes every file once, whatever its age.
+
+    Left to itself, Spark ignores files that are a week older than the newest one it has seen, such as a
+    backlog moved in with its modification times. This way it remembers every file name instead.
+    """
+    return spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes)
 
 
 def without_globs(path: str) -> str:
@@ -66,8 +75,8 @@ class Folder:
         finally:
             stream.close()
 
-    def create_json(self, name: str, content: Any) -> bool:
-        """Make a small JSON file appear whole or not at all. Returns False if the name is taken."""
+    def create_json(self, name: str, content: Any) -> None:
+        """Make a small JSON file appear whole or not at all, under a name that is not taken."""
         parent, slash, _ = name.rpartition("/")
         draft = f"{parent}{slash}_draft-{uuid.uuid4().hex}"
         stream = self._system.create(self._at(draft), False)
@@ -75,5 +84,5 @@ class Folder:
             stream.write(bytearray(json.dumps(content).encode()))
         finally:
             stream.close()
-        with _CLAIMING_A_NAME:
-            return self.move(draft, name)
+        if not self.move(draft, name):
+            raise FileExistsError(f"another job has written {self.path}/{name}")

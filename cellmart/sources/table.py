@@ -6,18 +6,19 @@ folder, and only then a one-line JSON file says which folders make up the table:
     <table>/data/write_id=000000000-5f2c9e01/event_date=2025-05-28/network_type=5G/part-....parquet
     <table>/versions/000000000.json
 
-A job that stops midway has therefore changed nothing, and earlier versions stay readable. The unit
-of change is one write's folder for one partition.
+A job that stops midway has therefore changed nothing, and earlier versions stay readable. Reading a
+version is a plain scan of its folders. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import dataclasses
-import itertools
+import hashlib
 import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import cached_property
 from typing import Any
 from urllib.parse import unquote
 
@@ -26,9 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellmart.functions import named
-from cellmart.operators.dedup import greatest_per_key
 from cellmart.operators.layout import FILE_ORDER, spread
-from cellmart.operators.merge import replace_by_key
 from cellmart.sources.folders import Folder, without_globs
 
 WRITE_ID = "write_id"
@@ -36,56 +35,49 @@ WRITE_ID = "write_id"
 # The operations that move rows to other files without changing any.
 COMPACT, CLUSTER = "COMPACT", "CLUSTER"
 
-# Text that cannot name a partition folder goes to one shared folder and is kept inside the files.
+# Text that cannot name a partition folder is kept inside the files, and its folder is named by a digest.
 # Escaping can triple a value's length, and file systems allow 255 bytes per name.
 _LONGEST_FOLDER_VALUE = 70
-UNFIT_FOLDER = "__OTHER__"
+_DIGEST_PREFIX = "__MD5__"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-
-_COMMIT_ATTEMPTS = 10
+_FILED_UNDER_NULL = ("", _NULL_FOLDER)
 
 
 class MissingVersionError(LookupError):
     """A table has not been written, or not in the version or by the time asked for."""
 
 
-class ConcurrentWriteError(RuntimeError):
-    """Another job changed rows that this job had read. Nothing was committed; run it again."""
-
-
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name and layout.
-
-    ``latest_by`` names a key on which appended rows supersede stored ones, so that a merge has to
-    write only the rows it changes.
-    """
+    """A table's name and layout. Only one that ``takes_appends`` may have several folders per partition."""
 
     name: str
     layer: str
     partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
-    latest_by: tuple[str, ...] = ()
+    takes_appends: bool = False
+    comment: str | None = None
 
 
 @dataclass(frozen=True)
 class Snapshot:
     """One version of a table, or some of its partitions.
 
-    ``notes`` are facts that jobs keep with the table; they carry over until the table is replaced.
-    ``counts`` describe the write that made this version.
+    ``notes`` are facts that jobs keep with the table; they carry over until the table is replaced, which it
+    last was in version ``replaced_in``. ``counts`` describe the write that made this version.
     """
 
     table: Table
+    version: int
     operation: str
     schema: T.StructType
     partition_by: list[str]
     write: str = ""
     folders: list[str] = dataclasses.field(default_factory=list)
-    unfit_columns: list[str] = dataclasses.field(default_factory=list)
+    unfit_values: dict[str, list[str]] = dataclasses.field(default_factory=dict)
     counts: dict[str, int] = dataclasses.field(default_factory=dict)
     notes: dict[str, Any] = dataclasses.field(default_factory=dict)
-    version: int = 0
+    replaced_in: int = 0
     committed_at: str = ""
 
     @property
@@ -101,7 +93,7 @@ class Snapshot:
     @property
     def file_schema(self) -> T.StructType:
         """The table's columns and the bookkeeping columns stored beside them."""
-        extra = [*map(unfit_value_column, self.unfit_columns), WRITE_ID]
+        extra = [*map(_unfit_value_column, self.unfit_values), WRITE_ID]
         return T.StructType([*self.schema, *(T.StructField(name, T.StringType()) for name in extra)])
 
     @property
@@ -109,8 +101,14 @@ class Snapshot:
         """Whether these are exactly the folders that this version's write made."""
         return self.writes == [self.write] and len(self.folders) == self.counts["folders_written"]
 
+    @cached_property
+    def texts_by_digest(self) -> dict[str, str]:
+        """The partition values whose folders are named by a digest."""
+        texts = (text for values in self.unfit_values.values() for text in values if text not in _FILED_UNDER_NULL)
+        return {_folder_value(text): text for text in texts}
+
     def partition_of(self, folder: str) -> dict[str, str | None]:
-        """The write id and the partition values, as text, that one of the folders holds."""
+        """The write id and the partition values, as text, by which one of the folders is named."""
         pairs = (part.split("=", 1) for part in folder.split("/"))
         return {name: None if value == _NULL_FOLDER else unquote(value) for name, value in pairs}
 
@@ -123,14 +121,6 @@ class Snapshot:
         """Only the rows that this version's write stored."""
         return self.only(folder for folder in self.folders if folder.partition("/")[0] == self.write)
 
-    def changed_since(self, version: int, column: str) -> set[str | None]:
-        """The values of a partition column whose rows have been written or removed after an earlier version."""
-        folders = set()
-        for before, after in itertools.pairwise(map(self.table.snapshot, range(version, self.version + 1))):
-            if after.operation not in (COMPACT, CLUSTER):
-                folders |= set(before.folders) ^ set(after.folders)
-        return {self.partition_of(folder)[column] for folder in folders}
-
     def only(self, folders: Iterable[str]) -> Snapshot:
         """Only some of the folders."""
         return dataclasses.replace(self, folders=list(folders))
@@ -146,36 +136,33 @@ class Snapshot:
     def rows(self) -> DataFrame:
         """The rows of this version."""
         rows = self.scan("parquet", self.file_schema)
-        for name in self.unfit_columns:
-            # With the shared folder read apart, a filter on the column still prunes all the others.
-            is_shared = F.col(name).eqNullSafe(UNFIT_FOLDER)
-            restored = rows.where(is_shared).withColumn(name, F.coalesce(unfit_value_column(name), name))
-            rows = rows.where(~is_shared).union(restored)
-        key = self.table.spec.latest_by
-        if key and len(self.writes) > 1:
-            is_base = F.col(WRITE_ID) == self.writes[0].partition("=")[2]
-            changed = greatest_per_key(rows.where(~is_base), key, first_by=[WRITE_ID])
-            rows = replace_by_key(rows.where(is_base), changed, key)
+        for name in self.unfit_values:
+            # With these few folders read apart, a filter on the column still prunes all the others.
+            may_be_unfit = F.isnull(name) | F.col(name).startswith(_DIGEST_PREFIX)
+            restored = rows.where(may_be_unfit).withColumn(name, F.col(_unfit_value_column(name)))
+            rows = rows.where(~may_be_unfit).union(restored)
         return rows.select(self.schema.fieldNames())
 
 
-def unfit_value_column(name: str) -> str:
-    """The stored column that holds those values of a partition column that cannot name a folder."""
+def _unfit_value_column(name: str) -> str:
     return f"_unfit_{name}"
 
 
-def _folder_value(text: str) -> str:
-    return text if 1 <= len(text.encode()) <= _LONGEST_FOLDER_VALUE and text != _NULL_FOLDER else UNFIT_FOLDER
+def _folder_value(text: str) -> str | None:
+    if len(text.encode()) > _LONGEST_FOLDER_VALUE or text.startswith(_DIGEST_PREFIX):
+        return _DIGEST_PREFIX + hashlib.md5(text.encode(), usedforsecurity=False).hexdigest()
+    return None if text in _FILED_UNDER_NULL else text
 
 
 def _with_folder_values(rows: DataFrame, text_columns: Iterable[str]) -> DataFrame:
     """Move each partition value that cannot name a folder to a column of its own."""
     for name in text_columns:
         value = F.col(name)
-        unfit = ~F.octet_length(value).between(1, _LONGEST_FOLDER_VALUE) | (value == _NULL_FOLDER)
-        rows = rows.withColumns(
-            {unfit_value_column(name): F.when(unfit, value), name: F.when(unfit, UNFIT_FOLDER).otherwise(value)}
-        )
+        needs_digest = (F.octet_length(value) > _LONGEST_FOLDER_VALUE) | value.startswith(_DIGEST_PREFIX)
+        digest = F.concat(F.lit(_DIGEST_PREFIX), F.md5(value))
+        in_folder = F.when(needs_digest, digest).when(~value.isin(*_FILED_UNDER_NULL), value)
+        unfit = F.when(~value.eqNullSafe(in_folder), value)
+        rows = rows.withColumns({_unfit_value_column(name): unfit, name: in_folder})
     return rows
 
 
@@ -189,7 +176,7 @@ def _widened(schema: T.StructType, other: T.StructType) -> T.StructType:
 
 
 class Table:
-    """A stored table. Jobs may write to it at the same time if they touch different partitions."""
+    """A stored table. Of two jobs that write to it at the same time, the one that ends later fails."""
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
         self.spark = spark
@@ -246,29 +233,29 @@ class Table:
         operation: str,
         *,
         instead_of: Iterable[str] | None,
-        only_after: int | None = None,
         arranged: bool = False,
         counts: Mapping[str, Column] | None = None,
         notes: Mapping[str, Any] | None = None,
     ) -> Snapshot:
         """Store rows in place of some folders or, given None, in place of the table and its schema.
 
-        Rows that were worked out from the table's keys are right ``only_after`` the version that was
-        read. They are spread into well-sized files unless the caller has ``arranged`` them. ``counts``
-        are aggregates to record with the version.
+        The rows are spread into well-sized files unless the caller has ``arranged`` them. ``counts`` are
+        aggregates to record with the version.
         """
-        head = self.latest()
-        keeps_layout = head is not None and instead_of is not None
+        version = len(self.versions())
+        base = self.snapshot(version - 1) if version and instead_of is not None else None
         change = Snapshot(
             self,
+            version,
             operation,
             schema=rows.drop(FILE_ORDER).schema.toNullable(),
-            partition_by=head.partition_by if keeps_layout else list(self.spec.partition_by),
-            write=f"{WRITE_ID}={head.version + 1 if head else 0:09d}-{uuid.uuid4().hex[:8]}",
+            partition_by=base.partition_by if base else list(self.spec.partition_by),
+            write=f"{WRITE_ID}={version:09d}-{uuid.uuid4().hex[:8]}",
             notes=dict(notes or {}),
+            replaced_in=version,
         )
         stored = self._store(rows if arranged else spread(rows, change.partition_by), change, counts or {})
-        return self._commit(stored, instead_of, only_after)
+        return self._commit(_applied(base, stored, set(instead_of)) if base else stored)
 
     def replace(self, rows: DataFrame, **options: Any) -> Snapshot:
         """Make these rows, and their schema, the whole table. Options are those of :meth:`write`."""
@@ -280,8 +267,7 @@ class Table:
 
     def create(self, schema: T.StructType) -> Snapshot:
         """Make the table exist, empty and with this schema, unless it does."""
-        empty = Snapshot(self, "CREATE", schema, list(self.spec.partition_by))
-        return self.latest() or self._commit(empty, instead_of=())
+        return self.latest() or self._commit(Snapshot(self, 0, "CREATE", schema, list(self.spec.partition_by)))
 
     def add_column(self, name: str, kind: T.DataType, comment: str) -> Snapshot:
         """Add a nullable column, if missing, without touching a data file. Stored rows read it as null."""
@@ -289,7 +275,8 @@ class Table:
         if name in head.schema.fieldNames():
             return head
         column = T.StructType([T.StructField(name, kind, metadata={"comment": comment})])
-        return self._commit(Snapshot(self, "ADD COLUMN", column, head.partition_by), instead_of=())
+        change = Snapshot(self, head.version + 1, "ADD COLUMN", column, head.partition_by)
+        return self._commit(_applied(head, change, dropped=set()))
 
     def _store(self, rows: DataFrame, change: Snapshot, counts: Mapping[str, Column]) -> Snapshot:
         """Write the files of a change, and fill in its folders and counts.
@@ -298,53 +285,47 @@ class Table:
         """
         partition_by, write = change.partition_by, change.write
         text_columns = [name for name in partition_by if change.schema[name].dataType == T.StringType()]
-        unfit_counts = {kept: F.count(kept) for kept in map(unfit_value_column, text_columns)}
+        # One value per folder at most, like the list of folders itself.
+        unfit_sets = {kept: F.collect_set(kept) for kept in map(_unfit_value_column, text_columns)}
         observation = Observation()
         rows = _with_folder_values(rows, text_columns).observe(
-            observation, *named(rows_written=F.count("*"), **counts, **unfit_counts)
+            observation, *named(rows_written=F.count("*"), **counts, **unfit_sets)
         )
         if FILE_ORDER in rows.columns:
             rows = rows.sortWithinPartitions(*partition_by, FILE_ORDER).drop(FILE_ORDER)
         rows.write.partitionBy(*partition_by).parquet(f"{self.data_path}/{write}")
 
         measured = dict(observation.get)
-        unfit_columns = [name for name in text_columns if measured.pop(unfit_value_column(name))]
+        unfit = {name: sorted(values) for name in text_columns if (values := measured.pop(_unfit_value_column(name)))}
         folders = [write]
         if partition_by:
             folders = [f"{write}/{child}" for child in self.folder.children(f"data/{write}", len(partition_by))]
         measured["folders_written"] = len(folders)
-        return dataclasses.replace(change, folders=folders, unfit_columns=unfit_columns, counts=measured)
-
-    def _commit(self, change: Snapshot, instead_of: Iterable[str] | None, only_after: int | None = None) -> Snapshot:
-        """Publish a change on top of whatever version is current by now."""
-        dropped = None if instead_of is None else set(instead_of)
-        for _ in range(_COMMIT_ATTEMPTS):
-            head = self.latest()
-            if only_after is not None and head.version != only_after:
-                raise ConcurrentWriteError(f"{self.spec.name} has changed since version {only_after} was read")
-            snapshot = change if head is None or dropped is None else _applied(head, change, dropped)
-            snapshot = dataclasses.replace(
-                snapshot, version=head.version + 1 if head else 0, committed_at=datetime.now(UTC).isoformat()
-            )
-            record = {**vars(snapshot), "schema": snapshot.schema.jsonValue()}
-            del record["table"]
-            if self.folder.create_json(_version_file(snapshot.version), record):
-                return snapshot
-        raise ConcurrentWriteError(f"could not commit a new version of {self.spec.name}")
+        return dataclasses.replace(change, folders=folders, unfit_values=unfit, counts=measured)
+
+    def _commit(self, snapshot: Snapshot) -> Snapshot:
+        snapshot = dataclasses.replace(snapshot, committed_at=datetime.now(UTC).isoformat())
+        record = {**vars(snapshot), "schema": snapshot.schema.jsonValue()}
+        del record["table"]
+        self.folder.create_json(_version_file(snapshot.version), record)
+        return snapshot
 
 
 def _version_file(version: int) -> str:
     return f"versions/{version:09d}.json"
 
 
-def _applied(head: Snapshot, change: Snapshot, dropped: set[str]) -> Snapshot:
-    """The current version without the dropped folders and with those of the change."""
-    if not dropped <= set(head.folders):
-        raise ConcurrentWriteError(f"{head.table.spec.name} changed while it was being rewritten")
+def _applied(base: Snapshot, change: Snapshot, dropped: set[str]) -> Snapshot:
+    """A version without the dropped folders and with those of the change."""
+    spec, folders = base.table.spec, [*(folder for folder in base.folders if folder not in dropped), *change.folders]
+    if not spec.takes_appends and len({folder.partition("/")[2] for folder in folders}) < len(folders):
+        raise ValueError(f"{spec.name} takes no appends: a write must replace the partitions that it has rows for")
+    unfit = {name: sorted({*values, *base.unfit_values.get(name, ())}) for name, values in change.unfit_values.items()}
     return dataclasses.replace(
         change,
-        schema=_widened(head.schema, change.schema),
-        folders=[*(folder for folder in head.folders if folder not in dropped), *change.folders],
-        unfit_columns=sorted({*head.unfit_columns, *change.unfit_columns}),
-        notes={**head.notes, **change.notes},
+        schema=_widened(base.schema, change.schema),
+        folders=folders,
+        unfit_values=base.unfit_values | unfit,
+        notes=base.notes | change.notes,
+        replaced_in=base.replaced_in,
     )

@@ -42,6 +42,14 @@ class Warehouse:
         """An empty warehouse in the shared work folder, with a database of its own."""
         return cls(spark, work_folder(spark, "warehouse"), f"{DEFAULT_DATABASE}_{uuid.uuid4().hex[:12]}")
 
+    def in_new_session(self) -> Warehouse:
+        """The same warehouse in a session that starts with this one's SQL settings, and may change its own."""
+        session = self.spark.newSession()
+        for setting, value in self.spark.conf.getAll.items():
+            if session.conf.isModifiable(setting):
+                session.conf.set(setting, value)
+        return Warehouse(session, self.root, self.database, self._layer_folders)
+
     def path(self, spec: TableSpec) -> str:
         """The folder of a table."""
         return f"{self._layer_folders.get(spec.layer) or f'{self.root}/{spec.layer}'}/{spec.name}"
@@ -58,14 +66,15 @@ class Warehouse:
         """The current rows of a table."""
         return self.table(spec).read()
 
-    def register(self, snapshot: Snapshot, after: Snapshot | None = None) -> Snapshot:
-        """Let SQL see this version under the table's name, creating the database if missing.
+    def sql_name(self, spec: TableSpec) -> str:
+        """The quoted name under which SQL finds a registered table."""
+        return catalog.identifier(self.database, spec.name)
 
-        It is cheaper to say which version it comes ``after`` in the catalog, where that is known.
-        """
+    def register(self, snapshot: Snapshot) -> Snapshot:
+        """Let SQL see this version under the table's name, creating the database if missing."""
         catalog.create_database(self.spark, self.database, self.root)
         with self._registering:
-            catalog.register(snapshot, self.database, after)
+            catalog.register(snapshot, self.database)
         return snapshot
 
     def publish(self, spec: TableSpec, rows: DataFrame, **options: Any) -> Snapshot:

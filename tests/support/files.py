@@ -35,10 +35,10 @@ def stopping_before_commit(spec: TableSpec, after: int = 0) -> Iterator[None]:
     """
     create_json, allowed = Folder.create_json, iter(range(after))
 
-    def create_or_stop(folder: Folder, name: str, content: object) -> bool:
+    def create_or_stop(folder: Folder, name: str, content: object) -> None:
         if folder.path.endswith(f"/{spec.name}") and next(allowed, None) is None:
             raise Stopped("stopped before the commit")
-        return create_json(folder, name, content)
+        create_json(folder, name, content)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped before the commit"):
         patch.setattr(Folder, "create_json", create_or_stop)

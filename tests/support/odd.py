@@ -8,7 +8,7 @@ from datetime import date
 
 from cellmart.sources import feeds
 from cellmart.sources.feeds import Feed
-from tests.support.rows import Row, event, minutes, reading, session, subscriber, update
+from tests.support.rows import Row, event, home, minutes, reading, session, subscriber, update
 
 ALL_FEEDS = (
     feeds.NETWORK_SESSIONS,
@@ -18,6 +18,7 @@ ALL_FEEDS = (
     feeds.SUBSCRIBERS,
     feeds.SUBSCRIBER_SNAPSHOTS,
     feeds.SUBSCRIBER_UPDATES,
+    feeds.SUBSCRIBER_HOMES,
     feeds.CELL_SITES,
     feeds.DEVICE_CATALOG,
 )
@@ -145,6 +146,12 @@ class _Maker(random.Random):
         )
         return self.spoiled(feeds.SUBSCRIBER_UPDATES, row, "batch_no")
 
+    def home(self, number: int) -> Row:
+        customer = self.choice(("C{}", "C{}", " C{} ", "c{}")).format(self.randrange(320))
+        valid_from = self.choice((date(2019, 1, 1), date(2025, 5, 27), date(2025, 5, 28), date(2025, 6, 1)))
+        row = home(number, customer, valid_from, self.choice(_PLACES), self.choice(_CARRIERS))
+        return self.spoiled(feeds.SUBSCRIBER_HOMES, row)
+
     def cell(self, number: int) -> Row:
         row = dict(
             cell_id=self.choice(("Ａ", "\U0001f4f6", "a")) + str(number),
@@ -181,4 +188,5 @@ def odd_exports(seed: int = 0) -> dict[str, list[Row]]:
             dict(device_model="Slate"),
             dict(device_model="Never sold", manufacturer="Shingle"),
         ],
+        feeds.SUBSCRIBER_HOMES.name: make.redelivered([make.home(number) for number in range(500)]),
     }

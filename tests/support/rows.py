@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 from typing import Any
 
@@ -108,6 +108,11 @@ def update(update_id: int, customer_id: str | None, **changes: Any) -> Row:
     return dict(usual, update_id=update_id, customer_id=customer_id) | changes
 
 
+def home(home_id: int, customer_id: str, valid_from: date, location: str, carrier: str | None = "Aircall") -> Row:
+    """A registration of a customer's home."""
+    return dict(home_id=home_id, customer_id=customer_id, valid_from=valid_from, location=location, carrier=carrier)
+
+
 def as_arrow(feed: Feed, rows: Iterable[Row]) -> pa.Table:
     """Rows in a feed's columns and types. A column that a row lacks is null."""
     return pa.Table.from_pylist(list(rows), to_arrow_schema(feed.schema))

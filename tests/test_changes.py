@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from cellmart.jobs import customers, incremental, layers, layout, tables
 from cellmart.plans import gold
 from cellmart.queries.exports import business_columns
 from cellmart.sources.feeds import NETWORK_SESSIONS, SESSION_INCREMENTS, SUBSCRIBER_UPDATES, SUBSCRIBERS
-from cellmart.sources.table import ConcurrentWriteError
 from tests.support.compare import assert_same_rows, plan_of, rows_of, values_of
-from tests.support.files import files_of, stopping_before_commit
+from tests.support.files import files_of, local, stopping_before_commit
 from tests.support.rows import frame, minutes, session, subscriber, update
 
 DAY = 24 * 60
@@ -66,6 +67,18 @@ class TestSessions:
         assert untouched and self.first_day(warehouse, KPIS) == untouched
         assert incremental.refresh_network_kpis(warehouse).version == refreshed.version
 
+    def test_gold_is_built_anew_after_silver_was_replaced(self, warehouse):
+        incremental.refresh_network_kpis(warehouse)
+        layers.clean(warehouse, tables.SESSIONS, frame(warehouse.spark, NETWORK_SESSIONS, [session(minutes(DAY))]))
+        assert values_of(incremental.refresh_network_kpis(warehouse).rows(), "event_date") == ["2025-05-29"]
+
+    def test_a_merge_leaves_no_intermediate_behind_and_earlier_versions_readable(self, warehouse, delivery):
+        shared = local(warehouse.spark.conf.get("spark.checkpoint.dir"))
+        before = set(shared.glob("*/*"))
+        merged = incremental.merge_sessions(warehouse, delivery)
+        assert set(shared.glob("*/*")) == before
+        assert [merged.table.read(version).count() for version in (0, 1)] == [3, 4]
+
     def test_scores_are_added_without_rewriting_or_changing_old_rows(self, warehouse, delivery):
         old_files = files_of(warehouse.table(SESSIONS).snapshot())
         for _ in range(2):
@@ -117,7 +130,7 @@ class TestCustomers:
         assert self.accounts(warehouse) == self.MERGED
         assert [name for name, _ in before & set(values_of(merged, "customer_id", "_silver_timestamp"))] == ["B"]
         again = customers.merge_all(warehouse, updates)
-        assert again.rows_written == 0
+        assert (again.counts["rows_inserted"], again.counts["rows_updated"]) == (0, 0)
         assert_same_rows(rows_of(again.rows()), rows_of(merged))
 
     def test_batches_become_versions_even_if_the_job_is_stopped_between_them(self, warehouse, updates):
@@ -136,30 +149,20 @@ class TestCustomers:
         assert [customers.as_of(warehouse, minutes(moment)).version for moment in (9, 10, 99)] == [0, 2, 4]
         assert values_of(warehouse.table(CUSTOMERS).read(1), "monthly_charges") == [12.0, 13.0, 50.0]
 
-    def test_the_order_of_arrival_does_not_matter_and_writes_do_not_pile_up(self, warehouse, monkeypatch):
-        monkeypatch.setattr(customers, "MAX_WRITES", 3)
-        table = warehouse.table(CUSTOMERS)
-        for change in reversed(self.UPDATES):
-            assert len(customers.merge(table, frame(warehouse.spark, SUBSCRIBER_UPDATES, [change])).writes) <= 3
-        assert self.accounts(warehouse) == self.MERGED
-        assert table.snapshot().counts["row_count"] == 4
+    def test_late_rows_of_a_merged_batch_are_taken_in(self, warehouse, updates):
+        merged = customers.merge_by_batch(warehouse, updates)
+        late = [update(8, "B", batch_no=1, monthly_charges=18.0), update(0, "new", batch_no=4)]
+        for _ in range(2):
+            again = customers.merge_by_batch(warehouse, updates.union(frame(warehouse.spark, SUBSCRIBER_UPDATES, late)))
+            assert again.version == merged.version + 1
+        assert self.accounts(warehouse) == (self.MERGED[0], ("B", None, 18.0, 600.0), *self.MERGED[2:])
 
-        assert len(files_of(layout.compact(table))) == 1
+    def test_the_order_of_arrival_does_not_matter_and_reading_stays_a_plain_scan(self, warehouse):
+        for change in reversed(self.UPDATES):
+            customers.merge_all(warehouse, frame(warehouse.spark, SUBSCRIBER_UPDATES, [change]))
         assert self.accounts(warehouse) == self.MERGED
-
-    def test_a_merge_that_another_overtook_is_refused_and_can_be_run_again(self, warehouse, monkeypatch):
-        earlier, later = (frame(warehouse.spark, SUBSCRIBER_UPDATES, [change]) for change in self.UPDATES[:2])
-        table = warehouse.table(CUSTOMERS)
-
-        def overtaken(*arguments, **options):
-            monkeypatch.undo()
-            customers.merge(table, later)
-            return table.write(*arguments, **options)
-
-        monkeypatch.setattr(table, "write", overtaken)
-        with pytest.raises(ConcurrentWriteError):
-            customers.merge(table, earlier)
-        assert values_of(customers.merge(table, earlier).rows(), "monthly_charges") == [12.0, 50.0]
+        for stored in (warehouse.read(CUSTOMERS), warehouse.spark.table(warehouse.sql_name(CUSTOMERS))):
+            assert stored.count() == 4 and not re.search("Exchange|Window|Join|Aggregate", plan_of(stored))
 
     def test_a_short_list_of_ids_is_looked_up_in_the_scan(self, warehouse, updates):
         stored = customers.merge_all(warehouse, updates).rows()

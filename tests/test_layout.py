@@ -9,13 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from cellmart.jobs import layout
+from cellmart.jobs import layout, tables
 from cellmart.sources.table import TableSpec
 from tests.support.compare import rows_of, values_of
 from tests.support.files import files_of, local, stopping_before_commit
+from tests.support.rows import frame, minutes, reading, session
 
-SPEC = TableSpec("points", "test", partition_by=("day",), cluster_by=("place", "carrier"))
-UNPARTITIONED = TableSpec("points", "test", cluster_by=("place", "carrier"))
+SPEC = TableSpec("points", "test", partition_by=("day",), cluster_by=("place", "carrier"), takes_appends=True)
+UNPARTITIONED = TableSpec("points", "test", cluster_by=("place", "carrier"), takes_appends=True)
 
 
 def points(spark, start, end):
@@ -125,6 +126,10 @@ def test_statistics_are_kept_with_the_table(warehouse):
     of_day = kept.rows().where("column_name = 'day'")
     assert values_of(of_day, "null_count", "distinct_count", "min_text", "max_text") == [(2, 2, "busy", "quiet")]
 
+    warehouse.register(table.snapshot())
+    in_catalog = warehouse.spark.sql(f"DESCRIBE EXTENDED {warehouse.sql_name(SPEC)}").where("col_name = 'Statistics'")
+    assert in_catalog.first().data_type.endswith("1000 rows")
+
 
 def test_only_old_files_that_no_recent_version_uses_expire(warehouse):
     table = warehouse.table(SPEC)
@@ -141,3 +146,22 @@ def test_only_old_files_that_no_recent_version_uses_expire(warehouse):
     assert expired_after(167) == set()
     assert replaced < expired_after(169) == everything - current
     assert all(file.exists() for file in everything)
+
+
+def test_compacting_silver_lists_the_files_to_retire_and_retained_versions_do_without_them(warehouse):
+    for lane, row in ((tables.SESSIONS, session), (tables.SIGNAL, reading)):
+        for minute in range(2):
+            raw = frame(warehouse.spark, lane.cleaning.feed, [row(minutes(minute))])
+            warehouse.table(lane.silver).append(lane.cleaning.clean(raw))
+    both = [warehouse.table(lane.silver) for lane in (tables.SESSIONS, tables.SIGNAL)]
+    fragments = {file for table in both for file in files_of(table.snapshot())}
+
+    layout.compact_silver(warehouse)
+    assert rows_of(warehouse.read(layout.RETIRED_FILES)) == []
+    assert [len(rows_of(table.read(version))) for table in both for version in table.versions()] == [1, 2, 2] * 2
+
+    layout.compact_silver(warehouse, retention=timedelta(0))
+    assert set(map(local, values_of(warehouse.read(layout.RETIRED_FILES), "path"))) == fragments
+    for file in fragments:
+        file.write_text("Corrupted on purpose: reading this would fail.")
+    assert [len(rows_of(table.read())) for table in both] == [2, 2]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cellmart.operators import checks, dedup, layout, merge, profile, ranking, versions
 from cellmart.operators.components import connected_components
-from cellmart.operators.joins import join_null_safe, union_all
+from cellmart.operators.joins import join_null_safe, salted_join, union_all
 from tests.support.compare import plan_of, rows_of, values_of
 
 
@@ -80,9 +80,9 @@ class TestMerges:
         changes = spark.createDataFrame(
             [("a", None, 6), ("b", 9.0, 5), ("c", 9.0, 1), ("e", 9.0, 1)], "id string, price double, position int"
         )
-        changed = merge.changed_rows(stored, changes, ["id"], "position", {"note": F.lit("inserted")})
-        expected = [("a", None, None), ("c", 9.0, "kept"), ("e", 9.0, "inserted")]
-        assert values_of(changed, "id", "price", "note") == expected
+        changed = merge.upsert(stored, changes, ["id"], "position", {"note": F.lit("inserted")})
+        kept = [("b", 2.0, "kept"), ("c", 9.0, "kept"), ("d", 4.0, "kept")]
+        assert values_of(changed, "id", "price", "note") == [("a", None, None), *kept, ("e", 9.0, "inserted")]
 
     def test_a_union_fills_missing_columns_with_null(self, spark):
         both = union_all([spark.sql("SELECT 0 AS id"), spark.sql("SELECT 7 AS score, 1 AS id")])
@@ -125,6 +125,20 @@ class TestRanking:
         totals = ranking.with_running_total(rows, ["step"], "id", "so_far")
         assert values_of(totals, "id", "so_far") == [(n, sum(range(n // 4 * 4 + 4))) for n in range(300)]
 
+    def test_running_totals_start_anew_in_every_group_however_many_slices_it_spans(self, many_slices):
+        rows = many_slices.range(300).withColumn("kind", F.when(F.col("id") >= 200, F.floor(F.col("id") / 10)))
+        totals = ranking.with_running_total(rows, ["id"], "id", "so_far", within=["kind"])
+        expected = [(n, sum(range(0 if n < 200 else n // 10 * 10, n + 1))) for n in range(300)]
+        assert values_of(totals, "id", "so_far") == expected
+
+    def test_a_salted_join_spreads_a_hot_key_and_changes_no_row(self, many_slices):
+        many_slices.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        rows = many_slices.range(900).withColumn("kind", F.when(F.col("id") >= 800, F.col("id")))
+        names = many_slices.createDataFrame([(None, "hot"), (800, "rare"), (7, "unused")], "kind long, name string")
+        joined = salted_join(rows, names, "kind", "id").withColumn("task", F.spark_partition_id())
+        assert values_of(joined, "id", "name") == values_of(join_null_safe(rows, names, ["kind"], "left"), "id", "name")
+        assert max(Counter(values_of(joined, "task")).values()) < 450
+
 
 def least_nodes(edges):
     least = {node: node for edge in edges for node in edge}

@@ -11,6 +11,7 @@ from cellmart.jobs import dashboards, layers, quality, refresh, tables
 from cellmart.operators import checks
 from cellmart.plans.quality import trend
 from cellmart.sources.feeds import NETWORK_SESSIONS
+from cellmart.sources.folders import Folder
 from tests.support.compare import plan_of, rows_of, values_of
 from tests.support.deliveries import deliver
 from tests.support.files import files_of, stopping_before_commit
@@ -86,6 +87,25 @@ def test_a_stopped_refresh_resumes_and_meanwhile_dashboards_see_the_load_before(
     assert dashboards.consistent_gold(warehouse)[tables.CHURN_ANALYSIS].rows().count() == 2
 
 
+def test_a_stopped_refresh_starts_anew_if_the_delivery_has_changed(warehouse, tmp_path):
+    with stopping_before_commit(tables.SESSIONS.silver):
+        refresh.full_refresh(warehouse, deliver(tmp_path / "raw"))
+    outcome = refresh.full_refresh(warehouse, deliver(tmp_path / "raw", [session(minutes(5))]))
+    assert counts(outcome.report) == ROW_COUNTS | {"bronze_5g_network": 4, "silver_network_performance": 4}
+
+
+def test_line_breaks_in_one_feed_leave_the_files_of_the_others_splittable(warehouse, tmp_path):
+    warehouse = warehouse.in_new_session()
+    warehouse.spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    raw = Folder(warehouse.spark, deliver(tmp_path / "raw", [session(minutes(5), location="two\nlines")]))
+    sessions, customers = (
+        refresh.land_feed(warehouse, raw, lane, "0badcafe", multiline=["network_sessions"])
+        for lane in (tables.SESSIONS, tables.CUSTOMERS)
+    )
+    assert values_of(sessions.rows(), "location") == [*["Northgate"] * 3, "two\nlines"]
+    assert customers.rows_written == 4 and len(files_of(customers)) > 1
+
+
 def test_dashboards_are_replaced_and_one_day_is_served_from_its_own_files(warehouse, tmp_path):
     refresh.full_refresh(warehouse, deliver(tmp_path, [session(minutes(2), network_type="4G", latency_ms=99.0)]))
     for as_of, recent_hours in ((date(2025, 6, 26), 3), (date(2025, 6, 27), 2)):
@@ -113,7 +133,9 @@ def test_repeated_requests_are_served_from_memory_until_it_is_released(warehouse
     assert "InMemoryRelation" not in plan_of(dashboards.latency_by_location(warehouse))
 
 
-def test_the_log_gains_columns_and_shows_what_got_worse(warehouse):
+def test_the_log_gains_columns_and_shows_what_got_worse(warehouse, monkeypatch):
+    monkeypatch.setattr(quality, "APPENDS_PER_COMPACTION", 3)
+
     def results(lowest):
         return checks.run_checks(warehouse.spark.range(lowest, lowest + 300), "numbers", [checks.positive("id")])
 
@@ -126,6 +148,7 @@ def test_the_log_gains_columns_and_shows_what_got_worse(warehouse):
         (2, "FAIL", -3.33, True, "radio team"),
         (3, "WARN", 3.0, False, None),
     ]
+    assert warehouse.spark.sql(f"SHOW PARTITIONS {warehouse.sql_name(quality.QUALITY_LOG)}").count() == 1
 
 
 def test_a_gate_logs_before_it_raises(warehouse, tmp_path):

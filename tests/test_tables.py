@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 
 from cellmart import session
 from cellmart.sources.feeds import NUMBER
-from cellmart.sources.table import ConcurrentWriteError, TableSpec
+from cellmart.sources.table import TableSpec
 from cellmart.sources.warehouse import Warehouse
 from tests.support.compare import plan_of, values_of
-from tests.support.files import files_of, stopping_before_commit
+from tests.support.files import files_of, local, stopping_before_commit
 from tests.support.odd import ODD_TEXTS
 
-PLAIN = TableSpec("plain", "test")
-BY_KIND = TableSpec("by_kind", "test", partition_by=("kind",))
-KEYED = TableSpec("keyed", "test", latest_by=("id",))
+PLAIN = TableSpec("plain", "test", takes_appends=True)
+BY_KIND = TableSpec("by_kind", "test", partition_by=("kind",), takes_appends=True)
+REPLACED_WHOLE = TableSpec("replaced_whole", "test")
+REPLACED_BY_KIND = TableSpec("replaced_by_kind", "test", partition_by=("kind",))
 
 
 @pytest.fixture
@@ -70,7 +71,7 @@ def test_a_write_that_fails_or_is_stopped_changes_nothing(warehouse, rows):
 
 
 def test_any_text_can_be_a_partition_value(warehouse, rows):
-    awkward = (".", "..", "_x", "a\nb", "a:b", "a+b", "{a,b}", "#", "%", "?" * 70, "${spark.app.name}")
+    awkward = (".", "..", "_x", "a\nb", "a:b", "a+b", "{a,b}", "#", "%", "?" * 70, "${spark.app.name}", "__MD5__")
     expected = list(enumerate([*ODD_TEXTS, *awkward]))
     table = warehouse.table(BY_KIND)
     table.replace(rows(*((kind, number) for number, kind in expected)))
@@ -80,10 +81,33 @@ def test_any_text_can_be_a_partition_value(warehouse, rows):
 
     table.append(rows(("007", 99)))
     assert values_of(table.read(), "id", "kind") == [*expected, (99, "007")]
-    assert values_of(in_sql(warehouse, BY_KIND), "id", "kind") == [*expected, (99, "007")]
+    # No partition in Spark's catalog can have one of these two values.
+    in_catalog = [(number, None if kind in ("", "__HIVE_DEFAULT_PARTITION__") else kind) for number, kind in expected]
+    assert values_of(in_sql(warehouse, BY_KIND), "id", "kind") == [*in_catalog, (99, "007")]
 
 
-@pytest.mark.parametrize("spec", [PLAIN, BY_KIND], ids=lambda spec: spec.name)
+def test_neither_a_long_label_nor_an_append_changes_the_kind_or_columns_of_the_catalog_entry(warehouse, rows):
+    spark, table, name, label = warehouse.spark, warehouse.table(BY_KIND), warehouse.sql_name(BY_KIND), "é," * 1000
+    entries = []
+    for number, kind in enumerate(["a", label, "a", label]):
+        table.append(rows((kind, number)))
+        entries.append((in_sql(warehouse, BY_KIND).schema, spark.catalog.getTable(name).tableType))
+    assert entries == [(entries[0][0], "EXTERNAL")] * 4
+    assert spark.sql(f"SHOW PARTITIONS {name}").count() == 4
+    spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS")
+    assert values_of(spark.table(name).where(F.col("kind") == label), "id") == [1, 3]
+
+
+def test_sql_follows_partitions_that_are_added_replaced_and_removed(warehouse, rows):
+    table = warehouse.table(REPLACED_BY_KIND)
+    first = warehouse.publish(REPLACED_BY_KIND, rows(("a", 1), ("b", 2), (None, 3), ("c", 4)))
+    table.write(rows(("a", 10), ("d", 50)), "MERGE", instead_of=first.restrict("kind", ["a", "b", None]).folders)
+    assert values_of(in_sql(warehouse, REPLACED_BY_KIND), "id") == [4, 10, 50]
+    with pytest.raises(ValueError, match="takes no appends"):
+        table.append(rows(("a", 11)))
+
+
+@pytest.mark.parametrize("spec", [PLAIN, BY_KIND, REPLACED_WHOLE, REPLACED_BY_KIND], ids=lambda spec: spec.name)
 def test_an_empty_table_keeps_its_columns(warehouse, rows, spec):
     table = warehouse.table(spec)
     for make_empty in (lambda: table.create(rows().schema), lambda: table.replace(rows())):
@@ -113,27 +137,19 @@ def test_only_a_replacement_may_change_a_type(warehouse, rows):
     assert values_of(table.replace(retyped).rows(), "id") == ["two"]
 
 
-def test_later_rows_supersede_earlier_ones_with_their_key(warehouse, rows):
-    table = warehouse.table(KEYED)
-    table.replace(rows(("first", 1), ("first", 2), ("first", 3)))
-    table.append(rows(("second", 2), ("second", 3)))
-    table.append(rows((None, 3), ("third", 4)))
-    expected = [(1, "first"), (2, "second"), (3, None), (4, "third")]
-    assert values_of(table.read(), "id", "kind") == values_of(in_sql(warehouse, KEYED), "id", "kind") == expected
-
-
-def test_appends_at_the_same_time_all_land(warehouse, rows):
-    session.side_by_side(warehouse.spark, lambda number: warehouse.table(BY_KIND).append(rows(("a", number))), range(6))
-    assert values_of(warehouse.read(BY_KIND), "id") == list(range(6))
+def test_a_writer_that_another_overtakes_fails_and_changes_nothing(warehouse, rows, monkeypatch):
+    table = warehouse.table(BY_KIND)
+    table.replace(rows(("a", 1)))
 
+    def overtaken(*arguments):
+        monkeypatch.undo()
+        warehouse.table(BY_KIND).append(rows(("a", 2)))
+        table.folder.create_json(*arguments)
 
-def test_the_second_of_two_rewrites_of_the_same_rows_is_refused(warehouse, rows):
-    table = warehouse.table(BY_KIND)
-    read_by_both = table.replace(rows(("a", 1), ("b", 2))).restrict("kind", ["a"])
-    table.write(rows(("a", 10)), "MERGE", instead_of=read_by_both.folders)
-    with pytest.raises(ConcurrentWriteError):
-        table.write(rows(("a", 20)), "MERGE", instead_of=read_by_both.folders)
-    assert values_of(table.read(), "id") == [2, 10]
+    monkeypatch.setattr(table.folder, "create_json", overtaken)
+    with pytest.raises(FileExistsError):
+        table.append(rows(("a", 3)))
+    assert values_of(table.read(), "id") == [1, 2]
 
 
 @pytest.mark.parametrize("third_kind", ["c", "too long for a folder " * 20], ids=["plain", "with_unfit_value"])
@@ -166,6 +182,16 @@ class TestSharedFolder:
         files = session.materialize(spark.range(3), "numbers").inputFiles()
         assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
+    def test_scratch_space_removes_its_own_tables_and_no_others(self, spark):
+        def on_disk(table):
+            return all(local(file).exists() for file in table.inputFiles())
+
+        earlier = session.materialize(spark.range(3), "earlier")
+        with session.scratch_space(spark) as keep:
+            (inside,) = session.side_by_side(spark, lambda label: session.materialize(earlier, label), ["inside"])
+            result = keep(inside, "result")
+        assert (on_disk(earlier), on_disk(inside), on_disk(result)) == (True, False, True)
+
     def test_a_cluster_never_falls_back_to_a_local_folder(self):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
