@@ -3,16 +3,20 @@
 A KPI must not depend on the order in which a cluster adds its values: the mean of 1.00 and 1.01 is
 1.005 and has to be reported as 1.01, though the nearest double lies just below the half. Spark's
 decimal type gets that right but formats every double as text and adds on the heap. Here values are
-instead turned into whole millionths ("fixed" values), which doubles add and multiply without error
-up to 2**53, and are divided only once, at the end.
+instead turned into whole millionths ("fixed" values), which doubles add without error up to 2**53.
+A sum over rows keeps its whole units apart from the millionths left over and is rounded by its
+remainder, so it stays exact for as long as a double can hold its whole units.
 
-Nothing is cut off and nothing raises. A value with more than six decimals, or an intermediate result
-beyond 2**53, simply keeps ordinary double precision.
+Nothing is cut off and nothing raises. A value with more than six decimals keeps ordinary double
+precision, and one too large to have decimals stays as it is.
 """
 
 from __future__ import annotations
 
+import functools
+import operator
 import sys
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +28,10 @@ ONE = 10.0**PLACES
 
 _NEXT_AFTER_ONE = 1.0 + sys.float_info.epsilon
 
+# From here on a double cannot tell millionths apart. Such rare values take the slow way through a decimal.
+_LARGE = 2.0**32
+_LARGEST_WHOLE = 2.0**53
+
 
 def fixed(value: ColumnOrName) -> Column:
     """A number in millionths: exactly whole whenever the number has at most six decimals."""
@@ -47,7 +55,19 @@ def quotient(fixed_value: Column, divisor: Column | float = 1, places: int = 2)
 
 def rounded(value: ColumnOrName, places: int = 2) -> Column:
     """Round a number as it is written in decimal."""
-    return quotient(fixed(value), places=places)
+    return F.when(F.abs(value) < _LARGE, quotient(fixed(value), places=places)).otherwise(F.round(value, places))
+
+
+def product(count: ColumnOrName, *amounts: ColumnOrName, per: Column | int = 1) -> Column:
+    """A count times amounts of two decimals, over a whole number, to two places. Slow: meant for summary rows."""
+    count, amounts, per = as_column(count), [*map(as_column, amounts)], F.lit(per)
+    in_cents = ((amount.try_cast("decimal(30, 2)") * 100).cast("decimal(32, 0)") for amount in amounts)
+    numerator = functools.reduce(F.try_multiply, in_cents, count.cast("decimal(19, 0)"))
+    denominator = per.cast("long") * 100 ** (len(amounts) - 1)
+    remainder = F.try_mod(numerator, denominator)
+    away = F.when(2 * F.abs(remainder) >= denominator, F.signum(remainder)).otherwise(0.0)
+    cents = F.try_divide(numerator - remainder, denominator).cast("double") + away
+    return F.coalesce(cents / 100, F.try_divide(functools.reduce(operator.mul, amounts, count), per))
 
 
 def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
@@ -60,28 +80,60 @@ def share(condition: ColumnOrName) -> Column:
     return percent(F.count_if(condition), F.count("*"))
 
 
-def mean(value: ColumnOrName, places: int = 2) -> Column:
-    """Aggregate: the mean of the non-null values."""
-    return quotient(F.sum(fixed(value)), F.count(value), places)
+class Sum(NamedTuple):
+    """A sum as its whole units and the millionths left over. Each part can be summed further."""
+
+    units: Column
+    millionths: Column
+
+    @classmethod
+    def of(cls, value: ColumnOrName) -> Sum:
+        """Aggregate: the sum of the non-null values."""
+        value, units = as_column(value), F.rint(value)
+        as_decimals = (value.try_cast("decimal(22, 6)") - units.try_cast("decimal(22, 6)")) * 10**PLACES
+        of_large = F.coalesce(as_decimals.cast("double"), F.lit(0.0))
+        return cls(F.sum(units), F.sum(F.when(F.abs(value) >= _LARGE, of_large).otherwise(fixed(value) - units * ONE)))
 
+    @classmethod
+    def stored(cls, name: str) -> Sum:
+        """The sum of a column that :func:`partial_sums` left in a row."""
+        return cls(*map(F.col, part_names(name)))
 
-def total_parts(value: ColumnOrName) -> tuple[Column, Column]:
-    """Aggregate: a sum as whole units and leftover millionths, each of which can be summed further.
+    @classmethod
+    def of_stored(cls, name: str) -> Sum:
+        """Aggregate: the sum of the sums that :func:`partial_sums` left in the rows."""
+        return cls(*map(F.sum, part_names(name)))
 
-    Two parts keep a sum exact to the cent for as long as a double can hold cents at all.
-    """
-    units = F.rint(value)
-    return F.sum(units), F.sum(fixed(value) - units * ONE)
+    def over(self, count: Column | int, places: int = 2) -> Column:
+        """The sum divided by a count and rounded; null if the count is 0."""
+        count, per_unit = F.lit(count), 10.0**places
+        whole = F.rint(F.try_divide(self.units, count))
+        steps = F.try_divide((self.units - whole * count) * ONE + self.millionths, count * (ONE / per_unit))
+        outwards = F.signum(whole * per_unit + steps)
+        nearest = (whole * per_unit + outwards * F.floor(outwards * steps + 0.5)) / per_unit + 0.0
+        too_large_for_steps = F.abs(whole) >= _LARGEST_WHOLE / per_unit
+        return F.when(too_large_for_steps, F.try_divide(self.units + self.millionths / ONE, count)).otherwise(nearest)
 
 
-def total_of_parts(units: ColumnOrName, millionths: ColumnOrName) -> Column:
-    """The sum that :func:`total_parts` stands for, to two places."""
-    return _round_steps(as_column(units) * 100.0 + as_column(millionths) / (ONE / 100), 2)
+def part_names(*names: str) -> list[str]:
+    """The columns in which :func:`partial_sums` leaves the sums of these columns."""
+    return [f"_{name}_{part}" for name in names for part in Sum._fields]
+
+
+def partial_sums(*names: str) -> list[Column]:
+    """Aggregates: the sums of some columns, in a form that can be stored and summed further without error."""
+    parts = (part for name in names for part in Sum.of(name))
+    return [part.alias(alias) for part, alias in zip(parts, part_names(*names), strict=True)]
+
+
+def mean(value: ColumnOrName, places: int = 2) -> Column:
+    """Aggregate: the mean of the non-null values."""
+    return Sum.of(value).over(F.count(value), places)
 
 
 def total(value: ColumnOrName) -> Column:
     """Aggregate: the sum of the non-null values, to two places."""
-    return total_of_parts(*total_parts(value))
+    return Sum.of(value).over(1)
 
 
 def deviation(value: ColumnOrName) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellmart.functions import exact, named
-from cellmart.functions.exact import ONE, fixed, mean
+from cellmart.functions.exact import mean
 from cellmart.plans.dashboards import TOP_ROWS, highest_first
 from cellmart.plans.gold import COHORT_KEY
 
@@ -64,7 +64,7 @@ def by_internet_service(segments: DataFrame) -> DataFrame:
 
 def by_risk_tier(cohorts: DataFrame) -> DataFrame:
     """The customers in each risk tier, and their monthly revenue at the tier's typical price."""
-    revenue = exact.quotient(F.sum("total_customers") * F.sum(fixed("avg_monthly_charges")), F.count("*"))
+    revenue = exact.product(F.sum("total_customers"), exact.total("avg_monthly_charges"), per=F.count("*"))
     measures = named(
         cohort_count=F.count("*"),
         total_customers=F.sum("total_customers"),
@@ -78,8 +78,7 @@ def by_risk_tier(cohorts: DataFrame) -> DataFrame:
 
 def revenue_at_risk(cohorts: DataFrame, top: int = TOP_ROWS) -> DataFrame:
     """The cohorts whose churn rate puts the most monthly revenue at risk."""
-    basis_points = fixed("churn_rate_pct") / (ONE / 100)
-    at_risk = exact.quotient(F.col("total_customers") * fixed("avg_monthly_charges") * basis_points, 10_000)
+    at_risk = exact.product("total_customers", "avg_monthly_charges", "churn_rate_pct", per=100)
     priced = cohorts.select(
         *COHORT_KEY,
         "total_customers",
@@ -95,7 +94,7 @@ def revenue_at_risk(cohorts: DataFrame, top: int = TOP_ROWS) -> DataFrame:
 def summary(cohorts: DataFrame) -> DataFrame:
     """One row of customer, churn and revenue counters."""
     customers, churned = F.sum("total_customers"), F.sum("churned")
-    cohort_revenue = exact.quotient(F.col("total_customers") * fixed("avg_monthly_charges"))
+    cohort_revenue = exact.product("total_customers", "avg_monthly_charges")
     return cohorts.withColumn("revenue", cohort_revenue).agg(
         *named(
             total_customers=customers,

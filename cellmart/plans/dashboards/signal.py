@@ -18,8 +18,7 @@ def _in_network_terms(quality: DataFrame) -> DataFrame:
 
 
 def _mean_acceptable_share(places: int) -> Column:
-    acceptable = fixed("pct_excellent_signal") + fixed("pct_good_signal")
-    return exact.quotient(F.sum(acceptable), F.count("*"), places)
+    return mean(exact.quotient(fixed("pct_excellent_signal") + fixed("pct_good_signal")), places)
 
 
 def scatter(quality: DataFrame) -> DataFrame:

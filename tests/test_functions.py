@@ -121,6 +121,31 @@ def test_a_large_total_keeps_its_cents(spark):
     assert amounts.agg(exact.total("amount")).first()[0] == 123_456_913_456.79
 
 
+@pytest.mark.parametrize("tasks", [1, 4])
+def test_the_mean_of_a_hundred_million_values_still_rounds_its_half_outwards(spark, tasks):
+    value = F.when(F.col("id") % 2 == 0, 8000.01).otherwise(8000.02)
+    means = spark.range(0, 10**8, numPartitions=tasks).agg(exact.mean(value), exact.mean(-value))
+    assert tuple(means.first()) == (8000.02, -8000.02)
+
+
+def test_very_large_values_are_neither_nudged_nor_overflow(spark):
+    assert evaluate(spark, exact.total, [2e13, 2e13]) == [4e13]
+    assert evaluate(spark, exact.total, [1e12 + 0.005, 1.0]) == [1_000_000_000_001.01]
+    assert evaluate(spark, exact.mean, [1e303, 3e303, None]) == [2e303]
+    assert evaluate(spark, exact.total, [math.inf, 1.0]) == [math.inf]
+    assert math.isnan(*evaluate(spark, exact.mean, [math.nan, 1.0]))
+    large = [1e303, -math.inf, 4e13, 123_456_789_012.345]
+    assert evaluate(spark, exact.rounded, large) == [*large[:3], 123_456_789_012.35]
+
+
+def test_products_are_exact_beyond_what_a_double_can_multiply(spark):
+    def at_risk(customers, charge, rate):
+        return exact.product(customers, charge, rate, per=100)
+
+    results = evaluate(spark, at_risk, [900_000_001, 1, 1, 2], [99.99, -0.01, None, 1e300], [50.0] * 4)
+    assert results == [44_995_500_050.0, -0.01, None, pytest.approx(1e300)]
+
+
 def test_deviation_rounds_an_exact_half_up_and_needs_two_values(spark):
     assert evaluate(spark, exact.deviation, [10.0, 11.005, 12.01]) == [1.01]
     assert evaluate(spark, exact.deviation, [10.0, None]) == [None]
