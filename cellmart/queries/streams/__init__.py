@@ -36,9 +36,9 @@ def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state, volume and speed of the bronze and silver streams, after they have drained."""
     warehouse, replay = _replayed_events(spark, data_dir)
-    streams = hops.start(warehouse, replay.stream, AT_ONCE, AT_ONCE)
-    replay.play(*streams)
-    return Progress(warehouse, streams).report()
+    with Progress(warehouse) as progress:
+        replay.play(*progress.watch(hops.start(warehouse, replay.stream, AT_ONCE, AT_ONCE)))
+        return progress.report()
 
 
 def stream_monitor_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,13 +7,12 @@ Every ``start`` function takes ``every``, the interval between batches, such as
 from __future__ import annotations
 
 from collections.abc import Callable
-from contextlib import suppress
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cellmart.jobs import layout
-from cellmart.sources.table import ConcurrentWriteError, Table, TableSpec
+from cellmart.sources.table import Table, TableSpec
 from cellmart.sources.warehouse import Warehouse
 
 UNTIL_DRAINED = None
@@ -56,18 +55,15 @@ def store_each_batch(
 
     The table that the stream ``serves``, by default the one it writes first, is kept current for SQL too.
     """
-    served, registered = warehouse.table(serves or spec), None
+    served = warehouse.table(serves or spec)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        nonlocal registered
         store(batch, batch_id)
-        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
-            # If another job has rewritten those files meanwhile, the next compaction will do.
-            with suppress(ConcurrentWriteError):
-                layout.compact(warehouse.table(spec))
-        registered = warehouse.register(served.snapshot(), after=registered)
+        if spec.takes_appends and (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            layout.compact(warehouse.table(spec))
+        warehouse.register(served.snapshot())
 
-    return _start(rows.writeStream.outputMode("update").foreachBatch(handle), warehouse, spec, every)
+    return _start(rows.writeStream.foreachBatch(handle), warehouse, spec, every)
 
 
 def is_new_batch(table: Table, batch_id: int) -> bool:

@@ -8,10 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 from cellmart.jobs import customers
 from cellmart.jobs.tables import CUSTOMERS
 from cellmart.sources.warehouse import Warehouse
-from cellmart.streaming import PROCESSING_PACE, store_each_batch
+from cellmart.streaming import store_each_batch
 
+# Every merge writes the whole table, so changes are gathered for longer than events are.
+MERGING_PACE = "10 minutes"
 
-def start(warehouse: Warehouse, updates: DataFrame, every: str | None = PROCESSING_PACE) -> StreamingQuery:
+
+def start(warehouse: Warehouse, updates: DataFrame, every: str | None = MERGING_PACE) -> StreamingQuery:
     """Merge each batch of updates as one version of the table.
 
     The merge ignores changes that a customer has already passed, so neither the order of arrival nor

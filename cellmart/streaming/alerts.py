@@ -2,7 +2,8 @@
 
 An alert is raised as soon as a window's events so far warrant it, and is revised or withdrawn as more
 come in. So nobody waits for a window to close, and the table always judges each window on all that
-is known of it.
+is known of it. Seen events and counts are kept in tables that are partitioned by hour. Spark holds no
+state, however large a backlog is, and files may come in any order.
 """
 
 from __future__ import annotations
@@ -14,58 +15,44 @@ from pyspark.sql.streaming import StreamingQuery
 from cellmart.functions import bands, named, utc
 from cellmart.jobs.incremental import catch_up
 from cellmart.plans import silver
-from cellmart.session import kept_in_memory
 from cellmart.sources.table import TableSpec
 from cellmart.sources.warehouse import Warehouse
-from cellmart.streaming import LAST_BATCH_NOTE, PROCESSING_PACE, is_new_batch, store_each_batch
+from cellmart.streaming import PROCESSING_PACE, store_each_batch, unique
 from cellmart.streaming.totals import Totals
 
-DROP_WINDOWS = TableSpec("stream_drop_windows", "monitoring", partition_by=("window_date",))
-DROP_ALERTS = TableSpec("stream_drop_alerts", "monitoring", partition_by=("window_date",))
+WINDOW_HOUR = "window_hour"
+COUNTED_EVENTS = unique.first_seen_table("stream_drop_alerts_events", "monitoring")
+DROP_WINDOWS = TableSpec("stream_drop_windows", "monitoring", partition_by=(WINDOW_HOUR,))
+DROP_ALERTS = TableSpec("stream_drop_alerts", "monitoring", partition_by=(WINDOW_HOUR,))
 
 WINDOW, SLIDE = "1 hour", "30 minutes"
 MAX_DELAY = "1 hour"
 MIN_SESSIONS = 5
 
-_TOTALS = Totals(
-    key=("window_date", "window_start", "window_end", "location"),
-    sums=("sessions", "dropped_connections"),
-    maxima=(),
-    finish=lambda rows: rows.withColumn("drop_rate_pct", F.col("dropped_connections") * 100.0 / F.col("sessions")),
-)
-
 
 def _timely_events(events: DataFrame) -> DataFrame:
-    """Each valid event with a location once, unless it was received too late to matter.
-
-    Events arrive in order of ``received_at`` and a copy keeps that time. So whatever is behind the
-    watermark is a copy, and Spark needs to remember only the last hour's ids. Going by the collector's
-    clock also keeps a handset with a wrong one from moving the watermark.
-    """
+    """The valid events with a location, unless they were received too late to matter."""
     on_time = F.col("received_at") <= F.col("event_timestamp") + F.expr(f"INTERVAL {MAX_DELAY}")
-    return _without_copies(
-        events.where(silver.is_valid_event() & F.col("location").isNotNull() & on_time)
-        .select("event_id", "event_timestamp", "received_at", "location", "dropped_connection")
-        .withWatermark("received_at", MAX_DELAY)
-    )
-
-
-def _without_copies(stream: DataFrame) -> DataFrame:
-    """Each distinct row in the batch that first brings it; for a query in update mode.
-
-    On a stream, ``dropDuplicates`` sends all copies of a row to one task. An aggregate folds them first.
-    """
-    stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    arrivals = stamped.groupBy(stream.columns).agg(*named(_first=F.min("_batch_time"), _last=F.max("_batch_time")))
-    return arrivals.where(F.col("_first") == F.col("_last")).select(stream.columns)
+    timely = events.where(silver.is_valid_event() & F.col("location").isNotNull() & on_time)
+    needed = ("event_id", "event_timestamp", "location", "dropped_connection", unique.RECEIVED_HOUR)
+    return unique.with_received_hour(timely).select(*needed)
 
 
 def _window_counts(events: DataFrame) -> DataFrame:
     counted = events.groupBy(F.window("event_timestamp", WINDOW, SLIDE), "location").agg(
         *named(sessions=F.count("*"), dropped_connections=F.count_if("dropped_connection"))
     )
-    window = named(window_date=utc.date_text("window.start"), window_start="window.start", window_end="window.end")
-    return counted.select(*window, "location", *_TOTALS.sums)
+    window = named(window_hour=utc.time_key("window.start"), window_start="window.start", window_end="window.end")
+    return counted.select(*window, "location", "sessions", "dropped_connections")
+
+
+_TOTALS = Totals(
+    key=(WINDOW_HOUR, "window_start", "window_end", "location"),
+    of_events=_window_counts,
+    sums=("sessions", "dropped_connections"),
+    maxima=(),
+    finish=lambda rows: rows.withColumn("drop_rate_pct", F.col("dropped_connections") * 100.0 / F.col("sessions")),
+)
 
 
 def start(
@@ -73,26 +60,24 @@ def start(
 ) -> StreamingQuery:
     """Keep the alert table current: one row per window and location with a problematic drop rate."""
     timely = _timely_events(events)
-    windows, alerts = warehouse.table(DROP_WINDOWS), warehouse.table(DROP_ALERTS)
-    schema = _TOTALS.finish(_window_counts(timely)).schema
-    windows.create(schema)
-    alerts.create(schema)
+    seen, windows, alerts = map(warehouse.table, (COUNTED_EVENTS, DROP_WINDOWS, DROP_ALERTS))
+    seen.create(timely.schema)
+    windows.create(_TOTALS.schema(timely))
+    alerts.create(_TOTALS.schema(timely))
 
     def alarming(counts: DataFrame) -> DataFrame:
         sessions = F.col("sessions")
         too_many = F.col("dropped_connections") * 100 > sessions * bands.PROBLEM_DROP_RATE_ABOVE
         return counts.where((sessions >= min_sessions) & too_many)
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        with kept_in_memory(_window_counts(batch)) as counts:
-            # Counting takes in the whole batch, which Spark needs in order to commit the stream's state.
-            if counts.count() and is_new_batch(windows, batch_id):
-                _TOTALS.add(windows, counts, {LAST_BATCH_NOTE: batch_id})
-        catch_up(alerts, windows, alarming, "window_date")
+    def store(batch: DataFrame, _: int) -> None:
+        unique.append_first_seen(seen, batch)
+        _TOTALS.count_new_events(windows, seen)
+        catch_up(alerts, windows, alarming, WINDOW_HOUR)
 
-    return store_each_batch(timely, warehouse, DROP_WINDOWS, store, every, serves=DROP_ALERTS)
+    return store_each_batch(timely, warehouse, COUNTED_EVENTS, store, every, serves=DROP_ALERTS)
 
 
 def read(warehouse: Warehouse) -> DataFrame:
     """The current alerts."""
-    return warehouse.read(DROP_ALERTS).drop("window_date")
+    return warehouse.read(DROP_ALERTS).drop(WINDOW_HOUR)

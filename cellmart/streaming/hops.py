@@ -13,7 +13,7 @@ from cellmart.functions import named, parsing, utc
 from cellmart.plans import bronze, silver
 from cellmart.sources import csv_files
 from cellmart.sources.feeds import DATE, FLAG, NETWORK_EVENTS, SIGNAL_READINGS, TEXT, TIMESTAMP, schema_of
-from cellmart.sources.folders import Folder
+from cellmart.sources.folders import Folder, watching
 from cellmart.sources.table import TableSpec
 from cellmart.sources.warehouse import Warehouse
 from cellmart.streaming import LANDING_PACE, PROCESSING_PACE, UNTIL_DRAINED, append_to_files, triggered
@@ -67,7 +67,7 @@ def follow(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
     """What one of this module's streams commits, as a stream. The writer need not have started yet."""
     # With its log folder in place, Spark knows from the start to read only committed files.
     Folder(warehouse.spark, warehouse.path(spec)).make("_spark_metadata")
-    return warehouse.spark.readStream.schema(T.StructType(_SCHEMAS[spec])).parquet(warehouse.path(spec))
+    return watching(warehouse.spark).schema(T.StructType(_SCHEMAS[spec])).parquet(warehouse.path(spec))
 
 
 class Hops(NamedTuple):

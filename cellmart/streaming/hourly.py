@@ -12,17 +12,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cellmart.functions import exact, named, utc
 from cellmart.plans import silver
-from cellmart.sources.table import Table, TableSpec
+from cellmart.sources.table import TableSpec
 from cellmart.sources.warehouse import Warehouse
 from cellmart.streaming import PROCESSING_PACE, store_each_batch, unique
 from cellmart.streaming.totals import Totals
 
-HOURLY_KPIS = TableSpec("stream_hourly_kpis", "gold", partition_by=("event_date",))
-COUNTED_EVENTS = TableSpec("stream_hourly_kpis_events", "gold", partition_by=(unique.RECEIVED_HOUR,))
+HOURLY_KPIS = TableSpec("stream_hourly_kpis", "gold", partition_by=("time_key",))
+COUNTED_EVENTS = unique.first_seen_table("stream_hourly_kpis_events", "gold")
 
 _SERVICE = ("location", "network_type", "carrier")
-_MEASURED = ("download_mbps", "latency_ms", "data_usage_mb", "dropped_connection", "vonr_enabled")
-_COUNTED_UP_TO = "events_version"
+_SUMMED = ("download_mbps", "latency_ms", "data_usage_mb")
+_MEASURED = (*_SUMMED, "dropped_connection", "vonr_enabled")
 
 KPI_COLUMNS = (
     "hour_start",
@@ -39,19 +39,15 @@ KPI_COLUMNS = (
 
 
 def _hourly_sums(events: DataFrame) -> DataFrame:
-    hour = named(event_date=utc.date_text("event_timestamp"), hour_start=utc.hour_start("event_timestamp"))
-    usage_units, usage_millionths = exact.total_parts("data_usage_mb")
+    hour = named(time_key=utc.time_key("event_timestamp"), hour_start=utc.hour_start("event_timestamp"))
     return events.groupBy(*hour, *_SERVICE).agg(
         *named(
             total_sessions=F.count("*"),
             dropped_connections=F.count_if("dropped_connection"),
             _vonr_sessions=F.count_if("vonr_enabled"),
-            _download=F.sum(exact.fixed("download_mbps")),
-            _latency=F.sum(exact.fixed("latency_ms")),
-            _usage_units=usage_units,
-            _usage_millionths=usage_millionths,
             max_download_mbps=exact.rounded(F.max("download_mbps")),
-        )
+        ),
+        *exact.partial_sums(*_SUMMED),
     )
 
 
@@ -61,48 +57,33 @@ def _with_kpis(sums: DataFrame) -> DataFrame:
         {
             "dropped_connection_rate_pct": exact.percent("dropped_connections", sessions),
             "vonr_penetration_pct": exact.percent("_vonr_sessions", sessions),
-            "avg_download_mbps": exact.quotient(F.col("_download"), sessions),
-            "avg_latency_ms": exact.quotient(F.col("_latency"), sessions),
-            "total_data_usage_mb": exact.total_of_parts("_usage_units", "_usage_millionths"),
+            "avg_download_mbps": exact.Sum.stored("download_mbps").over(sessions),
+            "avg_latency_ms": exact.Sum.stored("latency_ms").over(sessions),
+            "total_data_usage_mb": exact.Sum.stored("data_usage_mb").over(1),
         }
     )
 
 
 _TOTALS = Totals(
-    key=("event_date", "hour_start", *_SERVICE),
-    sums=(
-        "total_sessions",
-        "dropped_connections",
-        "_vonr_sessions",
-        "_download",
-        "_latency",
-        "_usage_units",
-        "_usage_millionths",
-    ),
+    key=("time_key", "hour_start", *_SERVICE),
+    of_events=_hourly_sums,
+    sums=("total_sessions", "dropped_connections", "_vonr_sessions", *exact.part_names(*_SUMMED)),
     maxima=("max_download_mbps",),
     finish=_with_kpis,
 )
 
 
-def count_new_events(kpis: Table, events: Table) -> None:
-    """Add every append to ``events`` that the KPIs do not include yet, such as one cut off by a stop."""
-    counted = kpis.snapshot().notes.get(_COUNTED_UP_TO, 0)
-    for snapshot in map(events.snapshot, range(counted + 1, events.snapshot().version + 1)):
-        if snapshot.operation == "APPEND" and snapshot.rows_written:
-            _TOTALS.add(kpis, _hourly_sums(snapshot.added().rows()), {_COUNTED_UP_TO: snapshot.version})
-
-
 def start(warehouse: Warehouse, events: DataFrame, every: str | None = PROCESSING_PACE) -> StreamingQuery:
     """Keep the hourly KPIs current from a stream of live events, raw or already cleaned."""
     needed = silver.clean_events(events).select("event_id", "event_timestamp", "received_at", *_SERVICE, *_MEASURED)
     needed = unique.with_received_hour(needed)
     seen, kpis = warehouse.table(COUNTED_EVENTS), warehouse.table(HOURLY_KPIS)
     seen.create(needed.schema)
-    kpis.create(_with_kpis(_hourly_sums(needed)).schema)
+    kpis.create(_TOTALS.schema(needed))
 
     def store(batch: DataFrame, _: int) -> None:
         unique.append_first_seen(seen, batch)
-        count_new_events(kpis, seen)
+        _TOTALS.count_new_events(kpis, seen)
 
     return store_each_batch(needed, warehouse, COUNTED_EVENTS, store, every, serves=HOURLY_KPIS)
 

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import itertools
 import math
+import threading
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming.listener import QueryProgressEvent, StreamingQueryProgress
 
 from cellmart.functions import named
 from cellmart.operators.joins import union_all
+from cellmart.sources.table import TableSpec
 from cellmart.sources.warehouse import Warehouse
 from cellmart.streaming import hops
 
@@ -21,38 +25,72 @@ class _Meter:
         self.stream = stream
         self.input_rows = self.batches = 0
         self.input_rate = self.processing_rate = 0.0
-        self._last_batch = -1
+        self._run_id, self._last_batch = str(stream.runId), -1
 
-    def poll(self) -> None:
-        for report in self.stream.recentProgress:
-            # An idle report carries the id of the batch to come, so only reports with rows count.
-            if report.numInputRows and report.batchId > self._last_batch:
-                self._last_batch = report.batchId
-                self.batches += 1
-                self.input_rows += report.numInputRows
-                self.input_rate = _rate(report.inputRowsPerSecond)
-                self.processing_rate = _rate(report.processedRowsPerSecond)
+    def take(self, report: StreamingQueryProgress) -> None:
+        """Count a report unless it is another stream's or has been counted. Reports must come in order."""
+        # An idle report carries the id of the batch to come, so only reports with rows count.
+        if str(report.runId) == self._run_id and report.numInputRows and report.batchId > self._last_batch:
+            self._last_batch = report.batchId
+            self.batches += 1
+            self.input_rows += report.numInputRows
+            self.input_rate = _rate(report.inputRowsPerSecond)
+            self.processing_rate = _rate(report.processedRowsPerSecond)
 
 
 def _rate(reported: float | None) -> float:
     return reported if reported and math.isfinite(reported) else 0.0
 
 
-class Progress:
-    """Adds up what both hops report. Spark keeps only a stream's last 100 reports: poll more often than that."""
+class Progress(StreamingQueryListener):
+    """Listens to both hops and adds up what they report, however rarely it is asked.
 
-    def __init__(self, warehouse: Warehouse, streams: hops.Hops):
+    Enter its ``with`` block before starting the hops, and then hand them to :meth:`watch`.
+    """
+
+    def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
-        self._meters = {hops.BRONZE_EVENTS: _Meter(streams.bronze), hops.SILVER_EVENTS: _Meter(streams.silver)}
+        self._meters: dict[TableSpec, _Meter] = {}
+        self._early_reports: list[StreamingQueryProgress] = []
+        self._counting = threading.Lock()
+
+    def __enter__(self) -> Progress:
+        self._warehouse.spark.streams.addListener(self)
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._warehouse.spark.streams.removeListener(self)
+
+    def onQueryStarted(self, event: object) -> None:
+        """A start adds nothing to the totals."""
+
+    def onQueryTerminated(self, event: object) -> None:
+        """An end adds nothing to the totals."""
+
+    def onQueryProgress(self, event: QueryProgressEvent) -> None:
+        """Count a batch, or hold it back if the hops are not known yet."""
+        with self._counting:
+            if not self._meters:
+                self._early_reports.append(event.progress)
+            for meter in self._meters.values():
+                meter.take(event.progress)
 
-    def poll(self) -> None:
-        """Take in the reports made since the last poll."""
-        for meter in self._meters.values():
-            meter.poll()
+    def watch(self, streams: hops.Hops) -> hops.Hops:
+        """Report on these hops."""
+        with self._counting:
+            self._meters = {hops.BRONZE_EVENTS: _Meter(streams.bronze), hops.SILVER_EVENTS: _Meter(streams.silver)}
+            for meter, report in itertools.product(self._meters.values(), self._early_reports):
+                meter.take(report)
+            self._early_reports.clear()
+        return streams
 
     def report(self) -> DataFrame:
         """One row per hop, at any time: rows read and stored, state, batches and the last rates."""
-        self.poll()
+        with self._counting:
+            # The last few reports may still be on their way to the listener.
+            for meter in self._meters.values():
+                for report in meter.stream.recentProgress:
+                    meter.take(report)
         return union_all(
             hops.read(self._warehouse, spec).agg(
                 *named(

@@ -2,38 +2,52 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from cellmart.jobs.incremental import partitions_touched
+from cellmart.jobs.incremental import distinct_values, noting_changes
 from cellmart.sources.table import Snapshot, Table
 
+_COUNTED_UP_TO = "events_version"
+
 
 @dataclass(frozen=True)
 class Totals:
-    """A table of one row per ``key``, whose first column is the date it is partitioned by.
+    """A table of one row per ``key``, whose first column is the hour it is partitioned by.
 
-    ``sums`` and ``maxima`` are the columns that combine across batches. ``finish`` adds the figures
-    that follow from them, such as means and rates.
+    ``of_events`` sums up events. ``sums`` and ``maxima`` are the columns that combine across batches, and
+    ``finish`` adds the figures that follow from them, such as means and rates.
     """
 
     key: tuple[str, ...]
+    of_events: Callable[[DataFrame], DataFrame]
     sums: tuple[str, ...]
     maxima: tuple[str, ...]
     finish: Callable[[DataFrame], DataFrame]
 
-    def add(self, table: Table, increments: DataFrame, notes: Mapping[str, Any]) -> Snapshot:
-        """Combine one batch's totals with the stored ones, rewriting only the dates it touches.
-
-        The ``notes`` commit together with the rows; use them to recognise a batch that comes again.
-        """
-        touched = partitions_touched(table.snapshot(), increments, self.key[0])
+    def schema(self, events: DataFrame) -> T.StructType:
+        """The columns of the table."""
+        return self.finish(self.of_events(events)).schema
+
+    def count_new_events(self, totals: Table, events: Table) -> None:
+        """Add every append to ``events`` that the totals do not include yet, such as one cut off by a stop."""
+        counted = totals.snapshot().notes.get(_COUNTED_UP_TO, 0)
+        for snapshot in map(events.snapshot, events.versions()[counted + 1 :]):
+            if snapshot.operation == "APPEND" and snapshot.rows_written:
+                self._add(totals, snapshot)
+
+    def _add(self, totals: Table, appended: Snapshot) -> None:
+        """Combine the totals of one append with the stored ones, rewriting only the hours that it touches."""
+        head, increments = totals.snapshot(), self.of_events(appended.added().rows())
+        hours = distinct_values(increments, self.key[0])
+        touched = head.restrict(self.key[0], hours)
         both = touched.rows().select(increments.columns).unionByName(increments)
         combined = both.groupBy(*self.key).agg(
             *(F.sum(name).alias(name) for name in self.sums), *(F.max(name).alias(name) for name in self.maxima)
         )
-        return table.write(self.finish(combined), "MERGE", instead_of=touched.folders, notes=notes)
+        notes = {_COUNTED_UP_TO: appended.version, **noting_changes(head, hours)}
+        totals.write(self.finish(combined), "MERGE", instead_of=touched.folders, notes=notes)

@@ -1,6 +1,7 @@
 """One session table fed by both the batch export and the live stream.
 
 Its first partition column is the origin, so each side writes without touching the other's rows.
+They take turns: stop the stream for a batch load, and it goes on from its checkpoint afterwards.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from cellmart.sources.table import Snapshot, TableSpec
 from cellmart.sources.warehouse import Warehouse
 from cellmart.streaming import LAST_BATCH_NOTE, PROCESSING_PACE, is_new_batch, store_each_batch
 
-ALL_SESSIONS = TableSpec("unified_sessions", "silver", partition_by=("origin", "event_date"))
+ALL_SESSIONS = TableSpec("unified_sessions", "silver", partition_by=("origin", "event_date"), takes_appends=True)
 
 
 def load_batch(warehouse: Warehouse, sessions: DataFrame) -> Snapshot:

@@ -11,14 +11,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from cellmart.functions import utc
-from cellmart.jobs.incremental import partitions_touched
+from cellmart.jobs.incremental import distinct_values
 from cellmart.plans import silver
+from cellmart.session import kept_in_memory
 from cellmart.sources.table import Snapshot, Table, TableSpec
 from cellmart.sources.warehouse import Warehouse
 from cellmart.streaming import PROCESSING_PACE, store_each_batch
 
 RECEIVED_HOUR = "received_hour"
-UNIQUE_EVENTS = TableSpec("stream_unique_events", "silver", partition_by=(RECEIVED_HOUR,))
+
+
+def first_seen_table(name: str, layer: str) -> TableSpec:
+    """A table for :func:`append_first_seen`."""
+    return TableSpec(name, layer, partition_by=(RECEIVED_HOUR,), takes_appends=True)
+
+
+UNIQUE_EVENTS = first_seen_table("stream_unique_events", "silver")
 
 
 def with_received_hour(events: DataFrame) -> DataFrame:
@@ -28,8 +36,9 @@ def with_received_hour(events: DataFrame) -> DataFrame:
 
 def append_first_seen(table: Table, events: DataFrame) -> Snapshot:
     """Append the events whose id the table lacks. Doing it again adds nothing."""
-    known = partitions_touched(table.snapshot(), events, RECEIVED_HOUR).rows().select("event_id")
-    return table.append(events.dropDuplicates(["event_id"]).join(known, "event_id", "left_anti"))
+    with kept_in_memory(events):
+        known = table.snapshot().restrict(RECEIVED_HOUR, distinct_values(events, RECEIVED_HOUR)).rows()
+        return table.append(events.dropDuplicates(["event_id"]).join(known.select("event_id"), "event_id", "left_anti"))
 
 
 def start(warehouse: Warehouse, events: DataFrame, every: str | None = PROCESSING_PACE) -> StreamingQuery:

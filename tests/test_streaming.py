@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import itertools
+import os
+import time
 
 import pytest
 
@@ -23,14 +25,15 @@ DAY = 24 * 60
 class Inbox:
     """A watched folder of one feed."""
 
-    def __init__(self, warehouse, folder, feed):
+    def __init__(self, warehouse, folder, feed, **options):
         folder.mkdir()
         self._warehouse, self._feed = warehouse, feed
         self._files = (folder / f"{number}.parquet" for number in itertools.count())
-        self.stream = feed.watch_parquet(warehouse.spark, str(folder))
+        self.stream = feed.watch_parquet(warehouse.spark, str(folder), **options)
 
     def land(self, *rows):
-        write_parquet(next(self._files), self._feed, rows)
+        write_parquet(file := next(self._files), self._feed, rows)
+        return file
 
     def drain(self, start, *rows):
         """Land any rows, and run a job from its checkpoint until it has taken everything in."""
@@ -46,6 +49,11 @@ def inbox(warehouse, tmp_path):
         running.stop()
 
 
+def backdate(file, days):
+    moment = time.time() - days * 86_400
+    os.utime(file, (moment, moment))
+
+
 def forget_last_batch(warehouse, spec):
     """Leave a checkpoint as a crash would that came after a batch was stored, but before Spark noted it."""
     commits = local(warehouse.checkpoint(spec)) / "commits"
@@ -71,11 +79,15 @@ class TestHops:
         classified = values_of(cleaned, "event_id", "signal_category", "performance_tier")
         assert classified == [(1, "Good", "High"), (1, "Good", "High"), (3, "Poor", "Ultra")]
 
-    def test_three_hops_run_together_and_outlive_the_monitor(self, warehouse, inbox):
-        both = hops.start(warehouse, inbox.stream, AT_ONCE, AT_ONCE)
+    @pytest.fixture
+    def progress(self, warehouse):
+        with Progress(warehouse) as listening:
+            yield listening
+
+    def test_three_hops_run_together_and_outlive_the_monitor(self, warehouse, inbox, progress):
+        both = progress.watch(hops.start(warehouse, inbox.stream, AT_ONCE, AT_ONCE))
         third = hourly.start(warehouse, hops.follow(warehouse, hops.SILVER_EVENTS), AT_ONCE)
         watchers = hops.start_monitor(warehouse, inbox.stream, AT_ONCE), hops.start_preview(inbox.stream, AT_ONCE)
-        progress = Progress(warehouse, both)
 
         inbox.land(event(1), event(2, download_mbps=None))
         for watcher in watchers:
@@ -90,6 +102,39 @@ class TestHops:
         assert values_of(hops.read(warehouse, hops.MONITOR_FEED), "download_mbps") == [None, 200.0]
         assert values_of(hourly.read(warehouse), "total_sessions") == [2]
 
+    def test_progress_counts_more_batches_than_spark_keeps_reports_of(self, warehouse, tmp_path):
+        warehouse = warehouse.in_new_session()
+        warehouse.spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "4")
+        one_file_per_batch = Inbox(warehouse, tmp_path / "inbox", NETWORK_EVENTS, batch_bytes=1)
+        for number in range(15):
+            one_file_per_batch.land(event(number))
+        with Progress(warehouse) as progress:
+            both = progress.watch(hops.start(warehouse, one_file_per_batch.stream, UNTIL_DRAINED, UNTIL_DRAINED))
+            both.silver.awaitTermination()
+            report = values_of(progress.report(), "hop", "input_rows", "batches")
+        assert report == [("bronze", 15, 15), ("silver", 15, 1)]
+
+    def test_the_preview_prints_five_whole_rows_of_a_batch(self, spark, inbox):
+        java, label = spark._jvm.java, "A place whose name is far longer than a console column"
+        printed, console = java.io.ByteArrayOutputStream(), getattr(getattr(spark._jvm.scala, "Console$"), "MODULE$")
+        inbox.land(*(event(number, location=label) for number in range(8)))
+        usual = console.out()
+        console.setOutDirect(java.io.PrintStream(printed, True))
+        try:
+            hops.start_preview(inbox.stream, UNTIL_DRAINED).awaitTermination()
+        finally:
+            console.setOutDirect(usual)
+        assert printed.toString().count(label) == 5 and all(name in printed.toString() for name in hops.MONITORED)
+
+    def test_files_far_older_than_the_newest_are_not_skipped(self, warehouse, inbox, tmp_path):
+        for number, days_old in enumerate([0, 8, 4000]):
+            backdate(inbox.land(event(number)), days_old)
+            backdate(write_csv(tmp_path / "in" / f"{number}.csv", SIGNAL_READINGS, [reading()]), days_old)
+            inbox.drain(hops.start_bronze)
+            hops.start_csv_landing(warehouse, str(tmp_path / "in"), UNTIL_DRAINED).awaitTermination()
+        assert values_of(hops.read(warehouse, hops.BRONZE_EVENTS), "event_id") == [0, 1, 2]
+        assert values_of(hops.csv_ledger(warehouse), "file_name") == ["0.csv", "1.csv", "2.csv"]
+
     def test_each_csv_file_is_landed_once(self, warehouse, tmp_path):
         waves = {"a.csv": [reading(signal_strength_dbm=-70.0), reading(signal_strength_dbm=None)], "none.csv": []}
         for name, rows in {**waves, "b.csv": [reading()]}.items():
@@ -128,6 +173,19 @@ def test_hourly_kpis_take_in_late_events_and_count_each_once_whenever_they_stop(
     ]
 
 
+@pytest.mark.parametrize(
+    ("start", "spec"),
+    [(hourly.start, hourly.HOURLY_KPIS), (alerts.start, alerts.DROP_WINDOWS)],
+    ids=["hourly", "alerts"],
+)
+def test_a_batch_rewrites_only_its_own_hours(warehouse, inbox, start, spec):
+    inbox.drain(start, event(1, minutes(40)), event(2, minutes(220)))
+    before = warehouse.table(spec).snapshot()
+    inbox.drain(start, event(3, minutes(221)))
+    noon = files_of(before.restrict(spec.partition_by[0], [2025052812]))
+    assert noon and files_of(before) & files_of(warehouse.table(spec).snapshot()) == noon
+
+
 class TestAlerts:
     @staticmethod
     def raised(warehouse):
@@ -142,6 +200,17 @@ class TestAlerts:
         inbox.drain(alerts.start, *(event(n, minutes(30)) for n in range(5, 20)))
         assert self.raised(warehouse) == [(minutes(-30), 5, 1)]
 
+    @pytest.mark.parametrize(("batch_bytes", "batches"), [(10**9, 1), (1, 6)])
+    def test_a_backlog_in_any_order_and_batches_needs_no_state(self, warehouse, tmp_path, batch_bytes, batches):
+        backlog = Inbox(warehouse, tmp_path / "backlog", NETWORK_EVENTS, batch_bytes=batch_bytes)
+        backdate(backlog.land(event(9, minutes(30 * DAY))), days=1)
+        for number in range(5):
+            backlog.land(event(number, dropped_connection=True), event(0, dropped_connection=True))
+        stream = alerts.start(warehouse, backlog.stream, every=UNTIL_DRAINED)
+        stream.awaitTermination()
+        assert [report.stateOperators for report in stream.recentProgress] == [[]] * batches
+        assert self.raised(warehouse) == [(minutes(-30), 5, 5), (minutes(0), 5, 5)]
+
     def test_stops_copies_and_tardy_events_change_no_alert(self, warehouse, inbox):
         dropped = [event(n, minutes(0), received_at=minutes(60), dropped_connection=True) for n in range(5)]
         with stopping_before_commit(alerts.DROP_ALERTS, after=1):
