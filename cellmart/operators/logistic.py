@@ -2,28 +2,30 @@
 
 Features are coarse, so a table of any size collapses in one pass to its distinct feature
 combinations, each with a count. The optimiser iterates over those, and the fitted model is a plain
-column expression that scores rows without a shuffle.
+column expression that scores rows without a shuffle. Every level of a category is hashed to a slot
+with a weight of its own, and the ridge term shrinks the rare ones.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellmart.functions import named
-from cellmart.session import materialize, side_by_side, small_table
+from cellmart.session import materialize, scratch_space, side_by_side, small_table
 
-# Each category gets a weight for this many of its commonest levels; rarer ones share the baseline.
-LEVELS_PER_CATEGORY = 8
+_SLOTS = 1 << 12
 
-# The pull of the weights towards 0, as a number of rows. It steadies small fits and fades in large ones.
-_PRIOR_ROWS = 20.0
+# The pull of the weights towards 0: half this times their squares is added to the summed log loss.
+# It steadies small fits and rare levels, and fades in large ones.
+_RIDGE = 4.0
 
 
 @dataclass(frozen=True, eq=False)
@@ -39,6 +41,10 @@ class Features:
         categories = {name: value.cast("string") for name, value in self.categories.items()}
         return {_feature(name): value for name, value in (numbers | categories).items()}
 
+    def slots(self) -> list[Column]:
+        """For each category among the :meth:`columns`, the slot of its level. Null is a level too."""
+        return [F.pmod(F.hash(F.lit(name), _feature(name)), _SLOTS) for name in self.categories]
+
 
 def _feature(name: str) -> str:
     return f"_feature_{name}"
@@ -51,29 +57,31 @@ def _count_cells(rows: DataFrame, features: Features, label: str, fold: Column)
     return materialize(cells.agg(F.count("*").cast("double").alias("weight")), "feature-cells")
 
 
-def _terms(cells: DataFrame, features: Features) -> list[Column]:
-    """The model's inputs: the numbers, and a 0/1 term for each common level of each category."""
-    terms = [F.col(_feature(name)) for name in features.numbers]
-    if not features.categories:
-        return terms
-    levels = cells.unpivot("weight", [*map(_feature, features.categories)], "category", "level").dropna()
-    commonest = Window.partitionBy("category").orderBy(F.desc("rows"), "level")
-    ranked = levels.groupBy("category", "level").agg(F.sum("weight").alias("rows"))
-    chosen = ranked.withColumn("rank", F.row_number().over(commonest)).where(F.col("rank") <= LEVELS_PER_CATEGORY)
-    for category, level in sorted(chosen.select("category", "level").collect()):
-        terms.append(F.col(category).eqNullSafe(level).cast("double"))
-    return terms
-
-
-def _fit(cells: DataFrame, terms: list[Column]) -> Column:
-    """The probability of a true label, as an expression over the terms."""
+def _fit(cells: DataFrame, features: Features) -> Column:
+    """The probability of a true label, as an expression over the feature columns."""
     rows, positives = cells.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("label"))).first()
     if not rows or positives in (0, rows):
         return F.lit(((positives or 0) + 1) / ((rows or 0) + 2))
-    trainer = LogisticRegression(family="binomial", weightCol="weight", regParam=_PRIOR_ROWS / rows, tol=1e-4)
-    model = trainer.fit(cells.select(array_to_vector(F.array(*terms)).alias("features"), "label", "weight"))
-    weighted = (term * float(weight) for term, weight in zip(terms, model.coefficients, strict=True))
-    return 1 / (1 + F.exp(-sum(weighted, F.lit(model.intercept))))
+
+    numbers, slots = [F.col(_feature(name)) for name in features.numbers], F.array(*features.slots()).cast("array<int>")
+    in_use = sorted(slot for (slot,) in cells.select(F.explode(slots)).distinct().collect())
+    levels = F.transform(_constant(in_use, "int"), lambda used: F.size(F.filter(slots, lambda slot: slot == used)))
+    vectors = array_to_vector(F.concat(F.array(*numbers), levels.cast("array<double>")))
+    trainer = LogisticRegression(
+        family="binomial", weightCol="weight", regParam=_RIDGE / rows, standardization=False, tol=1e-4
+    )
+    model = trainer.fit(cells.select(vectors.alias("features"), "label", "weight"))
+
+    of_numbers, of_levels = np.split(model.coefficients.toArray(), [len(numbers)])
+    by_slot = _constant(np.bincount(np.array(in_use, int), of_levels, _SLOTS).tolist(), "double")
+    terms = [number * float(weight) for number, weight in zip(numbers, of_numbers, strict=True)]
+    terms += [by_slot[slot] for slot in features.slots()]
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+
+
+def _constant(values: list, kind: str) -> Column:
+    """An array, handed to the JVM in one call instead of one per element."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")
 
 
 def _scored(rows: DataFrame, features: Features, probability: Column, name: str) -> DataFrame:
@@ -85,8 +93,8 @@ def train_and_score(training: DataFrame, rows: DataFrame, features: Features, la
 
     With one class or no training rows at all, every row gets the smoothed share of true labels.
     """
-    cells = _count_cells(training, features, label, fold=F.lit(0))
-    return _scored(rows, features, _fit(cells, _terms(cells, features)), name)
+    with scratch_space(rows.sparkSession):
+        return _scored(rows, features, _fit(_count_cells(training, features, label, fold=F.lit(0)), features), name)
 
 
 def score_held_out(
@@ -97,13 +105,13 @@ def score_held_out(
     A hash of the key deals rows into folds, and each fold is scored by a model of all the others.
     """
     fold = F.pmod(F.xxhash64(key), folds)
-    cells = _count_cells(rows, features, label, fold)
-    terms = _terms(cells, features)
 
     def without(held_out: int) -> Column:
-        return F.when(fold == held_out, _fit(cells.where(F.col("fold") != held_out), terms))
+        return F.when(fold == held_out, _fit(cells.where(F.col("fold") != held_out), features))
 
-    return _scored(rows, features, F.coalesce(*side_by_side(rows.sparkSession, without, range(folds))), name)
+    with scratch_space(rows.sparkSession):
+        cells = _count_cells(rows, features, label, fold)
+        return _scored(rows, features, F.coalesce(*side_by_side(rows.sparkSession, without, range(folds))), name)
 
 
 def fit_indicators(rows: DataFrame, indicators: Mapping[str, Column], label: str) -> DataFrame:

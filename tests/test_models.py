@@ -8,6 +8,7 @@ from statistics import fmean
 import pytest
 from pyspark.sql import functions as F
 
+from cellmart.operators import logistic
 from cellmart.plans import models, silver
 from cellmart.queries import insights
 from cellmart.queries.exports import Exports
@@ -53,6 +54,15 @@ def test_a_customer_s_own_label_does_not_move_their_probability(spark):
     assert after != pytest.approx(before, abs=1e-3)
 
 
+def test_the_rarest_of_many_levels_is_learnt_too(spark):
+    levels = spark.range(2_050).select(F.floor(F.col("id") / 100).alias("level"))
+    rows = levels.withColumn("outcome", F.col("level") == 20)
+    features = logistic.Features(numbers={}, categories={"level": F.col("level")})
+    scored = logistic.train_and_score(rows, rows.distinct(), features, "outcome", "chance")
+    *common, rarest = (chance for _, chance in values_of(scored, "level", "chance"))
+    assert max(common) < 0.05 and rarest > 0.5
+
+
 def test_labels_from_the_cutoff_on_move_no_probability(spark):
     def probabilities(later_label):
         past = [
