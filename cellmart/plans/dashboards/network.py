@@ -21,9 +21,14 @@ _SERVICE = ("location", "network_type", "carrier")
 _DAY_AND_TYPE = ("event_date", "network_type")
 
 
-def recent(kpis: DataFrame, as_of: date, days: int = RECENT_DAYS) -> DataFrame:
-    """The rows from ``days`` before ``as_of`` on. Dates compare as text, which prunes partitions."""
-    return kpis.where(F.col("event_date") >= (as_of - timedelta(days)).isoformat())
+def first_recent_day(as_of: date) -> date:
+    """The earliest day that the charts of recent days show."""
+    return as_of - timedelta(RECENT_DAYS)
+
+
+def recent(kpis: DataFrame, as_of: date) -> DataFrame:
+    """The rows from the first recent day on. Dates compare as text, which prunes partitions."""
+    return kpis.where(F.col("event_date") >= first_recent_day(as_of).isoformat())
 
 
 def latency_series(kpis: DataFrame, as_of: date) -> DataFrame:

@@ -44,7 +44,8 @@ def _network_measures() -> list[Column]:
         total_data_usage_mb=exact.total("data_usage_mb"),
         **_means("network_quality_index", "video_quality_score"),
         vonr_penetration_pct=exact.share("vonr_enabled_bool"),
-        unique_devices=F.count_distinct("device_model"),
+        # Handset models are few. Counting them as distinct would first shuffle all the other measures by model.
+        unique_devices=F.size(F.collect_set("device_model")).cast("long"),
     )
 
 

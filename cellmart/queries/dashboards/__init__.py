@@ -2,25 +2,31 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellmart.jobs import dashboards
+from cellmart.jobs import dashboards, incremental, layers
+from cellmart.jobs.serving import LATENCY_BY_LOCATION, GoldService
 from cellmart.jobs.tables import CHURN_ANALYSIS, CUSTOMER_EXPERIENCE, MARTS, NETWORK_KPIS, SIGNAL_QUALITY, Mart
 from cellmart.plans.dashboards import customer, network, signal
-from cellmart.queries.exports import Exports
-from cellmart.session import side_by_side
+from cellmart.queries.exports import REPORT_DAY, Exports
+from cellmart.session import side_by_side, small_table
+from cellmart.sources.feeds import SESSION_INCREMENTS
 from cellmart.sources.warehouse import Warehouse
 
-# The day from which "the last 30 days" are counted back, unless another is given.
-REPORT_DAY = date(2025, 5, 28)
+log = logging.getLogger(__name__)
 
 
 def _gold(spark: SparkSession, data_dir: str, mart: Mart) -> DataFrame:
     return Exports(spark, data_dir).aggregated(mart)
 
 
+def _recent_kpis(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
+    return NETWORK_KPIS.aggregate(Exports(spark, data_dir).sessions_from(network.first_recent_day(as_of)))
+
+
 def _warehouse_with_gold(spark: SparkSession, data_dir: str, *marts: Mart) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
     side_by_side(spark, lambda mart: warehouse.table(mart.gold).replace(_gold(spark, data_dir, mart)), marts)
@@ -29,17 +35,17 @@ def _warehouse_with_gold(spark: SparkSession, data_dir: str, *marts: Mart) -> Wa
 
 def dash_net_latency_series(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """Hourly mean and tail latency over the last 30 days."""
-    return network.latency_series(_gold(spark, data_dir, NETWORK_KPIS), as_of)
+    return network.latency_series(_recent_kpis(spark, data_dir, as_of), as_of)
 
 
 def dash_net_throughput(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """Daily throughput per network type over the last 30 days."""
-    return network.throughput(_gold(spark, data_dir, NETWORK_KPIS), as_of)
+    return network.throughput(_recent_kpis(spark, data_dir, as_of), as_of)
 
 
 def dash_net_drops(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """Drop rate and jitter per location, network type and carrier over the last 30 days."""
-    return network.drops(_gold(spark, data_dir, NETWORK_KPIS), as_of)
+    return network.drops(_recent_kpis(spark, data_dir, as_of), as_of)
 
 
 def dash_net_health_top20(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +60,7 @@ def dash_net_peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dash_net_carriers(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """Carriers compared per network type over the last 30 days."""
-    return network.carriers(_gold(spark, data_dir, NETWORK_KPIS), as_of)
+    return network.carriers(_recent_kpis(spark, data_dir, as_of), as_of)
 
 
 def dash_net_vonr(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +70,7 @@ def dash_net_vonr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_network_summary(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """Network-wide counters for the last 30 days."""
-    return network.summary(_gold(spark, data_dir, NETWORK_KPIS), as_of)
+    return network.summary(_recent_kpis(spark, data_dir, as_of), as_of)
 
 
 def dash_sig_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +146,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, as_of: date = REPORT_D
 def latency_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time mean latency per location.
 
-    To answer it again and again from memory, see :func:`cellmart.jobs.dashboards.gold_in_memory`.
+    To answer it again and again from memory, see :class:`cellmart.jobs.serving.GoldService`.
     """
     return network.latency_by_location(_gold(spark, data_dir, NETWORK_KPIS))
 
@@ -150,3 +156,31 @@ def latency_by_location_one_day(
 ) -> DataFrame:
     """Mean latency per location, served from one partition of the stored hourly KPIs."""
     return dashboards.latency_on_day(_warehouse_with_gold(spark, data_dir, NETWORK_KPIS), day, network_type)
+
+
+def gold_sql_serving(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What SQL users see of the two hot gold tables: cold, from memory, after a refresh, and after their release."""
+    exports, observed = Exports(spark, data_dir), []
+    warehouse = exports.warehouse_with_silver(NETWORK_KPIS.lane)
+    incremental.refresh_network_kpis(warehouse)
+    layers.aggregate(warehouse, CHURN_ANALYSIS, exports.customers)
+
+    def observe(phase: str) -> None:
+        for spec, measure in ((NETWORK_KPIS.gold, "total_sessions"), (CHURN_ANALYSIS.gold, "total_customers")):
+            request = f"SELECT count(*), coalesce(sum({measure}), 0) FROM {spec.name}"
+            answer, in_memory = service.sql(request).first(), service.is_served_from_memory(request)
+            statistics = service.statistics(spec)
+            profiled = sum(not name.startswith("_") for name in statistics.columns)
+            observed.append((phase, spec.name, *answer, in_memory, statistics.row_count, profiled))
+        log.info("latency per location, %s: %.3f s", phase, service.seconds_for(LATENCY_BY_LOCATION))
+
+    with GoldService(warehouse) as service:
+        observe("cold")
+        service.keep_in_memory()
+        observe("hot")
+        incremental.merge_sessions(warehouse, exports.raw(SESSION_INCREMENTS))
+        incremental.refresh_network_kpis(warehouse)
+        observe("refreshed")
+    observe("released")
+    answers = "row_count bigint, total bigint, in_memory boolean, stats_row_count bigint, stats_columns int"
+    return small_table(spark, observed, f"phase string, table_name string, {answers}")

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cellmart.jobs.tables import Lane, Mart
 from cellmart.plans import bronze, silver
-from cellmart.session import materialize
+from cellmart.session import materialize, side_by_side
 from cellmart.sources import feeds
 from cellmart.sources.feeds import Feed
 from cellmart.sources.warehouse import Warehouse
 
+# The day on which reports look back, unless another is given.
+REPORT_DAY = date(2025, 5, 28)
+
 
 def business_columns(rows: DataFrame) -> DataFrame:
     """Leave out lineage and bookkeeping columns, whose names start with an underscore."""
@@ -29,7 +35,12 @@ class Exports:
         self.folder = folder
         self._kept: dict[silver.Cleaning, DataFrame] = {}
         if reused:
-            self._kept[reused] = materialize(self.cleaned(reused), reused.name)
+            self.keep(reused)
+
+    def keep(self, *cleanings: silver.Cleaning) -> None:
+        """Make the silver rows of some feeds now, and read them from the shared folder from here on."""
+        kept = side_by_side(self.spark, lambda cleaning: materialize(self.cleaned(cleaning), cleaning.name), cleanings)
+        self._kept.update(zip(cleanings, kept, strict=True))
 
     def raw(self, feed: Feed) -> DataFrame:
         """A feed as exported."""
@@ -58,6 +69,14 @@ class Exports:
         """Silver sessions."""
         return self.cleaned(silver.SESSIONS)
 
+    def sessions_from(self, first_day: date) -> DataFrame:
+        """Silver sessions from a day on. Earlier ones are left out in the scan, before anything is parsed.
+
+        A readable timestamp begins with its date, and duplicates share theirs, so this changes no later session.
+        """
+        raw = self.raw(silver.SESSIONS.feed)
+        return silver.SESSIONS.clean(raw.where(F.col("timestamp_raw") >= first_day.isoformat()))
+
     @property
     def readings(self) -> DataFrame:
         """Silver signal readings."""
@@ -73,6 +92,11 @@ class Exports:
         """The cleaned month-end billing exports."""
         return self.cleaned(silver.CUSTOMER_MONTHS)
 
+    @property
+    def homes(self) -> DataFrame:
+        """The register of service addresses."""
+        return self.raw(feeds.SUBSCRIBER_HOMES)
+
     @property
     def cell_sites(self) -> DataFrame:
         """The inventory of radio cells."""
