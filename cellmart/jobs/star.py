@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import dataclasses
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -10,18 +11,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cellmart.functions import any_null, named
 from cellmart.jobs import tables
+from cellmart.jobs.incremental import distinct_values
 from cellmart.operators import checks
-from cellmart.operators.joins import union_all
+from cellmart.operators.joins import salted_join, union_all
 from cellmart.operators.layout import spread
+from cellmart.operators.merge import absent_from, replace_by_key
+from cellmart.operators.ranking import with_rank
 from cellmart.plans import bronze, silver, star
-from cellmart.session import materialize, side_by_side
+from cellmart.session import materialize, scratch_space, side_by_side, small_table
 from cellmart.sources import feeds
 from cellmart.sources.feeds import DATE, FLAG, INTEGER, LONG, NUMBER, TEXT, TIMESTAMP, schema_of
 from cellmart.sources.table import Snapshot, TableSpec
 from cellmart.sources.warehouse import Warehouse
 
 
+class BrokenStarError(RuntimeError):
+    """A stored star table lacks a required value, or has a reference that does not resolve to exactly one row."""
+
+
 @dataclass(frozen=True, eq=False)
 class StarTable:
     """A declared table. Its first column is its key; that and the ``required`` ones are never null."""
@@ -30,29 +39,36 @@ class StarTable:
     schema: T.StructType
     required: tuple[str, ...] = ()
     refers_to: tuple[StarTable, ...] = ()
+    comments: Mapping[str, str] = dataclasses.field(default_factory=dict)
 
     @property
     def key(self) -> str:
         """The name of the surrogate key."""
         return self.schema[0].name
 
+    @property
+    def never_null(self) -> list[str]:
+        """The key, the references and the required columns."""
+        return [self.key, *(dimension.key for dimension in self.refers_to), *self.required]
+
     def conform(self, rows: DataFrame) -> DataFrame:
-        """Exactly the declared columns and types. A null where none is allowed fails the load."""
-        never_null = {self.key, *self.required, *(dimension.key for dimension in self.refers_to)}
+        """Exactly the declared columns, types and comments. A null where none is allowed fails the load."""
 
         def declared(field: T.StructField) -> Column:
             value = F.col(field.name).cast(field.dataType)
-            if field.name in never_null:
+            if field.name in self.never_null:
                 value = F.coalesce(value, F.raise_error(f"{self.spec.name}.{field.name} must not be null"))
-            return value.alias(field.name)
+            comment = self.comments.get(field.name)
+            return value.alias(field.name, metadata={"comment": comment} if comment else None)
 
         return rows.select(*map(declared, self.schema))
 
 
+_LAST_KEY_NOTE = "last_key"
 _LINEAGE = {bronze.BATCH_ID: TEXT, bronze.INGESTED_AT: TIMESTAMP}
 
 DIM_TIME = StarTable(
-    TableSpec("dim_time", "star"),
+    TableSpec("dim_time", "star", comment="One row per UTC hour of the calendar"),
     schema_of(
         time_key=LONG,
         date_actual=DATE,
@@ -70,9 +86,14 @@ DIM_TIME = StarTable(
         fiscal_quarter=TEXT,
     ),
     required=("date_actual", "hour"),
+    comments={
+        "time_key": "The hour as the number yyyyMMddHH",
+        "day_of_week": "From 1 for Sunday to 7",
+        "is_peak_hour": "Whether the hour starts between 08:00 and 22:00",
+    },
 )
 DIM_NETWORK_CELL = StarTable(
-    TableSpec("dim_network_cell", "star"),
+    TableSpec("dim_network_cell", "star", comment="Every place, generation, carrier and band in use"),
     schema_of(
         cell_key=LONG,
         location=TEXT,
@@ -87,16 +108,25 @@ DIM_NETWORK_CELL = StarTable(
         cell_id=TEXT,
     ),
     required=("location",),
+    comments={
+        "cell_key": "A hash of location, network type, carrier and band",
+        "network_type": "The generation, such as 5G, 4G/LTE or 3G",
+        "cell_id": "The least matching cell of the inventory, if any",
+    },
 )
 DIM_DEVICE = StarTable(
-    TableSpec("dim_device", "star"),
+    TableSpec("dim_device", "star", comment="Every handset model in use"),
     schema_of(
         device_key=LONG, device_model=TEXT, manufacturer=TEXT, os_type=TEXT, vonr_capable=FLAG, max_band_5g=TEXT
     ),
     required=("device_model",),
+    comments={
+        "device_key": "A hash of the model",
+        "os_type": "The operating system, if the catalog knows the model",
+    },
 )
 DIM_CUSTOMER = StarTable(
-    TableSpec("dim_customer", "star"),
+    TableSpec("dim_customer", "star", comment="One row per period in which a customer's services stayed the same"),
     schema_of(
         customer_key=LONG,
         customer_id=TEXT,
@@ -116,9 +146,15 @@ DIM_CUSTOMER = StarTable(
         is_current=FLAG,
     ),
     required=("customer_id",),
+    comments={
+        "customer_key": "The number of this version of the customer",
+        "customer_id": "The id in the billing system, shared by all versions",
+        "scd_start_date": "The date of the first export that showed this version",
+        "scd_end_date": "When this version ended; null for the current one",
+    },
 )
 FACT_NETWORK_PERFORMANCE = StarTable(
-    TableSpec("fact_network_performance", "star", partition_by=("time_key",)),
+    TableSpec("fact_network_performance", "star", partition_by=("time_key",), comment="One row per data session"),
     schema_of(
         perf_id=LONG,
         time_key=LONG,
@@ -142,9 +178,13 @@ FACT_NETWORK_PERFORMANCE = StarTable(
         **_LINEAGE,
     ),
     refers_to=(DIM_TIME, DIM_NETWORK_CELL, DIM_DEVICE),
+    comments={
+        "perf_id": "Unique, and kept when the session is corrected",
+        "network_quality_index": "Rises with speed, and falls with latency and jitter",
+    },
 )
 FACT_SIGNAL_METRICS = StarTable(
-    TableSpec("fact_signal_metrics", "star", partition_by=("time_key",)),
+    TableSpec("fact_signal_metrics", "star", partition_by=("time_key",), comment="One row per drive-test reading"),
     schema_of(
         signal_id=LONG,
         time_key=LONG,
@@ -162,9 +202,16 @@ FACT_SIGNAL_METRICS = StarTable(
         **_LINEAGE,
     ),
     refers_to=(DIM_TIME, DIM_NETWORK_CELL),
+    comments={
+        "signal_strength_dbm": "Received power, from -140 to -40",
+        "signal_quality_pct": "The quality that the measuring device reported",
+        "throughput_mbps": "The data rate during the reading",
+        "signal_score": "The strength on a scale from 0 to 100",
+        "signal_category": "Excellent, Good, Fair or Poor",
+    },
 )
 FACT_CUSTOMER_USAGE = StarTable(
-    TableSpec("fact_customer_usage", "star"),
+    TableSpec("fact_customer_usage", "star", comment="One row per customer and month-end export"),
     schema_of(
         usage_id=LONG,
         time_key=LONG,
@@ -183,6 +230,10 @@ FACT_CUSTOMER_USAGE = StarTable(
         **_LINEAGE,
     ),
     refers_to=(DIM_TIME, DIM_CUSTOMER),
+    comments={
+        "churn_risk_score": "From 25 to 100 points",
+        "clv": "Lifetime value: monthly charges times months as a customer",
+    },
 )
 DIMENSIONS = (DIM_TIME, DIM_NETWORK_CELL, DIM_DEVICE, DIM_CUSTOMER)
 FACTS = (FACT_NETWORK_PERFORMANCE, FACT_SIGNAL_METRICS, FACT_CUSTOMER_USAGE)
@@ -225,8 +276,14 @@ def _rows_for(table: StarTable, sources: Sources, warehouse: Warehouse) -> DataF
 
 
 def load_dimension(warehouse: Warehouse, dimension: StarTable, sources: Sources) -> Snapshot:
-    """Create or replace a dimension. The load fails if two of its rows were hashed to the same key."""
-    rows, key = _rows_for(dimension, sources, warehouse), dimension.key
+    """Create or replace a dimension."""
+    with scratch_space(warehouse.spark):
+        return _publish_dimension(warehouse, dimension, _rows_for(dimension, sources, warehouse))
+
+
+def _publish_dimension(warehouse: Warehouse, dimension: StarTable, rows: DataFrame) -> Snapshot:
+    """Replace a dimension. This fails if two of its rows were hashed to the same key."""
+    key = dimension.key
     if dimension in (DIM_NETWORK_CELL, DIM_DEVICE):
         is_shared = F.count("*").over(Window.partitionBy(key)) > 1
         clash = F.raise_error(f"{dimension.spec.name} has two rows with the same {key}")
@@ -234,10 +291,14 @@ def load_dimension(warehouse: Warehouse, dimension: StarTable, sources: Sources)
     return warehouse.publish(dimension.spec, dimension.conform(rows))
 
 
+def _with_lineage(rows: DataFrame, batch_id: str) -> DataFrame:
+    if bronze.BATCH_ID in rows.columns:
+        return rows
+    return rows.withColumns({bronze.BATCH_ID: F.lit(batch_id), bronze.INGESTED_AT: F.current_timestamp()})
+
+
 def _load_fact(warehouse: Warehouse, fact: StarTable, sources: Sources, batch_id: str) -> Snapshot:
-    rows = _rows_for(fact, sources, warehouse)
-    if bronze.BATCH_ID not in rows.columns:
-        rows = rows.withColumns({bronze.BATCH_ID: F.lit(batch_id), bronze.INGESTED_AT: F.current_timestamp()})
+    rows = _with_lineage(_rows_for(fact, sources, warehouse), batch_id)
     # Ids are given out after the last shuffle. There a retried task replaces its own files whole,
     # so no id can be stored twice.
     rows = spread(rows, fact.spec.partition_by).withColumn(fact.key, F.monotonically_increasing_id())
@@ -252,6 +313,38 @@ def load(warehouse: Warehouse, sources: Sources, facts: Iterable[StarTable] = FA
     return side_by_side(warehouse.spark, lambda fact: _load_fact(warehouse, fact, sources, batch_id), facts)
 
 
+def _extend_dimension(warehouse: Warehouse, dimension: StarTable, rows: DataFrame, natural_key: Sequence[str]) -> None:
+    stored = warehouse.read(dimension.spec)
+    unseen = materialize(absent_from(rows, stored, natural_key), "unseen")
+    if not unseen.isEmpty():
+        _publish_dimension(warehouse, dimension, stored.unionByName(unseen))
+
+
+def load_delivery(warehouse: Warehouse, delivery: DataFrame, cell_sites: DataFrame, devices: DataFrame) -> Snapshot:
+    """Merge fresh, late and corrected raw sessions into the stored session facts, rewriting only their hours.
+
+    Unseen cells and handsets are stored first, so every key resolves wherever the load stops. A corrected
+    session keeps its id, and loading a delivery again changes no key or measure.
+    """
+    fact, spark = FACT_NETWORK_PERFORMANCE, warehouse.spark
+    table, session = warehouse.table(fact.spec), ["event_timestamp", "location", "device_key"]
+    with scratch_space(spark):
+        sessions = materialize(_with_lineage(silver.SESSIONS.clean(delivery), bronze.new_batch_id()), "delivery")
+        _extend_dimension(warehouse, DIM_NETWORK_CELL, star.cells(star.session_links(sessions), cell_sites), star.CELL)
+        _extend_dimension(warehouse, DIM_DEVICE, star.dim_device(sessions, devices), ["device_model"])
+
+        head, incoming = table.snapshot(), star.session_facts(sessions)
+        touched = head.restrict("time_key", distinct_values(incoming, "time_key"))
+        places = warehouse.read(DIM_NETWORK_CELL.spec).select("cell_key", "location")
+        stored = salted_join(touched.rows(), places, "cell_key", fact.key)
+
+        last_key = head.notes.get(_LAST_KEY_NOTE) or head.rows().agg(F.max(fact.key)).first()[0] or 0
+        incoming = with_rank(incoming, session, "number").join(stored.select(*session, fact.key), session, "left")
+        incoming = incoming.withColumn(fact.key, F.coalesce(fact.key, F.col("number") + last_key))
+        merged, notes = replace_by_key(stored, incoming, session), {_LAST_KEY_NOTE: last_key + sessions.count()}
+        return warehouse.register(table.write(fact.conform(merged), "MERGE", instead_of=touched.folders, notes=notes))
+
+
 def dangling_keys(warehouse: Warehouse, facts: Iterable[StarTable] = FACTS) -> DataFrame:
     """Per stored fact and dimension, the rows whose key does not resolve. Parquet enforces no keys itself."""
 
@@ -263,3 +356,48 @@ def dangling_keys(warehouse: Warehouse, facts: Iterable[StarTable] = FACTS) -> D
         return checks.orphans(warehouse.read(fact.spec), parents)
 
     return union_all(side_by_side(warehouse.spark, report, facts))
+
+
+def audit(warehouse: Warehouse) -> DataFrame:
+    """Validate the seven tables as SQL sees them, and return each one's rows, linked rows and descriptions.
+
+    A dimension's row is linked if some fact refers to it, and a fact's if each of its keys matches exactly one
+    dimension row. Raises :class:`BrokenStarError` for a fact that is not, or for a missing required value.
+    """
+    spark = warehouse.spark
+
+    def count_keys(table: StarTable) -> DataFrame:
+        keys = [dimension.key for dimension in table.refers_to] or [table.key]
+        counts = named(rows=F.count("*"), incomplete=F.count_if(any_null(table.never_null)))
+        return materialize(spark.table(warehouse.sql_name(table.spec)).groupBy(*keys).agg(*counts), "keys")
+
+    def linked_keys(table: StarTable) -> DataFrame:
+        keys = counted[table]
+        for dimension in table.refers_to:
+            keys = keys.join(counted[dimension].where(F.col("rows") == 1), dimension.key, "left_semi")
+        if references := [counted[fact].select(table.key) for fact in FACTS if table in fact.refers_to]:
+            keys = keys.join(union_all(references).distinct(), table.key, "left_semi")
+        return keys.select(F.col("rows").alias("linked"))
+
+    def describe(table: StarTable) -> tuple:
+        sums = union_all([counted[table], linked_keys(table)]).agg(*map(F.sum, ("rows", "incomplete", "linked")))
+        rows, incomplete, linked = sums.fillna(0).first()
+        if incomplete or (table.refers_to and linked < rows):
+            found = f"{linked} are linked and {incomplete} incomplete"
+            raise BrokenStarError(f"of {rows} rows in {table.spec.name}, {found}")
+        name = warehouse.sql_name(table.spec)
+        commented = (field.name for field in spark.table(name).schema if field.metadata.get("comment"))
+        return table.spec.name, rows, linked, spark.catalog.getTable(name).description, ",".join(commented)
+
+    with scratch_space(spark):
+        every_table = (*DIMENSIONS, *FACTS)
+        counted = dict(zip(every_table, side_by_side(spark, count_keys, every_table), strict=True))
+        report = side_by_side(spark, describe, every_table)
+    columns = "table_name string, row_count bigint, linked_rows bigint, table_comment string, commented_columns string"
+    return small_table(spark, report, columns)
+
+
+def refresh(warehouse: Warehouse, sources: Sources) -> DataFrame:
+    """Create or replace all seven tables, and :func:`audit` them."""
+    load(warehouse, sources)
+    return audit(warehouse)

@@ -98,8 +98,13 @@ def dim_time(spark: SparkSession, first_day: date = FIRST_DAY, last_day: date =
 
 
 def dim_network_cell(sessions: DataFrame, readings: DataFrame, cell_sites: DataFrame) -> DataFrame:
-    """Every cell and area in use, described by the inventory's least matching cell id."""
-    in_use = session_links(sessions).select(*CELL).union(reading_links(readings).select(*CELL)).distinct()
+    """Every cell and area in use."""
+    return cells(session_links(sessions).select(*CELL).union(reading_links(readings).select(*CELL)), cell_sites)
+
+
+def cells(links: DataFrame, cell_sites: DataFrame) -> DataFrame:
+    """The cells that some rows point at, described by the inventory's least matching cell id."""
+    in_use = links.select(*CELL).distinct()
     masts = least_per_key(cell_sites.select(*CELL, "cell_id", "latitude", "longitude"), CELL)
     places = least_per_key(cell_sites.select("location", "cell_id", "city", "region", "country"), ["location"])
     described = join_null_safe(in_use, masts, CELL, "left").join(places.drop("cell_id"), "location", "left")
@@ -160,37 +165,39 @@ def usage_facts(customer_months: DataFrame, customer_versions: DataFrame) -> Dat
     return keyed.withColumn("time_key", utc.hour_key("snapshot_date", 0))
 
 
-def _session_sums(facts: DataFrame, *keys: str, **counts: Column) -> DataFrame:
+def _session_sums(facts: DataFrame, *keys: ColumnOrName, **counts: Column) -> DataFrame:
     """Additive measures per key, so that dimensions are joined to sums instead of to sessions."""
-    return facts.groupBy(*keys).agg(
-        *named(
-            sessions=F.count("*"),
-            latency=F.sum(exact.fixed("latency_ms")),
-            download=F.sum(exact.fixed("download_mbps")),
-            **counts,
-        )
-    )
+    sums = exact.partial_sums("latency_ms", "download_mbps")
+    return facts.groupBy(*keys).agg(*named(sessions=F.count("*"), **counts), *sums)
 
 
 def _session_means() -> list[Column]:
     return named(
-        avg_latency_ms=exact.quotient(F.sum("latency"), F.sum("sessions")),
-        avg_download_mbps=exact.quotient(F.sum("download"), F.sum("sessions")),
+        avg_latency_ms=exact.Sum.of_stored("latency_ms").over(F.sum("sessions")),
+        avg_download_mbps=exact.Sum.of_stored("download_mbps").over(F.sum("sessions")),
     )
 
 
+def _in_year(year: int) -> Column:
+    # The year leads the time key, so this range prunes the partitions of a stored fact table.
+    return F.col("time_key").between(year * 10**6, (year + 1) * 10**6 - 1)
+
+
+def _per_day_and_service(sums: DataFrame) -> DataFrame:
+    key = ("date_actual", "network_type", "carrier")
+    return sums.groupBy(*key).agg(*_session_means(), F.sum("sessions").alias("session_count")).orderBy(*key)
+
+
 def daily_latency(facts: DataFrame, hours: DataFrame, cells: DataFrame, year: int) -> DataFrame:
     """One year's daily latency and download speed per network generation and carrier."""
-    # The year leads the time key, so this range prunes the partitions of a stored fact table.
-    of_year = facts.where(F.col("time_key").between(year * 10**6, (year + 1) * 10**6 - 1))
-    return (
-        _session_sums(of_year, "time_key", "cell_key")
-        .join(hours.where(F.col("year") == year), "time_key")
-        .join(cells, "cell_key")
-        .groupBy("date_actual", "network_type", "carrier")
-        .agg(*_session_means(), F.sum("sessions").alias("session_count"))
-        .orderBy("date_actual", "network_type", "carrier")
-    )
+    sums = _session_sums(facts.where(_in_year(year)), "time_key", "cell_key")
+    return _per_day_and_service(sums.join(hours.where(F.col("year") == year), "time_key").join(cells, "cell_key"))
+
+
+def daily_latency_of_sessions(sessions: DataFrame, year: int) -> DataFrame:
+    """The rows of :func:`daily_latency` without any dimension, as silver sessions carry what it would look up."""
+    key = named(date_actual=utc.date("event_timestamp"), network_type=bands.generation("network_type"))
+    return _per_day_and_service(_session_sums(session_facts(sessions).where(_in_year(year)), *key, "carrier"))
 
 
 def peak_hours(facts: DataFrame, hours: DataFrame) -> DataFrame:
@@ -225,12 +232,17 @@ def churn_by_segment(facts: DataFrame, customer_versions: DataFrame) -> DataFram
 
 
 def hourly_volume(session_rows: DataFrame, signal_rows: DataFrame, hours: DataFrame) -> DataFrame:
-    """Every calendar hour of each day that has facts, with how many of each kind; 0 shows a gap in a feed."""
+    """Every hour of the days with facts and of the days next to them, with how many facts of each kind it has.
+
+    A 0 shows a gap in a feed, also one of whole days.
+    """
     counted = union_all(
         facts.groupBy("time_key").agg(F.count("*").alias(name))
         for facts, name in ((session_rows, "sessions"), (signal_rows, "readings"))
     )
     totals = counted.groupBy("time_key").agg(*named(sessions=F.sum("sessions"), readings=F.sum("readings")))
     calendar = hours.join(totals, "time_key", "left").fillna(0, ["sessions", "readings"])
-    facts_that_day = F.sum(F.col("sessions") + F.col("readings")).over(Window.partitionBy("date_actual"))
-    return calendar.withColumn("_facts", facts_that_day).where(F.col("_facts") > 0).drop("_facts").orderBy("time_key")
+    # One task orders the calendar, which has a fixed size.
+    three_days = Window.orderBy(F.unix_date("date_actual")).rangeBetween(-1, 1)
+    facts_nearby = F.sum(F.col("sessions") + F.col("readings")).over(three_days)
+    return calendar.withColumn("_facts", facts_nearby).where(F.col("_facts") > 0).drop("_facts").orderBy("time_key")

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cellmart.jobs import star as loads
 from cellmart.jobs.star import StarTable
 from cellmart.plans import silver, star
 from cellmart.queries.exports import Exports, business_columns
-from cellmart.session import materialize
+from cellmart.session import scratch_space
+from cellmart.sources.feeds import SESSION_INCREMENTS
 from cellmart.sources.warehouse import Warehouse
 
 REPORT_YEAR = 2025
@@ -66,11 +70,7 @@ def fact_customer_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_daily_latency(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """One year's daily latency and download speed per generation and carrier."""
-    exports = Exports(spark, data_dir)
-    needed = ("event_timestamp", *star.CELL, "device_model", "latency_ms", "download_mbps")
-    sessions = materialize(exports.sessions.select(*needed), "sessions")
-    cells = star.dim_network_cell(sessions, exports.readings, exports.cell_sites)
-    return star.daily_latency(star.session_facts(sessions), star.dim_time(spark), cells, year)
+    return star.daily_latency_of_sessions(Exports(spark, data_dir).sessions_from(date(year, 1, 1)), year)
 
 
 def star_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +86,34 @@ def star_churn_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The time dimension's hours on all days with data, each with its number of session and signal facts."""
+    """The time dimension's hours on and next to all days with data, each with its session and signal fact counts."""
     exports = Exports(spark, data_dir)
     facts = star.session_facts(exports.sessions), star.signal_facts(exports.readings)
     return star.hourly_volume(*facts, star.dim_time(spark))
+
+
+def star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load and validate all seven tables, and return each one's rows, linked rows and descriptions."""
+    warehouse = Warehouse.scratch(spark)
+    with scratch_space(spark):
+        exports = Exports(spark, data_dir)
+        exports.keep(silver.SESSIONS, silver.SIGNAL, silver.CUSTOMER_MONTHS)
+        return loads.refresh(warehouse, exports)
+
+
+def star_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The session facts after the next delivery has been loaded, and whether it added their cell or handset."""
+    warehouse, fact = Warehouse.scratch(spark), loads.FACT_NETWORK_PERFORMANCE
+    with scratch_space(spark):
+        exports = Exports(spark, data_dir, reused=silver.SESSIONS)
+        loads.load(warehouse, exports, [fact])
+        delivery = exports.raw(SESSION_INCREMENTS)
+        rows = loads.load_delivery(warehouse, delivery, exports.cell_sites, exports.device_catalog).rows()
+
+    for dimension, flag in ((loads.DIM_NETWORK_CELL, "new_cell"), (loads.DIM_DEVICE, "new_device")):
+        table = warehouse.table(dimension.spec)
+        at_first = table.read(0).select(dimension.key, F.lit(False).alias(flag))
+        rows = rows.join(table.read().join(at_first, dimension.key, "left").fillna({flag: True}), dimension.key)
+    described = ("network_type", "carrier", "band", "cell_id", "manufacturer", "new_cell", "new_device")
+    measures = ("download_mbps", "latency_ms", "dropped_connection")
+    return rows.select(*silver.SESSIONS.key, "perf_id", "time_key", "cell_key", "device_key", *described, *measures)

@@ -5,6 +5,6 @@ WITH facts AS (
 )
 SELECT dim_time.*, count(*) FILTER (kind = 'session') AS sessions, count(*) FILTER (kind = 'reading') AS readings
 FROM dim_time LEFT JOIN facts ON facts.time_key = dim_time.time_key
-WHERE dim_time.time_key // 100 IN (SELECT time_key // 100 FROM facts)
+WHERE date_actual IN (SELECT date_actual + unnest([-1, 0, 1]) FROM dim_time SEMI JOIN facts USING (time_key))
 GROUP BY ALL
 ORDER BY dim_time.time_key

@@ -8,8 +8,9 @@ import pytest
 
 from cellmart.jobs import dashboards, tables
 from cellmart.plans import audit, quality, silver, star
-from cellmart.queries.dashboards import REPORT_DAY
-from cellmart.queries.exports import Exports
+from cellmart.queries import dashboards as ready_made
+from cellmart.queries.exports import REPORT_DAY, Exports
+from cellmart.queries.star import star_daily_latency
 from cellmart.session import materialize
 from tests.support.compare import plan_of
 
@@ -66,6 +67,23 @@ def test_a_suite_takes_one_scan_and_one_more_of_the_key(stored_silver, lane):
     assert len(values) <= 8 and len(key) <= 3
 
 
+@pytest.mark.parametrize("mart", tables.MARTS, ids=lambda mart: mart.gold.name)
+def test_a_gold_table_takes_one_shuffle_of_stored_silver(stored_silver, mart):
+    assert steps(mart.aggregate(stored_silver[mart.lane])).count("Exchange") == 1
+
+
+@pytest.mark.parametrize("name", [data_set.name for data_set in dashboards.DATA_SETS if data_set.recent])
+def test_charts_of_recent_days_leave_older_sessions_in_the_scan(sample, name):
+    plan = plan_of(getattr(ready_made, name)(sample.spark, sample.folder))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(timestamp_raw,2025-04-28\)", plan)
+
+
+def test_daily_latency_scans_nothing_but_the_sessions_from_its_year_on(sample):
+    report = star_daily_latency(sample.spark, sample.folder)
+    assert [path.rpartition("/")[2] for path in report.inputFiles()] == ["network_sessions.parquet"]
+    assert steps(report).count("Scan") == 1 and "GreaterThanOrEqual(timestamp_raw,2025-01-01)" in plan_of(report)
+
+
 def test_large_facts_get_their_keys_without_a_join_or_shuffle(stored_silver):
     for facts in (star.session_facts(stored_silver[tables.SESSIONS]), star.signal_facts(stored_silver[tables.SIGNAL])):
         assert set(steps(facts)) <= {"Scan", "ColumnarToRow", "Filter", "Project"}

@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 
+from cellmart.jobs.star import DIMENSIONS, FACTS
 from cellmart.queries import changes, dashboards, insights, layers, quality, star, streams, upkeep
 from cellmart.queries.definitions import defined_names
 from tests.support.compare import assert_same_rows, grouped, is_fair_estimate, is_percentile
@@ -25,6 +26,7 @@ SURROGATE_KEYS = {
     star.dim_device: ("device_key",),
     star.dim_customer: ("customer_key",),
     star.fact_network_performance: ("perf_id", "cell_key", "device_key"),
+    star.star_incremental_load: ("perf_id", "cell_key", "device_key"),
     star.fact_signal_metrics: ("signal_id", "cell_key"),
     star.fact_customer_usage: ("usage_id", "customer_key"),
 }
@@ -89,6 +91,15 @@ def test_star_table_equals_its_definition_and_has_proper_keys(exports, query):
     assert all(row[key] is not None for row in rows for key in keys)
 
 
+@checks(star.star_refresh)
+def test_the_whole_star_is_loaded_linked_and_described(exports, query):
+    report = exports.result(query)
+    counts = [{name: row[name] for name in ("table_name", "row_count", "linked_rows")} for row in report]
+    assert_same_rows(counts, exports.defined("star_row_counts"))
+    described = {row["table_name"]: (row["table_comment"], set(row["commented_columns"].split(","))) for row in report}
+    assert described == {table.spec.name: (table.spec.comment, set(table.comments)) for table in (*DIMENSIONS, *FACTS)}
+
+
 @checks(insights.latency_benchmark_5g)
 def test_latency_benchmark_reports_true_percentiles(exports, query):
     on_5g = [row for row in exports.defined("sessions_by_generation") if row["generation"] == "5G"]

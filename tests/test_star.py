@@ -15,6 +15,7 @@ from cellmart.plans import silver, star
 from cellmart.queries.definitions import definition
 from cellmart.sources import feeds
 from tests.support.compare import plan_of, values_of
+from tests.support.files import files_of, stopping_before_commit
 from tests.support.rows import frame, minutes, reading, session, subscriber
 
 JANUARY, FEBRUARY = date(2025, 1, 31), date(2025, 2, 28)
@@ -54,7 +55,7 @@ def test_every_stored_key_resolves_until_a_dimension_loses_a_row(warehouse, sour
     stored = loads.load(warehouse, sources)
     assert [snapshot.rows_written for snapshot in stored] == [3, 2, 2]
     for table in (*loads.DIMENSIONS, *loads.FACTS):
-        assert warehouse.read(table.spec).schema == table.schema
+        assert warehouse.read(table.spec).schema.simpleString() == table.schema.simpleString()
     assert len(set(values_of(stored[0].rows(), "cell_key"))) == 3
     assert None not in values_of(stored[0].rows(), "_batch_id") + values_of(stored[2].rows(), "_ingestion_timestamp")
     assert values_of(loads.dangling_keys(warehouse), "orphan_rows", "null_key_rows") == [(0, 0)] * 7
@@ -66,6 +67,30 @@ def test_every_stored_key_resolves_until_a_dimension_loses_a_row(warehouse, sour
     warehouse.publish(loads.DIM_TIME.spec, hours.where("time_key <> 2025052813"))
     broken = loads.dangling_keys(warehouse).where("orphan_rows > 0")
     assert values_of(broken, "relation", "orphan_rows") == [("fact_network_performance.time_key", 1)]
+    with pytest.raises(loads.BrokenStarError, match="of 3 rows in fact_network_performance, 2 are linked"):
+        loads.audit(warehouse)
+
+
+def test_a_delivery_keeps_keys_and_other_hours_and_can_be_loaded_again_after_a_stop(warehouse, sources):
+    fact = loads.FACT_NETWORK_PERFORMANCE
+    (first,) = loads.load(warehouse, sources, [fact])
+    corrected, elsewhere = session(carrier="y", download_mbps=77.0), session(location="Abbey", device_model="Slate")
+    delivery = frame(warehouse.spark, feeds.NETWORK_SESSIONS, [corrected, elsewhere])
+
+    def load():
+        return loads.load_delivery(warehouse, delivery, sources.cell_sites, sources.device_catalog)
+
+    with stopping_before_commit(fact.spec):
+        load()
+    loaded, again = load(), load()
+    keys = ("perf_id", "cell_key", "device_key", "download_mbps")
+    assert values_of(again.rows(), *keys) == values_of(loaded.rows(), *keys)
+    assert values_of(loaded.rows(), "download_mbps") == [77.0, 200.0, 200.0, 200.0]
+    assert set(values_of(first.rows(), "perf_id")) < set(values_of(loaded.rows(), "perf_id"))
+    assert values_of(loads.dangling_keys(warehouse, [fact]), "orphan_rows") == [0, 0, 0]
+    assert files_of(first) & files_of(again) == files_of(first.restrict("time_key", [2025052813])) != set()
+    cells = warehouse.table(loads.DIM_NETWORK_CELL.spec)
+    assert set(values_of(cells.read(0), "cell_key", "carrier")) < set(values_of(cells.read(), "cell_key", "carrier"))
 
 
 def test_a_later_month_leaves_earlier_customer_keys_alone(spark):
