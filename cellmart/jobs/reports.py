@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from cellmart.jobs import star as loads
 from cellmart.jobs import tables
 from cellmart.plans import models, star
-from cellmart.plans.insights import coverage, customers, network, retention
+from cellmart.plans.insights import coverage, customers, network, retention, service_levels
+from cellmart.session import scratch_space
 from cellmart.sources.table import Snapshot, TableSpec
 from cellmart.sources.warehouse import Warehouse
 
@@ -32,7 +33,8 @@ class Report:
 
     def publish(self, warehouse: Warehouse, **settings: Any) -> Snapshot:
         """Compute the report from the current versions of its tables, and replace the stored one."""
-        return warehouse.publish(self.spec, self.plan(*map(warehouse.read, self.inputs), **settings))
+        with scratch_space(warehouse.spark):
+            return warehouse.publish(self.spec, self.plan(*map(warehouse.read, self.inputs), **settings))
 
 
 def _monthly_churn(usage: DataFrame, hours: DataFrame, customer_versions: DataFrame) -> DataFrame:
@@ -44,6 +46,7 @@ _SESSIONS, _READINGS, _CUSTOMERS = tables.SESSIONS.silver, tables.SIGNAL.silver,
 _HOURS, _CELLS, _VERSIONS = loads.DIM_TIME.spec, loads.DIM_NETWORK_CELL.spec, loads.DIM_CUSTOMER.spec
 _SESSION_FACTS, _SIGNAL_FACTS = loads.FACT_NETWORK_PERFORMANCE.spec, loads.FACT_SIGNAL_METRICS.spec
 _USAGE_FACTS = loads.FACT_CUSTOMER_USAGE.spec
+_AT_HOME = (_CUSTOMERS, _SESSIONS, tables.HOMES)
 
 REPORTS = (
     Report("insight_daypart", network.by_daypart, (_SESSIONS,)),
@@ -66,6 +69,8 @@ REPORTS = (
     Report("retention_targets", customers.retention_targets, (_CUSTOMERS,), ("percent",)),
     Report("clv_projected", customers.projected_value, (_CUSTOMERS,), ("horizon_months", "monthly_discount")),
     Report("insight_retention_offers", retention.offers_compared, (_CUSTOMERS,)),
+    Report("customer_network_experience", service_levels.churn_by_network_experience, _AT_HOME, ("as_of",)),
+    Report("fiber_sla_tracking", service_levels.fiber_service_levels, _AT_HOME, ("as_of",)),
     Report("churn_risk_refit", models.refit_risk_score, (_CUSTOMERS,)),
     Report("churn_model", models.churn_probabilities, (_CUSTOMERS,)),
     Report("kpi_monthly_churn", _monthly_churn, (_USAGE_FACTS, _HOURS, _VERSIONS)),

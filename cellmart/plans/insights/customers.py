@@ -9,10 +9,10 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellmart.functions import ColumnOrName, bands, named
+from cellmart.functions import ColumnOrName, named
 from cellmart.operators.joins import join_null_safe
 from cellmart.operators.ranking import with_rank
-from cellmart.plans.insights import rate_pct, relative_to
+from cellmart.plans.insights import rate_pct
 from cellmart.session import materialize
 
 CHURN_FACTORS = ("internet_service", "contract_type", "tenure_segment", "payment_method", "revenue_segment")
@@ -143,32 +143,3 @@ def projected_value(customers: DataFrame, horizon_months: int, monthly_discount:
         "expected_months",
         *named(future_value=future_value, projected_clv=F.col("clv") + future_value),
     )
-
-
-def churn_by_network_experience(customers: DataFrame, sessions: DataFrame, homes: DataFrame) -> DataFrame:
-    """Do customers leave more often where the network serves them badly?
-
-    Sessions name no customer, so ``homes`` must give each ``customer_id`` one ``location`` and
-    ``carrier``. A customer's experience is that of all sessions there: 'excellent', 'acceptable' or
-    'poor' by their drop rate, or 'unknown' if there are none. The result has one row per experience,
-    with its churn rate relative to that of 'excellent'.
-    """
-    service = ["location", "carrier"]
-    measures = named(
-        drop_rate_pct=rate_pct("dropped_connection"),
-        latency_ms=F.avg("latency_ms"),
-        download_mbps=F.avg("download_mbps"),
-    )
-    quality = materialize(sessions.groupBy(*service).agg(*measures), "service-quality")
-    served = customers.join(homes, "customer_id", "left").join(quality, service, "left")
-    groups = served.groupBy(bands.drop_rate_grade("drop_rate_pct").alias("experience")).agg(
-        *named(
-            customers=F.count("*"),
-            churned=F.count_if("churn"),
-            churn_rate_pct=rate_pct("churn"),
-            avg_drop_rate_pct=F.avg("drop_rate_pct"),
-            avg_latency_ms=F.avg("latency_ms"),
-            avg_download_mbps=F.avg("download_mbps"),
-        )
-    )
-    return groups.withColumn("churn_vs_excellent", relative_to("churn_rate_pct", F.col("experience") == "excellent"))

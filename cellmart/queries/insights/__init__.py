@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cellmart.plans import models, silver
-from cellmart.plans.insights import coverage, customers, network, retention
-from cellmart.queries.exports import Exports
+from cellmart.plans.insights import coverage, customers, network, retention, service_levels
+from cellmart.queries.exports import REPORT_DAY, Exports
 
 TRAINING_CUTOFF = datetime(2025, 5, 22, tzinfo=UTC)
 
@@ -136,3 +136,20 @@ def churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_risk_model(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
     """The probability of a drop for each session from the cutoff on, learnt from those before it."""
     return models.drop_probabilities(Exports(spark, data_dir).sessions, cutoff)
+
+
+def customer_network_experience(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
+    """Churn by how well the network serves each customer's registered home."""
+    exports = Exports(spark, data_dir)
+    return service_levels.churn_by_network_experience(exports.customers, exports.sessions, exports.homes, as_of)
+
+
+def fiber_sla_tracking(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = REPORT_DAY,
+    min_sessions: int = service_levels.MIN_SESSIONS_PER_DAY,
+) -> DataFrame:
+    """Each active fiber customer's days against the 5% drop benchmark, and whether a quality alert is due."""
+    exports = Exports(spark, data_dir)
+    return service_levels.fiber_service_levels(exports.customers, exports.sessions, exports.homes, as_of, min_sessions)

@@ -1,10 +1,9 @@
 -- uses: silver_customer, silver_network_performance
-WITH served AS (
-    SELECT *, row_number() OVER (ORDER BY location, carrier NULLS FIRST) AS slot
-    FROM (SELECT DISTINCT location, carrier FROM cell_sites)
-), dealt AS (
-    SELECT churn, ('0x' || md5(customer_id)[:8])::BIGINT % greatest((SELECT count(*) FROM served), 1) + 1 AS slot
-    FROM silver_customer
+WITH homes AS (
+    SELECT trim(customer_id, ' ') AS customer_id, location, carrier
+    FROM subscriber_homes
+    WHERE valid_from <= DATE '2025-05-28'
+    QUALIFY row_number() OVER (PARTITION BY trim(customer_id, ' ') ORDER BY valid_from DESC, home_id DESC) = 1
 ), service AS (
     SELECT location, carrier, 100 * count(*) FILTER (dropped_connection) / count(*) AS drop_rate_pct,
         avg(latency_ms) AS latency_ms, avg(download_mbps) AS download_mbps
@@ -17,7 +16,7 @@ WITH served AS (
         count(*) AS customers, count(*) FILTER (churn) AS churned, 100 * churned / customers AS churn_rate_pct,
         avg(drop_rate_pct) AS avg_drop_rate_pct, avg(latency_ms) AS avg_latency_ms,
         avg(download_mbps) AS avg_download_mbps
-    FROM dealt LEFT JOIN served USING (slot) LEFT JOIN service USING (location, carrier)
+    FROM silver_customer LEFT JOIN homes USING (customer_id) LEFT JOIN service USING (location, carrier)
     GROUP BY experience
 )
 SELECT *,

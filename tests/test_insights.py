@@ -7,9 +7,10 @@ from datetime import date
 import pytest
 
 from cellmart.plans import silver
-from cellmart.plans.insights import coverage, customers, network, retention
+from cellmart.plans.insights import coverage, customers, network, retention, service_levels
+from cellmart.sources.feeds import SUBSCRIBER_HOMES
 from tests.support.compare import rows_of, values_of
-from tests.support.rows import frame, minutes, reading, session, subscriber
+from tests.support.rows import frame, home, minutes, reading, session, subscriber
 
 
 @pytest.fixture
@@ -123,14 +124,43 @@ def test_churn_by_the_network_experience_at_home(spark, cleaned):
     sessions += [session(minutes(n), location="shaky", dropped_connection=str(n == 0)) for n in range(4)]
     people = [("calm", "Yes"), *[("calm", "No")] * 3, ("shaky", "Yes"), ("shaky", "No"), ("unserved", "No")]
     accounts = [subscriber(str(n), churn=churn) for n, (_, churn) in enumerate(people)] + [subscriber("homeless")]
-    homes = spark.createDataFrame(
-        [(str(n), place, "Aircall") for n, (place, _) in enumerate(people)], ["customer_id", "location", "carrier"]
-    )
-    compared = customers.churn_by_network_experience(
-        cleaned(silver.CUSTOMERS, accounts), cleaned(silver.SESSIONS, sessions), homes
+    homes = [home(n, f" {n}", date(2025, 5, 28), place) for n, (place, _) in enumerate(people)]
+    homes += [home(20, "0", date(2020, 1, 1), "shaky"), home(21, "1", date(2025, 5, 29), "shaky")]
+    compared = service_levels.churn_by_network_experience(
+        cleaned(silver.CUSTOMERS, accounts),
+        cleaned(silver.SESSIONS, sessions),
+        frame(spark, SUBSCRIBER_HOMES, homes),
+        date(2025, 5, 28),
     )
     assert values_of(compared, "experience", "customers", "churn_rate_pct", "churn_vs_excellent") == [
         ("excellent", 4, 25.0, 1.0),
         ("poor", 2, 50.0, 2.0),
         ("unknown", 2, 0.0, 0.0),
     ]
+
+
+def test_fiber_service_levels_follow_moves_and_skip_days_with_few_sessions(spark, cleaned):
+    # Per place and day of May: the sessions, of which the first is dropped. One of 20 is just no breach.
+    counts = {"old": {22: 5, 23: 4, 24: 5, 25: 19, 26: 20}, "new": {25: 20, 26: 5, 27: 20, 29: 5}}
+    sessions = [
+        session(minutes((day - 28) * 24 * 60 + n), location=place, dropped_connection=str(n == 0))
+        for place, days in counts.items()
+        for day, count in days.items()
+        for n in range(count)
+    ]
+    accounts = [subscriber(name, internet_service="Fiber optic") for name in ("mover", "vanisher", "homeless")]
+    accounts += [subscriber("copper"), subscriber("gone", internet_service="Fiber optic", churn="Yes")]
+    homes = [home(n, name, date(2020, 1, 1), "old") for n, name in enumerate(["mover ", "vanisher", "copper", "gone"])]
+    homes += [home(8, "mover", date(2025, 5, 26), "mistake"), home(9, "mover", date(2025, 5, 26), "new")]
+    homes += [home(10, "vanisher", date(2025, 5, 25), "old", carrier=None)]
+    tracked = service_levels.fiber_service_levels(
+        cleaned(silver.CUSTOMERS, accounts),
+        cleaned(silver.SESSIONS, sessions),
+        frame(spark, SUBSCRIBER_HOMES, homes),
+        date(2025, 5, 28),
+    )
+    assert values_of(tracked, *tracked.columns) == [
+        ("homeless", 0, 0, None, 0, False),
+        ("mover", 5, 4, 20.0, 3, False),
+        ("vanisher", 2, 2, 0.0, 1, True),
+    ]
