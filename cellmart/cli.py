@@ -6,23 +6,27 @@ The exit status is 1 if a quality gate closes or a job fails, and 2 if an argume
 from __future__ import annotations
 
 import argparse
+import functools
 import logging
+import sys
 import time
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
 from typing import Any
 from urllib.parse import unquote
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cellmart.jobs import customers, dashboards, incremental, layers, layout, quality, refresh, reports, star, tables
+from cellmart.jobs.serving import LATENCY_BY_LOCATION, GoldService
 from cellmart.plans import bronze
 from cellmart.plans import quality as quality_plans
 from cellmart.plans.insights.customers import HORIZON_MONTHS, MONTHLY_DISCOUNT, TARGET_PERCENT
-from cellmart.session import build_session, side_by_side
+from cellmart.session import build_session, scratch_space, side_by_side
 from cellmart.sources import csv_files, feeds
-from cellmart.sources.folders import Folder
+from cellmart.sources.folders import BATCH_BYTES, Folder
 from cellmart.sources.table import MissingVersionError
 from cellmart.sources.warehouse import DEFAULT_DATABASE, Warehouse
 from cellmart.streaming import (
@@ -53,12 +57,15 @@ TABLES = {
         *map(layers.quarantine_of, tables.LANES),
         layers.AUDITED_READINGS,
         quality.QUALITY_LOG,
+        layout.RETIRED_FILES,
+        tables.HOMES,
         *(table.spec for table in (*star.DIMENSIONS, *star.FACTS)),
         *(data_set.spec for data_set in dashboards.DATA_SETS),
         *(entry.spec for entry in reports.REPORTS),
         unique.UNIQUE_EVENTS,
         hourly.HOURLY_KPIS,
         hourly.COUNTED_EVENTS,
+        alerts.COUNTED_EVENTS,
         alerts.DROP_WINDOWS,
         alerts.DROP_ALERTS,
         unified.ALL_SESSIONS,
@@ -107,14 +114,22 @@ def _target_bytes(options: Options) -> int:
 
 
 _RAW = _argument("--raw", required=True, help="folder with <feed>.csv or <feed>/ for each of the three feeds")
-_MULTILINE = _argument("--multiline", action="store_true", help="quoted values may contain line breaks")
+_MULTILINE = _argument(
+    "--multiline",
+    nargs="+",
+    default=(),
+    choices=[lane.cleaning.feed.name for lane in tables.LANES],
+    help="the feeds whose quoted values may contain line breaks; each of their files is read by a single task",
+)
 _CSV = _argument("--csv", required=True, help="a CSV file or a folder of them")
+_AS_OF = _argument("--as-of", type=date.fromisoformat, help="the day from which to look back; default today")
 _TABLE = _argument("table", choices=TABLES, metavar="TABLE")
 _STREAMING = (
     _argument("--inbox", required=True, help="folder in which the feed's files land"),
     _argument("--every", help="interval between batches, such as '10 seconds'"),
     _argument("--drain", action="store_true", help="take in what has arrived and stop, instead of running on"),
 )
+_BATCH = _argument("--batch-mb", type=float, default=BATCH_BYTES / 2**20, help="input per batch; default %(default)d")
 
 
 @_command(_RAW, _MULTILINE, _argument("--restart", action="store_true", help="do not resume a stopped refresh"))
@@ -131,11 +146,8 @@ def full_refresh(warehouse: Warehouse, options: Options) -> None:
 def land(warehouse: Warehouse, options: Options) -> None:
     """Replace the bronze tables with the three CSV feeds."""
     raw, batch_id = Folder(warehouse.spark, options.raw), bronze.new_batch_id()
-    side_by_side(
-        warehouse.spark,
-        lambda lane: layers.land(warehouse, lane, refresh.feed_path(raw, lane), batch_id, options.multiline),
-        tables.LANES,
-    )
+    land_feed = functools.partial(refresh.land_feed, warehouse, raw, batch_id=batch_id, multiline=options.multiline)
+    side_by_side(warehouse.spark, land_feed, tables.LANES)
 
 
 @_command(_CSV)
@@ -200,16 +212,30 @@ def append_scored(warehouse: Warehouse, options: Options) -> None:
 
 @_command(_argument("--exports", required=True, help="folder with subscriber_updates.parquet"))
 def merge_customers(warehouse: Warehouse, options: Options) -> None:
-    """Merge each new batch of account changes into the customer table, and print its history."""
+    """Merge each new or grown batch of account changes into the customer table, and print its history."""
     customers.merge_by_batch(warehouse, feeds.SUBSCRIBER_UPDATES.read_parquet(warehouse.spark, options.exports))
     _print(customers.history(warehouse), options)
 
 
 @_command(_argument("--exports", required=True, help="folder with subscriber_snapshots, cell_sites and device_catalog"))
 def load_star(warehouse: Warehouse, options: Options) -> None:
-    """Load the star schema from silver and three Parquet exports, and print its dangling keys."""
-    star.load(warehouse, star.StoredSources(warehouse, options.exports))
-    _print(star.dangling_keys(warehouse), options)
+    """Load the star schema from silver and three Parquet exports, validate it, and print what it holds."""
+    _print(star.refresh(warehouse, star.StoredSources(warehouse, options.exports)), options)
+
+
+@_command(_CSV, _argument("--exports", required=True, help="folder with cell_sites and device_catalog"))
+def merge_star(warehouse: Warehouse, options: Options) -> None:
+    """Merge a delivery of sessions into the star schema, and print the session facts' dangling keys."""
+    spark, inventories = warehouse.spark, (feeds.CELL_SITES, feeds.DEVICE_CATALOG)
+    delivery = _delivered_sessions(warehouse, options.csv)
+    star.load_delivery(warehouse, delivery, *(feed.read_parquet(spark, options.exports) for feed in inventories))
+    _print(star.dangling_keys(warehouse, [star.FACT_NETWORK_PERFORMANCE]), options)
+
+
+@_command(_argument("--exports", required=True, help="folder with subscriber_homes.parquet"))
+def land_homes(warehouse: Warehouse, options: Options) -> None:
+    """Replace the register of service addresses, by which reports link customers to sessions."""
+    warehouse.publish(tables.HOMES, feeds.SUBSCRIBER_HOMES.read_parquet(warehouse.spark, options.exports))
 
 
 @_command()
@@ -218,7 +244,7 @@ def load_unified(warehouse: Warehouse, options: Options) -> None:
     unified.load_batch(warehouse, warehouse.read(tables.SESSIONS.silver))
 
 
-@_command(_argument("--as-of", type=date.fromisoformat, help="day from which recent days count back; default today"))
+@_command(_AS_OF)
 def refresh_dashboards(warehouse: Warehouse, options: Options) -> None:
     """Publish all dashboard data sets from the gold tables."""
     _print(dashboards.refresh(warehouse, options.as_of or datetime.now(UTC).date()), options)
@@ -231,11 +257,13 @@ def refresh_dashboards(warehouse: Warehouse, options: Options) -> None:
     _argument("--monthly-discount", type=float, default=MONTHLY_DISCOUNT),
     _argument("--cutoff", type=_moment, help="learn drops before this time and score the rest; default a week ago"),
     _argument("--year", type=int, help="the year of the daily latencies; default this one"),
+    _AS_OF,
 )
 def report(warehouse: Warehouse, options: Options) -> None:
     """Compute, store and print insights, models or star reports."""
     now = datetime.now(UTC)
-    given = vars(options) | {"cutoff": options.cutoff or now - timedelta(weeks=1), "year": options.year or now.year}
+    defaults = {"cutoff": now - timedelta(weeks=1), "year": now.year, "as_of": now.date()}
+    given = defaults | {name: value for name, value in vars(options).items() if value is not None}
 
     def publish(entry: reports.Report) -> DataFrame:
         return entry.publish(warehouse, **{name: given[name] for name in entry.settings}).rows()
@@ -299,40 +327,63 @@ def show(warehouse: Warehouse, options: Options) -> None:
     _print((table.snapshot_at(options.at) if options.at else table.snapshot(options.version)).rows(), options)
 
 
+def _register_all(warehouse: Warehouse) -> None:
+    stored = filter(None, (warehouse.table(spec).latest() for spec in TABLES.values()))
+    side_by_side(warehouse.spark, warehouse.register, stored)
+
+
 @_command(_argument("statement"))
 def sql(warehouse: Warehouse, options: Options) -> None:
     """Register the current version of every stored table, and run a statement in their database."""
-    stored = filter(None, (warehouse.table(spec).latest() for spec in TABLES.values()))
-    side_by_side(warehouse.spark, warehouse.register, stored)
+    _register_all(warehouse)
     warehouse.spark.catalog.setCurrentDatabase(warehouse.database)
     _print(warehouse.spark.sql(options.statement), options)
 
 
+@_command()
+def serve(warehouse: Warehouse, options: Options) -> None:
+    """Answer one SQL request per line of standard input, with the two hot gold tables kept in memory."""
+    _register_all(warehouse)
+    with GoldService(warehouse) as service:
+        cold = service.seconds_for(LATENCY_BY_LOCATION)
+        service.keep_in_memory()
+        log.info("latency per location: %.3f s cold, %.3f s hot", cold, service.seconds_for(LATENCY_BY_LOCATION))
+        for request in filter(str.strip, sys.stdin):
+            try:
+                _print(service.sql(request), options)
+            except PySparkException as failure:
+                log.error("%s", failure)
+
+
+def _watched(feed: feeds.Feed, warehouse: Warehouse, options: Options) -> DataFrame:
+    return feed.watch_parquet(warehouse.spark, options.inbox, int(options.batch_mb * 2**20))
+
+
 def _pace(options: Options, default: str) -> str | None:
     return UNTIL_DRAINED if options.drain else options.every or default
 
 
-@_command(*_STREAMING)
+@_command(*_STREAMING, _BATCH)
 def stream_hops(warehouse: Warehouse, options: Options) -> None:
     """Stream live events to bronze and on to silver, and print the progress of both at the end."""
-    events = feeds.NETWORK_EVENTS.watch_parquet(warehouse.spark, options.inbox)
-    both = hops.start(warehouse, events, _pace(options, LANDING_PACE), _pace(options, PROCESSING_PACE))
-    progress = Progress(warehouse, both)
-    _wait_for(both, progress.poll)
-    _print(progress.report(), options)
+    events = _watched(feeds.NETWORK_EVENTS, warehouse, options)
+    with Progress(warehouse) as progress:
+        both = hops.start(warehouse, events, _pace(options, LANDING_PACE), _pace(options, PROCESSING_PACE))
+        _wait_for(progress.watch(both))
+        _print(progress.report(), options)
 
 
-@_command(_argument("job", choices=EVENT_STREAMS), *_STREAMING)
+@_command(_argument("job", choices=EVENT_STREAMS), *_STREAMING, _BATCH)
 def stream_events(warehouse: Warehouse, options: Options) -> None:
     """Run one of the other jobs on live events."""
-    events = feeds.NETWORK_EVENTS.watch_parquet(warehouse.spark, options.inbox)
+    events = _watched(feeds.NETWORK_EVENTS, warehouse, options)
     _wait_for([EVENT_STREAMS[options.job](warehouse, events, every=_pace(options, PROCESSING_PACE))])
 
 
-@_command(*_STREAMING)
+@_command(*_STREAMING, _BATCH)
 def stream_preview(warehouse: Warehouse, options: Options) -> None:
     """Print a few rows of each batch of live events."""
-    events = feeds.NETWORK_EVENTS.watch_parquet(warehouse.spark, options.inbox)
+    events = _watched(feeds.NETWORK_EVENTS, warehouse, options)
     _wait_for([hops.start_preview(events, _pace(options, LANDING_PACE))])
 
 
@@ -342,18 +393,17 @@ def stream_csv(warehouse: Warehouse, options: Options) -> None:
     _wait_for([hops.start_csv_landing(warehouse, options.inbox, _pace(options, LANDING_PACE))])
 
 
-@_command(*_STREAMING)
+@_command(*_STREAMING, _BATCH)
 def stream_accounts(warehouse: Warehouse, options: Options) -> None:
     """Merge live account changes into the customer table."""
-    updates = feeds.SUBSCRIBER_UPDATES.watch_parquet(warehouse.spark, options.inbox)
-    _wait_for([accounts.start(warehouse, updates, _pace(options, PROCESSING_PACE))])
+    updates = _watched(feeds.SUBSCRIBER_UPDATES, warehouse, options)
+    _wait_for([accounts.start(warehouse, updates, _pace(options, accounts.MERGING_PACE))])
 
 
-def _wait_for(streams: Sequence[StreamingQuery], on_tick: Callable[[], None] = lambda: None) -> None:
+def _wait_for(streams: Sequence[StreamingQuery]) -> None:
     """Wait until all streams have ended, one has failed or the user interrupts; then stop them all."""
     try:
         while any(running.isActive for running in streams) and not any(running.exception() for running in streams):
-            on_tick()
             time.sleep(0.5)
     except KeyboardInterrupt:
         log.info("stopping")
@@ -396,7 +446,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     folders = {layer: getattr(options, f"{layer}_folder") for layer in _MOVABLE_LAYERS}
     root = options.root or unquote(spark.catalog.getDatabase(options.database).locationUri)
     try:
-        options.run(Warehouse(spark, root, options.database, folders), options)
+        with scratch_space(spark):
+            options.run(Warehouse(spark, root, options.database, folders), options)
     except quality.GateClosedError as closed:
         log.error("%s", closed)
         return 1

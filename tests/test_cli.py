@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 from datetime import date
 
 import pytest
@@ -12,7 +13,7 @@ from cellmart.sources import feeds
 from cellmart.streaming import hops
 from tests.support.compare import values_of
 from tests.support.deliveries import deliver
-from tests.support.rows import event, minutes, reading, session, subscriber, update, write_csv, write_parquet
+from tests.support.rows import event, home, minutes, reading, session, subscriber, update, write_csv, write_parquet
 
 
 @pytest.fixture
@@ -45,7 +46,7 @@ def test_a_missing_table_or_warehouse_is_named(run, spark, caplog):
     assert "no database nowhere" in caplog.text
 
 
-def test_a_day_of_batch_jobs(run, warehouse, tmp_path):
+def test_a_day_of_batch_jobs(run, warehouse, tmp_path, monkeypatch):
     run("land", "--raw", deliver(tmp_path, [session()]))
     for step in ("clean", "quarantine", "check", "aggregate"):
         run(step)
@@ -62,6 +63,7 @@ def test_a_day_of_batch_jobs(run, warehouse, tmp_path):
     exports = {
         feeds.SUBSCRIBER_UPDATES: [update(1, "A", monthly_charges=12.34)],
         feeds.SUBSCRIBER_SNAPSHOTS: [subscriber("A", snapshot_date=date(2025, month, 28)) for month in (3, 4)],
+        feeds.SUBSCRIBER_HOMES: [home(1, "A", date(2025, 1, 1), "Northgate")],
         feeds.CELL_SITES: [],
         feeds.DEVICE_CATALOG: [],
     }
@@ -70,7 +72,9 @@ def test_a_day_of_batch_jobs(run, warehouse, tmp_path):
     assert "MERGE" in run("merge-customers", "--exports", tmp_path)
     assert "12.34" in run("look-up", "A", "nobody")
     assert "12.34" not in run("show", "silver_customer", "--version", 0)
-    run("load-star", "--exports", tmp_path)
+    run("land-homes", "--exports", tmp_path)
+    assert "One row per data session" in run("load-star", "--exports", tmp_path)
+    run("merge-star", "--csv", tmp_path / "late.csv", "--exports", tmp_path)
     assert warehouse.read(star.FACT_NETWORK_PERFORMANCE.spec).count() == 5
     run("report", *cli.REPORTS, "--year", 2025, "--percent", 50, "--cutoff", "2025-05-28T12:30")
     sizes = {"star_daily_latency": 2, "retention_targets": 2, "drop_risk_model": 2, "kpi_monthly_churn": 1}
@@ -86,6 +90,12 @@ def test_a_day_of_batch_jobs(run, warehouse, tmp_path):
     assert "network_health_score" in run("analyze", "gold_network_kpis")
     assert "kpi_network_summary" in run("refresh-dashboards", "--as-of", "2025-05-28")
     assert "5 sessions" in run("sql", "SELECT total_sessions || ' sessions' FROM kpi_network_summary")
+    assert "A hash of the model" in run("sql", "DESCRIBE EXTENDED dim_device")
+
+    request = "SELECT sum(total_sessions) || ' sessions' FROM gold_network_kpis"
+    monkeypatch.setattr("sys.stdin", io.StringIO(f"no SQL at all\n\nEXPLAIN {request}\n{request}\n"))
+    answers = run("serve")
+    assert "InMemoryRelation" in answers and "5 sessions" in answers
 
 
 def test_every_stream_can_be_drained(run, warehouse, tmp_path):
