@@ -130,9 +130,10 @@ def remove_near_duplicates(
     text: str = "text",
 ) -> DataFrame:
     """The documents that :func:`find_near_duplicates` keeps, with all their columns; a repeated id stays once."""
-    groups = find_near_duplicates(documents, resemblance, id_column, text)
-    surplus = materialize(groups.where(~F.col("kept")).select(id_column).distinct(), "surplus-ids")
-    times_kept = groups.where("kept").groupBy(id_column).agg(F.count("*").alias("n_rows"))
-    repeated = materialize(times_kept.where(F.col("n_rows") > 1).select(id_column), "repeated-ids")
+    with scratch_space(documents.sparkSession) as keep:
+        groups = find_near_duplicates(documents, resemblance, id_column, text)
+        surplus = keep(groups.where(~F.col("kept")).select(id_column).distinct(), "surplus-ids")
+        times_kept = groups.where("kept").groupBy(id_column).agg(F.count("*").alias("n_rows"))
+        repeated = keep(times_kept.where(F.col("n_rows") > 1).select(id_column), "repeated-ids")
     once = documents.join(surplus.unionByName(repeated), id_column, "left_anti")
     return once.unionByName(documents.join(repeated, id_column, "left_semi").dropDuplicates([id_column]))

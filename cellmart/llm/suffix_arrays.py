@@ -23,7 +23,7 @@ _NO_WORD = -1
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
     """The start of every suffix in sorted order. Symbols are not negative, and the last occurs only once.
 
-    This is prefix doubling in which a round sorts only the suffixes that still tie (Larsson and Sadakane).
+    This is prefix doubling in which a pass sorts only the suffixes that still tie (Larsson and Sadakane).
     """
     count = len(symbols)
     order, ranks = np.arange(count), np.empty(count, np.int64)

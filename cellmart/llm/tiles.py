@@ -65,10 +65,9 @@ def compare_groups(
     cut = salted_join(members.drop("load"), sizes.drop("count"), "group", "id", counts=sizes)
     cut = cut.withColumn("piece", F.pmod(F.xxhash64("id"), "pieces")).drop("pieces")
 
-    tiles = meetings
+    tiles, filled = meetings, materialize(cut.select("group", "piece").distinct(), "pieces")
     for side in ("left", "right"):
-        numbers = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))
-        tiles = tiles.join(sizes.select(F.col("group").alias(side), numbers.alias(f"{side}_piece")), side)
+        tiles = tiles.join(filled.toDF(side, f"{side}_piece"), side)
     tiles = tiles.where((F.col("left") != F.col("right")) | (F.col("left_piece") <= F.col("right_piece")))
     left, right = (F.struct(*named(group=side, piece=f"{side}_piece")) for side in ("left", "right"))
     sides = F.posexplode(F.array_distinct(F.array(left, right))).alias("side", "seat")
