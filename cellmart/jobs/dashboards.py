@@ -1,9 +1,9 @@
-"""Publishing the dashboards' data sets, and serving repeated requests from memory."""
+"""Publishing the dashboards' data sets, and serving one day's figures from its own files."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from contextlib import AbstractContextManager, ExitStack
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import date
 
@@ -101,16 +101,6 @@ def refresh(warehouse: Warehouse, as_of: date) -> DataFrame:
     return publish(warehouse, gold, as_of)
 
 
-def gold_in_memory(warehouse: Warehouse, mart: Mart) -> AbstractContextManager[DataFrame]:
-    """Within the block, every request that reads the current version of a gold table is served from memory."""
-    return kept_in_memory(warehouse.read(mart.gold))
-
-
-def latency_by_location(warehouse: Warehouse) -> DataFrame:
-    """All-time mean latency per location, from the stored hourly KPIs."""
-    return network.latency_by_location(warehouse.read(NETWORK_KPIS.gold))
-
-
 def latency_on_day(warehouse: Warehouse, day: date, network_type: str) -> DataFrame:
     """Mean latency per location for one date and network type. No file of another partition is read."""
     stored = warehouse.table(NETWORK_KPIS.gold).snapshot()

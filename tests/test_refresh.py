@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellmart.jobs import dashboards, layers, quality, refresh, tables
+from cellmart.jobs.serving import LATENCY_BY_LOCATION, GoldService
 from cellmart.operators import checks
 from cellmart.plans.quality import trend
 from cellmart.sources.feeds import NETWORK_SESSIONS
@@ -125,12 +126,18 @@ def test_dashboards_are_replaced_and_one_day_is_served_from_its_own_files(wareho
 def test_repeated_requests_are_served_from_memory_until_it_is_released(warehouse):
     layers.clean(warehouse, tables.SESSIONS, frame(warehouse.spark, NETWORK_SESSIONS, [session()]))
     layers.aggregate(warehouse, tables.NETWORK_KPIS)
-    cold = rows_of(dashboards.latency_by_location(warehouse))
-    with dashboards.gold_in_memory(warehouse, tables.NETWORK_KPIS):
+    with GoldService(warehouse, [tables.NETWORK_KPIS.gold]) as service:
+        cold = rows_of(service.sql(LATENCY_BY_LOCATION))
+        service.keep_in_memory()
         for _ in range(2):
-            assert "InMemoryRelation" in plan_of(dashboards.latency_by_location(warehouse))
-            assert rows_of(dashboards.latency_by_location(warehouse)) == cold
-    assert "InMemoryRelation" not in plan_of(dashboards.latency_by_location(warehouse))
+            assert "InMemoryRelation" in plan_of(service.sql(LATENCY_BY_LOCATION))
+            assert rows_of(service.sql(LATENCY_BY_LOCATION)) == cold
+
+        layers.clean(warehouse, tables.SESSIONS, frame(warehouse.spark, NETWORK_SESSIONS, [session(latency_ms=7.0)]))
+        layers.aggregate(warehouse, tables.NETWORK_KPIS)
+        assert values_of(service.sql(LATENCY_BY_LOCATION), "avg_latency_ms") == [7.0]
+        assert "InMemoryRelation" in plan_of(service.sql(LATENCY_BY_LOCATION))
+    assert "InMemoryRelation" not in plan_of(service.sql(LATENCY_BY_LOCATION))
 
 
 def test_the_log_gains_columns_and_shows_what_got_worse(warehouse, monkeypatch):
