@@ -7,8 +7,8 @@ instead turned into whole millionths ("fixed" values), which doubles add without
 A sum over rows keeps its whole units apart from the millionths left over and is rounded by its
 remainder, so it stays exact for as long as a double can hold its whole units.
 
-Nothing is cut off and nothing raises. A value with more than six decimals keeps ordinary double
-precision, and one too large to have decimals stays as it is.
+Nothing is cut off and nothing raises. A value with more than six decimals, or too large for a double
+to tell its millionths apart, enters a sum with ordinary double precision.
 """
 
 from __future__ import annotations
@@ -28,9 +28,8 @@ ONE = 10.0**PLACES
 
 _NEXT_AFTER_ONE = 1.0 + sys.float_info.epsilon
 
-# From here on a double cannot tell millionths apart. Such rare values take the slow way through a decimal.
+# From here on a double cannot tell millionths apart. Such rare values are rounded the slow way, as decimals.
 _LARGE = 2.0**32
-_LARGEST_WHOLE = 2.0**53
 
 
 def fixed(value: ColumnOrName) -> Column:
@@ -41,11 +40,15 @@ def fixed(value: ColumnOrName) -> Column:
     return F.when(whole / ONE == value, whole).otherwise(scaled)
 
 
+def _nearest(steps: Column) -> Column:
+    # rint sends halves to the even neighbour; moving out by the last bit sends them away from zero.
+    return F.rint(steps * _NEXT_AFTER_ONE)
+
+
 def _round_steps(steps: Column, places: int) -> Column:
     """Round a count of 10**-places steps to a whole count, and return the number it stands for."""
-    # rint sends halves to the even neighbour; moving out by the last bit sends them away from zero.
     # Adding 0.0 turns a negative zero into zero.
-    return F.rint(steps * _NEXT_AFTER_ONE) / 10.0**places + 0.0
+    return _nearest(steps) / 10.0**places + 0.0
 
 
 def quotient(fixed_value: Column, divisor: Column | float = 1, places: int = 2) -> Column:
@@ -61,13 +64,9 @@ def rounded(value: ColumnOrName, places: int = 2) -> Column:
 def product(count: ColumnOrName, *amounts: ColumnOrName, per: Column | int = 1) -> Column:
     """A count times amounts of two decimals, over a whole number, to two places. Slow: meant for summary rows."""
     count, amounts, per = as_column(count), [*map(as_column, amounts)], F.lit(per)
-    in_cents = ((amount.try_cast("decimal(30, 2)") * 100).cast("decimal(32, 0)") for amount in amounts)
-    numerator = functools.reduce(F.try_multiply, in_cents, count.cast("decimal(19, 0)"))
-    denominator = per.cast("long") * 100 ** (len(amounts) - 1)
-    remainder = F.try_mod(numerator, denominator)
-    away = F.when(2 * F.abs(remainder) >= denominator, F.signum(remainder)).otherwise(0.0)
-    cents = F.try_divide(numerator - remainder, denominator).cast("double") + away
-    return F.coalesce(cents / 100, F.try_divide(functools.reduce(operator.mul, amounts, count), per))
+    decimals = (amount.try_cast("decimal(17, 2)") for amount in amounts)
+    exactly = F.round(F.try_divide(functools.reduce(F.try_multiply, decimals, count.cast("decimal(19, 0)")), per), 2)
+    return F.coalesce(exactly.cast("double"), F.try_divide(functools.reduce(operator.mul, amounts, count), per))
 
 
 def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
@@ -90,9 +89,8 @@ class Sum(NamedTuple):
     def of(cls, value: ColumnOrName) -> Sum:
         """Aggregate: the sum of the non-null values."""
         value, units = as_column(value), F.rint(value)
-        as_decimals = (value.try_cast("decimal(22, 6)") - units.try_cast("decimal(22, 6)")) * 10**PLACES
-        of_large = F.coalesce(as_decimals.cast("double"), F.lit(0.0))
-        return cls(F.sum(units), F.sum(F.when(F.abs(value) >= _LARGE, of_large).otherwise(fixed(value) - units * ONE)))
+        rest = (value - units) * ONE
+        return cls(F.sum(units), F.sum(F.when(F.rint(value * ONE) / ONE == value, F.rint(rest)).otherwise(rest)))
 
     @classmethod
     def stored(cls, name: str) -> Sum:
@@ -104,15 +102,19 @@ class Sum(NamedTuple):
         """Aggregate: the sum of the sums that :func:`partial_sums` left in the rows."""
         return cls(*map(F.sum, part_names(name)))
 
-    def over(self, count: Column | int, places: int = 2) -> Column:
-        """The sum divided by a count and rounded; null if the count is 0."""
+    def total(self) -> Column:
+        """The sum, to two places."""
+        carry = F.nanvl(F.rint(self.millionths / ONE), F.lit(0.0))
+        return Sum(self.units + carry, self.millionths - carry * ONE).mean(1)
+
+    def mean(self, count: Column | int, places: int = 2) -> Column:
+        """The rounded mean, given how many values were summed; null if none were."""
         count, per_unit = F.lit(count), 10.0**places
-        whole = F.rint(F.try_divide(self.units, count))
+        roughly = F.rint(F.try_divide(self.units, count))
+        # One unit nearer to zero than that, so that what remains has the sign of the result.
+        whole = roughly - F.signum(roughly)
         steps = F.try_divide((self.units - whole * count) * ONE + self.millionths, count * (ONE / per_unit))
-        outwards = F.signum(whole * per_unit + steps)
-        nearest = (whole * per_unit + outwards * F.floor(outwards * steps + 0.5)) / per_unit + 0.0
-        too_large_for_steps = F.abs(whole) >= _LARGEST_WHOLE / per_unit
-        return F.when(too_large_for_steps, F.try_divide(self.units + self.millionths / ONE, count)).otherwise(nearest)
+        return F.nanvl((whole * per_unit + _nearest(steps)) / per_unit + 0.0, roughly)
 
 
 def part_names(*names: str) -> list[str]:
@@ -128,12 +130,12 @@ def partial_sums(*names: str) -> list[Column]:
 
 def mean(value: ColumnOrName, places: int = 2) -> Column:
     """Aggregate: the mean of the non-null values."""
-    return Sum.of(value).over(F.count(value), places)
+    return Sum.of(value).mean(F.count(value), places)
 
 
 def total(value: ColumnOrName) -> Column:
     """Aggregate: the sum of the non-null values, to two places."""
-    return Sum.of(value).over(1)
+    return Sum.of(value).total()
 
 
 def deviation(value: ColumnOrName) -> Column:

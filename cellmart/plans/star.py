@@ -173,8 +173,8 @@ def _session_sums(facts: DataFrame, *keys: ColumnOrName, **counts: Column) -> Da
 
 def _session_means() -> list[Column]:
     return named(
-        avg_latency_ms=exact.Sum.of_stored("latency_ms").over(F.sum("sessions")),
-        avg_download_mbps=exact.Sum.of_stored("download_mbps").over(F.sum("sessions")),
+        avg_latency_ms=exact.Sum.of_stored("latency_ms").mean(F.sum("sessions")),
+        avg_download_mbps=exact.Sum.of_stored("download_mbps").mean(F.sum("sessions")),
     )
 
 

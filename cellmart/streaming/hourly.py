@@ -57,9 +57,9 @@ def _with_kpis(sums: DataFrame) -> DataFrame:
         {
             "dropped_connection_rate_pct": exact.percent("dropped_connections", sessions),
             "vonr_penetration_pct": exact.percent("_vonr_sessions", sessions),
-            "avg_download_mbps": exact.Sum.stored("download_mbps").over(sessions),
-            "avg_latency_ms": exact.Sum.stored("latency_ms").over(sessions),
-            "total_data_usage_mb": exact.Sum.stored("data_usage_mb").over(1),
+            "avg_download_mbps": exact.Sum.stored("download_mbps").mean(sessions),
+            "avg_latency_ms": exact.Sum.stored("latency_ms").mean(sessions),
+            "total_data_usage_mb": exact.Sum.stored("data_usage_mb").total(),
         }
     )
 
