@@ -17,6 +17,9 @@ _WRITE_COLUMN = "_write_id"
 _VERSION_PROPERTY = "cellmart.version"
 _PARTITIONS_PER_STATEMENT = 500
 
+# Moving a partition never hides it from readers, but takes a statement. More than this are dropped and added instead.
+_MOST_MOVES = 8
+
 # Partition values come from the data. Spark would replace an unescaped ${name} even inside quotes.
 _ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "{": r"\{"})
 
@@ -109,11 +112,13 @@ def _move_partitions(spark: SparkSession, name: str, placed: Mapping[str, str],
             some = clauses[start : start + _PARTITIONS_PER_STATEMENT]
             spark.sql(f"ALTER TABLE {name} {action} {separator.join(some)}")
 
-    alter("DROP", ", ", [partition for partition in placed if partition not in wanted])
-    alter("ADD", " ", [f"{partition} {location}" for partition, location in wanted.items() if partition not in placed])
-    for partition, location in wanted.items():
-        if placed.get(partition, location) != location:
-            spark.sql(f"ALTER TABLE {name} {partition} SET {location}")
+    outdated = [partition for partition, location in placed.items() if wanted.get(partition) != location]
+    missing = [partition for partition, location in wanted.items() if placed.get(partition) != location]
+    moved = set(outdated) & set(missing) if len(outdated) <= _MOST_MOVES else set()
+    for partition in moved:
+        spark.sql(f"ALTER TABLE {name} {partition} SET {wanted[partition]}")
+    alter("DROP", ", ", [partition for partition in outdated if partition not in moved])
+    alter("ADD", " ", [f"{partition} {wanted[partition]}" for partition in missing if partition not in moved])
 
 
 def _drop(spark: SparkSession, name: str) -> None:

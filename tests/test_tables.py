@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellmart import session
+from cellmart.sources import catalog
 from cellmart.sources.feeds import NUMBER
 from cellmart.sources.table import TableSpec
 from cellmart.sources.warehouse import Warehouse
@@ -98,7 +99,9 @@ def test_neither_a_long_label_nor_an_append_changes_the_kind_or_columns_of_the_c
     assert values_of(spark.table(name).where(F.col("kind") == label), "id") == [1, 3]
 
 
-def test_sql_follows_partitions_that_are_added_replaced_and_removed(warehouse, rows):
+@pytest.mark.parametrize("most_moves", [0, 8])
+def test_sql_follows_partitions_that_are_added_replaced_and_removed(warehouse, rows, monkeypatch, most_moves):
+    monkeypatch.setattr(catalog, "_MOST_MOVES", most_moves)
     table = warehouse.table(REPLACED_BY_KIND)
     first = warehouse.publish(REPLACED_BY_KIND, rows(("a", 1), ("b", 2), (None, 3), ("c", 4)))
     table.write(rows(("a", 10), ("d", 50)), "MERGE", instead_of=first.restrict("kind", ["a", "b", None]).folders)
