@@ -26,6 +26,15 @@ from cellmart.session import materialize, scratch_space
 
 _FIVE_WORDS_AT_80_PERCENT = Resemblance()
 
+# As a hash table, this many bytes of ids take an executor about four times as much.
+_BROADCAST_BYTES = 32 << 20
+
+
+def _sent_to_the_texts(ids: DataFrame) -> DataFrame:
+    """A stored table of ids, broadcast if it is small enough. If not, a join with it shuffles the texts instead."""
+    size = sum(F.greatest(F.octet_length(F.col(name).cast("string")), F.lit(8)) for name in ids.columns)
+    return F.broadcast(ids) if (ids.agg(F.sum(size)).first()[0] or 0) <= _BROADCAST_BYTES else ids
+
 
 def _inverted_lists(sketches: DataFrame) -> DataFrame:
     """Rows of ``value``, ``id`` and the list's ``count`` and ``leader``, for every list of at least two documents."""
@@ -74,7 +83,8 @@ def _links(texts: DataFrame, lists: DataFrame, resemblance: Resemblance, texts_p
         return materialize(links, "confirmed")
 
     leaders = materialize(_leaders(lists, texts_per_piece), "leaders")
-    listed = materialize(texts.join(leaders, "id").withColumn("load", load), "listed-texts")
+    listed = texts.join(_sent_to_the_texts(leaders.select("id")), "id").join(leaders, "id")
+    listed = materialize(listed.withColumn("load", load), "listed-texts")
 
     followers = listed.where(F.col("id") != F.col("leader")).withColumn("group", _group("leader", F.lit(False)))
     elected = materialize(followers.select(F.col("leader").alias("id")).distinct(), "elected")
@@ -135,5 +145,6 @@ def remove_near_duplicates(
         surplus = keep(groups.where(~F.col("kept")).select(id_column).distinct(), "surplus-ids")
         times_kept = groups.where("kept").groupBy(id_column).agg(F.count("*").alias("n_rows"))
         repeated = keep(times_kept.where(F.col("n_rows") > 1).select(id_column), "repeated-ids")
-    once = documents.join(surplus.unionByName(repeated), id_column, "left_anti")
-    return once.unionByName(documents.join(repeated, id_column, "left_semi").dropDuplicates([id_column]))
+    once = documents.join(_sent_to_the_texts(surplus.unionByName(repeated)), id_column, "left_anti")
+    several_times = documents.join(_sent_to_the_texts(repeated), id_column, "left_semi")
+    return once.unionByName(several_times.dropDuplicates([id_column]))

@@ -94,7 +94,10 @@ def test_linked_sketches_overlap_as_much_as_the_lists_rely_on():
         assert len(set(one) & set(other)) >= max(one_needs, other_needs)
 
 
-def test_removal_keeps_whole_rows_and_one_of_each_group(spark):
+def test_removal_keeps_whole_rows_and_one_of_each_group_also_without_broadcasts(spark, monkeypatch):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(near_duplicates, "_BROADCAST_BYTES", 0)
     very_long = " ".join(random_words(random.Random(0), 700_000))
     rows = [(1, very_long), (2, very_long + " more"), (3, "again"), (3, "again"), (4, "AGAIN"), (5, None), (6, None)]
     rows += [(None, "again"), (None, "again")]
