@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
@@ -18,6 +18,8 @@ from cellmart.functions import ColumnOrName
 # A block holds at most this much text plus one document. Working arrays take some 20 times as much.
 BLOCK_BYTES = 4 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 BlockFunction = Callable[[pa.Array], Iterable]
 
 
@@ -33,6 +35,10 @@ def map_texts(text: ColumnOrName, prepare: Callable[[], BlockFunction], result_t
 
     The function gives one result per text. It sees null as the empty text, and U+FFFD for invalid UTF-8.
     """
+    # Unless the user has chosen a size, send Python no more at once than it works on: both sides buffer a batch.
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, BLOCK_BYTES)
     spark_type = T.DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
