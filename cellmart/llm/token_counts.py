@@ -1,9 +1,14 @@
-"""Token counts under a unigram vocabulary, by a Viterbi search that never builds the tokens.
+"""Token counts by a Viterbi search that never builds the tokens.
 
 An Aho-Corasick automaton lists the pieces that end at each character. The search carries only the best score
-up to there and the number of pieces behind it. It follows the unigram tokenizers' rules: scores add up in
-double precision; of equal scores the longer last piece wins; a character that is no piece costs 10 more than
-the worst piece, and is spelled in bytes if the vocabulary has them, or else a run of them is one token.
+up to there, the number of pieces behind it and the last of them. It follows the tokenizer's own rules:
+
+- Scores add up in double precision, and of equal scores the longer last piece wins.
+- A character that is no piece costs 10 more than the worst piece. It is spelled in bytes if the vocabulary
+  has them; otherwise a run of such characters is one token.
+- In a unigram vocabulary any piece may follow any other. In one trained by merges, a piece may follow another
+  only if merging their characters gives back the two. Exactly one split of a text has only such neighbours:
+  the one that merging the whole text would give.
 """
 
 from __future__ import annotations
@@ -13,6 +18,7 @@ import math
 import re
 from collections import deque
 from collections.abc import Iterator, Mapping
+from itertools import pairwise
 from pathlib import Path
 
 import ahocorasick
@@ -26,22 +32,37 @@ from cellmart.llm.blocks import BlockFunction, map_texts
 SPACE, _UNKNOWN_PENALTY = "▁", 10.0
 
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-_REMEMBERED_WORDS, _LONGEST_REMEMBERED = 1 << 19, 64
+_REMEMBERED_WORDS, _LONGEST_REMEMBERED, _REMEMBERED_PAIRS = 1 << 19, 64, 1 << 18
 _LARGEST_MODEL_BYTES = 64 << 20
 
 
-class UnigramCounter(dict):
+def _stay_apart(scores: Mapping[str, float], before: str, piece: str) -> bool:
+    """Whether merging two pieces' characters, best score first and leftmost of equals, ends in the second piece."""
+    parts = list(before + piece)
+    while len(parts) > 1:
+        gains = [scores.get(left + right, -math.inf) for left, right in pairwise(parts)]
+        if (best := max(gains)) == -math.inf:
+            break
+        place = gains.index(best)
+        parts[place] += parts.pop(place + 1)
+    return parts[-1] == piece
+
+
+class TokenCounter(dict):
     """Counts the tokens of normalized texts. As a dictionary it remembers the counts of recent words."""
 
-    def __init__(self, scores: Mapping[str, float], byte_fallback: bool):
+    def __init__(self, scores: Mapping[str, float], byte_fallback: bool, trained_by_merges: bool = False):
         super().__init__()
-        self._pieces = ahocorasick.Automaton()
+        self._scores, self._pieces = scores, ahocorasick.Automaton()
         for piece, score in scores.items():
-            self._pieces.add_word(piece, (len(piece), score))
+            self._pieces.add_word(piece, (piece, score))
         self._pieces.make_automaton()
         self._longest_piece = max(map(len, scores))
         self._unknown_score = min(scores.values()) - _UNKNOWN_PENALTY
         self._byte_fallback = byte_fallback
+        self._may_follow = lambda before, piece: True
+        if trained_by_merges:
+            self._may_follow = functools.lru_cache(_REMEMBERED_PAIRS)(functools.partial(_stay_apart, scores))
         # If no token can reach from one word into the next, words can be counted on their own.
         self._word_by_word = SPACE in scores and all(_WORDS.fullmatch(piece) for piece in scores)
 
@@ -58,28 +79,38 @@ class UnigramCounter(dict):
         return tokens
 
     def _search(self, text: str) -> int:
-        # The best splits up to the last few characters: score, tokens, and whether the last token is unknown.
-        splits = deque([(0.0, 0, False)], self._longest_piece)
+        # The best splits up to the last few characters: score, tokens, and the last token.
+        splits, no_split = deque([(0.0, 0, "")], self._longest_piece), (-math.inf, 0, "")
+        known, may_follow = self._scores, self._may_follow
         # Pieces come in the order of their last characters, and the longest first.
-        matches, no_match = self._pieces.iter(text), (-1, (0, 0.0))
-        last, (length, score) = next(matches, no_match)
+        matches, no_match = self._pieces.iter(text), (-1, ("", 0.0))
+        last, (piece, score) = next(matches, no_match)
         for position, character in enumerate(text):
-            best, is_piece = (-math.inf, 0, False), False
+            best = no_split
             while last == position:
-                total, tokens, _ = splits[-length]
-                if total + score > best[0]:
-                    best = (total + score, tokens + 1, False)
-                is_piece = length == 1
-                last, (length, score) = next(matches, no_match)
-            if not is_piece:
-                total, tokens, after_unknown = splits[-1]
-                if total + self._unknown_score > best[0]:
-                    tokens += len(character.encode()) if self._byte_fallback else not after_unknown
-                    best = (total + self._unknown_score, tokens, True)
+                total, tokens, before = splits[-len(piece)]
+                if total + score > best[0] and may_follow(before, piece):
+                    best = (total + score, tokens + 1, piece)
+                last, (piece, score) = next(matches, no_match)
+            if character not in known:
+                total, tokens, before = splits[-1]
+                if total + self._unknown_score > best[0] and may_follow(before, character):
+                    opens_a_run = not before or before in known
+                    tokens += len(character.encode()) if self._byte_fallback else opens_a_run
+                    best = (total + self._unknown_score, tokens, character)
             splits.append(best)
         return splits[-1][1]
 
 
+def _trained_by_merges(processor: sentencepiece.SentencePieceProcessor) -> bool:
+    """Only a unigram model has a second best split, and SentencePiece refuses to ask any other for it."""
+    try:
+        processor.nbest_encode("text", nbest_size=2)
+    except RuntimeError:
+        return True
+    return False
+
+
 def _counter_for(model: bytes) -> BlockFunction:
     """Count by the pieces, scores and normalization rules of a SentencePiece model."""
     processor = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -87,7 +118,7 @@ def _counter_for(model: bytes) -> BlockFunction:
     special = (processor.is_control, processor.is_unknown, processor.is_unused, processor.is_byte)
     ordinary = (number for number in ids if not any(test(number) for test in special))
     scores = {processor.id_to_piece(number): processor.get_score(number) for number in ordinary}
-    counter = UnigramCounter(scores, byte_fallback=any(map(processor.is_byte, ids)))
+    counter = TokenCounter(scores, any(map(processor.is_byte, ids)), _trained_by_merges(processor))
 
     def count_block(texts: pa.Array) -> Iterator[int]:
         return (counter.count(processor.normalize(text)) for text in texts.to_pylist())
@@ -98,9 +129,8 @@ def _counter_for(model: bytes) -> BlockFunction:
 def count_tokens(documents: DataFrame, model_file: str, text: str = "text") -> DataFrame:
     """Add ``n_tokens`` to every row, in place of a column of that name.
 
-    ``model_file`` is a SentencePiece model where the job is submitted. Its pieces and scores are taken as a
-    unigram vocabulary, so for a model trained by merges the counts are not those of applying the merges. Whole
-    texts are counted, however long, without start or end marks; the names of special tokens are ordinary text.
+    ``model_file`` is a SentencePiece model, unigram or BPE, where the job is submitted. Whole texts are counted,
+    however long, without start or end marks; the names of special and user-defined tokens are ordinary text.
     Null and empty texts have no tokens. Repeated rows stay repeated, and no rows give no rows.
     """
     if Path(model_file).stat().st_size > _LARGEST_MODEL_BYTES:

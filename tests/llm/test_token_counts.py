@@ -1,21 +1,43 @@
-"""Token counts against the unigram tokenizer of the ``tokenizers`` library, given the same vocabulary."""
+"""Token counts against SentencePiece itself, and against the unigram tokenizer of the ``tokenizers`` library."""
 
 from __future__ import annotations
 
 import os
+import random
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers.models import Unigram
 
 from cellmart.llm import recipe
-from cellmart.llm.token_counts import SPACE, UnigramCounter, count_tokens
+from cellmart.llm.token_counts import SPACE, TokenCounter, count_tokens
 from tests.llm.made_up import ODD_TEXTS, table, with_clashes
 from tests.support.compare import values_of
 
+# Appended to a SentencePiece model, this field sets its type to unigram and leaves all else as it is.
+AS_UNIGRAM = b"\x12\x02\x18\x01"
+
+SMALL_VOCABULARIES = st.dictionaries(
+    st.text("ab" + SPACE, min_size=1, max_size=3), st.integers(-4, -1).map(float), min_size=1
+)
+SHORT_TEXTS = st.text("aabbé" + SPACE, max_size=20)
+
+
+@pytest.fixture(scope="module")
+def model_file():
+    return Path(os.environ["TOKENIZER_DIR"]) / recipe.VOCABULARY_FILE
+
+
+@pytest.fixture(scope="module")
+def rows(data_root):
+    texts = pq.read_table(data_root / "sf0.001" / "documents.parquet")["text"].to_pylist()
+    texts += [*ODD_TEXTS, "<s> two  spaces   </s>", "unbroken" * 30_000, " ".join(texts) * 2]
+    return [(0, texts[0]), *enumerate(texts)]
+
 
 def library_tokenizer(scores, byte_fallback):
     """Unknown and byte pieces get names that no text here contains."""
@@ -26,31 +48,52 @@ def library_tokenizer(scores, byte_fallback):
 def test_of_equal_scores_the_longer_last_piece_wins():
     scores = {"a": -1.0, "b": -1.0, "c": -9.0, "d": -1.0, "abc": -3.0, "cd": -2.0}
     # Both abc|d and a|b|cd score -4.
-    assert UnigramCounter(scores, byte_fallback=False).count("abcd") == 3
-    assert UnigramCounter(scores | {"cd": -2.5}, byte_fallback=False).count("abcd") == 2
+    assert TokenCounter(scores, byte_fallback=False).count("abcd") == 3
+    assert TokenCounter(scores | {"cd": -2.5}, byte_fallback=False).count("abcd") == 2
 
 
 @settings(deadline=None, max_examples=1000)
-@given(
-    st.dictionaries(st.text("ab" + SPACE, min_size=1, max_size=3), st.integers(-4, -1).map(float), min_size=1),
-    st.text("aabbé" + SPACE, max_size=20),
-    st.booleans(),
-)
+@given(SMALL_VOCABULARIES, SHORT_TEXTS, st.booleans())
 def test_small_vocabularies_full_of_ties_and_unknown_characters(scores, text, byte_fallback):
     expected = len(library_tokenizer(scores, byte_fallback).tokenize(text))
-    assert UnigramCounter(scores, byte_fallback).count(text) == expected
+    assert TokenCounter(scores, byte_fallback).count(text) == expected
 
 
-def test_a_real_vocabulary_on_sample_odd_and_very_long_texts(spark, data_root):
-    model_file = str(Path(os.environ["TOKENIZER_DIR"]) / recipe.VOCABULARY_FILE)
-    processor = sentencepiece.SentencePieceProcessor(model_file=model_file)
+@settings(deadline=None, max_examples=1000)
+@given(SMALL_VOCABULARIES, SHORT_TEXTS)
+def test_small_vocabularies_of_merges_count_as_merging_the_whole_text_does(scores, text):
+    parts = list(text)
+    while places := [place for place in range(len(parts) - 1) if parts[place] + parts[place + 1] in scores]:
+        best = max(places, key=lambda place: scores[parts[place] + parts[place + 1]])
+        parts[best : best + 2] = [parts[best] + parts[best + 1]]
+    expected = sum(1 if part in scores else len(part.encode()) for part in parts)
+    assert TokenCounter(scores, byte_fallback=True, trained_by_merges=True).count(text) == expected
+
+
+def test_a_unigram_model_on_sample_odd_and_very_long_texts(spark, model_file, rows, tmp_path):
+    unigram_file = tmp_path / "unigram.model"
+    unigram_file.write_bytes(model_file.read_bytes() + AS_UNIGRAM)
+    processor = sentencepiece.SentencePieceProcessor(model_file=str(unigram_file))
     ordinary = range(processor.piece_to_id("<0xFF>") + 1, processor.get_piece_size())
     tokenizer = library_tokenizer({processor.id_to_piece(n): processor.get_score(n) for n in ordinary}, True)
 
-    texts = pq.read_table(data_root / "sf0.001" / "documents.parquet")["text"].to_pylist()
-    texts += [*ODD_TEXTS, "<s> two  spaces   </s>", "unbroken" * 30_000, " ".join(texts) * 2]
-    rows = [(0, texts[0]), *enumerate(texts)]
-    counted = count_tokens(with_clashes(table(spark, rows)), model_file)
+    counted = count_tokens(with_clashes(table(spark, rows)), str(unigram_file))
     expected = [(number, len(tokenizer.tokenize(processor.normalize(text or "")))) for number, text in rows]
     assert values_of(counted, "doc_id", "n_tokens") == expected
-    assert count_tokens(table(spark, []), model_file).count() == 0
+
+
+def test_a_model_trained_by_merges_gives_the_counts_of_its_own_encoder(spark, model_file, rows):
+    chance, processor = random.Random(0), sentencepiece.SentencePieceProcessor(model_file=str(model_file))
+    # Made-up texts: all pieces of the vocabulary run together, and runs of one character, whose merges all tie.
+    pieces = [processor.id_to_piece(number).replace(SPACE, " ") for number in range(processor.get_piece_size())]
+    chance.shuffle(pieces)
+    texts = ["".join(pieces[start : start + 20]) for start in range(0, len(pieces), 20)]
+    texts += [character * length + "x" for character in " =-a." for length in range(70)]
+    rows = [*rows, *enumerate(texts, len(rows))]
+
+    counted = count_tokens(with_clashes(table(spark, rows)), str(model_file))
+    assert values_of(counted, "doc_id", "n_tokens") == [(n, len(processor.encode(text or ""))) for n, text in rows]
+
+
+def test_no_rows_give_no_rows(spark, model_file):
+    assert count_tokens(table(spark, []), str(model_file)).count() == 0
