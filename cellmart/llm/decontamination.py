@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from cellmart.functions import named
 from cellmart.llm.blocks import fields_of, map_texts
 from cellmart.llm.suffix_arrays import OVERLAP_FIELDS, BenchmarkSearch
+from cellmart.operators.dedup import repeat_rows
 from cellmart.operators.joins import union_all
 from cellmart.operators.ranking import with_running_total
 from cellmart.session import materialize, scratch_space
@@ -63,7 +64,7 @@ def find_overlaps(
     text: str = "text",
     part_bytes: int = PART_BYTES,
 ) -> DataFrame:
-    """One row per document: its id, ``n_words``, ``item_ids``, ``matches`` and ``n_hit``.
+    """One row per input row: its id, ``n_words``, ``item_ids``, ``matches`` and ``n_hit``.
 
     ``benchmark`` has an ``item_id`` and a ``text``. ``item_ids`` are the items of which a window occurs in the
     whole text, however long, as sorted strings. ``matches`` are the longest verbatim runs of at least a window,
@@ -71,8 +72,8 @@ def find_overlaps(
     named. ``n_hit`` counts the words inside any match.
 
     A null text, on either side, has no words. An item without an id hits words but is not listed. Repeated
-    items count once, and so do rows that agree in id, null or not, and text. Other columns are ignored. An
-    empty benchmark hits nothing, and no documents give no rows.
+    items count once; repeated documents, and those without an id, each get their row. Other columns are
+    ignored. An empty benchmark hits nothing, and no documents give no rows.
     """
     document = named(id=id_column, digest=F.xxhash64(text))
     with scratch_space(documents.sparkSession) as keep:
@@ -82,8 +83,9 @@ def find_overlaps(
         ]
         parts = union_all(passes).groupBy(F.col("id").alias(id_column), "digest")
         item_ids, matches = (F.sort_array(F.flatten(F.collect_set(name))) for name in ("item_ids", "matches"))
-        merged = parts.agg(*named(n_words=F.max("n_words"), item_ids=F.array_distinct(item_ids), matches=matches))
-        return keep(merged.drop("digest").withColumn("n_hit", _words_covered(F.col("matches"))), "overlaps")
+        overlap = named(n_words=F.max("n_words"), item_ids=F.array_distinct(item_ids), matches=matches)
+        merged = parts.agg(*overlap, (F.count("*") / len(passes)).cast("long").alias("_rows")).drop("digest")
+        return keep(repeat_rows(merged.withColumn("n_hit", _words_covered(F.col("matches"))), "_rows"), "overlaps")
 
 
 def remove_contaminated(

@@ -74,9 +74,8 @@ def test_overlaps_and_removal_match_brute_force(spark, part_bytes):
     expected = [brute_force(text, items, 10) for text in texts]
 
     found = find_overlaps(documents, with_clashes(benchmark), part_bytes=part_bytes)
-    assert values_of(found, "doc_id", "n_words", "n_hit", "item_ids") == [
-        (number, n_words, len(hit), item_ids) for number, (n_words, hit, item_ids) in enumerate(expected)
-    ]
+    once_each = [(number, n_words, len(hit), item_ids) for number, (n_words, hit, item_ids) in enumerate(expected)]
+    assert values_of(found, "doc_id", "n_words", "n_hit", "item_ids") == [once_each[0], *once_each]
     clean = remove_contaminated(documents, benchmark, part_bytes=part_bytes)
     assert clean.columns == documents.columns
     assert set(values_of(clean, "doc_id")) == {number for number, (_, hit, _) in enumerate(expected) if not hit}
