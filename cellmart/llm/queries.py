@@ -118,7 +118,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_token_counts(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
-    """Every document's bytes and unigram tokens. The vocabulary lies in ``TOKENIZER_DIR`` unless a folder is given."""
+    """Every document's bytes and tokens. The vocabulary lies in ``TOKENIZER_DIR`` unless a folder is given."""
     model_file = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], recipe.VOCABULARY_FILE)
     counted = count_tokens(recipe.read(spark, folder, "documents"), model_file)
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")

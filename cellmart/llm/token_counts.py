@@ -14,11 +14,13 @@ up to there, the number of pieces behind it and the last of them. It follows the
 from __future__ import annotations
 
 import functools
+import heapq
 import math
 import re
-from collections import deque
+from collections import defaultdict, deque
 from collections.abc import Iterator, Mapping
 from itertools import pairwise
+from operator import itemgetter
 from pathlib import Path
 
 import ahocorasick
@@ -31,8 +33,15 @@ from cellmart.llm.blocks import BlockFunction, map_texts
 # SentencePiece's stand-in for a space, and its penalty for an unknown character.
 SPACE, _UNKNOWN_PENALTY = "▁", 10.0
 
-_WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-_REMEMBERED_WORDS, _LONGEST_REMEMBERED, _REMEMBERED_PAIRS = 1 << 19, 64, 1 << 18
+# Ways to cut a text into words, the finest first: also around runs of Latin letters, only at spaces, not at all.
+_LATIN = r"A-Za-z\u00C0-\u024F\u1E00-\u1EFF"
+_WORD_PATTERNS = (
+    re.compile(f"{SPACE}*[{_LATIN}]+|{SPACE}*[^{SPACE}{_LATIN}]+|{SPACE}+"),
+    re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+"),
+    re.compile(".+", re.DOTALL),
+)
+
+_REMEMBERED_WORDS, _LONGEST_REMEMBERED, _REMEMBERED_PAIRS = 1 << 19, 64, 1 << 20
 _LARGEST_MODEL_BYTES = 64 << 20
 
 
@@ -55,20 +64,22 @@ class TokenCounter(dict):
         super().__init__()
         self._scores, self._pieces = scores, ahocorasick.Automaton()
         for piece, score in scores.items():
-            self._pieces.add_word(piece, (piece, score))
+            self._pieces.add_word(piece, (piece, -len(piece), score, True))
         self._pieces.make_automaton()
+        self._characters = frozenset(piece for piece in scores if len(piece) == 1)
         self._longest_piece = max(map(len, scores))
         self._unknown_score = min(scores.values()) - _UNKNOWN_PENALTY
         self._byte_fallback = byte_fallback
-        self._may_follow = lambda before, piece: True
-        if trained_by_merges:
-            self._may_follow = functools.lru_cache(_REMEMBERED_PAIRS)(functools.partial(_stay_apart, scores))
-        # If no token can reach from one word into the next, words can be counted on their own.
-        self._word_by_word = SPACE in scores and all(_WORDS.fullmatch(piece) for piece in scores)
+        self._any_order = not trained_by_merges
+        self._follows: dict[str, dict[str, bool]] = defaultdict(dict)
+        self._pairs_tried = 0
+        # Words can be counted on their own if no token reaches into the next. A run of unknown characters might.
+        patterns = _WORD_PATTERNS[0 if byte_fallback else 1 if SPACE in scores else 2 :]
+        self._words = next(pattern for pattern in patterns if all(map(pattern.fullmatch, scores)))
 
     def count(self, text: str) -> int:
         """The number of tokens in the best split of a text."""
-        return sum(map(self.__getitem__, _WORDS.findall(text))) if self._word_by_word else self._search(text)
+        return sum(map(self.__getitem__, self._words.findall(text)))
 
     def __missing__(self, word: str) -> int:
         tokens = self._search(word)
@@ -78,28 +89,42 @@ class TokenCounter(dict):
             self[word] = tokens
         return tokens
 
+    def _candidates(self, text: str) -> Iterator[tuple[int, tuple[str, int, float, bool]]]:
+        """All pieces and unknown characters of a text, by the position of their last character, the longest first."""
+        if self._characters.issuperset(text):
+            return self._pieces.iter(text)
+        unknown = (
+            (position, (character, -1, self._unknown_score, False))
+            for position, character in enumerate(text)
+            if character not in self._characters
+        )
+        return heapq.merge(self._pieces.iter(text), unknown, key=itemgetter(0))
+
+    def _tokens_for_unknown(self, character: str, before: str) -> int:
+        return len(character.encode()) if self._byte_fallback else int(not before or before in self._scores)
+
+    def _may_follow(self, before: str, piece: str) -> bool:
+        """Try a pair of pieces that is not remembered, and remember it."""
+        self._pairs_tried += 1
+        if self._pairs_tried % _REMEMBERED_PAIRS == 0:
+            self._follows.clear()
+        self._follows[piece][before] = allowed = _stay_apart(self._scores, before, piece)
+        return allowed
+
     def _search(self, text: str) -> int:
         # The best splits up to the last few characters: score, tokens, and the last token.
-        splits, no_split = deque([(0.0, 0, "")], self._longest_piece), (-math.inf, 0, "")
-        known, may_follow = self._scores, self._may_follow
-        # Pieces come in the order of their last characters, and the longest first.
-        matches, no_match = self._pieces.iter(text), (-1, ("", 0.0))
-        last, (piece, score) = next(matches, no_match)
-        for position, character in enumerate(text):
-            best = no_split
-            while last == position:
-                total, tokens, before = splits[-len(piece)]
-                if total + score > best[0] and may_follow(before, piece):
-                    best = (total + score, tokens + 1, piece)
-                last, (piece, score) = next(matches, no_match)
-            if character not in known:
-                total, tokens, before = splits[-1]
-                if total + self._unknown_score > best[0] and may_follow(before, character):
-                    opens_a_run = not before or before in known
-                    tokens += len(character.encode()) if self._byte_fallback else opens_a_run
-                    best = (total + self._unknown_score, tokens, character)
-            splits.append(best)
-        return splits[-1][1]
+        splits, best, no_split = deque(maxlen=self._longest_piece), (0.0, 0, ""), (-math.inf, 0, "")
+        position, any_order, follows = -1, self._any_order, self._follows
+        for last, (piece, back, score, is_known) in self._candidates(text):
+            if last != position:
+                splits.append(best)
+                position, best = last, no_split
+            total, tokens, before = splits[back]
+            if total + score > best[0]:
+                allowed = any_order or follows[piece].get(before)
+                if allowed or (allowed is None and self._may_follow(before, piece)):
+                    best = (total + score, tokens + (1 if is_known else self._tokens_for_unknown(piece, before)), piece)
+        return best[1]
 
 
 def _trained_by_merges(processor: sentencepiece.SentencePieceProcessor) -> bool:
@@ -111,8 +136,9 @@ def _trained_by_merges(processor: sentencepiece.SentencePieceProcessor) -> bool:
     return False
 
 
+@functools.lru_cache(maxsize=1)
 def _counter_for(model: bytes) -> BlockFunction:
-    """Count by the pieces, scores and normalization rules of a SentencePiece model."""
+    """Count by a SentencePiece model. A worker keeps the counter, and the words it remembers, from task to task."""
     processor = sentencepiece.SentencePieceProcessor(model_proto=model)
     ids = range(processor.get_piece_size())
     special = (processor.is_control, processor.is_unknown, processor.is_unused, processor.is_byte)

@@ -22,9 +22,9 @@ from tests.support.compare import values_of
 AS_UNIGRAM = b"\x12\x02\x18\x01"
 
 SMALL_VOCABULARIES = st.dictionaries(
-    st.text("ab" + SPACE, min_size=1, max_size=3), st.integers(-4, -1).map(float), min_size=1
+    st.text("ab." + SPACE, min_size=1, max_size=3), st.integers(-4, -1).map(float), min_size=1
 )
-SHORT_TEXTS = st.text("aabbé" + SPACE, max_size=20)
+SHORT_TEXTS = st.text("aabbé.7" + SPACE, max_size=20)
 
 
 @pytest.fixture(scope="module")
