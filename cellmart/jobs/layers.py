@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellmart.functions import named
-from cellmart.jobs import tables
+from cellmart.jobs import layout, tables
 from cellmart.jobs.tables import Lane, Mart
 from cellmart.operators.checks import FAIL
 from cellmart.operators.joins import union_all
@@ -50,14 +50,20 @@ def land_damaged_readings(warehouse: Warehouse, csv_folder: str) -> Snapshot:
 
 
 def clean(warehouse: Warehouse, lane: Lane, landed: DataFrame | None = None) -> Snapshot:
-    """Build a silver table from bronze rows, by default the stored ones, and log what each stage lost."""
-    notes = {}
+    """Build a silver table from bronze rows, by default the stored ones, and log what each stage lost.
+
+    Stored bronze tells beforehand how large the table will be, so then it is clustered as it is written.
+    """
+    source, notes = None, {}
     if landed is None:
         source = warehouse.table(lane.bronze).snapshot()
         landed, notes = source.rows(), built_from(source)
     rows = silver.stamped(lane.cleaning.clean(landed))
     counts = {"churned": F.count_if("churn")} if lane is tables.CUSTOMERS else {}
-    stored = warehouse.publish(lane.silver, rows, notes=notes, counts=counts)
+    if source and lane.silver.cluster_by:
+        stored = layout.publish_clustered(warehouse, lane.silver, rows, source, notes=notes, counts=counts)
+    else:
+        stored = warehouse.publish(lane.silver, rows, notes=notes, counts=counts)
 
     for stage in audit.stage_funnel(landed, lane.cleaning, survivors=stored.rows_written).collect():
         level = logging.WARNING if stage.status == FAIL else logging.INFO

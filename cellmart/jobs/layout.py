@@ -12,6 +12,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -140,7 +141,7 @@ def cluster(table: Table, target_bytes: int = SERVED_FILE_BYTES) -> Snapshot:
     Partitions that have not changed since the same clustering are left alone, also after a stop.
     """
     snapshot, cores = table.snapshot(), table.spark.sparkContext.defaultParallelism
-    settings = {"by": list(table.spec.cluster_by), "target_bytes": target_bytes}
+    settings = _cluster_settings(table.spec, target_bytes)
     last = snapshot.notes.get(_CLUSTERED_NOTE, {})
     settled = set(last["writes"] if last.get("settings") == settings else ())
     settled &= set(map(_version_that_wrote, snapshot.folders))
@@ -160,6 +161,31 @@ def cluster(table: Table, target_bytes: int = SERVED_FILE_BYTES) -> Snapshot:
     return snapshot
 
 
+def publish_clustered(
+    warehouse: Warehouse,
+    spec: TableSpec,
+    rows: DataFrame,
+    like: Snapshot,
+    target_bytes: int = SERVED_FILE_BYTES,
+    notes: Mapping[str, Any] | None = None,
+    counts: Mapping[str, Column] | None = None,
+) -> Snapshot:
+    """Replace a table with rows in the order that :func:`cluster` would give them, which then leaves them alone.
+
+    The files are planned from ``like``, a stored table of about the same size that has the clustering columns.
+    """
+    files = math.ceil((data_files(like).agg(F.sum("length")).first()[0] or 0) / target_bytes)
+    tasks, oversized = (files, None) if files > 1 else (warehouse.spark.sparkContext.defaultParallelism, [])
+    rows = layout.into_clusters(rows, spec.partition_by, spec.cluster_by, tasks, oversized, like.rows())
+    clustered = {"settings": _cluster_settings(spec, target_bytes), "writes": [len(warehouse.table(spec).versions())]}
+    notes = {**(notes or {}), _CLUSTERED_NOTE: clustered}
+    return warehouse.publish(spec, rows, arranged=True, notes=notes, counts=counts)
+
+
+def _cluster_settings(spec: TableSpec, target_bytes: int) -> dict[str, Any]:
+    return {"by": list(spec.cluster_by), "target_bytes": target_bytes}
+
+
 def _version_that_wrote(folder: str) -> int:
     return int(folder.removeprefix(f"{WRITE_ID}=").partition("-")[0])
 

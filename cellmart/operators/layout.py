@@ -92,22 +92,28 @@ def into_pieces(
 
 
 def into_clusters(
-    rows: DataFrame, partition_by: Sequence[str], cluster_by: Sequence[str], tasks: int, oversized: Sequence[tuple]
+    rows: DataFrame,
+    partition_by: Sequence[str],
+    cluster_by: Sequence[str],
+    tasks: int,
+    oversized: Sequence[tuple] | None,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Arrange each partition's rows along the Z-order curve of ``cluster_by``.
 
-    A partition becomes one file unless its values are listed in ``oversized``. Those partitions are
-    cut along the curve into ranges of one task's share. Rows on the same point of the curve are told
-    apart by a hash, so a hot value fills many files instead of one.
+    A partition becomes one file unless its values are listed in ``oversized``, where None stands for all.
+    Those partitions are cut along the curve into ranges of one task's share. Rows on the same point of the
+    curve are told apart by a hash, so a hot value fills many files instead of one. If the rows are costly
+    to compute, the curve can be fitted to other rows that are ``like`` them.
     """
     columns = rows.columns
     order = [name for name in cluster_by if name not in partition_by]
     if len(order) > 1:
-        rows, order = with_z_value(rows, range_borders(rows, order)), [Z_VALUE, *order]
+        rows, order = with_z_value(rows, range_borders(rows if like is None else like, order)), [Z_VALUE, *order]
 
-    if oversized:
+    if oversized or oversized is None:
         cut = F.struct(*order, F.xxhash64(*columns))
-        if partition_by:
+        if oversized and partition_by:
             marks = rows.sparkSession.createDataFrame(oversized, rows.select(*partition_by).schema.toNullable())
             marks = F.broadcast(marks.withColumn("_oversized", F.lit(True)))
             rows, cut = join_null_safe(rows, marks, partition_by, "left"), F.when(F.col("_oversized"), cut)

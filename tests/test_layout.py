@@ -104,6 +104,19 @@ class TestClustering:
         assert files_of(partly.added()) < files_of(finished) and len(files_of(finished)) == 3
         assert values_of(finished.rows(), "id") == list(range(12_000))
 
+    def test_a_table_that_is_written_clustered_skips_files_without_a_rewrite(self, warehouse):
+        landed = warehouse.table(TableSpec("landed", "test")).replace(points(warehouse.spark, 0, 30_000))
+        assert layout.publish_clustered(warehouse, SPEC, landed.only([]).rows(), landed.only([])).rows_written == 0
+
+        written = layout.publish_clustered(warehouse, SPEC, landed.rows(), landed, target_bytes=20_000)
+        assert layout.optimize(warehouse, SPEC, target_bytes=20_000).version == written.version
+        assert values_of(written.rows(), "id") == list(range(30_000)) and written.rows_written == 30_000
+        assert max(file.stat().st_size for file in files_of(written)) < 40_000
+        for column in SPEC.cluster_by:
+            spans, values = ranges(written, column), values_of(landed.rows().select(column).distinct(), column)
+            to_read = (sum(low <= value <= high for low, high in spans) for value in values)
+            assert statistics.median(to_read) < len(spans) / 3
+
     def test_only_partitions_that_changed_are_clustered_again(self, warehouse):
         table = warehouse.table(SPEC)
         table.replace(points(warehouse.spark, 0, 1_000))

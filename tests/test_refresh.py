@@ -93,6 +93,7 @@ def test_a_stopped_refresh_starts_anew_if_the_delivery_has_changed(warehouse, tm
         refresh.full_refresh(warehouse, deliver(tmp_path / "raw"))
     outcome = refresh.full_refresh(warehouse, deliver(tmp_path / "raw", [session(minutes(5))]))
     assert counts(outcome.report) == ROW_COUNTS | {"bronze_5g_network": 4, "silver_network_performance": 4}
+    assert values_of(warehouse.table(tables.SESSIONS.silver).history(), "operation") == ["WRITE"]
 
 
 def test_line_breaks_in_one_feed_leave_the_files_of_the_others_splittable(warehouse, tmp_path):
