@@ -12,7 +12,7 @@ import pytest
 
 from cellmart.llm import queries
 from cellmart.llm.secret_scan import BASE_RULES
-from tests.llm.made_up import by_id
+from tests.llm.made_up import by_id, table
 from tests.llm.test_secret_scan import brute_force as secrets_in
 from tests.support.compare import assert_same_rows, grouped, plan_of, rows_of
 from tests.support.losses import result_despite_losses
@@ -66,6 +66,16 @@ def test_secrets_are_counted_and_digested(spark, folder, texts):
     assert any(row["spans"] for row in rows.values())
 
 
+def test_an_assignment_is_digested_from_its_name_on_and_judged_by_its_value(spark, tmp_path):
+    # These credentials are made up for the test.
+    expected = {f'é token = "{"0a" * 16}"': "assign:2:43,hex:11:43", "password = 1234567": "", None: ""}
+    table(spark, enumerate(expected)).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = by_id(queries.document_secrets(spark, str(tmp_path)))
+    for number, spans in enumerate(expected.values()):
+        assert rows[number]["spans"] == spans
+        assert rows[number]["base_sha256"] == hashlib.sha256(spans.encode()).hexdigest()
+
+
 def test_exactly_the_documents_with_a_license_line_are_reported(spark, folder, texts):
     lines = {
         "Apache-2.0": "under the Apache License, Version 2.0",

@@ -17,7 +17,7 @@ VERSIONS = "path string, commit int, text string"
 
 def brute_force(text, rules=RULES):
     found = sorted(
-        (match.start(rule.group), place, match.end(rule.group))
+        (match.start(0 if rule.whole_match else rule.group), place, match.end(rule.group))
         for place, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -32,9 +32,9 @@ def ledger(tmp_path):
 
 def test_spans_worked_out_by_hand(spark, ledger):
     texts = {
-        f"\U0001f600é TOKEN = '{HEX}'": [("assign", 12, 44), ("hex", 12, 44)],
-        f"Api_Key:{KEY} {KEY[:-1]} {HEX[:-1]}": [("assign", 8, 24), ("access", 8, 24)],
-        "passwd=1234567 passwd=12345678": [("assign", 22, 30)],
+        f"\U0001f600é TOKEN = '{HEX}'": [("assign", 3, 44), ("hex", 12, 44)],
+        f"Api_Key:{KEY} {KEY[:-1]} {HEX[:-1]}": [("assign", 0, 24), ("access", 8, 24)],
+        "passwd=1234567 passwd=12345678": [("assign", 15, 30)],
         "token=secret: the-short-match-used-up-my-name": [],
         "toKen=kelvin-sign ſecret=long-letter-s": [],
         "ftp://me:made-up@host": [("url_password", 9, 16)],
