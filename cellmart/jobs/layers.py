@@ -61,7 +61,9 @@ def clean(warehouse: Warehouse, lane: Lane, landed: DataFrame | None = None) ->
     rows = silver.stamped(lane.cleaning.clean(landed))
     counts = {"churned": F.count_if("churn")} if lane is tables.CUSTOMERS else {}
     if source and lane.silver.cluster_by:
-        stored = layout.publish_clustered(warehouse, lane.silver, rows, source, notes=notes, counts=counts)
+        stored = layout.publish_clustered(
+            warehouse, lane.silver, rows, source, notes=notes, counts=counts, preview=lane.cleaning.preview(landed)
+        )
     else:
         stored = warehouse.publish(lane.silver, rows, notes=notes, counts=counts)
 

@@ -169,14 +169,24 @@ def publish_clustered(
     target_bytes: int = SERVED_FILE_BYTES,
     notes: Mapping[str, Any] | None = None,
     counts: Mapping[str, Column] | None = None,
+    preview: DataFrame | None = None,
 ) -> Snapshot:
     """Replace a table with rows in the order that :func:`cluster` would give them, which then leaves them alone.
 
     The files are planned from ``like``, a stored table of about the same size that has the clustering columns.
+    Its bytes are shared among the partitions as the rows are, or as those of a cheaper ``preview`` of them.
     """
-    files = math.ceil((data_files(like).agg(F.sum("length")).first()[0] or 0) / target_bytes)
-    tasks, oversized = (files, None) if files > 1 else (warehouse.spark.sparkContext.defaultParallelism, [])
-    rows = layout.into_clusters(rows, spec.partition_by, spec.cluster_by, tasks, oversized, like.rows())
+    size, sizes = data_files(like).agg(F.sum("length")).first()[0] or 0, {}
+    if size > min(target_bytes, layout.TASK_BYTES):
+        counted = (rows if preview is None else preview).groupBy(*spec.partition_by).count().collect()
+        row_bytes = size / max(1, sum(count for *_, count in counted))
+        sizes = {tuple(values): count * row_bytes for *values, count in counted}
+    tasks, oversized = warehouse.spark.sparkContext.defaultParallelism, []
+    if max(sizes.values(), default=0) > target_bytes:
+        tasks, oversized = layout.files_needed(size, target_bytes), None
+    rows = layout.into_clusters(
+        rows, spec.partition_by, spec.cluster_by, tasks, oversized, like.rows(), sizes, target_bytes
+    )
     clustered = {"settings": _cluster_settings(spec, target_bytes), "writes": [len(warehouse.table(spec).versions())]}
     notes = {**(notes or {}), _CLUSTERED_NOTE: clustered}
     return warehouse.publish(spec, rows, arranged=True, notes=notes, counts=counts)

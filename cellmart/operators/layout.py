@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import heapq
 import itertools
 import json
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellmart.operators.joins import join_null_safe
+from cellmart.session import TASK_BYTES
 
 Z_VALUE = "_z"
 
@@ -71,6 +74,53 @@ def with_z_value(rows: DataFrame, borders: Mapping[str, list]) -> DataFrame:
     return rows.drop(*passed.values())
 
 
+def files_needed(size: float, file_bytes: int) -> int:
+    """How many files it takes to hold that many bytes."""
+    return max(1, math.ceil(size / file_bytes))
+
+
+def _writing_tasks(sizes: Mapping[tuple, float], file_bytes: int, cores: int) -> dict[tuple, range]:
+    """Per partition, the task of each of its files. Only small partitions share one, the least loaded."""
+    small = {partition: size for partition, size in sizes.items() if size <= min(file_bytes, TASK_BYTES)}
+    used = min(len(small), max(cores, math.ceil(sum(small.values()) / TASK_BYTES)))
+    tasks, loads = {}, [(0, task) for task in range(used)]
+    for partition in sorted(sizes, key=sizes.get, reverse=True):
+        if partition in small:
+            load, task = loads[0]
+            heapq.heapreplace(loads, (load + sizes[partition], task))
+            tasks[partition] = range(task, task + 1)
+        else:
+            tasks[partition] = range(used, used + files_needed(sizes[partition], file_bytes))
+            used = tasks[partition].stop
+    return tasks
+
+
+def into_files(
+    rows: DataFrame, partition_by: Sequence[str], sizes: Mapping[tuple, float], file_bytes: int
+) -> DataFrame:
+    """Arrange rows so that each partition is written as the fewest even files of up to ``file_bytes``.
+
+    ``sizes`` has the stored bytes of the partitions, by their values. A task gets one file, or small partitions
+    of about ``TASK_BYTES`` together, so a larger table takes more tasks and not larger ones.
+    """
+    spark, total = rows.sparkSession, sum(sizes.values())
+    by_content, cores = F.xxhash64(*rows.columns), spark.sparkContext.defaultParallelism
+    if not partition_by:
+        return rows.repartition(files_needed(total, file_bytes), by_content)
+    if total <= min(file_bytes, TASK_BYTES):
+        return rows.repartition(cores, *partition_by)
+    tasks = _writing_tasks(sizes, file_bytes, cores)
+    plan = spark.createDataFrame(
+        [(*values, len(own), own.start) for values, own in tasks.items()],
+        f"{rows.select(*partition_by).schema.toNullable().toDDL()}, _pieces int, _first_task int",
+    )
+    # The plan has one row per partition, and was small enough to be passed in as a dictionary.
+    planned = join_null_safe(rows, F.broadcast(plan), partition_by, "left")
+    count = max(own.stop for own in tasks.values())
+    task = F.coalesce(F.col("_first_task") + F.pmod(by_content, "_pieces"), F.pmod(F.xxhash64(*partition_by), count))
+    return planned.repartitionById(count, task.cast("int")).select(rows.columns)
+
+
 def into_pieces(
     rows: DataFrame, partition_by: Sequence[str], pieces: Mapping[tuple, int], tasks: int
 ) -> DataFrame:
@@ -98,6 +148,8 @@ def into_clusters(
     tasks: int,
     oversized: Sequence[tuple] | None,
     like: DataFrame | None = None,
+    sizes: Mapping[tuple, float] | None = None,
+    file_bytes: int = TASK_BYTES,
 ) -> DataFrame:
     """Arrange each partition's rows along the Z-order curve of ``cluster_by``.
 
@@ -118,6 +170,8 @@ def into_clusters(
             marks = F.broadcast(marks.withColumn("_oversized", F.lit(True)))
             rows, cut = join_null_safe(rows, marks, partition_by, "left"), F.when(F.col("_oversized"), cut)
         rows = rows.repartitionByRange(tasks, *partition_by, cut)
+    elif sizes and partition_by:
+        rows = into_files(rows, partition_by, sizes, file_bytes)
     else:
         rows = rows.repartition(tasks, *partition_by) if partition_by else rows.repartition(1)
     return rows.select(*columns, *([F.struct(*order).alias(FILE_ORDER)] if order else []))

@@ -85,6 +85,10 @@ class Cleaning:
         survivors = least_per_key(self.parse(candidates, lineage).where(self.is_valid), self.key)
         return survivors.select(*self._silver_columns, *self.carried, *lineage)
 
+    def preview(self, raw: DataFrame) -> DataFrame:
+        """Silver rows with their duplicates still among them, which takes no shuffle and only the columns in use."""
+        return self.parse(raw).where(self.is_valid).select(*self._silver_columns)
+
     # Building a column takes several calls into the JVM, so the long lists are built once.
     @cached_property
     def _tidy_columns(self) -> list[Column]:

@@ -22,6 +22,9 @@ Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The stored bytes that one task should take on. A sort needs about twelve times as much memory for their rows.
+TASK_BYTES = 16 * 1024**2
+
 _SCRATCH_FOLDER: contextvars.ContextVar[str | None] = contextvars.ContextVar("scratch_folder", default=None)
 
 # Settings for sessions that the library starts itself. No result depends on any of them.
@@ -50,13 +53,16 @@ def build_session(
 
 
 def tune_for_partitioned_tables(spark: SparkSession) -> None:
-    """Apply two speed settings for tables with many folders, unless the user has set them."""
+    """Apply settings that size the tasks over tables with many folders, unless the user has set them."""
     listing_tasks = max(16, 2 * spark.sparkContext.defaultParallelism)
     preferred = {
         # A write of few bytes can still open hundreds of files: keep it spread over all cores.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
         # List folders in a few tasks per core instead of one task per folder.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
+        # Dropping duplicates sorts all that a scan task reads. A task still takes up to 32 tiny files.
+        "spark.sql.files.maxPartitionBytes": str(TASK_BYTES),
+        "spark.sql.files.openCostInBytes": str(TASK_BYTES // 32),
     }
     for setting, value in preferred.items():
         if spark.conf.get(setting, None) is None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import statistics
+from collections import Counter
 from datetime import UTC, datetime, timedelta
 
 import pyarrow.parquet as pq
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cellmart.jobs import layout, tables
 from cellmart.sources.table import TableSpec
+from cellmart.sources.warehouse import Warehouse
 from tests.support.compare import rows_of, values_of
 from tests.support.files import files_of, local, stopping_before_commit
 from tests.support.rows import frame, minutes, reading, session
@@ -39,6 +41,26 @@ def ranges(snapshot, column):
     return [(min(values), max(values)) for values in contents]
 
 
+def daily_points(spark, days):
+    """A thousand rows, or about 40 kB, on each of some days."""
+    return points(spark, 0, 1_000 * days).withColumn("day", (F.col("id") % days).cast("string"))
+
+
+def most_rows_of_a_task(snapshot):
+    """Spark names a file after the task and the job that wrote it."""
+    written = Counter()
+    for file in files_of(snapshot):
+        written[file.name] += pq.ParquetFile(file).metadata.num_rows
+    return max(written.values())
+
+
+@pytest.fixture
+def days(spark, monkeypatch):
+    """Three days for each core, where a task has room for little more than one."""
+    monkeypatch.setattr("cellmart.operators.layout.TASK_BYTES", 60_000, raising=False)
+    return 3 * spark.sparkContext.defaultParallelism
+
+
 @pytest.fixture
 def fragmented(warehouse):
     table = warehouse.table(SPEC)
@@ -117,6 +139,13 @@ class TestClustering:
             to_read = (sum(low <= value <= high for low, high in spans) for value in values)
             assert statistics.median(to_read) < len(spans) / 3
 
+    @pytest.mark.parametrize("target_bytes", [200_000, layout.SERVED_FILE_BYTES])
+    def test_a_table_of_many_days_is_written_clustered_in_small_tasks(self, warehouse, days, target_bytes):
+        landed = warehouse.table(TableSpec("landed", "test")).replace(daily_points(warehouse.spark, days))
+        written = layout.publish_clustered(warehouse, SPEC, landed.rows(), landed, target_bytes)
+        assert most_rows_of_a_task(written) <= 2_000 and len(files_of(written)) == days
+        assert values_of(written.rows(), "id") == list(range(1_000 * days))
+
     def test_only_partitions_that_changed_are_clustered_again(self, warehouse):
         table = warehouse.table(SPEC)
         table.replace(points(warehouse.spark, 0, 1_000))
@@ -129,6 +158,13 @@ class TestClustering:
         assert files_per_day(second) == {None: 1, "quiet": 1, "busy": 1}
 
 
+def test_scans_are_cut_small_unless_the_user_has_chosen_their_size(spark, tmp_path):
+    setting, plain, tuned = "spark.sql.files.maxPartitionBytes", spark.newSession(), spark.newSession()
+    tuned.conf.set(setting, "1g")
+    assert Warehouse(plain, str(tmp_path)).spark.conf.get(setting) == str(16 * 1024**2)
+    assert Warehouse(tuned, str(tmp_path)).spark.conf.get(setting) == "1g"
+
+
 def test_statistics_are_kept_with_the_table(warehouse):
     table = warehouse.table(SPEC)
     files = files_of(table.replace(points(warehouse.spark, 0, 1_000)))
