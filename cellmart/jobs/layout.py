@@ -83,6 +83,7 @@ class _Rewrite:
     folders: list[str]
     pieces: dict[tuple, int]
     full_files: int
+    sizes: dict[tuple, int]
 
     @property
     def oversized(self) -> list[tuple]:
@@ -91,14 +92,18 @@ class _Rewrite:
 
 
 def _rewrites(usage: Mapping[tuple, list[_Usage]], target_bytes: int) -> Iterator[_Rewrite]:
-    """Deal whole partitions into rewrites of limited size, so that no shuffle grows with the table's age."""
+    """Deal whole partitions into rewrites of limited size, so that no shuffle grows with the table's age.
+
+    Partitions that need several files are rewritten apart from those that fit into one.
+    """
     pieces = {partition: _files_needed(folders, target_bytes) for partition, folders in usage.items()}
     groups = defaultdict(dict)
     for (partition, files), so_far in zip(pieces.items(), itertools.accumulate(pieces.values()), strict=True):
-        groups[(so_far - 1) // FILES_PER_REWRITE][partition] = files
+        groups[(so_far - 1) // FILES_PER_REWRITE, files > 1][partition] = files
     for group in groups.values():
         folders = [folder for partition in group for folder in usage[partition]]
-        yield _Rewrite([folder.folder for folder in folders], group, _files_needed(folders, target_bytes))
+        sizes = {partition: sum(folder.size for folder in usage[partition]) for partition in group}
+        yield _Rewrite([folder.folder for folder in folders], group, _files_needed(folders, target_bytes), sizes)
 
 
 def _fragments(snapshot: Snapshot, target_bytes: int) -> dict[tuple, list[_Usage]]:
@@ -140,7 +145,7 @@ def cluster(table: Table, target_bytes: int = SERVED_FILE_BYTES) -> Snapshot:
 
     Partitions that have not changed since the same clustering are left alone, also after a stop.
     """
-    snapshot, cores = table.snapshot(), table.spark.sparkContext.defaultParallelism
+    snapshot = table.snapshot()
     settings = _cluster_settings(table.spec, target_bytes)
     last = snapshot.notes.get(_CLUSTERED_NOTE, {})
     settled = set(last["writes"] if last.get("settings") == settings else ())
@@ -152,9 +157,8 @@ def cluster(table: Table, target_bytes: int = SERVED_FILE_BYTES) -> Snapshot:
         if any(_version_that_wrote(folder.folder) not in settled for folder in folders)
     }
     for rewrite in _rewrites(unsettled, target_bytes):
-        tasks = rewrite.full_files if rewrite.oversized else max(rewrite.full_files, cores)
         rows = snapshot.only(rewrite.folders).rows()
-        rows = layout.into_clusters(rows, snapshot.partition_by, table.spec.cluster_by, tasks, rewrite.oversized)
+        rows = layout.into_clusters(rows, snapshot.partition_by, table.spec.cluster_by, rewrite.sizes, target_bytes)
         settled.add(snapshot.version + 1)
         notes = {_CLUSTERED_NOTE: {"settings": settings, "writes": sorted(settled)}}
         snapshot = table.write(rows, CLUSTER, instead_of=rewrite.folders, arranged=True, notes=notes)
@@ -181,12 +185,7 @@ def publish_clustered(
         counted = (rows if preview is None else preview).groupBy(*spec.partition_by).count().collect()
         row_bytes = size / max(1, sum(count for *_, count in counted))
         sizes = {tuple(values): count * row_bytes for *values, count in counted}
-    tasks, oversized = warehouse.spark.sparkContext.defaultParallelism, []
-    if max(sizes.values(), default=0) > target_bytes:
-        tasks, oversized = layout.files_needed(size, target_bytes), None
-    rows = layout.into_clusters(
-        rows, spec.partition_by, spec.cluster_by, tasks, oversized, like.rows(), sizes, target_bytes
-    )
+    rows = layout.into_clusters(rows, spec.partition_by, spec.cluster_by, sizes, target_bytes, like.rows())
     clustered = {"settings": _cluster_settings(spec, target_bytes), "writes": [len(warehouse.table(spec).versions())]}
     notes = {**(notes or {}), _CLUSTERED_NOTE: clustered}
     return warehouse.publish(spec, rows, arranged=True, notes=notes, counts=counts)

@@ -146,6 +146,13 @@ class TestClustering:
         assert most_rows_of_a_task(written) <= 2_000 and len(files_of(written)) == days
         assert values_of(written.rows(), "id") == list(range(1_000 * days))
 
+    def test_a_table_of_many_days_is_clustered_in_small_tasks(self, warehouse, days):
+        table = warehouse.table(SPEC)
+        table.replace(daily_points(warehouse.spark, days))
+        clustered = layout.cluster(table)
+        assert most_rows_of_a_task(clustered) <= 2_000 and len(files_of(clustered)) == days
+        assert values_of(clustered.rows(), "id") == list(range(1_000 * days))
+
     def test_only_partitions_that_changed_are_clustered_again(self, warehouse):
         table = warehouse.table(SPEC)
         table.replace(points(warehouse.spark, 0, 1_000))
