@@ -7,10 +7,9 @@ from __future__ import annotations
 
 import itertools
 import logging
-import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime, timedelta
 from typing import Any
 
@@ -23,7 +22,7 @@ from cellmart.jobs import tables
 from cellmart.operators import layout, profile
 from cellmart.operators.joins import join_null_safe, union_all
 from cellmart.operators.ranking import with_running_total
-from cellmart.session import materialize, side_by_side
+from cellmart.session import copy_session, materialize, side_by_side
 from cellmart.sources import catalog
 from cellmart.sources.feeds import LONG, TEXT, TIMESTAMP, schema_of
 from cellmart.sources.folders import without_globs
@@ -73,22 +72,16 @@ def _usage_by_partition(snapshot: Snapshot) -> dict[tuple, list[_Usage]]:
 
 
 def _files_needed(folders: Iterable[_Usage], target_bytes: int) -> int:
-    return max(1, math.ceil(sum(folder.size for folder in folders) / target_bytes))
+    return layout.files_needed(sum(folder.size for folder in folders), target_bytes)
 
 
 @dataclass(frozen=True)
 class _Rewrite:
-    """The folders that one commit replaces, the files that each partition needs, and those that all would fill."""
+    """The folders that one commit replaces, their bytes by partition, and whether these need several files each."""
 
     folders: list[str]
-    pieces: dict[tuple, int]
-    full_files: int
     sizes: dict[tuple, int]
-
-    @property
-    def oversized(self) -> list[tuple]:
-        """The partitions that need more than one file."""
-        return [partition for partition, files in self.pieces.items() if files > 1]
+    oversized: bool
 
 
 def _rewrites(usage: Mapping[tuple, list[_Usage]], target_bytes: int) -> Iterator[_Rewrite]:
@@ -99,11 +92,10 @@ def _rewrites(usage: Mapping[tuple, list[_Usage]], target_bytes: int) -> Iterato
     pieces = {partition: _files_needed(folders, target_bytes) for partition, folders in usage.items()}
     groups = defaultdict(dict)
     for (partition, files), so_far in zip(pieces.items(), itertools.accumulate(pieces.values()), strict=True):
-        groups[(so_far - 1) // FILES_PER_REWRITE, files > 1][partition] = files
-    for group in groups.values():
-        folders = [folder for partition in group for folder in usage[partition]]
-        sizes = {partition: sum(folder.size for folder in usage[partition]) for partition in group}
-        yield _Rewrite([folder.folder for folder in folders], group, _files_needed(folders, target_bytes), sizes)
+        size = sum(folder.size for folder in usage[partition])
+        groups[(so_far - 1) // FILES_PER_REWRITE, files > 1][partition] = size
+    for (_, oversized), sizes in groups.items():
+        yield _Rewrite([folder.folder for partition in sizes for folder in usage[partition]], sizes, oversized)
 
 
 def _fragments(snapshot: Snapshot, target_bytes: int) -> dict[tuple, list[_Usage]]:
@@ -126,17 +118,22 @@ def compact(table: Table, target_bytes: int = COMPACT_FILE_BYTES) -> Snapshot:
     for _ in range(_COMPACTION_PASSES):
         rewrites = list(_rewrites(_fragments(snapshot, target_bytes), target_bytes))
         for rewrite in rewrites:
-            snapshot = _merge_files(snapshot, rewrite)
+            snapshot = _merge_files(snapshot, rewrite, target_bytes)
         # Merged rows compress better, so a partition that was cut in pieces may now fit into fewer.
         if not any(rewrite.oversized for rewrite in rewrites):
             break
     return snapshot
 
 
-def _merge_files(snapshot: Snapshot, rewrite: _Rewrite) -> Snapshot:
-    table = snapshot.table
-    tasks = max(rewrite.full_files, table.spark.sparkContext.defaultParallelism)
-    rows = layout.into_pieces(snapshot.only(rewrite.folders).rows(), snapshot.partition_by, rewrite.pieces, tasks)
+def _merge_files(snapshot: Snapshot, rewrite: _Rewrite, target_bytes: int) -> Snapshot:
+    table, fragments = snapshot.table, snapshot.only(rewrite.folders)
+    if max(rewrite.sizes.values()) > layout.TASK_BYTES:
+        # A large file has a task to itself. With this setting a task sorts only once it meets a second partition.
+        # That sort would undo the order of a clustered write, so the setting stays in a session of its own.
+        session = copy_session(table.spark)
+        session.conf.set("spark.sql.maxConcurrentOutputFileWriters", "2")
+        fragments = replace(fragments, table=Table(session, table.folder.path, table.spec))
+    rows = layout.into_files(fragments.rows(), snapshot.partition_by, rewrite.sizes, target_bytes)
     return table.write(rows, COMPACT, instead_of=rewrite.folders, arranged=True)
 
 

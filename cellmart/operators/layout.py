@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import heapq
-import itertools
 import json
 import math
 from collections.abc import Mapping, Sequence
@@ -121,26 +120,6 @@ def into_files(
     return planned.repartitionById(count, task.cast("int")).select(rows.columns)
 
 
-def into_pieces(
-    rows: DataFrame, partition_by: Sequence[str], pieces: Mapping[tuple, int], tasks: int
-) -> DataFrame:
-    """Arrange rows so that each partition, given by its values, is written as that many even files."""
-    by_content = F.xxhash64(*rows.columns)
-    if not partition_by:
-        return rows.repartition(pieces[()], by_content)
-    if max(pieces.values()) == 1:
-        return rows.repartition(tasks, *partition_by)
-    first_tasks = itertools.accumulate(pieces.values(), initial=0)
-    plan = rows.sparkSession.createDataFrame(
-        [(*values, count, first) for (values, count), first in zip(pieces.items(), first_tasks)],
-        f"{rows.select(*partition_by).schema.toNullable().toDDL()}, _pieces int, _first_task int",
-    )
-    # The plan has one row per partition, and was small enough to be passed in as a dictionary.
-    planned = join_null_safe(rows, F.broadcast(plan), partition_by, "left")
-    task = F.coalesce(F.col("_first_task") + F.pmod(by_content, "_pieces"), F.lit(0)).cast("int")
-    return planned.repartitionById(tasks, task).select(rows.columns)
-
-
 def into_clusters(
     rows: DataFrame,
     partition_by: Sequence[str],

@@ -52,6 +52,15 @@ def build_session(
     return builder.getOrCreate()
 
 
+def copy_session(spark: SparkSession) -> SparkSession:
+    """A session that starts with this one's SQL settings, and may change its own."""
+    session = spark.newSession()
+    for setting, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(setting):
+            session.conf.set(setting, value)
+    return session
+
+
 def tune_for_partitioned_tables(spark: SparkSession) -> None:
     """Apply settings that size the tasks over tables with many folders, unless the user has set them."""
     listing_tasks = max(16, 2 * spark.sparkContext.defaultParallelism)

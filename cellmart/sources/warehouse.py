@@ -10,7 +10,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellmart.session import tune_for_partitioned_tables, work_folder
+from cellmart.session import copy_session, tune_for_partitioned_tables, work_folder
 from cellmart.sources import catalog
 from cellmart.sources.folders import Folder
 from cellmart.sources.table import Snapshot, Table, TableSpec
@@ -44,11 +44,7 @@ class Warehouse:
 
     def in_new_session(self) -> Warehouse:
         """The same warehouse in a session that starts with this one's SQL settings, and may change its own."""
-        session = self.spark.newSession()
-        for setting, value in self.spark.conf.getAll.items():
-            if session.conf.isModifiable(setting):
-                session.conf.set(setting, value)
-        return Warehouse(session, self.root, self.database, self._layer_folders)
+        return Warehouse(copy_session(self.spark), self.root, self.database, self._layer_folders)
 
     def path(self, spec: TableSpec) -> str:
         """The folder of a table."""

@@ -89,6 +89,25 @@ class TestCompaction:
         assert values_of(after.rows(), "id") == list(range(12_000))
         assert layout.compact(fragmented, target_bytes=150_000).version == after.version
 
+    def test_a_table_of_many_days_is_compacted_in_small_tasks(self, warehouse, days):
+        table, rows = warehouse.table(SPEC), daily_points(warehouse.spark, days)
+        table.append(rows.where(F.col("id") < 500 * days))
+        table.append(rows.where(F.col("id") >= 500 * days))
+        after = layout.compact(table)
+        assert most_rows_of_a_task(after) <= 2_000 and len(files_of(after)) == days
+        assert values_of(after.rows(), "id") == list(range(1_000 * days))
+
+    def test_a_large_file_has_a_task_to_itself_and_small_partitions_still_end_as_one(self, fragmented, days):
+        for _ in range(2):
+            before = fragmented.append(daily_points(fragmented.spark, days).where(F.col("id") < 100 * days))
+        after = layout.compact(fragmented)
+        (large,) = files_of(after.restrict("day", ["busy"]))
+        assert [file for file in files_of(after) if file.name == large.name] == [large]
+        assert len(files_of(after)) == days + 3
+        assert after.rows().exceptAll(before.rows()).isEmpty() and after.rows().count() == before.rows().count()
+        assert layout.compact(fragmented).version == after.version
+        assert fragmented.spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
 
 class TestClustering:
     @pytest.mark.parametrize("spec", [SPEC, UNPARTITIONED], ids=["partitioned", "unpartitioned"])
